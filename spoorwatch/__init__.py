@@ -1,6 +1,18 @@
 """Finds patterns in sequences of events, on Spark tables and streams."""
 
-from spoorwatch.operators.matching import match, match_all, match_events
+from spoorwatch.operators.matching import match, match_all, match_events, spans
 from spoorwatch.plans.pattern import InvalidPattern, Pattern
+from spoorwatch.streaming.event_stream import ArrivalTimeStream, EventStream, Step, retention_for
 
-__all__ = ["InvalidPattern", "Pattern", "match", "match_all", "match_events"]
+__all__ = [
+    "ArrivalTimeStream",
+    "EventStream",
+    "InvalidPattern",
+    "Pattern",
+    "Step",
+    "match",
+    "match_all",
+    "match_events",
+    "retention_for",
+    "spans",
+]

@@ -17,12 +17,12 @@ _PRIVATE = rf"\A(?:0?10\.{_OCTET}|172\.0?(?:1[6-9]|2\d|3[01])|192\.168)\.{_OCTET
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one of the conditions is."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where all of the conditions are."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def above(amount: Column, threshold: Column | float) -> Column:

@@ -18,9 +18,10 @@ def render(template: str, **values: Column) -> Column:
     for literal, name, _, _ in Formatter().parse(template):
         if literal:
             pieces.append(F.lit(literal))
-        if name is not None:
-            value = values[name] if name in values else F.col(name)
-            pieces.append(F.coalesce(value.cast("string"), F.lit("null")))
+        if name in values:
+            pieces.append(F.nvl(values[name].cast("string"), F.lit("null")))
+        elif name is not None:
+            pieces.append(F.expr(f"nvl(string({name}), 'null')"))
     return F.concat(*pieces)
 
 

@@ -38,16 +38,6 @@ def is_within(start: Column, end: Column, bound: Column | int) -> Column:
     return F.try_subtract(end, start) < bound
 
 
-def later_by(time: Column, amount: Column | int) -> Column:
-    """`time + amount`, stopping at the latest time there is."""
-    return F.coalesce(F.try_add(time, F.lit(amount)), F.lit(LATEST))
-
-
-def earlier_by(time: Column, amount: Column | int) -> Column:
-    """`time - amount`, stopping at the earliest time there is."""
-    return F.coalesce(F.try_subtract(time, F.lit(amount)), F.lit(EARLIEST))
-
-
 def floor_div(value: Column, width: int) -> Column:
     """The number of the `width`-long slot that holds `value`, exact for negative values too."""
     return F.call_function("div", value, F.lit(width)) - (value % width < 0).cast("long")
@@ -60,7 +50,7 @@ def utc_date(epoch_ms: Column) -> Column:
 
 def hour_start(epoch_ms: Column) -> Column:
     """The start of the UTC hour that holds a time, in epoch milliseconds."""
-    return earlier_by(epoch_ms, F.pmod(epoch_ms, F.lit(HOUR_MS)))
+    return F.try_subtract(epoch_ms, F.pmod(epoch_ms, F.lit(HOUR_MS)))
 
 
 def day_partition(epoch_ms: Column) -> Column:

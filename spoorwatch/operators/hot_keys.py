@@ -8,13 +8,17 @@ the sample only decides how evenly the work is spread.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from spoorwatch.functions.names import listed, quoted
+
 # Session setting: split every key with more rows than this. By default a key is split when it has
 # more than an even share of one shuffle partition, and more than MIN_HOT_KEY_ROWS.
 HOT_KEY_ROWS_SETTING = "spoorwatch.hotKeyRows"
@@ -28,13 +32,32 @@ _SEGMENTS_PER_HOT_KEY = 4
 # Bounds the collected sample, and with it the cuts and everything kept per segment.
 _MAX_SAMPLES = 400_000
 
+_input_rows: ContextVar[float] = ContextVar("input_rows", default=float("inf"))
+
+
+@contextmanager
+def known_input_size(rows: int) -> Iterator[None]:
+    """Spare the operators called inside their sampling job if so few rows cannot hold a hot key."""
+    token = _input_rows.set(rows)
+    try:
+        yield
+    finally:
+        _input_rows.reset(token)
+
+
+def key_hash(keys: Sequence[str]) -> str:
+    """SQL for the number under which `find_cuts` knows a key."""
+    return f"xxhash64({listed(keys) or 0})"
+
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, list[tuple]]:
     """For the hash of each hot key, the values of `order` at which a new segment begins."""
     settings = rows.sparkSession.conf
     fixed_limit = settings.get(HOT_KEY_ROWS_SETTING, None)
     hot_rows = int(fixed_limit or MIN_HOT_KEY_ROWS)
-    places = rows.select(_key_hash(keys), *order)
+    if _input_rows.get() <= hot_rows:
+        return {}
+    places = rows.selectExpr(key_hash(keys), *map(quoted, order))
     sample, rate = _bounded_sample(places, min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows))
 
     hot_samples = max(hot_rows * rate, min(hot_rows, _SAMPLES_PER_HOT_KEY))
@@ -44,12 +67,12 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dic
     stride = max(1, int(hot_samples / _SEGMENTS_PER_HOT_KEY))
 
     by_key = defaultdict(list)
-    for key_hash, *place in sample:
+    for hashed, *place in sample:
         if None not in place:
-            by_key[key_hash].append(tuple(place))
+            by_key[hashed].append(tuple(place))
     return {
-        key_hash: sorted(sampled)[stride::stride]
-        for key_hash, sampled in by_key.items()
+        hashed: sorted(sampled)[stride::stride]
+        for hashed, sampled in by_key.items()
         if len(sampled) > hot_samples
     }
 
@@ -59,30 +82,21 @@ def with_segments(
 ) -> DataFrame:
     """Add IS_HOT, and SEGMENT: the number of the key's cuts at or before the row."""
     place_type = StructType([StructField(name, rows.schema[name].dataType) for name in order])
+    places = [[dict(zip(order, cut)) for cut in own] for own in cuts.values()]
     cut_table = rows.sparkSession.createDataFrame(
-        pa.table(
-            {
-                "_key_hash": list(cuts),
-                "_cuts": [[dict(zip(order, cut)) for cut in own] for own in cuts.values()],
-            }
-        ),
+        pa.table({"_key_hash": list(cuts), "_cuts": places}),
         StructType().add("_key_hash", LongType()).add("_cuts", ArrayType(place_type)),
     ).withColumn("_cuts", F.sort_array("_cuts"))
 
-    rows = rows.join(F.broadcast(cut_table), _key_hash(keys) == F.col("_key_hash"), "left")
-    rows = rows.withColumns({IS_HOT: F.col("_cuts").isNotNull(), SEGMENT: F.lit(0)})
+    rows = rows.join(F.broadcast(cut_table), F.expr(f"{key_hash(keys)} = _key_hash"), "left")
+    rows = rows.selectExpr("*", f"_cuts IS NOT NULL AS {IS_HOT}", f"0 AS {SEGMENT}")
     # A binary search with one projection per halving, which keeps it in generated code.
-    segment, place = F.col(SEGMENT), F.struct(*order)
     for bit in reversed(range(max(map(len, cuts.values())).bit_length())):
-        is_past_cut = F.get("_cuts", segment + (2**bit - 1)) <= place
-        rows = rows.withColumn(SEGMENT, segment + F.when(is_past_cut, 2**bit).otherwise(0))
+        is_past_cut = f"get(_cuts, {SEGMENT} + {2**bit - 1}) <= struct({listed(order)})"
+        rows = rows.withColumn(SEGMENT, F.expr(f"{SEGMENT} + if({is_past_cut}, {2**bit}, 0)"))
     return rows.drop("_key_hash", "_cuts")
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys)
-
-
 def _bounded_sample(rows: DataFrame, rate: float) -> tuple[list[Row], float]:
     """A uniform sample and its rate, which is lowered if the sample would be too large."""
     sample = rows.sample(rate, seed=1)
@@ -92,6 +106,6 @@ def _bounded_sample(rows: DataFrame, rate: float) -> tuple[list[Row], float]:
     sample.persist()
     try:
         thinning = _MAX_SAMPLES / sample.count()
-        return sample.sample(thinning, seed=2).collect(), rate * thinning
+        return sample.sample(min(thinning, 1.0), seed=2).collect(), rate * thinning
     finally:
         sample.unpersist()

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, IntegralType, TimestampNTZType, TimestampType
 
-from spoorwatch.functions.conditions import all_of, any_of
-from spoorwatch.functions.times import LATEST, is_within, to_micros, to_millis, zoneless_micros
+from spoorwatch.functions.names import listed, quoted
+from spoorwatch.functions.times import LATEST, to_micros, to_millis, zoneless_micros
 from spoorwatch.operators.sequences import NEXT_ROW, Hop, Sequences, max_before, max_so_far
 from spoorwatch.operators.stretches import expand_ranges, ledger, stretch_profile
-from spoorwatch.plans.pattern import InvalidPattern, Pattern
+from spoorwatch.plans.pattern import InvalidPattern, Pattern, Stage
 
 Expression = Column | str
 Expressions = Expression | Sequence[Expression]
@@ -43,16 +43,13 @@ def match(
         `n_events`; the structs `first_event` and `last_event`; and, unless the pattern repeats,
         one struct per stage under the stage's name. `match_events` lists a repeated stage.
     """
-    timeline = _Timeline(events, key, time, tiebreak, carry)
-    matches = timeline.match({"": pattern}).drop("pattern")
+    matches = _Search(events, {"": pattern}, key, time, tiebreak, carry).matches()
     stages = [] if pattern.is_repeated else [stage.name for stage in pattern.stages]
-    columns = [name for name in matches.columns if name != "events"]
+    columns = [name for name in matches.columns if name not in ("pattern", "events")]
     if clashes := {name.lower() for name in stages} & {name.lower() for name in columns}:
         raise InvalidPattern(f"stages are named like result columns: {sorted(clashes)}")
-    return matches.select(
-        *map(_quoted, columns),
-        *[F.col("events")[index].alias(name) for index, name in enumerate(stages)],
-    )
+    by_stage = [f"events[{index}] AS {quoted(name)}" for index, name in enumerate(stages)]
+    return matches.selectExpr(*map(quoted, columns), *by_stage)
 
 
 def match_all(
@@ -71,7 +68,7 @@ def match_all(
     """
     if not patterns:
         raise InvalidPattern("there is no pattern to match")
-    return _Timeline(events, key, time, tiebreak, carry).match(patterns)
+    return _Search(events, patterns, key, time, tiebreak, carry).matches()
 
 
 def match_events(
@@ -91,25 +88,33 @@ def match_events(
     """
     if not pattern.is_repeated or pattern.varying is not None:
         raise InvalidPattern("only plain repetition is listed event by event")
-    return _Timeline(events, key, time, tiebreak, carry).list_events(pattern, longest_only)
-
+    return _Search(events, {"": pattern}, key, time, tiebreak, carry).events(pattern, longest_only)
+
+
+def spans(matches: DataFrame, *extra: str) -> DataFrame:
+    """Matches as flat rows: key, `first_seq`, `last_seq`, `start_time`, `end_time` and `extra` SQL."""
+    names = matches.columns
+    return matches.selectExpr(
+        *map(quoted, names[: names.index("start_time")]),
+        "first_event.seq AS first_seq",
+        "last_event.seq AS last_seq",
+        "start_time",
+        "end_time",
+        *extra,
+    )
 
-def span_columns() -> list[Column]:
-    """What most reports say of a match: `first_seq`, `last_seq`, `start_time` and `end_time`."""
-    return [
-        F.col("first_event.seq").alias("first_seq"),
-        F.col("last_event.seq").alias("last_seq"),
-        F.col("start_time"),
-        F.col("end_time"),
-    ]
 
+class _Search:
+    """Patterns and their input.
 
-class _Timeline:
-    """The caller's events under private column names, which no other name can clash with."""
+    Everything that the caller has stated is evaluated in one projection, under private names that
+    no other name can clash with. The rest of the plan only refers to those.
+    """
 
     def __init__(
         self,
         events: DataFrame,
+        patterns: Mapping[str, Pattern],
         key: Expressions,
         time: Expression,
         tiebreak: Expressions,
@@ -117,199 +122,188 @@ class _Timeline:
     ) -> None:
         if events.isStreaming:
             raise ValueError("run rules on a stream with spoorwatch.EventStream")
-        self.events = events
-        carried = events.columns if carry is None else carry
-        self.fields = {name: f"_field{index}" for index, name in enumerate(carried)}
-        self.columns = {private: _quoted(name) for name, private in self.fields.items()}
+        self.names, self.patterns = list(patterns), list(patterns.values())
+        inputs: list[Expression] = []
 
-        key_columns = [_column(part) for part in _listed(key)]
-        *key_fields, time_field = events.select(*key_columns, _column(time)).schema
-        self.keys = {f"_key{index}": field.name for index, field in enumerate(key_fields)}
-        self.columns.update(zip(self.keys, key_columns))
+        def private(expression: Expression) -> str:
+            inputs.append(expression)
+            return f"_input{len(inputs) - 1}"
 
+        self.time = private(time)
+        self.keys = [private(part) for part in _as_list(key)]
+        carried = events.columns if carry is None else carry
+        self.fields = {name: private(quoted(name)) for name in carried}
+        self.order = [self.time] + [
+            self.fields[part] if isinstance(part, str) and part in self.fields else private(part)
+            for part in _as_list(tiebreak)
+        ]
+        conditions = {id(s.condition): s.condition for p in self.patterns for s in p.stages}
+        self.flags = {identity: private(condition) for identity, condition in conditions.items()}
+        self.varying = {p: private(p.varying) for p in self.patterns if p.varying is not None}
+
+        selected = events.select(*inputs)
+        time_field, *other_fields = selected.schema
+        self.public_keys = [f"{k} AS {quoted(f.name)}" for k, f in zip(self.keys, other_fields)]
+        self.own_row = f"struct({listed([self.time, *self.fields.values()])})"
         self.in_millis = isinstance(time_field.dataType, IntegralType)
-        if self.in_millis:
-            self.columns["_time"] = _column(time).cast("long")
-        elif isinstance(time_field.dataType, TimestampType):
-            self.columns["_time"] = F.unix_micros(_column(time))
-        elif isinstance(time_field.dataType, TimestampNTZType):
-            self.columns["_time"] = zoneless_micros(_column(time))
-        else:
-            raise TypeError(f"time must be epoch milliseconds or a timestamp, not {time_field}")
-
-        self.order = ["_time"]
-        for index, part in enumerate(_listed(tiebreak)):
-            is_carried = isinstance(part, str) and part in self.fields
-            self.order.append(self.fields[part] if is_carried else f"_tiebreak{index}")
-            self.columns.setdefault(self.order[-1], _column(part))
+        self.rows = selected.toDF(*[f"_input{index}" for index in range(len(inputs))]).withColumn(
+            self.time, _epoch_number(self.time, time_field.dataType)
+        )
 
-    def match(self, patterns: Mapping[str, Pattern]) -> DataFrame:
-        repeated = {name: p for name, p in patterns.items() if p.is_repeated}
-        staged = {name: p for name, p in patterns.items() if not p.is_repeated}
+    def matches(self) -> DataFrame:
+        staged = {n: p for n, p in enumerate(self.patterns) if not p.is_repeated}
+        repeated = {n: p for n, p in enumerate(self.patterns) if p.is_repeated}
         parts = [self._match_staged(staged)] if staged else []
         parts += [self._match_repeated(repeated)] if repeated else []
-        return reduce(DataFrame.unionByName, parts)
-
-    def list_events(self, pattern: Pattern, longest_only: bool) -> DataFrame:
-        bound = F.lit(self._bound(pattern)).cast("long")
-        rows = stretch_profile(
-            self._rows(pattern.relevant), list(self.keys), self.order, bound, pattern.min_count
-        ).rows
-        position, reach = F.col("position"), F.col("reach")
-        starts = F.col("n_stretches") > 0
+        name = F.get(F.lit(self.names), "pattern")
+        return reduce(DataFrame.union, parts).withColumn("pattern", name)
+
+    def events(self, pattern: Pattern, longest_only: bool) -> DataFrame:
+        profile = stretch_profile(
+            self._relevant_to([pattern]), self.keys, self.order, self._bound(pattern), pattern.min_count
+        )
         if longest_only:
-            ends = F.when(starts & (reach > F.col("covered_to")), F.array(reach))
+            ends = "if(n_stretches > 0 AND reach > covered_to, array(reach), NULL)"
         else:
-            ends = F.when(starts, F.sequence(position + (pattern.min_count - 1), reach))
-        rows = rows.where(starts | (position <= F.col("covered_to")))
-        listed = expand_ranges(
-            rows.withColumn("_end", F.explode_outer(ends)),
-            list(self.keys),
-            position=F.when(F.coalesce("_end", reach) == reach, position),
-            member=self._event(self._own_row()),
-            first=position,
-            last=F.col("_end"),
-        )
-        return listed.select(
-            *self._public_keys(),
-            self._event(self._own_row()).alias("first_event"),
-            (F.col("_end") - position + 1).alias("n_events"),
-            (F.col("member_position") - position + 1).alias("event_no"),
-            F.col("member").alias("event"),
+            ends = "if(n_stretches > 0, sequence(reach - n_stretches + 1, reach), NULL)"
+        rows = profile.rows.where("n_stretches > 0 OR position <= covered_to")
+        return expand_ranges(
+            rows.selectExpr("*", f"explode_outer({ends}) AS _end"),
+            self.keys,
+            position="if(coalesce(_end, reach) = reach, position, NULL)",
+            member=self._event(self.own_row),
+            first="position",
+            last="_end",
+        ).selectExpr(
+            *self.public_keys,
+            f"{self._event(self.own_row)} AS first_event",
+            "_end - position + 1 AS n_events",
+            "member_position - position + 1 AS event_no",
+            "member AS event",
         )
 
-    def _match_staged(self, patterns: Mapping[str, Pattern]) -> DataFrame:
+    def _match_staged(self, patterns: Mapping[int, Pattern]) -> DataFrame:
         """Each event looks ahead along the pattern's stages and keeps what it finds if complete."""
-        conditions = {id(s.condition): s.condition for p in patterns.values() for s in p.stages}
-        flags = {identity: f"_fits{index}" for index, identity in enumerate(conditions)}
-        rows = self._rows(
-            any_of(pattern.relevant for pattern in patterns.values()),
-            *[condition.alias(flags[identity]) for identity, condition in conditions.items()],
-        )
+        rows = self._relevant_to(patterns.values())
+        flags = {self._flag(stage) for pattern in patterns.values() for stage in pattern.stages}
         # Filtered on a single condition, the first later row that fits is simply the next one.
         all_fit = len(flags) == 1 and not any(p.has_strict_step for p in patterns.values())
         paths = {
-            f"_path{index}": tuple(
-                NEXT_ROW if all_fit else Hop(flags[id(stage.condition)], stage.strict)
+            f"_path{number}": tuple(
+                NEXT_ROW if all_fit else Hop(self._flag(stage), stage.strict)
                 for stage in pattern.stages[1:]
             )
-            for index, pattern in enumerate(patterns.values())
+            for number, pattern in patterns.items()
+            if len(pattern.stages) > 1
         }
-        if any(paths.values()):
-            rows = Sequences.of(rows, list(self.keys), self.order).look_ahead(
-                {name: path for name, path in paths.items() if path},
-                ["_time", *self.fields.values()],
-            )
-
-        outcomes = []
-        for (name, pattern), (column, path) in zip(patterns.items(), paths.items()):
-            taken = [self._own_row(), *[F.expr(f"{column}[{hop}]") for hop in range(len(path))]]
-            checks = [F.col(flags[id(pattern.stages[0].condition)])]
-            checks += [row.isNotNull() for row in taken[1:]]
-            if path and pattern.bound is not None:
-                checks.append(is_within(F.col("_time"), taken[-1]["_time"], self._bound(pattern)))
-            events = F.array(*map(self._event, taken))
-            report = self._report(F.lit(name), taken[0], taken[-1], F.lit(len(taken)), events)
-            outcomes.append((all_of(checks), report))
-
-        rows = rows.where(any_of(is_match for is_match, _ in outcomes))
-        if len(outcomes) == 1:
-            return rows.select(*self._public_keys(), *outcomes[0][1])
-        reports = F.array(*[F.when(is_match, F.struct(*report)) for is_match, report in outcomes])
-        return rows.select(*self._public_keys(), F.inline(reports)).where("pattern IS NOT NULL")
-
-    def _match_repeated(self, patterns: Mapping[str, Pattern]) -> DataFrame:
+        if paths:
+            sequences = Sequences.of(rows, self.keys, self.order)
+            rows = sequences.look_ahead(paths, [self.time, *self.fields.values()])
+
+        is_match, reports = {}, {}
+        for number, pattern in patterns.items():
+            later = [f"_path{number}[{hop}]" for hop in range(len(pattern.stages) - 1)]
+            checks = [self._flag(pattern.stages[0]), *[f"{row} IS NOT NULL" for row in later]]
+            if later and pattern.bound is not None:
+                span = f"try_subtract({later[-1]}.{self.time}, {self.time})"
+                checks.append(f"{span} < {self._bound(pattern)}")
+            taken = [self.own_row, *later]
+            events = f"array({', '.join(map(self._event, taken))})"
+            is_match[number] = " AND ".join(checks)
+            reports[number] = self._report(number, taken[0], taken[-1], len(taken), events)
+
+        rows = rows.where(" OR ".join(is_match.values()))
+        if len(reports) == 1:
+            return rows.selectExpr(*self.public_keys, *reports.popitem()[1])
+        found = [f"if({is_match[n]}, struct({', '.join(reports[n])}), NULL)" for n in reports]
+        rows = rows.selectExpr(*self.public_keys, f"inline(array({', '.join(found)}))")
+        return rows.where("pattern IS NOT NULL")
+
+    def _match_repeated(self, patterns: Mapping[int, Pattern]) -> DataFrame:
         """Each event ends a match with every start that is far enough back and has not expired."""
-        definitions = list(patterns.values())
-        keys = [*self.keys, "_pattern"]
 
-        def setting(values: list, data_type: str) -> Column:
-            return F.lit(values).cast(f"array<{data_type}>")[F.col("_pattern")]
+        def per_pattern(setting: Callable[[Pattern], object]) -> str:
+            cases = [f"WHEN {number} THEN {setting(p)}" for number, p in patterns.items()]
+            return f"CASE _pattern {' '.join(cases)} END"
 
-        roles = [
-            F.struct(
-                F.lit(index).alias("_pattern"),
-                pattern.relevant.alias("_fits"),
-                F.lit(pattern.varying).cast("string").alias("_varying"),
-            )
-            for index, pattern in enumerate(definitions)
-        ]
-        rows = self._rows(any_of(p.relevant for p in definitions), F.inline(F.array(*roles)))
-        bound = setting([self._bound(pattern) for pattern in definitions], "long")
-        entries = ledger(rows.where("_fits"), keys, self.order, bound)
-
-        arrived, expired, is_deadline = F.col("arrived"), F.col("expired"), F.col("is_deadline")
-        latest_start = arrived - setting([p.min_count for p in definitions], "long") + 1
-        can_start = is_deadline & (expired <= latest_start)
-        must_vary = [pattern.varying is not None for pattern in definitions]
-        if any(must_vary):
-            entries = _with_latest_varied_start(entries)
-            varied_start = F.coalesce("_varied_start", F.lit(0))
-            latest_start = F.least(latest_start, F.when(setting(must_vary, "boolean"), varied_start))
+        keys = [*self.keys, "_pattern"]
+        rows = (
+            self._relevant_to(patterns.values())
+            .selectExpr("*", f"explode(array({', '.join(map(str, patterns))})) AS _pattern")
+            .where(per_pattern(lambda pattern: self._flag(pattern.stages[0])))
+        )
+        entries = ledger(rows, keys, self.order, per_pattern(self._bound))
+        latest_start = far_enough_back = f"arrived - {per_pattern(lambda p: p.min_count)} + 1"
+        if self.varying:
+            value = per_pattern(lambda pattern: f"string({self.varying.get(pattern, 'NULL')})")
+            entries = _with_latest_varied_start(entries.with_columns(_value=value))
+            varied = per_pattern(lambda p: "nvl(_varied_start, 0)" if p in self.varying else "NULL")
+            latest_start = f"least({far_enough_back}, {varied})"
 
         matches = expand_ranges(
             entries.rows,
             keys,
-            position=F.when(can_start, expired),
-            member=self._own_row(),
-            first=F.when(~is_deadline, expired + 1),
+            position=f"if(is_deadline AND expired <= {far_enough_back}, expired, NULL)",
+            member=self.own_row,
+            first="if(is_deadline, NULL, expired + 1)",
             last=latest_start,
         )
-        n_events = arrived - F.col("member_position") + 1
-        no_events = F.when(F.lit(False), F.array(self._event(self._own_row())))
-        name = setting(list(patterns), "string")
-        report = self._report(name, F.col("member"), self._own_row(), n_events, no_events)
-        return matches.select(*self._public_keys(), *report)
-
-    def _rows(self, relevant: Column, *extra: Column) -> DataFrame:
-        named = [column.alias(name) for name, column in self.columns.items()]
-        is_complete = " AND ".join(f"{name} IS NOT NULL" for name in (*self.keys, "_time"))
-        return self.events.where(relevant).select(*named, *extra).where(is_complete)
-
-    def _bound(self, pattern: Pattern) -> int | None:
+        n_events = "arrived - member_position + 1"
+        no_events = f"if(false, array({self._event(self.own_row)}), NULL)"
+        report = self._report("_pattern", "member", self.own_row, n_events, no_events)
+        return matches.selectExpr(*self.public_keys, *report)
+
+    def _relevant_to(self, patterns: Collection[Pattern]) -> DataFrame:
+        checks = [f"{name} IS NOT NULL" for name in (*self.keys, self.time)]
+        if not any(pattern.has_strict_step for pattern in patterns):
+            flags = dict.fromkeys(self._flag(stage) for p in patterns for stage in p.stages)
+            checks.append(f"({' OR '.join(flags)})")
+        return self.rows.where(" AND ".join(checks))
+
+    def _flag(self, stage: Stage) -> str:
+        return self.flags[id(stage.condition)]
+
+    def _bound(self, pattern: Pattern) -> str:
         if pattern.bound is None:
-            return None
-        return min((to_millis if self.in_millis else to_micros)(pattern.bound), LATEST)
+            return "bigint(NULL)"
+        return str(min((to_millis if self.in_millis else to_micros)(pattern.bound), LATEST))
 
-    def _own_row(self) -> Column:
-        return F.struct("_time", *self.fields.values())
-
-    def _event(self, row: Column) -> Column:
-        return F.struct(*[row[private].alias(name) for name, private in self.fields.items()])
-
-    def _public_keys(self) -> list[Column]:
-        return [F.col(private).alias(name) for private, name in self.keys.items()]
+    def _event(self, row: str) -> str:
+        fields = [f"{row}.{private} AS {quoted(name)}" for name, private in self.fields.items()]
+        return f"struct({', '.join(fields)})"
 
     def _report(
-        self, name: Column, first: Column, last: Column, n_events: Column, events: Column
-    ) -> list[Column]:
+        self, number: int | str, first: str, last: str, n_events: int | str, events: str
+    ) -> list[str]:
         return [
-            name.alias("pattern"),
-            first["_time"].alias("start_time"),
-            last["_time"].alias("end_time"),
-            n_events.cast("long").alias("n_events"),
-            self._event(first).alias("first_event"),
-            self._event(last).alias("last_event"),
-            events.alias("events"),
+            f"{number} AS pattern",
+            f"{first}.{self.time} AS start_time",
+            f"{last}.{self.time} AS end_time",
+            f"bigint({n_events}) AS n_events",
+            f"{self._event(first)} AS first_event",
+            f"{self._event(last)} AS last_event",
+            f"{events} AS events",
         ]
 
 
 def _with_latest_varied_start(entries: Sequences) -> Sequences:
-    """Add `_varied_start`: the last position from which `_varying` has taken two values by now."""
-    has_value = ~F.col("is_deadline") & F.col("_varying").isNotNull()
-    has_changed = has_value & (F.col("_varying") != F.col("_previous._varying"))
+    """Add `_varied_start`: the last position from which `_value` has taken two values by now."""
+    has_value = "NOT is_deadline AND _value IS NOT NULL"
+    has_changed = "NOT is_deadline AND _value != _previous._value"
     return entries.running(
-        _previous=max_before(F.when(has_value, F.struct("arrived", "_varying")))
-    ).running(_varied_start=max_so_far(F.when(has_changed, F.col("_previous.arrived"))))
-
-
-def _listed(expressions: Expressions) -> Sequence[Expression]:
-    return [expressions] if isinstance(expressions, (str, Column)) else expressions
+        _previous=max_before(f"if({has_value}, struct(arrived, _value), NULL)")
+    ).running(_varied_start=max_so_far(f"if({has_changed}, _previous.arrived, NULL)"))
 
 
-def _column(expression: Expression) -> Column:
-    return F.col(expression) if isinstance(expression, str) else expression
+def _epoch_number(time: str, data_type: DataType) -> Column:
+    if isinstance(data_type, IntegralType):
+        return F.expr(f"bigint({time})")
+    if isinstance(data_type, TimestampType):
+        return F.unix_micros(time)
+    if isinstance(data_type, TimestampNTZType):
+        return zoneless_micros(F.col(time))
+    raise TypeError(f"time must be epoch milliseconds or a timestamp, not {data_type}")
 
 
-def _quoted(name: str) -> Column:
-    return F.col(f"`{name.replace('`', '``')}`")
+def _as_list(expressions: Expressions) -> Sequence[Expression]:
+    return [expressions] if isinstance(expressions, (str, Column)) else expressions

@@ -7,13 +7,14 @@ needs from the others are handed over separately. If no key is hot, the plan is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spoorwatch.functions.names import listed, quoted
 from spoorwatch.operators.hot_keys import IS_HOT, SEGMENT, find_cuts, with_segments
 
 
@@ -27,34 +28,52 @@ class Hop(NamedTuple):
     flag: str | None
     strict: bool
 
+    def if_passing(self, value: str) -> str:
+        return f"if({quoted(self.flag)}, {value}, NULL)" if self.flag else value
+
 
 NEXT_ROW = Hop(None, strict=True)
 Path = tuple[Hop, ...]
 
 
 class Running(NamedTuple):
-    """An aggregate over a key's rows from its first up to the current one."""
+    """A SQL aggregate over a key's rows, from its first up to `until`.
+
+    For a split key, `combine` joins the result in the row's `{own}` segment with the result
+    `{across}` the totals of the key's segments up to `segments_until`.
+    """
 
-    value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-    includes_current: bool
+    function: str
+    value: str
+    combine: str
+    until: str = "CURRENT ROW"
+    segments_until: str = "1 PRECEDING"
 
 
-def count_so_far(condition: Column) -> Running:
+def count_so_far(condition: str = "true") -> Running:
     """The number of rows that pass the condition, the current one included."""
-    passed = F.when(condition, 1).otherwise(0)
-    return Running(passed, F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)), True)
+    return Running("sum", f"if({condition}, 1, 0)", "{own} + coalesce({across}, 0)")
+
+
+def count_in_all() -> Running:
+    """The number of the key's rows, earlier and later ones alike."""
+    to_the_end = "UNBOUNDED FOLLOWING"
+    return Running("sum", "1", "coalesce({across}, {own})", to_the_end, to_the_end)
 
 
-def max_so_far(value: Column) -> Running:
+def min_so_far(value: str) -> Running:
+    """The least non-null value, the current row's included."""
+    return Running("min", value, "least({own}, {across})")
+
+
+def max_so_far(value: str) -> Running:
     """The greatest non-null value, the current row's included."""
-    return Running(value, F.max, F.greatest, True)
+    return Running("max", value, "greatest({own}, {across})")
 
 
-def max_before(value: Column) -> Running:
+def max_before(value: str) -> Running:
     """The greatest non-null value among earlier rows."""
-    return Running(value, F.max, F.greatest, False)
+    return max_so_far(value)._replace(until="1 PRECEDING")
 
 
 @dataclass(frozen=True)
@@ -72,41 +91,40 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Sample the rows for hot keys, which runs a Spark job. No keys make a single sequence."""
-        if not keys:
-            # Always true, but not a constant, so joins and windows on it remain keyed ones.
-            rows, keys = rows.withColumn("_all", F.hash(order[0]).cast("long") < 2**32), ["_all"]
+        """Sample the rows for hot keys, which runs a Spark job.
+
+        Without keys, all rows are one sequence, which is split like any other once it is large.
+        """
         cuts = find_cuts(rows, keys, order)
         if cuts:
             rows = with_segments(rows, keys, order, cuts)
         return cls(rows, tuple(keys), tuple(order), is_split=bool(cuts))
 
-    def transform(self, function: Callable[[DataFrame], DataFrame]) -> Sequences:
-        """Filter the rows or add columns, keeping the segments."""
-        return replace(self, rows=function(self.rows))
+    def where(self, condition: str) -> Sequences:
+        """Keep the rows that pass a SQL condition, in their segments."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def with_columns(self, **expressions: str) -> Sequences:
+        """Add a column for each SQL expression."""
+        added = [f"{expression} AS {name}" for name, expression in expressions.items()]
+        return replace(self, rows=self.rows.selectExpr("*", *added))
 
     def running(self, **aggregates: Running) -> Sequences:
         """Add a column for each running aggregate."""
-        rows = self.rows.withColumns(
-            {
-                name: spec.aggregate(spec.value).over(
-                    self._window.rowsBetween(
-                        Window.unboundedPreceding, 0 if spec.includes_current else -1
-                    )
-                )
-                for name, spec in aggregates.items()
-            }
-        )
-        if self.is_split:
-            # One row per segment, and find_cuts bounds the number of segments.
-            earlier = F.broadcast(self._earlier_segment_totals(aggregates))
-            combined = {
-                name: spec.combine(F.col(name), F.col(f"_earlier{name}"))
-                for name, spec in aggregates.items()
-            }
-            rows = rows.join(earlier, self._partition, "left").withColumns(combined)
-            rows = rows.drop(*[f"_earlier{name}" for name in aggregates])
-        return replace(self, rows=rows)
+        own = {
+            name: f"{spec.function}({spec.value}) {_over(self._partition, self.order, spec.until)}"
+            for name, spec in aggregates.items()
+        }
+        if not self.is_split:
+            return self.with_columns(**own)
+        rows = self.rows.selectExpr("*", *[f"{own[name]} AS _own_{name}" for name in own])
+        # One row per segment, and find_cuts bounds the number of segments.
+        rows = rows.join(F.broadcast(self._across_segments(aggregates)), self._partition, "left")
+        combined = [
+            f"{spec.combine.format(own=f'_own_{name}', across=f'_across_{name}')} AS {name}"
+            for name, spec in aggregates.items()
+        ]
+        return replace(self, rows=rows.selectExpr(*map(quoted, self.rows.columns), *combined))
 
     def look_ahead(self, paths: Mapping[str, Path], fields: Sequence[str]) -> DataFrame:
         """Follow each path from every row, and add the rows it reaches under the path's name.
@@ -116,40 +134,29 @@ class Sequences:
         """
         rows = self.rows
         if self.is_split:
-            borrowed = self._borrowed_rows(paths.values()).withColumn("_is_own", F.lit(False))
-            rows = rows.withColumn("_is_own", F.lit(True)).unionByName(borrowed)
-        rows, reached = _follow(rows, self._partition, self.order, paths.values(), fields)
+            borrowed = self._borrowed_rows(paths.values()).selectExpr("*", "false AS _is_own")
+            rows = rows.selectExpr("*", "true AS _is_own").unionByName(borrowed)
+        # Sorted up front, so that structs are built after the shuffle and not sent through it.
+        rows = rows.repartition(*self._partition or [1])
+        rows = rows.sortWithinPartitions(*self._partition, *self.order)
+        rows, reached = _follow(rows, _over(self._partition, self.order), paths.values(), fields)
         if self.is_split:
             rows = rows.where("_is_own")
-        arrays = [F.array(*reached[path]).alias(name) for name, path in paths.items()]
-        return rows.select(*self.rows.columns, *arrays)
+        arrays = [f"array({', '.join(reached[path])}) AS {name}" for name, path in paths.items()]
+        return rows.selectExpr(*map(quoted, self.rows.columns), *arrays)
 
     @property
     def _partition(self) -> list[str]:
         return [*self.keys, SEGMENT] if self.is_split else list(self.keys)
 
-    @property
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._partition).orderBy(*self.order)
-
-    def _earlier_segment_totals(self, aggregates: Mapping[str, Running]) -> DataFrame:
-        totals = (
-            self.rows.where(IS_HOT)
-            .groupBy(*self._partition)
-            .agg(*[spec.aggregate(spec.value).alias(name) for name, spec in aggregates.items()])
-        )
-        earlier = (
-            Window.partitionBy(*self.keys)
-            .orderBy(SEGMENT)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        return totals.select(
-            *self._partition,
-            *[
-                spec.aggregate(F.col(name)).over(earlier).alias(f"_earlier{name}")
-                for name, spec in aggregates.items()
-            ],
-        )
+    def _across_segments(self, aggregates: Mapping[str, Running]) -> DataFrame:
+        totals, across = [], []
+        for name, spec in aggregates.items():
+            totals.append(F.expr(f"{spec.function}({spec.value}) AS {name}"))
+            segments = _over(self.keys, [SEGMENT], spec.segments_until)
+            across.append(f"{spec.function}({name}) {segments} AS _across_{name}")
+        by_segment = self.rows.where(IS_HOT).groupBy(*self._partition).agg(*totals)
+        return by_segment.selectExpr(*map(quoted, self._partition), *across)
 
     def _borrowed_rows(self, paths: Collection[Path]) -> DataFrame:
         """For each segment, copies of the later rows that a path can reach after leaving it.
@@ -159,75 +166,66 @@ class Sequences:
         The second follows the paths over a key's entry rows alone, which carries them across any
         number of segments that hold nothing for them.
         """
-        moves = {tuple(NEXT_ROW if hop.strict else hop for hop in path) for path in paths}
+        moves = [tuple(NEXT_ROW if hop.strict else hop for hop in path) for path in paths]
         fields = [name for name in self.rows.columns if name not in self._partition] + ["_nth"]
+        identity = [*self.order, "_nth"]
+        in_segment, in_key = _over(self._partition, self.order), _over(self.keys, identity)
 
-        def visited(rows: DataFrame, structs: list[Column]) -> DataFrame:
-            found = rows.select(*self._partition, F.inline(F.array(*structs)))
+        def visited(rows: DataFrame, reached: Mapping[Path, list[str]], *more: str) -> DataFrame:
+            structs = dict.fromkeys([*more, *[row for path in reached.values() for row in path]])
+            found = rows.select(*self._partition, F.expr(f"inline(array({', '.join(structs)}))"))
             return found.where("_nth IS NOT NULL").dropDuplicates([*self._partition, *identity])
 
-        identity = [*self.order, "_nth"]
-        hot = self.rows.where(IS_HOT).withColumn("_nth", F.row_number().over(self._window))
+        hot = self.rows.where(IS_HOT).selectExpr("*", f"row_number() {in_segment} AS _nth")
         if all(hop.strict for path in moves for hop in path):
-            entries = hot.where(F.col("_nth") <= max(map(len, moves)))
+            entries = hot.where(f"_nth <= {max(map(len, moves))}")
         else:
-            hot, reached = _follow(hot, self._partition, self.order, moves, fields, is_sorted=True)
-            structs = [row for path in reached.values() for row in path]
-            entries = visited(hot.where("_nth = 1"), [F.struct(*fields), *structs])
+            hot, reached = _follow(hot, in_segment, moves, fields)
+            entries = visited(hot.where("_nth = 1"), reached, f"struct({listed(fields)})")
+
+        entries, reached = _follow(entries, in_key, moves, fields)
+        exits = entries.selectExpr("*", f"lead({SEGMENT}) {in_key} != {SEGMENT} AS _is_exit")
+        return visited(exits.where("_is_exit"), reached).drop("_nth")
 
-        entries, reached = _follow(entries, self.keys, identity, moves, fields)
-        next_segment = F.lead(SEGMENT).over(Window.partitionBy(*self.keys).orderBy(*identity))
-        exits = entries.withColumn("_is_exit", next_segment != F.col(SEGMENT)).where("_is_exit")
-        return visited(exits, [row for path in reached.values() for row in path]).drop("_nth")
+
+def _over(partition: Sequence[str], order: Sequence[str], until: str | None = None) -> str:
+    partition_by = f"PARTITION BY {listed(partition)} " if partition else ""
+    frame = f" ROWS BETWEEN UNBOUNDED PRECEDING AND {until}" if until else ""
+    return f"OVER ({partition_by}ORDER BY {listed(order)}{frame})"
 
 
 def _follow(
-    rows: DataFrame,
-    partition: Sequence[str],
-    order: Sequence[str],
-    paths: Collection[Path],
-    fields: Sequence[str],
-    is_sorted: bool = False,
-) -> tuple[DataFrame, dict[Path, list[Column]]]:
-    """Add the window columns that follow the paths; say which rows each path, or tail, reaches.
+    rows: DataFrame, window: str, paths: Collection[Path], fields: Sequence[str]
+) -> tuple[DataFrame, dict[Path, list[str]]]:
+    """Add the window columns that follow the paths; give SQL for the rows each tail reaches.
 
     Tails are solved from short to long: a hop fetches its row together with what the rest of the
     path reaches from there. Paths share their common tails, and all windows share one sort.
     """
-    if not is_sorted:
-        # Done up front so that the structs are built after the shuffle and not sent through it.
-        rows = rows.repartition(*partition).sortWithinPartitions(*partition, *order)
-    window = Window.partitionBy(*partition).orderBy(*order)
-    row = f"struct({', '.join(f'`{name}`' for name in fields)})"
-
-    def passing(hop: Hop, value: str) -> str:
-        return f"if(`{hop.flag}`, {value}, NULL)" if hop.flag else value
-
+    row = f"struct({listed(fields)})"
     tails = list(dict.fromkeys(path[start:] for path in paths for start in range(len(path))))
     reached: dict[Path, list[str]] = {(): []}
-    names: dict[str, str] = {}
+    columns: dict[str, str] = {}
 
     def column_for(lead: str) -> str:
-        return names.setdefault(lead, f"_lead{len(names)}")
+        return columns.setdefault(lead, f"_lead{len(columns)}")
+
+    def solve(tail: Path) -> list[str]:
+        if all(hop.strict for hop in tail):
+            leads = [f"lead({hop.if_passing(row)}, {n})" for n, hop in enumerate(tail, start=1)]
+            return list(map(column_for, leads))
+        hop, rest = tail[0], "".join(f", {later}" for later in reached[tail[1:]])
+        if hop.strict:
+            column = column_for(f"lead(array({hop.if_passing(row)}{rest}))")
+        else:
+            column = column_for(f"lead({hop.if_passing(f'array({row}{rest})')}) IGNORE NULLS")
+        return [f"{column}[{index}]" for index in range(len(tail))]
 
     while tails:
-        known = len(names)
+        n_added = len(columns)
         ready = [tail for tail in tails if tail[1:] in reached or all(hop.strict for hop in tail)]
-        for tail in ready:
-            if all(hop.strict for hop in tail):
-                reached[tail] = [
-                    column_for(f"lead({passing(hop, row)}, {distance})")
-                    for distance, hop in enumerate(tail, start=1)
-                ]
-                continue
-            hop, rest = tail[0], reached[tail[1:]]
-            if hop.strict:
-                lead = f"lead(array({', '.join([passing(hop, row), *rest])}))"
-            else:
-                onwards = f"array({', '.join([row, *rest])})"
-                lead = f"lead({passing(hop, onwards)}) IGNORE NULLS"
-            reached[tail] = [f"{column_for(lead)}[{index}]" for index in range(len(tail))]
+        reached.update({tail: solve(tail) for tail in ready})
         tails = [tail for tail in tails if tail not in reached]
-        leads = list(names.items())[known:]
-        rows = rows.withColumns({name: F.expr(lead).over(window) for lead, name in leads})
-    return rows, {path: [F.expr(found) for found in reached[path]] for path in reached}
+        new_leads = list(columns.items())[n_added:]
+        rows = rows.selectExpr("*", *[f"{lead} {window} AS {name}" for lead, name in new_leads])
+    return rows, reached

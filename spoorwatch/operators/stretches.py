@@ -9,35 +9,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from spoorwatch.functions.times import LATEST, later_by
+from spoorwatch.functions.names import listed, quoted
+from spoorwatch.functions.times import LATEST
 from spoorwatch.operators.sequences import Sequences, count_so_far, max_before
 
-_BLOCK_BITS = 6
+_BLOCK = 64
+
+
+def last_moment_within(time: str, bound: str | int) -> str:
+    """SQL for the last moment that is less than `bound` after a time. A null bound never ends."""
+    return f"coalesce(try_add({quoted(time)}, {bound} - 1), {LATEST})"
 
 
 def ledger(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], bound: Column
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], bound: str | int
 ) -> Sequences:
     """Enter each event twice: when it arrives, and at the last moment inside its bound.
 
-    `order` starts with the time column. A null bound never runs out. Each entry has `is_deadline`
+    `order` starts with the time column, and `bound` is a number or SQL. Each entry has `is_deadline`
     and the key's running counts `arrived` and `expired`. Deadlines come in the order of their
     events, so an event's position is `arrived` on its first entry and `expired` on its second.
     """
-    time, is_deadline = F.col(order[0]), F.col("is_deadline")
-    deadline = F.when(bound.isNull(), LATEST).otherwise(later_by(time, bound - 1))
-    entries = events.withColumn("is_deadline", F.explode(F.lit([False, True])))
-    entries = entries.withColumn("_moment", F.when(is_deadline, deadline).otherwise(time))
+    moment = f"if(is_deadline, {last_moment_within(order[0], bound)}, {quoted(order[0])})"
+    entries = events.selectExpr("*", "explode(array(false, true)) AS is_deadline")
+    entries = entries.selectExpr("*", f"{moment} AS _moment")
     return Sequences.of(entries, keys, ["_moment", "is_deadline", *order]).running(
-        arrived=count_so_far(~is_deadline), expired=count_so_far(is_deadline)
+        arrived=count_so_far("NOT is_deadline"), expired=count_so_far("is_deadline")
     )
 
 
 def stretch_profile(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], bound: Column, min_count: int
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], bound: str | int, min_count: int
 ) -> Sequences:
     """Describe all stretches of `min_count` or more events inside the bound, in a row per event.
 
@@ -45,53 +49,41 @@ def stretch_profile(
     `n_stretches`, how many stretches start here; and `covered_to`, the furthest position of any
     stretch that starts earlier, or 0.
     """
-    position, reach = F.col("expired"), F.col("arrived")
-    n_stretches = F.greatest(reach - position + (2 - min_count), F.lit(0))
-    columns = {"position": position, "reach": reach, "n_stretches": n_stretches}
     return (
         ledger(events, keys, order, bound)
-        .transform(lambda entries: entries.where("is_deadline").withColumns(columns))
-        .running(covered_to=max_before(F.when(n_stretches > 0, reach)))
-        .transform(lambda rows: rows.fillna({"covered_to": 0}))
+        .where("is_deadline")
+        .with_columns(
+            position="expired",
+            reach="arrived",
+            n_stretches=f"greatest(arrived - expired + 2 - {min_count}, 0)",
+        )
+        .running(_covered_to=max_before("if(n_stretches > 0, reach, NULL)"))
+        .with_columns(covered_to="coalesce(_covered_to, 0)")
     )
 
 
 def expand_ranges(
-    rows: DataFrame,
-    keys: Sequence[str],
-    *,
-    position: Column,
-    member: Column,
-    first: Column,
-    last: Column,
+    rows: DataFrame, keys: Sequence[str], *, position: str, member: str, first: str, last: str
 ) -> DataFrame:
     """Repeat each row once for every row of its key whose `position` is from `first` to `last`.
 
-    The copies get that row's `member` and `member_position`. Positions are positive and unique per
-    key, or null for rows that are no members; rows without a range give nothing. Members are
-    gathered in blocks of 64 positions and a range visits only the blocks it overlaps, so the work
-    follows the size of the result and a long range is spread over many tasks.
+    The arguments are SQL. The copies get that row's `member` and `member_position`. Positions are
+    positive and unique per key, or null for rows that are no members; rows without a range give
+    nothing. Members are gathered in blocks of 64 positions and a range visits only the blocks it
+    overlaps, so the work follows the size of the result and a long range is spread over many tasks.
     """
-
-    def block_of(name: str) -> Column:
-        return F.shiftright(name, _BLOCK_BITS)
-
-    no_blocks = F.array().cast("array<long>")
-    visits = F.when(F.expr("_first <= _last"), F.sequence(block_of("_first"), block_of("_last")))
-    stays = F.when(F.col("_position").isNotNull(), F.array(F.lit(None).cast("long")))
-    is_member = F.col("_visit").isNull()
-    entry = F.struct(F.col("_position").alias("member_position"), member.alias("member"))
-    members = F.collect_list(F.when(is_member, entry)).over(Window.partitionBy(*keys, "_block"))
+    visits = f"if(_first <= _last, sequence(_first DIV {_BLOCK}, _last DIV {_BLOCK}), array())"
+    stay_at_home = "if(_position IS NULL, array(), array(NULL))"
+    entry = f"if(_visit IS NULL, struct(_position AS member_position, {member} AS member), NULL)"
+    in_block = f"OVER (PARTITION BY {listed([*keys, '_block'])})"
     return (
-        rows.withColumns({"_position": position, "_first": first, "_last": last})
-        .withColumn(
-            "_visit", F.explode(F.concat(visits.otherwise(no_blocks), stays.otherwise(no_blocks)))
-        )
-        .withColumn("_block", F.coalesce("_visit", block_of("_position")))
+        rows.selectExpr("*", f"{position} AS _position", f"{first} AS _first", f"{last} AS _last")
+        .selectExpr("*", f"explode(concat({visits}, {stay_at_home})) AS _visit")
+        .selectExpr("*", f"coalesce(_visit, _position DIV {_BLOCK}) AS _block")
         .repartition(*keys, "_block")
-        .withColumn("_members", members)
-        .where(~is_member)
-        .select(*rows.columns, "_first", "_last", F.inline("_members"))
+        .selectExpr("*", f"collect_list({entry}) {in_block} AS _members")
+        .where("_visit IS NOT NULL")
+        .selectExpr(*map(quoted, rows.columns), "_first", "_last", "inline(_members)")
         .where("member_position BETWEEN _first AND _last")
         .drop("_first", "_last")
     )

@@ -56,6 +56,11 @@ class Pattern:
         """A pattern of one stage."""
         return cls((Stage(name, condition),))
 
+    @classmethod
+    def run_of(cls, count: int, condition: Column, *, strict: bool) -> Pattern:
+        """`count` stages with one condition, named `event_1`, `event_2` and so on."""
+        return cls(tuple(Stage(f"event_{n}", condition, strict) for n in range(1, count + 1)))
+
     def next(self, name: str, condition: Column) -> Pattern:
         """Add a strict stage: the key's very next event must fit, or the candidate dies."""
         return replace(self, stages=(*self.stages, Stage(name, condition, strict=True)))

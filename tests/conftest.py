@@ -9,9 +9,14 @@ from spoorwatch.operators.hot_keys import HOT_KEY_ROWS_SETTING
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
+    os.environ.setdefault("_JAVA_OPTIONS", "-Xmx6g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "2")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
