@@ -12,10 +12,11 @@ from spoorwatch.functions.times import Duration, to_millis
 from spoorwatch.logins.rules import FAILURE_RUN_BOUND, LOGIN_TIME, failed, failure_runs, succeeded
 from spoorwatch.logins.streams import ALLOWED_DELAY
 from spoorwatch.operators.graph import nearest_sources
+from spoorwatch.operators.hot_keys import cached_if_sampled
 from spoorwatch.operators.joins import join_following
 from spoorwatch.operators.sequences import Sequences, count_so_far, max_so_far
 from spoorwatch.sources.sinks import append_step
-from spoorwatch.sources.storage import cached, materialize
+from spoorwatch.sources.storage import materialize
 from spoorwatch.streaming.event_stream import EventStream, Retention, Step
 from spoorwatch.transactions.rules import LARGE_AMOUNT, TRANSACTION_TIME, large_transactions
 
@@ -107,7 +108,7 @@ def payout_job(
 
     def on_step(step: Step) -> None:
         new_transactions = step.settled.where(~is_login & step.is_new("time"))
-        with cached(failure_runs(step.settled.where(is_login))) as alerts:
+        with cached_if_sampled(failure_runs(step.settled.where(is_login))) as alerts:
             payouts = payouts_after_alerts(alerts, new_transactions, threshold, within)
             append_step(payouts, f"{output}/matches", step.number)
 

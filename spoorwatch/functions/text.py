@@ -27,7 +27,13 @@ def render(template: str, **values: Column) -> Column:
 
 def money(amount: Column) -> Column:
     """An amount with two decimals and no grouping; halves go away from zero, so 2.675 is 2.68."""
-    return F.when(amount.isNotNull(), F.format_string("%.2f", amount))
+    # Most amounts are whole cents, which print from integers several times faster.
+    cents = F.rint(amount * 100)
+    is_whole_cents = amount.between(0.01, 1e12) & (cents / 100 == amount)
+    decimals = F.lpad((cents.cast("long") % 100).cast("string"), 2, "0")
+    return F.when(is_whole_cents, F.concat(amount.cast("long"), F.lit("."), decimals)).when(
+        amount.isNotNull(), F.format_string("%.2f", amount)
+    )
 
 
 def tagged(tag: str, line: Column) -> Column:

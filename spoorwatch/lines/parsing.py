@@ -16,8 +16,9 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     'not_integer' in any other form, and 'out_of_range' beyond 32 bits. In strict mode, such a line
     fails the job.
     """
-    fields = F.split("line", ",", 3)
-    text = F.get(fields, 1)
+    key = F.substring_index("line", ",", 1)
+    two_fields = F.substring_index("line", ",", 2)
+    text = F.when(F.col("line").contains(","), F.substring_index(two_fields, ",", -1))
     verdict = (
         F.when(text.isNull() | (text == ""), "no_value")
         .when(~text.rlike(r"\A[+-]?[0-9]+\z"), "not_integer")
@@ -29,7 +30,7 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
         verdict = F.when(verdict == "ok", verdict).otherwise(failure)
     is_ok = F.col("verdict") == "ok"
     return lines.withColumn("verdict", verdict).withColumns(
-        {"line_key": F.when(is_ok, fields[0]), "line_value": F.when(is_ok, text.try_cast("int"))}
+        {"line_key": F.when(is_ok, key), "line_value": F.when(is_ok, text.try_cast("int"))}
     )
 
 

@@ -144,11 +144,8 @@ def account_sharing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_alerts_without_resends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure runs on the stream with resent logins removed, so that retries lock nobody out."""
-
-    def rule(logins: DataFrame) -> DataFrame:
-        return rules.failure_runs(rules.without_resends(logins))
-
-    return _streamed_matches(spark, data_dir, rule, rules.failure_run_pattern())
+    output = _replayed(spark, data_dir, streams.resend_free_alert_job)
+    return read_steps(spark, f"{output}/matches")
 
 
 def late_logins_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spoorwatch.functions.times import Duration, day_partition, hour_start
-from spoorwatch.logins.rules import LOGIN_TIME, failure_run_pattern, failure_runs, match_logins
+from spoorwatch.logins.rules import (
+    LOGIN_TIME,
+    failure_run_pattern,
+    failure_runs,
+    match_logins,
+    without_resends,
+)
+from spoorwatch.operators.hot_keys import cached_if_sampled
 from spoorwatch.plans.pattern import Pattern
 from spoorwatch.sources.sinks import append_step
 from spoorwatch.sources.upserts import UpsertTable
@@ -55,6 +62,22 @@ def rule_job(
     return login_job(logins, on_step, [pattern], output, delay)
 
 
+def resend_free_alert_job(
+    logins: DataFrame, output: str, delay: Duration = ALLOWED_DELAY
+) -> EventStream:
+    """Append failure runs to the table `matches`, counting a resent login only once.
+
+    Copies share their event time and so settle in the same step, whenever they arrived.
+    """
+
+    def on_step(step: Step) -> None:
+        with cached_if_sampled(without_resends(step.settled)) as attempts:
+            alerts = failure_runs(attempts).where(step.is_new("end_time"))
+            append_step(alerts, f"{output}/matches", step.number)
+
+    return login_job(logins, on_step, [failure_run_pattern()], output, delay)
+
+
 def lateness_job(logins: DataFrame, output: str, delay: Duration = ALLOWED_DELAY) -> EventStream:
     """Sort logins into the tables `timely` and `late`, so that none is dropped unseen.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from contextvars import ContextVar
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from spoorwatch.functions.names import listed, quoted
+from spoorwatch.sources.storage import cached
 
 # Session setting: split every key with more rows than this. By default a key is split when it has
 # more than an even share of one shuffle partition, and more than MIN_HOT_KEY_ROWS.
@@ -45,6 +46,11 @@ def known_input_size(rows: int) -> Iterator[None]:
         _input_rows.reset(token)
 
 
+def cached_if_sampled(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Cache an operator's costly input, which sampling and splitting would compute again."""
+    return nullcontext(rows) if _input_rows.get() <= MIN_HOT_KEY_ROWS else cached(rows)
+
+
 def key_hash(keys: Sequence[str]) -> str:
     """SQL for the number under which `find_cuts` knows a key."""
     return f"xxhash64({listed(keys) or 0})"

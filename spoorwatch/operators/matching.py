@@ -43,7 +43,7 @@ def match(
         `n_events`; the structs `first_event` and `last_event`; and, unless the pattern repeats,
         one struct per stage under the stage's name. `match_events` lists a repeated stage.
     """
-    matches = _Search(events, {"": pattern}, key, time, tiebreak, carry).matches()
+    matches = _Search(events, {"": pattern}, key, time, tiebreak, carry).matches(with_events=True)
     stages = [] if pattern.is_repeated else [stage.name for stage in pattern.stages]
     columns = [name for name in matches.columns if name not in ("pattern", "events")]
     if clashes := {name.lower() for name in stages} & {name.lower() for name in columns}:
@@ -60,15 +60,16 @@ def match_all(
     time: Expression,
     tiebreak: Expressions = "seq",
     carry: Sequence[str] | None = None,
+    with_events: bool = False,
 ) -> DataFrame:
     """Run independent patterns together, so that they share their scans, shuffles and sorts.
 
-    Like `match`, but with the pattern's name in `pattern` and its stages' events in the array
-    `events`, which is null for a repeated pattern.
+    Like `match`, but with the pattern's name in `pattern` and without stage columns. `with_events`
+    adds the stages' events as the array `events`, which is null for a repeated pattern.
     """
     if not patterns:
         raise InvalidPattern("there is no pattern to match")
-    return _Search(events, patterns, key, time, tiebreak, carry).matches()
+    return _Search(events, patterns, key, time, tiebreak, carry).matches(with_events)
 
 
 def match_events(
@@ -150,18 +151,18 @@ class _Search:
             self.time, _epoch_number(self.time, time_field.dataType)
         )
 
-    def matches(self) -> DataFrame:
+    def matches(self, with_events: bool) -> DataFrame:
         staged = {n: p for n, p in enumerate(self.patterns) if not p.is_repeated}
         repeated = {n: p for n, p in enumerate(self.patterns) if p.is_repeated}
-        parts = [self._match_staged(staged)] if staged else []
+        parts = [self._match_staged(staged, with_events)] if staged else []
         parts += [self._match_repeated(repeated)] if repeated else []
         name = F.get(F.lit(self.names), "pattern")
-        return reduce(DataFrame.union, parts).withColumn("pattern", name)
+        matches = reduce(DataFrame.union, parts).withColumn("pattern", name)
+        return matches if with_events else matches.drop("events")
 
     def events(self, pattern: Pattern, longest_only: bool) -> DataFrame:
-        profile = stretch_profile(
-            self._relevant_to([pattern]), self.keys, self.order, self._bound(pattern), pattern.min_count
-        )
+        fitting, bound = self._relevant_to([pattern]), self._bound(pattern)
+        profile = stretch_profile(fitting, self.keys, self.order, bound, pattern.min_count)
         if longest_only:
             ends = "if(n_stretches > 0 AND reach > covered_to, array(reach), NULL)"
         else:
@@ -182,7 +183,7 @@ class _Search:
             "member AS event",
         )
 
-    def _match_staged(self, patterns: Mapping[int, Pattern]) -> DataFrame:
+    def _match_staged(self, patterns: Mapping[int, Pattern], with_events: bool) -> DataFrame:
         """Each event looks ahead along the pattern's stages and keeps what it finds if complete."""
         rows = self._relevant_to(patterns.values())
         flags = {self._flag(stage) for pattern in patterns.values() for stage in pattern.stages}
@@ -197,12 +198,14 @@ class _Search:
             if len(pattern.stages) > 1
         }
         if paths:
-            sequences = Sequences.of(rows, self.keys, self.order)
-            rows = sequences.look_ahead(paths, [self.time, *self.fields.values()])
+            rows = Sequences.of(rows, self.keys, self.order).look_ahead(
+                paths, [self.time, *self.fields.values()], ends_only=not with_events
+            )
 
         is_match, reports = {}, {}
         for number, pattern in patterns.items():
             later = [f"_path{number}[{hop}]" for hop in range(len(pattern.stages) - 1)]
+            later = later if with_events else later[:1]
             checks = [self._flag(pattern.stages[0]), *[f"{row} IS NOT NULL" for row in later]]
             if later and pattern.bound is not None:
                 span = f"try_subtract({later[-1]}.{self.time}, {self.time})"
@@ -210,7 +213,7 @@ class _Search:
             taken = [self.own_row, *later]
             events = f"array({', '.join(map(self._event, taken))})"
             is_match[number] = " AND ".join(checks)
-            reports[number] = self._report(number, taken[0], taken[-1], len(taken), events)
+            reports[number] = self._report(number, taken[0], taken[-1], len(pattern.stages), events)
 
         rows = rows.where(" OR ".join(is_match.values()))
         if len(reports) == 1:

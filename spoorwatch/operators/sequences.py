@@ -126,11 +126,15 @@ class Sequences:
         ]
         return replace(self, rows=rows.selectExpr(*map(quoted, self.rows.columns), *combined))
 
-    def look_ahead(self, paths: Mapping[str, Path], fields: Sequence[str]) -> DataFrame:
+    def look_ahead(
+        self, paths: Mapping[str, Path], fields: Sequence[str], ends_only: bool = False
+    ) -> DataFrame:
         """Follow each path from every row, and add the rows it reaches under the path's name.
 
-        Each new column is an array with one struct of `fields` per hop. The struct is null where
-        the sequence ended first or a strict hop's row did not pass.
+        Each new column is an array with one struct of `fields` per hop. It has a null at the hop
+        where the path fails: where the sequence ends, or a strict hop's row does not pass. With
+        `ends_only`, which is much cheaper for long paths, the array holds only the last hop's row,
+        or a null if the path fails anywhere.
         """
         rows = self.rows
         if self.is_split:
@@ -139,7 +143,8 @@ class Sequences:
         # Sorted up front, so that structs are built after the shuffle and not sent through it.
         rows = rows.repartition(*self._partition or [1])
         rows = rows.sortWithinPartitions(*self._partition, *self.order)
-        rows, reached = _follow(rows, _over(self._partition, self.order), paths.values(), fields)
+        window = _over(self._partition, self.order)
+        rows, reached = _follow(rows, window, paths.values(), fields, ends_only)
         if self.is_split:
             rows = rows.where("_is_own")
         arrays = [f"array({', '.join(reached[path])}) AS {name}" for name, path in paths.items()]
@@ -169,23 +174,39 @@ class Sequences:
         moves = [tuple(NEXT_ROW if hop.strict else hop for hop in path) for path in paths]
         fields = [name for name in self.rows.columns if name not in self._partition] + ["_nth"]
         identity = [*self.order, "_nth"]
-        in_segment, in_key = _over(self._partition, self.order), _over(self.keys, identity)
-
-        def visited(rows: DataFrame, reached: Mapping[Path, list[str]], *more: str) -> DataFrame:
-            structs = dict.fromkeys([*more, *[row for path in reached.values() for row in path]])
-            found = rows.select(*self._partition, F.expr(f"inline(array({', '.join(structs)}))"))
-            return found.where("_nth IS NOT NULL").dropDuplicates([*self._partition, *identity])
-
-        hot = self.rows.where(IS_HOT).selectExpr("*", f"row_number() {in_segment} AS _nth")
-        if all(hop.strict for path in moves for hop in path):
-            entries = hot.where(f"_nth <= {max(map(len, moves))}")
-        else:
-            hot, reached = _follow(hot, in_segment, moves, fields)
-            entries = visited(hot.where("_nth = 1"), reached, f"struct({listed(fields)})")
-
-        entries, reached = _follow(entries, in_key, moves, fields)
-        exits = entries.selectExpr("*", f"lead({SEGMENT}) {in_key} != {SEGMENT} AS _is_exit")
-        return visited(exits.where("_is_exit"), reached).drop("_nth")
+        in_key = _over(self.keys, identity)
+        entries, reached = _follow(self._entry_rows(moves), in_key, moves, fields)
+        visited = dict.fromkeys(row for path in reached.values() for row in path)
+        return (
+            entries.selectExpr("*", f"lead({SEGMENT}) {in_key} != {SEGMENT} AS _is_exit")
+            .where("_is_exit")
+            .selectExpr(*map(quoted, self._partition), f"inline(array({', '.join(visited)}))")
+            .where("_nth IS NOT NULL")
+            .dropDuplicates([*self._partition, *identity])
+            .drop("_nth")
+        )
+
+    def _entry_rows(self, paths: Collection[Path]) -> DataFrame:
+        """The rows that any run of hops reaches from before its segment, numbered by `_nth`."""
+        numbering = f"row_number() {_over(self._partition, self.order)} AS _nth"
+        rows = self.rows.where(IS_HOT).selectExpr("*", numbering)
+        longest = max(map(len, paths))
+        if all(hop.strict for path in paths for hop in path):
+            # Spark applies this limit before the shuffle.
+            return rows.where(f"_nth <= {longest}")
+
+        so_far = _over(self._partition, self.order, "CURRENT ROW")
+        ends_at: dict[Path, str] = {(): "0"}
+        for length in range(1, longest + 1):
+            runs = [path[n : n + length] for path in paths for n in range(len(path) - length + 1)]
+            columns = []
+            for run in dict.fromkeys(runs):
+                hop, before = run[-1], ends_at[run[:-1]]
+                first_passing = f"min(if(_nth > {before}, {hop.if_passing('_nth')}, NULL)) {so_far}"
+                ends_at[run] = f"_end{len(ends_at)}"
+                columns.append(f"{f'{before} + 1' if hop.strict else first_passing} {ends_at[run]}")
+            rows = rows.selectExpr("*", *columns)
+        return rows.where(f"_nth IN ({', '.join(ends_at.values())})")
 
 
 def _over(partition: Sequence[str], order: Sequence[str], until: str | None = None) -> str:
@@ -195,7 +216,11 @@ def _over(partition: Sequence[str], order: Sequence[str], until: str | None = No
 
 
 def _follow(
-    rows: DataFrame, window: str, paths: Collection[Path], fields: Sequence[str]
+    rows: DataFrame,
+    window: str,
+    paths: Collection[Path],
+    fields: Sequence[str],
+    ends_only: bool = False,
 ) -> tuple[DataFrame, dict[Path, list[str]]]:
     """Add the window columns that follow the paths; give SQL for the rows each tail reaches.
 
@@ -210,16 +235,26 @@ def _follow(
     def column_for(lead: str) -> str:
         return columns.setdefault(lead, f"_lead{len(columns)}")
 
+    def solve_strict(tail: Path) -> list[str]:
+        hops = list(enumerate(tail, start=1))
+        if not ends_only:
+            return [column_for(f"lead({hop.if_passing(row)}, {n})") for n, hop in hops]
+        passes = [column_for(f"lead({hop.if_passing('true')}, {n})") for n, hop in hops]
+        last = [f"{column_for(f'lead({name}, {len(tail)})')} {name}" for name in map(quoted, fields)]
+        return [f"if({' AND '.join(passes)}, struct({', '.join(last)}), NULL)"]
+
     def solve(tail: Path) -> list[str]:
         if all(hop.strict for hop in tail):
-            leads = [f"lead({hop.if_passing(row)}, {n})" for n, hop in enumerate(tail, start=1)]
-            return list(map(column_for, leads))
-        hop, rest = tail[0], "".join(f", {later}" for later in reached[tail[1:]])
-        if hop.strict:
-            column = column_for(f"lead(array({hop.if_passing(row)}{rest}))")
-        else:
-            column = column_for(f"lead({hop.if_passing(f'array({row}{rest})')}) IGNORE NULLS")
-        return [f"{column}[{index}]" for index in range(len(tail))]
+            return solve_strict(tail)
+        hop, rest = tail[0], reached[tail[1:]]
+        skipping = "" if hop.strict else " IGNORE NULLS"
+        if not rest:
+            return [column_for(f"lead({hop.if_passing(row)}){skipping}")]
+        # Wrapped, so that a relaxed hop stops at its row even if the path fails from there.
+        fetched = rest if ends_only else [row, *rest]
+        wrapped = f"struct({', '.join(f'{value} AS r{n}' for n, value in enumerate(fetched))})"
+        column = column_for(f"lead({hop.if_passing(wrapped)}){skipping}")
+        return [f"{column}.r{n}" for n in range(len(fetched))]
 
     while tails:
         n_added = len(columns)

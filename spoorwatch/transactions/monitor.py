@@ -45,8 +45,14 @@ def monitor_patterns() -> dict[str, Pattern]:
 
 def monitor_matches(transactions: DataFrame, time: str = TRANSACTION_TIME) -> DataFrame:
     """The matches of all of the monitor's rules, by the clock in the column `time`."""
-    patterns = monitor_patterns()
-    return match_all(transactions, patterns, key="user_id", time=time, carry=["seq", "amount"])
+    return match_all(
+        transactions,
+        monitor_patterns(),
+        key="user_id",
+        time=time,
+        carry=["seq", "amount"],
+        with_events=True,
+    )
 
 
 def monitor_lines(

@@ -19,6 +19,7 @@ def assert_maps(spark, function, data_type, cases):
 def test_money(spark):
     cases = {2.675: "2.68", 0.125: "0.13", -1.005: "-1.01", 12000.0: "12000.00", None: None}
     cases |= {1e15: "1000000000000000.00", float("nan"): "NaN", float("-inf"): "-Infinity"}
+    cases |= {cents / 100: f"{cents // 100}.{cents % 100:02}" for cents in range(0, 10**6, 997)}
     assert_maps(spark, money, "double", cases)
 
 

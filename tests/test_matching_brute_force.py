@@ -82,9 +82,8 @@ def test_mixed_patterns_run_together(spark, seed):
         for index in range(5)
     }
     patterns = {name: staged_pattern(*definition) for name, definition in definitions.items()}
-    found = match_all(
-        spark.createDataFrame(events, SCHEMA), patterns, key="key", time="time", carry=["seq"]
-    )
+    table = spark.createDataFrame(events, SCHEMA)
+    found = match_all(table, patterns, key="key", time="time", carry=["seq"], with_events=True)
     expected = Counter(
         (name, seqs)
         for name, definition in definitions.items()
@@ -94,6 +93,12 @@ def test_mixed_patterns_run_together(spark, seed):
     assert expected
     assert Counter((r.pattern, tuple(e.seq for e in r.events)) for r in found.collect()) == expected
 
+    ends = match_all(table, patterns, key="key", time="time")
+    ends = ends.select("pattern", "first_event.seq", "last_event.seq", "n_events")
+    assert sorted(map(tuple, ends.collect())) == sorted(
+        (name, seqs[0], seqs[-1], len(seqs)) for name, seqs in expected
+    )
+
 
 @pytest.mark.parametrize("keyed", [True, False])
 @pytest.mark.parametrize(
