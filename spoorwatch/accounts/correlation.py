@@ -13,7 +13,7 @@ from spoorwatch.logins.rules import FAILURE_RUN_BOUND, LOGIN_TIME, failed, failu
 from spoorwatch.logins.streams import ALLOWED_DELAY
 from spoorwatch.operators.graph import nearest_sources
 from spoorwatch.operators.hot_keys import cached_if_sampled
-from spoorwatch.operators.joins import join_following
+from spoorwatch.operators.joins import Salted, join_following
 from spoorwatch.operators.sequences import Sequences, count_so_far, max_so_far
 from spoorwatch.sources.sinks import append_step
 from spoorwatch.sources.storage import materialize
@@ -40,7 +40,8 @@ def alerts_with_login_context(
         f"stack(2, 1, start_time, -1, try_subtract(start_time, {to_millis(recent)})) "
         f"AS (sign, {LOGIN_TIME})",
     )
-    history = logins.where(failed() | succeeded()).join(alerts, "user_id", "left_semi")
+    attempts = Salted(logins.where(failed() | succeeded()), ["user_id"])
+    history = attempts.join(alerts.select("user_id").distinct(), "left_semi")
     entries = history.withColumn("is_probe", F.lit(False)).unionByName(
         probes.dropna(subset=LOGIN_TIME), allowMissingColumns=True
     )

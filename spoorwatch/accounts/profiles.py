@@ -18,8 +18,9 @@ BACKTESTED_RULES = ("failure_run", "brute_force", "large_transactions", "quick_p
 
 
 def login_patterns() -> dict[str, Pattern]:
-    """The login rules by name. Brute force counts its shortest matches, which any longer implies."""
-    brute_force = Pattern.run_of(login_rules.BRUTE_FORCE_FAILURES, login_rules.failed(), strict=False)
+    """The login rules by name. For brute force, the shortest matches stand in for all."""
+    count = login_rules.BRUTE_FORCE_FAILURES
+    brute_force = Pattern.run_of(count, login_rules.failed(), strict=False)
     return {
         "failure_run": login_rules.failure_run_pattern(),
         "brute_force": brute_force.within(login_rules.BRUTE_FORCE_BOUND),
@@ -39,7 +40,7 @@ def transaction_patterns() -> dict[str, Pattern]:
 
 
 def rule_hits(logins: DataFrame, transactions: DataFrame, rules: Collection[str]) -> DataFrame:
-    """`user_id`, `rule_name` and `end_time` of each match of the named rules.
+    """`user_id` and `rule_name` of each match of the named rules.
 
     Each input is shuffled once, however many of its rules are asked for.
     """
@@ -47,8 +48,8 @@ def rule_hits(logins: DataFrame, transactions: DataFrame, rules: Collection[str]
     on_transactions = {name: p for name, p in transaction_patterns().items() if name in rules}
     if unknown := set(rules) - on_logins.keys() - on_transactions.keys():
         raise ValueError(f"unknown rules: {sorted(unknown)}")
-    columns = ("user_id", "pattern AS rule_name", "end_time")
-    hits = empty_table(logins.sparkSession, "user_id string, rule_name string, end_time bigint")
+    columns = ("user_id", "pattern AS rule_name")
+    hits = empty_table(logins.sparkSession, "user_id string, rule_name string")
     if on_logins:
         carry = ["ip"] if "ip_switch" in rules else ["seq"]
         matches = match_all(
@@ -82,18 +83,18 @@ def alert_profile(logins: DataFrame, transactions: DataFrame) -> DataFrame:
     return facts.where("user_id IS NOT NULL").groupBy("user_id").agg(*counts)
 
 
-def backtest(
-    logins: DataFrame,
-    transactions: DataFrame,
-    reviews: DataFrame,
-    rules: Sequence[str] = BACKTESTED_RULES,
-) -> DataFrame:
-    """Per rule, the confusion matrix, precision and recall over the accounts with a verdict."""
-    flags = rule_hits(logins, transactions, rules).groupBy("user_id")
-    judged = reviews.where("compromised IS NOT NULL").join(
-        flags.agg(F.collect_set("rule_name").alias("rules")), "user_id", "left"
+def rule_overlap(hits: DataFrame) -> DataFrame:
+    """How many accounts each combination of rules flags, to show which rules add nothing new."""
+    return _rules_by_account(hits).groupBy(F.array_join("rules", "+").alias("rule_names")).agg(
+        F.count("*").alias("n_accounts")
     )
 
+
+def backtest(hits: DataFrame, reviews: DataFrame, rules: Sequence[str]) -> DataFrame:
+    """Per rule, the confusion matrix, precision and recall over the accounts with a verdict."""
+    decided = reviews.where("compromised IS NOT NULL")
+    judged = decided.join(_rules_by_account(hits), "user_id", "left")
+
     def scores(rule: str) -> dict:
         flagged = F.coalesce(F.array_contains("rules", rule), F.lit(False))
         compromised = F.col("compromised")
@@ -109,3 +110,7 @@ def backtest(
         }
 
     return summary_rows(judged, map(scores, rules))
+
+
+def _rules_by_account(hits: DataFrame) -> DataFrame:
+    return hits.groupBy("user_id").agg(F.sort_array(F.collect_set("rule_name")).alias("rules"))

@@ -23,7 +23,14 @@ def account_alert_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of four rules against the fraud team's verdicts."""
-    return profiles.backtest(*_activity(spark, data_dir), _reviews(spark, data_dir))
+    hits = profiles.rule_hits(*_activity(spark, data_dir), profiles.BACKTESTED_RULES)
+    return profiles.backtest(hits, _reviews(spark, data_dir), profiles.BACKTESTED_RULES)
+
+
+def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts are flagged by exactly each combination of the four backtested rules."""
+    hits = profiles.rule_hits(*_activity(spark, data_dir), profiles.BACKTESTED_RULES)
+    return profiles.rule_overlap(hits)
 
 
 def compromised_account_scores(

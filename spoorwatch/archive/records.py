@@ -11,7 +11,9 @@ from spoorwatch.sources.schemas import TRACKING
 from spoorwatch.sources.sinks import write_tagged_text
 
 # The records' text formats.
-LOGIN_TEXT = "LoginEvent{{userId='{user_id}', status='{status}', timestamp={timestamp_ms}, ip='{ip}'}}"
+LOGIN_TEXT = (
+    "LoginEvent{{userId='{user_id}', status='{status}', timestamp={timestamp_ms}, ip='{ip}'}}"
+)
 TRANSACTION_TEXT = (
     "TransactionEvent{{userId='{user_id}', amount={amount}, type='{transaction_type}', "
     "systemTime={system_timestamp}}}"

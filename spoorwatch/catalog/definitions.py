@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +35,8 @@ _MATCH_SCHEMA = (
 def with_verdicts(definitions: DataFrame) -> DataFrame:
     """Add `verdict`: 'ok', or the first thing that is wrong with the definition."""
     names = F.col("stages.stage_name")
-    has_bad_count = F.exists("stages.min_count", lambda n: n.isNotNull() & ((n < 1) | (F.size("stages") > 1)))
+    counts = F.array_compact("stages.min_count")
+    has_bad_count = (F.array_min(counts) < 1) | ((F.size(counts) > 0) & (F.size("stages") > 1))
     faults = {
         "bad_key": F.col("key_field").isNull() | ~F.col("key_field").isin(*KEY_FIELDS),
         "bad_bound": F.col("within_ms").isNull() | (F.col("within_ms") <= 0),
@@ -90,6 +92,26 @@ def catalog_matches(logins: DataFrame, catalog: Catalog) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def stage_funnel(logins: DataFrame, catalog: Catalog) -> DataFrame:
+    """How many candidates reach each stage in time, for the patterns without repetition.
+
+    It shows an analyst at which stage a pattern that matches too little loses its candidates.
+    """
+    prefixes: Catalog = {}
+    counts = []
+    for key_field, patterns in catalog.items():
+        for name, pattern in patterns.items():
+            for stage_no in range(1, 1 if pattern.is_repeated else len(pattern.stages) + 1):
+                label = str(len(counts))
+                prefix = replace(pattern, stages=pattern.stages[:stage_no])
+                prefixes.setdefault(key_field, {})[label] = prefix
+                n_reached = F.count_if(F.col("pattern_name") == label)
+                counts.append({"pattern_name": name, "stage_no": stage_no, "n_reached": n_reached})
+    if not counts:
+        return empty_table(logins.sparkSession, "pattern_name string, stage_no int, n_reached long")
+    return summary_rows(catalog_matches(logins, prefixes), counts)
+
+
 def run_catalog(definitions: DataFrame, logins: DataFrame, output: str) -> DataFrame:
     """Store and return the valid patterns' `matches`; the others are listed in `invalid`."""
     _report_invalid(definitions, output)

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spoorwatch.catalog.definitions import catalog_job, run_catalog, validation_report
+from spoorwatch.catalog.definitions import (
+    catalog_job,
+    load_patterns,
+    run_catalog,
+    stage_funnel,
+    validation_report,
+)
 from spoorwatch.logins.rules import LOGIN_TIME
 from spoorwatch.sources.readers import load_table
 from spoorwatch.sources.sinks import read_steps
@@ -32,6 +38,12 @@ def pattern_catalog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_steps(spark, f"{output}/matches").drop("start_time", "end_time")
 
 
+def pattern_stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many candidates of each catalog pattern reach each of its stages in time."""
+    definitions, logins = _inputs(spark, data_dir)
+    return stage_funnel(logins, load_patterns(definitions))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     definitions = load_table(spark, data_dir, "pattern_catalog")
     return definitions, load_table(spark, data_dir, "login_events")

@@ -31,7 +31,7 @@ from spoorwatch.sources.storage import Folder, cached
 
 
 def parse_logins(feed: DataFrame) -> DataFrame:
-    """The feed's login messages, with a `verdict` and, if that is 'ok', their typed fields."""
+    """The feed's login messages, with a `verdict` and, if it is 'ok', their typed fields."""
     messages = _messages(feed, "login", "userId", "status", "timestamp", "ip")
     fields = {
         "user_id": as_string(F.col("json.userId")),
@@ -47,7 +47,7 @@ def parse_logins(feed: DataFrame) -> DataFrame:
 
 
 def parse_transactions(feed: DataFrame) -> DataFrame:
-    """The feed's transaction messages, with a `verdict` and, if that is 'ok', their typed fields."""
+    """The feed's transaction messages, with a `verdict` and, if it is 'ok', their typed fields."""
     members = ("userId", "amount", "transactionType", "systemTimestamp")
     fields = {
         "user_id": as_string(F.col("json.userId")),
@@ -98,8 +98,8 @@ def start_transaction_ingest(feed: DataFrame, output: str, **trigger: Any) -> St
 def alerts_by_both_clocks(feed: DataFrame, output: str) -> DataFrame:
     """Store and return failure runs in 'event' time and in 'arrival' time, as `time_basis`.
 
-    Where the two disagree, clients' clocks or delays in transit decide about a lock. A message needs
-    only an account and a time to be of use here; the others go to `quarantine`.
+    Where the two disagree, clients' clocks or delays in transit decide about a lock. A message
+    needs only an account and a time to be of use here; the others go to `quarantine`.
     """
     fields = {
         "user_id": as_string(F.col("json.userId")),

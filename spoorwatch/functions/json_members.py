@@ -42,7 +42,8 @@ def with_members(rows: DataFrame, text: str, names: Iterable[str], result: str)
         & (as_integer(item(2)["_guard"]) == guard)
     )
     # Behind a generator the document is parsed once; filters would otherwise copy the parse.
-    parsed = rows.withColumn("_document", F.explode(F.array(F.from_json(document, schema, _STRICT))))
+    parsed_once = F.explode(F.array(F.from_json(document, schema, _STRICT)))
+    parsed = rows.withColumn("_document", parsed_once)
     return parsed.withColumn(result, F.when(is_intact, item(1))).drop("_document")
 
 

@@ -81,7 +81,7 @@ def even_runs(lines: DataFrame, within: Duration = timedelta(seconds=20)) -> Dat
     """Three straight even values in the whole feed, whatever their keys, with their sum."""
     even = is_even(F.col("line_value"))
     pattern = Pattern.begin("first", even).next("second", even).next("third", even).within(within)
-    pairs = parse_lines(lines).where("verdict = 'ok'")
+    pairs = parse_lines(lines).where("line_value IS NOT NULL")
     return spans(
         match(pairs, pattern, time="received_ms", carry=["seq", "line_value"]),
         "bigint(first.line_value) + second.line_value + third.line_value AS value_sum",

@@ -16,21 +16,24 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     'not_integer' in any other form, and 'out_of_range' beyond 32 bits. In strict mode, such a line
     fails the job.
     """
-    key = F.substring_index("line", ",", 1)
     two_fields = F.substring_index("line", ",", 2)
     text = F.when(F.col("line").contains(","), F.substring_index(two_fields, ",", -1))
-    verdict = (
+    is_integer = text.rlike(r"\A[+-]?[0-9]+\z")
+    fault = (
         F.when(text.isNull() | (text == ""), "no_value")
-        .when(~text.rlike(r"\A[+-]?[0-9]+\z"), "not_integer")
-        .when(text.try_cast("int").isNull(), "out_of_range")
-        .otherwise("ok")
+        .when(~is_integer, "not_integer")
+        .otherwise("out_of_range")
     )
+    value = F.when(is_integer, text.try_cast("int"))
     if strict:
-        failure = F.raise_error(F.format_string("malformed line (%s): %s", verdict, "line"))
-        verdict = F.when(verdict == "ok", verdict).otherwise(failure)
-    is_ok = F.col("verdict") == "ok"
-    return lines.withColumn("verdict", verdict).withColumns(
-        {"line_key": F.when(is_ok, key), "line_value": F.when(is_ok, text.try_cast("int"))}
+        complaint = F.format_string("malformed line (%s): %s", fault, "line")
+        value = F.coalesce(value, F.raise_error(complaint))
+    is_ok = F.col("line_value").isNotNull()
+    return lines.withColumn("line_value", value).select(
+        *lines.columns,
+        F.when(is_ok, "ok").otherwise(fault).alias("verdict"),
+        F.when(is_ok, F.substring_index("line", ",", 1)).alias("line_key"),
+        "line_value",
     )
 
 

@@ -115,7 +115,7 @@ def compare_alerts(
     return (
         runs.withColumns(seqs)
         .groupBy(*_ALERT)
-        .agg(F.bool_or(~F.col("is_subset")).alias("in_all"), F.bool_or("is_subset").alias("in_subset"))
+        .agg(F.expr("any(NOT is_subset) AS in_all"), F.expr("any(is_subset) AS in_subset"))
     )
 
 

@@ -86,7 +86,7 @@ def evidence_records(
 def successful_attacks(
     logins: DataFrame, min_count: int = BRUTE_FORCE_FAILURES, within: Duration = BRUTE_FORCE_BOUND
 ) -> DataFrame:
-    """Successes that end `min_count` or more recent failures, and whether one shares its address."""
+    """Successes that end `min_count` or more recent failures, and whether one had its address."""
     pattern = Pattern.begin("failure", failed()).followed_by("success", succeeded()).within(within)
     return (
         match_logins(logins, pattern, carry=["ip"])
@@ -169,8 +169,8 @@ def attack_campaigns(logins: DataFrame) -> DataFrame:
     A campaign is named after its least account, and has its numbers of accounts and addresses.
     """
     alerts = match_logins(logins, failure_run_pattern(), carry=["ip"])
-    uses = alerts.selectExpr("user_id AS node", "explode(array(first.ip, second.ip, third.ip)) link")
-    uses = materialize(uses.distinct(), "alert-addresses")
+    uses = alerts.selectExpr("user_id", "explode(array(first.ip, second.ip, third.ip))")
+    uses = materialize(uses.toDF("node", "link").distinct(), "alert-addresses")
     components = connected_components(uses.dropna(subset="link"))
     labelled = Salted(uses, ["node"]).join(components, "left")
     labelled = materialize(

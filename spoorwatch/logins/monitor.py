@@ -46,7 +46,7 @@ def monitor_job(
     file_format: str = "parquet",
     delay: Duration = ALLOWED_DELAY,
 ) -> EventStream:
-    """The monitor on a growing folder. Late logins raise no alerts, but late successes are logged."""
+    """The monitor on a growing folder. Late logins raise no alerts; late successes are logged."""
 
     def on_step(step: Step) -> None:
         lines = monitor_lines(step.new_matches(failure_alerts), step.arrivals)

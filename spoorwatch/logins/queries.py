@@ -20,7 +20,7 @@ from spoorwatch.sources.readers import load_table, table_path
 from spoorwatch.sources.sinks import read_monitor_output, read_steps, write_table
 from spoorwatch.sources.storage import work_folder
 from spoorwatch.streaming.event_stream import EventStream
-from spoorwatch.streaming.replay import Replay, replay_through
+from spoorwatch.streaming.replay import Replay, deliver_all, replay_through
 
 
 def login_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +166,19 @@ def login_alert_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.hourly_alert_counts(spark, output).read()
 
 
+def login_failure_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of failed logins in every five minutes that the stream has completed."""
+    replay, output = _deliveries(spark, data_dir), work_folder(spark, "failure-rates")
+    rates = streams.failure_rates(replay.stream())
+    writer = rates.writeStream.option("checkpointLocation", f"{output}/checkpoint")
+
+    def drain() -> None:
+        writer.trigger(availableNow=True).start(f"{output}/rates", "parquet").awaitTermination()
+
+    deliver_all(drain, replay)
+    return spark.read.schema(rates.schema).parquet(f"{output}/rates")
+
+
 def login_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history with every attempt once, merged delivery by delivery."""
     return history.merge_attempts(_logins(spark, data_dir), work_folder(spark, "login-history"))

@@ -1,7 +1,7 @@
 """Jobs on the login stream, which may be a few seconds out of order.
 
-Each function takes a streaming DataFrame and an output folder, and returns a job that is not yet
-started. The job keeps its checkpoint in that folder and resumes from it.
+Each `*_job` function takes a streaming DataFrame and an output folder, and returns a job that is
+not yet started. The job keeps its checkpoint in that folder and resumes from it.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spoorwatch.functions.times import Duration, day_partition, hour_start
+from spoorwatch.functions.times import Duration, day_partition, hour_start, to_millis
 from spoorwatch.logins.rules import (
     LOGIN_TIME,
+    failed,
     failure_run_pattern,
     failure_runs,
     match_logins,
@@ -164,8 +165,32 @@ def alert_rate_job(logins: DataFrame, output: str, delay: Duration = ALLOWED_DEL
         account_hours.upsert(
             step.number, changes, lambda rows: rows.groupBy("hour_start", "user_id").agg(n_alerts)
         )
-        days = account_hours.last_touched
+        days = account_hours.last_touched()
         counts = account_hours.read(days).groupBy("hour_start")
         hours.replace(step.number, counts.agg(n_alerts, F.count("*").alias("n_accounts")), days)
 
     return login_job(logins, on_step, [failure_run_pattern()], output, delay)
+
+
+def failure_rates(
+    logins: DataFrame, period: Duration = timedelta(minutes=5), delay: Duration = ALLOWED_DELAY
+) -> DataFrame:
+    """A stream of the numbers of logins and failures in each period that the watermark has closed.
+
+    A rising share of failures shows spraying that stays below every rule's limit. Counts need no
+    order, so this is a plain windowed aggregation, and a late login counts if its period is open.
+    """
+    # Up to the year 9999; other numbers are no timestamps.
+    dated = logins.where(F.col(LOGIN_TIME).between(0, 253_402_300_799_999))
+    return (
+        dated.withColumn("time", F.timestamp_millis(LOGIN_TIME))
+        .withWatermark("time", f"{to_millis(delay)} milliseconds")
+        .groupBy(F.window("time", f"{to_millis(period)} milliseconds"))
+        .agg(F.count("*").alias("n_logins"), F.count_if(failed()).alias("n_failures"))
+        .selectExpr(
+            "unix_millis(window.start) AS period_start",
+            "n_logins",
+            "n_failures",
+            "n_failures / n_logins AS failure_share",
+        )
+    )

@@ -16,7 +16,7 @@ from spoorwatch.sources.storage import materialize
 def apply_cooldown(
     events: DataFrame, keys: Sequence[str], order: Sequence[str], cooldown: Duration
 ) -> DataFrame:
-    """Keep each key's first event, then always the first one `cooldown` or more after the last kept.
+    """Keep each key's first event, then always the first `cooldown` or more after the last kept.
 
     `order` starts with the time in epoch milliseconds. Kept rows get `n_suppressed`, the number of
     events dropped after them.

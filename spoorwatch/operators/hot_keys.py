@@ -64,9 +64,10 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dic
     if _input_rows.get() <= hot_rows:
         return {}
     places = rows.selectExpr(key_hash(keys), *map(quoted, order))
-    sample, rate = _bounded_sample(places, min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows))
+    sample = _bounded_sample(places, min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows))
 
-    hot_samples = max(hot_rows * rate, min(hot_rows, _SAMPLES_PER_HOT_KEY))
+    # Without keys the only group is the whole table, which is split at any size.
+    hot_samples = min(hot_rows, _SAMPLES_PER_HOT_KEY) if keys else 1
     if not fixed_limit:
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
         hot_samples = max(hot_samples, len(sample) / partitions)
@@ -103,15 +104,14 @@ def with_segments(
     return rows.drop("_key_hash", "_cuts")
 
 
-def _bounded_sample(rows: DataFrame, rate: float) -> tuple[list[Row], float]:
-    """A uniform sample and its rate, which is lowered if the sample would be too large."""
+def _bounded_sample(rows: DataFrame, rate: float) -> list[Row]:
+    """A uniform sample at the given rate, or at a lower one if it would be too large."""
     sample = rows.sample(rate, seed=1)
     taken = sample.take(_MAX_SAMPLES + 1)
     if len(taken) <= _MAX_SAMPLES:
-        return taken, rate
+        return taken
     sample.persist()
     try:
-        thinning = _MAX_SAMPLES / sample.count()
-        return sample.sample(min(thinning, 1.0), seed=2).collect(), rate * thinning
+        return sample.sample(min(_MAX_SAMPLES / sample.count(), 1.0), seed=2).collect()
     finally:
         sample.unpersist()

@@ -93,7 +93,7 @@ def match_events(
 
 
 def spans(matches: DataFrame, *extra: str) -> DataFrame:
-    """Matches as flat rows: key, `first_seq`, `last_seq`, `start_time`, `end_time` and `extra` SQL."""
+    """Flat rows of key, `first_seq`, `last_seq`, `start_time`, `end_time` and `extra` SQL."""
     names = matches.columns
     return matches.selectExpr(
         *map(quoted, names[: names.index("start_time")]),

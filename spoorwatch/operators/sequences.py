@@ -91,10 +91,7 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Sample the rows for hot keys, which runs a Spark job.
-
-        Without keys, all rows are one sequence, which is split like any other once it is large.
-        """
+        """Sample the rows for hot keys, which runs a Spark job. No keys make a single sequence."""
         cuts = find_cuts(rows, keys, order)
         if cuts:
             rows = with_segments(rows, keys, order, cuts)
@@ -203,8 +200,9 @@ class Sequences:
             for run in dict.fromkeys(runs):
                 hop, before = run[-1], ends_at[run[:-1]]
                 first_passing = f"min(if(_nth > {before}, {hop.if_passing('_nth')}, NULL)) {so_far}"
+                end = f"{before} + 1" if hop.strict else first_passing
                 ends_at[run] = f"_end{len(ends_at)}"
-                columns.append(f"{f'{before} + 1' if hop.strict else first_passing} {ends_at[run]}")
+                columns.append(f"{end} AS {ends_at[run]}")
             rows = rows.selectExpr("*", *columns)
         return rows.where(f"_nth IN ({', '.join(ends_at.values())})")
 
@@ -240,7 +238,8 @@ def _follow(
         if not ends_only:
             return [column_for(f"lead({hop.if_passing(row)}, {n})") for n, hop in hops]
         passes = [column_for(f"lead({hop.if_passing('true')}, {n})") for n, hop in hops]
-        last = [f"{column_for(f'lead({name}, {len(tail)})')} {name}" for name in map(quoted, fields)]
+        names = map(quoted, fields)
+        last = [column_for(f"lead({name}, {len(tail)})") + f" AS {name}" for name in names]
         return [f"if({' AND '.join(passes)}, struct({', '.join(last)}), NULL)"]
 
     def solve(tail: Path) -> list[str]:

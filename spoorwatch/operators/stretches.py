@@ -28,9 +28,10 @@ def ledger(
 ) -> Sequences:
     """Enter each event twice: when it arrives, and at the last moment inside its bound.
 
-    `order` starts with the time column, and `bound` is a number or SQL. Each entry has `is_deadline`
-    and the key's running counts `arrived` and `expired`. Deadlines come in the order of their
-    events, so an event's position is `arrived` on its first entry and `expired` on its second.
+    `order` starts with the time column, and `bound` is a number or SQL. Each entry has
+    `is_deadline` and the key's running counts `arrived` and `expired`. Deadlines come in the order
+    of their events, so an event's position is `arrived` on its first entry and `expired` on its
+    second.
     """
     moment = f"if(is_deadline, {last_moment_within(order[0], bound)}, {quoted(order[0])})"
     entries = events.selectExpr("*", "explode(array(false, true)) AS is_deadline")

@@ -29,7 +29,8 @@ def frequent_subsequences(
     exactly if a, b can end before c, d has to start.
     """
     numbered = Sequences.of(events, [group], order).running(position=count_so_far())
-    events = materialize(numbered.rows.select(group, "position", F.col(item).alias("item")), "items")
+    events = numbered.rows.select(group, "position", F.col(item).alias("item"))
+    events = materialize(events, "items")
     min_support = math.ceil(Fraction(str(min_share)) * events.where("position = 1").count())
 
     def frequent(occurrences: DataFrame, steps: Sequence[str]) -> DataFrame:

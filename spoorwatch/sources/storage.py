@@ -6,7 +6,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,19 +79,21 @@ class ProgressRecord:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
-        saves = [self._load(name) for name in self._folder.names("[01].json")]
-        self._serial, self.value = max(filter(None, saves), default=(0, None))
+
+    def load(self) -> dict | None:
+        """The value that was saved last, if any."""
+        return self._latest()[1]
 
     def save(self, value: dict) -> None:
-        serial = self._serial + 1
+        serial = self._latest()[0] + 1
         self._folder.write(f"{serial % 2}.json", json.dumps([serial, value]).encode())
-        self._serial, self.value = serial, value
 
-    def _load(self, name: str) -> list | None:
-        try:
-            return json.loads(self._folder.read(name))
-        except json.JSONDecodeError:
-            return None
+    def _latest(self) -> list:
+        saves = [[0, None]]
+        for name in self._folder.names("[01].json"):
+            with suppress(json.JSONDecodeError):
+                saves.append(json.loads(self._folder.read(name)))
+        return max(saves)
 
 
 def _fallback_root(spark: SparkSession) -> str:

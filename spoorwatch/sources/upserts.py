@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spoorwatch.sources.readers import empty_table
 from spoorwatch.sources.storage import ProgressRecord, cached
@@ -28,7 +27,8 @@ class UpsertTable:
 
     def has(self, version: int) -> bool:
         """Whether this version, or a later one, is already in the table."""
-        return self._record.value is not None and version <= self._record.value["version"]
+        latest = self._record.load()
+        return latest is not None and version <= latest["version"]
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
@@ -67,10 +67,9 @@ class UpsertTable:
             {"version": version, "copies": list(copies.items()), "touched": list(partitions)}
         )
 
-    @property
     def last_touched(self) -> list[int]:
         """The partitions that the latest version rewrote."""
-        return self._record.value["touched"] if self._record.value else []
+        return (self._record.load() or {}).get("touched", [])
 
     def _current_copies(self) -> dict[int, int]:
-        return dict(self._record.value["copies"]) if self._record.value else {}
+        return dict((self._record.load() or {}).get("copies", []))

@@ -129,30 +129,33 @@ class EventStream:
 
         The job can be resumed afterwards; events no later than those already seen are then late.
         """
-        progress = self._progress
+        progress = self._progress()
         end = _greatest(progress.watermark, *progress.latest)
         if progress.step < 0 or (self._retention and end != progress.watermark):
             nothing = empty_table(self._events.sparkSession, self._events.schema)
-            self._run_step(nothing, progress.batch_id, settle_until=end)
+            self._run_step(nothing, progress, settle_until=end)
 
     def backfill(self, history: DataFrame, until: int) -> None:
         """Make the stored events before `until` the job's first step, unless it has had one."""
-        progress = self._progress
+        progress = self._progress()
         if progress.step < 0:
             history = history.where(F.col(self._time) < until).select(*self._events.columns)
-            self._run_step(history, progress.batch_id, settle_until=until - 1)
+            self._run_step(history, progress, settle_until=until - 1)
 
-    @property
     def _progress(self) -> _Progress:
-        return _Progress(**self._record.value or {"latest": [None] * len(self._latest_times)})
+        return _Progress(**self._record.load() or {"latest": [None] * len(self._latest_times)})
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        progress = self._progress()
+        if batch_id < progress.batch_id:
+            raise RuntimeError(f"{self._checkpoint} has lost part of its content")
         # Spark offers a batch again if the job died between saving the step and committing it.
-        if batch_id > self._progress.batch_id:
-            self._run_step(batch, batch_id)
+        if batch_id > progress.batch_id:
+            self._run_step(batch, replace(progress, batch_id=batch_id))
 
-    def _run_step(self, arrivals: DataFrame, batch_id: int, settle_until: int | None = None) -> None:
-        previous = self._progress
+    def _run_step(
+        self, arrivals: DataFrame, previous: _Progress, settle_until: int | None = None
+    ) -> None:
         number = previous.step + 1
         seen = arrivals
         known = arrivals.where(self._is_needed).where(_is_after(self._time, previous.watermark))
@@ -172,7 +175,7 @@ class EventStream:
                 self._on_step(Step(number, arrivals, settled, previous.watermark))
 
         run_together(arrivals.sparkSession, report, lambda: self._carry(known, watermark, number))
-        self._record.save(asdict(_Progress(number, batch_id, watermark, latest)))
+        self._record.save(asdict(_Progress(number, previous.batch_id, watermark, latest)))
 
     def _carry(self, known: DataFrame, watermark: int | None, step: int) -> None:
         if self._retention:
@@ -208,7 +211,7 @@ class ArrivalTimeStream(EventStream):
         )
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        watermark = self._progress.watermark
+        watermark = self._progress().watermark
         if watermark is not None:
             # A clock that is set back must not make events late.
             batch = batch.withColumn(ARRIVAL_TIME, F.greatest(ARRIVAL_TIME, F.lit(watermark + 1)))

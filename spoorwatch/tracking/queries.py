@@ -20,6 +20,11 @@ def tracking_funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.funnel_dropoff(_events(spark, data_dir))
 
 
+def tracking_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart additions that no payment followed inside thirty minutes."""
+    return visits.abandoned_carts(_events(spark, data_dir))
+
+
 def frequent_tracking_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event sequences found in at least 5% of visits, as candidates for new patterns."""
     return visits.frequent_sequences(_events(spark, data_dir))

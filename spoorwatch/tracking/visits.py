@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoorwatch.functions.times import Duration, parse_log_time, utc_date
+from spoorwatch.functions.times import Duration, parse_log_time, to_millis, utc_date
 from spoorwatch.operators.joins import Salted
 from spoorwatch.operators.matching import match, match_all
 from spoorwatch.operators.subsequences import frequent_subsequences
@@ -60,6 +60,17 @@ def funnel_dropoff(events: DataFrame, within: Duration = PURCHASE_BOUND) -> Data
     )
 
 
+def abandoned_carts(events: DataFrame, within: Duration = PURCHASE_BOUND) -> DataFrame:
+    """The cart additions whose time ran out, before the log ends, without a payment."""
+    name = F.col("event_name")
+    pattern = Pattern.begin("cart", name == "add_to_cart").followed_by("pay", name == "pay")
+    paid = match(events, pattern.within(within), key="entryid", time="time_ms", carry=["seq"])
+    log_end = F.lit(events.agg(F.max("time_ms")).first()[0]).cast("long")
+    due = events.where((name == "add_to_cart") & (F.col("time_ms") + to_millis(within) <= log_end))
+    unpaid = due.join(paid.select("cart.seq"), "seq", "left_anti")
+    return unpaid.selectExpr("entryid", "seq AS cart_seq", "time_ms AS cart_time")
+
+
 def frequent_sequences(events: DataFrame, min_share: float = 0.05) -> DataFrame:
     """The sequences of two to four event names that at least `min_share` of the visits contain."""
     found = frequent_subsequences(events, "entryid", ["time_ms", "seq"], "event_name", min_share)
@@ -81,7 +92,7 @@ def count_transitions(events: DataFrame) -> DataFrame:
 
 
 def learn_probabilities(transitions: DataFrame, events: DataFrame) -> DataFrame:
-    """The `probability` of each observed transition, with add-one smoothing over all event names."""
+    """The `probability` of each observed transition, with add-one smoothing over all names."""
     n_names = events.select("event_name").distinct().count()
     pairs = transitions.groupBy("from_name", "to_name").agg(F.sum("n").alias("n"))
     totals = transitions.groupBy("from_name").agg(F.sum("n").alias("total"))

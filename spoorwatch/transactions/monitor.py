@@ -27,7 +27,9 @@ from spoorwatch.transactions.rules import TRANSACTION_TIME
 
 # The monitor's output format for each tag.
 LINES = {
-    "ALERT": "🚨 [{clock}] 可疑交易告警: 用户[{user_id}] {alert_type}，总金额:{total}，交易次数:{n_events}，检测方式:{method}",
+    "ALERT": (
+        "🚨 [{clock}] 可疑交易告警: 用户[{user_id}] {alert_type}，总金额:{total}，交易次数:{n_events}，检测方式:{method}"
+    ),
     "TRANSACTION": "💰 [{clock}] 交易事件: 用户[{user_id}] 金额:{amount} 类型:{transaction_type}",
     "QUICK_PATTERN": "⚡ [{clock}] 快速交易模式: 用户在1分钟内进行了2笔大额交易",
     "HIGH_FREQUENCY": "📊 [{clock}] 高频交易模式: 用户在30分钟内进行了{n_events}笔交易",
@@ -62,7 +64,7 @@ def monitor_lines(
     lines: Mapping[str, str] = LINES,
     time_zone: str = "UTC",
 ) -> DataFrame:
-    """`tag`, `first_seq`, `last_seq` and `line` for each match and each transaction."""
+    """A `tag` and a `line` for each match and each transaction, with the events they are about."""
     values = {
         "clock": clock_text(F.col("end_time"), time_zone),
         "alert_type": F.lit(rules.ALERT_TYPE),
@@ -74,14 +76,16 @@ def monitor_lines(
         for tag, template in lines.items()
         if tag != "TRANSACTION"
     ]
-    alerts = matches.select("pattern", "first_event.seq", "last_event.seq", F.coalesce(*by_tag))
+    about_match = ["user_id", "first_event.seq", "last_event.seq", "start_time", "end_time"]
+    alerts = matches.select("pattern", *about_match, F.coalesce(*by_tag))
     entry = render(
         lines["TRANSACTION"],
         clock=clock_text(F.col(time), time_zone),
         amount=money(F.col("amount")),
     )
-    audit = transactions.select(F.lit("TRANSACTION"), "seq", "seq", tagged("TRANSACTION", entry))
-    columns = ("tag", "first_seq", "last_seq", "line")
+    about_entry = ["user_id", "seq", "seq", time, time]
+    audit = transactions.select(F.lit("TRANSACTION"), *about_entry, tagged("TRANSACTION", entry))
+    columns = ("tag", "user_id", "first_seq", "last_seq", "start_time", "end_time", "line")
     return alerts.toDF(*columns).union(audit.toDF(*columns))
 
 

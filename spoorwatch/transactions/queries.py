@@ -40,7 +40,7 @@ def transaction_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction monitor's alert and audit lines over stored history."""
     output = work_folder(spark, "transaction-monitor")
     monitor.run_monitor(spark, table_path(data_dir, "transaction_events"), output)
-    return read_monitor_output(spark, output)
+    return read_monitor_output(spark, output).select("tag", "first_seq", "last_seq", "line")
 
 
 def transaction_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +48,15 @@ def transaction_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.in_order_of(_transactions(spark, data_dir), TRANSACTION_TIME)
     output = work_folder(spark, "transaction-monitor")
     replay_through(monitor.monitor_job(spark, replay.location, output), replay)
-    return read_monitor_output(spark, output)
+    return read_monitor_output(spark, output).select("tag", "first_seq", "last_seq", "line")
 
 
 def transaction_monitor_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transaction monitor's lines by the clock on arrival, which differ from run to run."""
+    """The transaction monitor's lines by the clock on arrival, with the records in `seq` order.
+
+    `start_time` and `end_time` are times of arrival, so they differ from run to run. A replay is
+    far quicker than the original traffic, and raises that many more alerts.
+    """
     replay = Replay.in_order_of(_transactions(spark, data_dir), "seq")
     output = work_folder(spark, "transaction-monitor")
     replay_through(monitor.wall_clock_job(spark, replay.location, output), replay)

@@ -149,9 +149,10 @@ def _catalog():
     def stage(name, status=None, ip_prefix=None, is_strict=None, min_count=None):
         return (name, status, ip_prefix, is_strict, min_count)
 
+    whatever_is_next = stage("c", is_strict=True)
     return [
         ("", "user_id", 60_000, [stage("a", "FAIL"), stage("A", "SUCCESS", is_strict=True)]),
-        ("007", "ip", LATEST, [stage("", "fail"), stage("b", None, "10."), stage("c", is_strict=True)]),
+        ("007", "ip", LATEST, [stage("", "fail"), stage("b", None, "10."), whatever_is_next]),
         ("a/b=é'" * 60, "ip", 90_000, [stage("run", "FAIL", "", min_count=3)]),
         ("each", "user_id", 1, [stage("run", "fail", min_count=1)]),
         ("never", "user_id", 1, [stage("run", min_count=2**31 - 1)]),

@@ -18,7 +18,7 @@ def connect(data_dir):
 
 
 def row_counts(rows, digits=None):
-    """The rows as a multiset in which NaN equals NaN; doubles are exact unless `digits` is given."""
+    """The rows as a multiset in which NaN equals NaN; doubles are exact without `digits`."""
 
     def comparable(value):
         if not isinstance(value, float):

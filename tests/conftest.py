@@ -10,7 +10,8 @@ from spoorwatch.operators.hot_keys import HOT_KEY_ROWS_SETTING
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
-    os.environ.setdefault("_JAVA_OPTIONS", "-Xmx6g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    jvm_options = "-Xmx6g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("_JAVA_OPTIONS", jvm_options)
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")

@@ -76,7 +76,8 @@ def test_json_members_agree_with_the_standard_parser(spark):
         text = rng.choice([text, '{"a": {"c": [true, "d"]}, "b": 1}'])
         for _ in range(rng.randint(0, 2)):
             at = rng.randrange(len(text) + 1)
-            text = text[:at] + rng.choice(['', *'{}[]",:0.e\\\' \n']) + text[at + rng.randint(0, 1) :]
+            inserted = rng.choice(["", *"{}[]\",:0.e\\' \n"])
+            text = text[:at] + inserted + text[at + rng.randint(0, 1) :]
         texts.append(text)
 
     def expected(text):

@@ -88,7 +88,7 @@ def test_nearest_sources_break_ties_by_the_least_source(spark):
 
 def test_frequent_subsequences(spark):
     rng = random.Random(5)
-    events = [(rng.randrange(40), seq, rng.choice("aaabbcd" + chr(200 + seq))) for seq in range(240)]
+    events = [(rng.randrange(40), n, rng.choice("aaabbcd" + chr(200 + n))) for n in range(240)]
     groups = defaultdict(list)
     for group, _, item in events:
         groups[group].append(item)

@@ -49,12 +49,12 @@ def test_work_tables_lie_in_the_shared_folder(spark):
 
 def test_a_torn_save_leaves_the_previous_progress(spark, tmp_path):
     record = ProgressRecord(spark, str(tmp_path))
-    assert record.value is None
+    assert record.load() is None
     for step in range(3):
         record.save({"step": step})
-    assert ProgressRecord(spark, str(tmp_path)).value == {"step": 2}
+    assert ProgressRecord(spark, str(tmp_path)).load() == {"step": 2}
     (tmp_path / "1.json").write_bytes(b"")
-    assert ProgressRecord(spark, str(tmp_path)).value == {"step": 1}
+    assert ProgressRecord(spark, str(tmp_path)).load() == {"step": 1}
 
 
 class TestUpsertTable:

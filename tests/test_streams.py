@@ -1,4 +1,4 @@
-"""Lateness, restarts and forgetting. Every run of a job here is a new job on the same checkpoint."""
+"""Lateness, restarts and forgetting. Each run is a new job object on the same checkpoint."""
 
 import time
 
