@@ -98,10 +98,10 @@ def _run_line_monitor(options: argparse.Namespace) -> None:
 def _run_job(job: EventStream, mode: str) -> None:
     if mode == "follow":
         job.start().awaitTermination()
-        return
-    job.drain()
-    if mode == "finish":
+    elif mode == "finish":
         job.finish()
+    else:
+        job.drain()
 
 
 def _run_query(options: argparse.Namespace) -> None:

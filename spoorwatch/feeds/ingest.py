@@ -26,8 +26,8 @@ from spoorwatch.functions.json_members import (
 from spoorwatch.functions.times import wall_clock_ms
 from spoorwatch.logins.rules import failure_runs
 from spoorwatch.sources.readers import empty_table
-from spoorwatch.sources.sinks import append_unseen, write_table
-from spoorwatch.sources.storage import Folder, cached
+from spoorwatch.sources.sinks import append_unseen, run_together, write_table
+from spoorwatch.sources.storage import Folder, cached, materialize
 
 
 def parse_logins(feed: DataFrame) -> DataFrame:
@@ -68,10 +68,14 @@ def store_messages(parsed: DataFrame, output: str) -> None:
 
     A message that is already stored is skipped, so redeliveries, reruns and retries add nothing.
     """
-    with cached(parsed.distinct()) as messages:
-        good = messages.where("verdict = 'ok'").drop("verdict", "payload")
-        append_unseen(good, f"{output}/events", "seq")
-        append_unseen(messages.where("verdict != 'ok'"), f"{output}/quarantine", "seq")
+    with cached(parsed):
+        good = parsed.where("verdict = 'ok'").drop("verdict", "payload")
+        bad = parsed.where("verdict != 'ok'")
+        run_together(
+            parsed.sparkSession,
+            lambda: append_unseen(good, f"{output}/events", "seq"),
+            lambda: append_unseen(bad, f"{output}/quarantine", "seq"),
+        )
 
 
 def read_stored_messages(spark: SparkSession, output: str) -> DataFrame:
@@ -108,16 +112,15 @@ def alerts_by_both_clocks(feed: DataFrame, output: str) -> DataFrame:
     }
     checks = {"bad_time": fields["event_ms"].isNotNull(), "no_user": fields["user_id"].isNotNull()}
     messages = _judged(_messages(feed, "login", "userId", "status", "timestamp"), fields, checks)
-    with cached(messages.distinct()) as messages:
-        unusable = messages.where("verdict != 'ok'").drop(*fields)
-        write_table(unusable, f"{output}/quarantine")
-        logins = messages.where("verdict = 'ok'").selectExpr(
-            "seq",
-            "user_id",
-            "status",
-            "stack(2, 'event', event_ms, 'arrival', received_ms) AS (time_basis, timestamp_ms)",
-        )
-        return write_table(failure_runs(logins, key=["time_basis", "user_id"]), f"{output}/alerts")
+    messages = materialize(messages.distinct(), "feed-logins")
+    write_table(messages.where("verdict != 'ok'").drop(*fields), f"{output}/quarantine")
+    logins = messages.where("verdict = 'ok'").selectExpr(
+        "seq",
+        "user_id",
+        "status",
+        "stack(2, 'event', event_ms, 'arrival', received_ms) AS (time_basis, timestamp_ms)",
+    )
+    return write_table(failure_runs(logins, key=["time_basis", "user_id"]), f"{output}/alerts")
 
 
 def _messages(feed: DataFrame, topic: str, *members: str) -> DataFrame:

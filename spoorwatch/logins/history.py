@@ -10,6 +10,7 @@ from spoorwatch.logins.rules import FAILURE_RUN_BOUND, LOGIN_TIME, failure_run_p
 from spoorwatch.logins.streams import ALLOWED_DELAY
 from spoorwatch.operators.joins import Salted
 from spoorwatch.operators.sequences import Sequences, max_before
+from spoorwatch.sources.sinks import append_step
 from spoorwatch.sources.storage import cached, materialize
 from spoorwatch.sources.upserts import UpsertTable
 
@@ -48,15 +49,16 @@ def merge_attempts(logins: DataFrame, path: str) -> DataFrame:
 
 
 def merge_alerts(logins: DataFrame, path: str, within: Duration = FAILURE_RUN_BOUND) -> DataFrame:
-    """Bring the alert table at `path` up to date with the deliveries it lacks, and return it.
+    """Bring the table `alerts` under `path` up to date with the deliveries it lacks; return it.
 
     A late failure can complete a run and any late login can break one, so each alert has the
     delivery it was `added_in` and, if it no longer stands, the one it was `withdrawn_in`. Earlier
-    logins are matched again only near the new ones of their account.
+    logins are matched again only near the new ones of their account. Each delivery's additions and
+    withdrawals are also kept, in the table `changes`.
     """
     table = UpsertTable(
         logins.sparkSession,
-        path,
+        f"{path}/alerts",
         "user_id string, first_seq bigint, second_seq bigint, third_seq bigint, "
         "start_time bigint, added_in int, withdrawn_in int",
         day_partition(F.col("start_time")),
@@ -77,7 +79,8 @@ def merge_alerts(logins: DataFrame, path: str, within: Duration = FAILURE_RUN_BO
                 F.when(F.col("in_all"), delivery).alias("added_in"),
                 F.when(F.col("in_subset"), delivery).alias("withdrawn_in"),
             )
-            table.upsert(delivery, changes, merge)
+            changes = append_step(changes, f"{path}/changes", delivery)
+        table.upsert(delivery, changes, merge)
     return table.read()
 
 

@@ -168,7 +168,10 @@ def login_alert_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_failure_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of failed logins in every five minutes that the stream has completed."""
-    replay, output = _deliveries(spark, data_dir), work_folder(spark, "failure-rates")
+    # Logins are counted before the shuffle, which leaves the state a single row per open period.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 4)
+    replay, output = _deliveries(session, data_dir), work_folder(spark, "failure-rates")
     rates = streams.failure_rates(replay.stream())
     writer = rates.writeStream.option("checkpointLocation", f"{output}/checkpoint")
 

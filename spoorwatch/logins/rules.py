@@ -20,6 +20,7 @@ from spoorwatch.plans.pattern import Pattern
 
 LOGIN_TIME = "timestamp_ms"
 
+# The rules' default bounds and counts, and how an inside address begins.
 FAILURE_RUN_BOUND = timedelta(minutes=5)
 SUSPICIOUS_ACTIVITY_BOUND = timedelta(minutes=2)
 BRUTE_FORCE_BOUND = timedelta(minutes=3)

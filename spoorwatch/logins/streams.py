@@ -22,6 +22,7 @@ from spoorwatch.logins.rules import (
     without_resends,
 )
 from spoorwatch.operators.hot_keys import cached_if_sampled
+from spoorwatch.operators.matching import spans
 from spoorwatch.plans.pattern import Pattern
 from spoorwatch.sources.sinks import append_step
 from spoorwatch.sources.upserts import UpsertTable
@@ -122,14 +123,15 @@ def lock_list_job(
         return merged.select("user_id", "n_alerts", "first_alert_time", "latest.*")
 
     def on_step(step: Step) -> None:
-        alerts = step.new_matches(lambda settled: match_logins(settled, pattern, carry=["ip"]))
+        runs = step.new_matches(lambda settled: match_logins(settled, pattern, carry=["ip"]))
+        alerts = append_step(spans(runs, "third.ip AS last_ip"), f"{output}/alerts", step.number)
         changes = alerts.selectExpr(
             "user_id",
             "1L AS n_alerts",
             "end_time AS first_alert_time",
             "end_time AS last_alert_time",
-            "third.seq AS last_seq",
-            "third.ip AS last_ip",
+            "last_seq",
+            "last_ip",
         )
         table.upsert(step.number, changes, merge)
 
@@ -159,7 +161,8 @@ def alert_rate_job(logins: DataFrame, output: str, delay: Duration = ALLOWED_DEL
     n_alerts = F.sum("n_alerts").alias("n_alerts")
 
     def on_step(step: Step) -> None:
-        changes = step.new_matches(failure_runs).select(
+        alerts = append_step(step.new_matches(failure_runs), f"{output}/alerts", step.number)
+        changes = alerts.select(
             hour_start(F.col("end_time")).alias("hour_start"), "user_id", F.expr("1L AS n_alerts")
         )
         account_hours.upsert(

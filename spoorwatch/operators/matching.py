@@ -205,12 +205,11 @@ class _Search:
         is_match, reports = {}, {}
         for number, pattern in patterns.items():
             later = [f"_path{number}[{hop}]" for hop in range(len(pattern.stages) - 1)]
-            later = later if with_events else later[:1]
-            checks = [self._flag(pattern.stages[0]), *[f"{row} IS NOT NULL" for row in later]]
-            if later and pattern.bound is not None:
-                span = f"try_subtract({later[-1]}.{self.time}, {self.time})"
+            taken = [self.own_row, *(later if with_events else later[:1])]
+            checks = [self._flag(pattern.stages[0]), f"{taken[-1]} IS NOT NULL"]
+            if pattern.bound is not None:
+                span = f"try_subtract({taken[-1]}.{self.time}, {self.time})"
                 checks.append(f"{span} < {self._bound(pattern)}")
-            taken = [self.own_row, *later]
             events = f"array({', '.join(map(self._event, taken))})"
             is_match[number] = " AND ".join(checks)
             reports[number] = self._report(number, taken[0], taken[-1], len(pattern.stages), events)

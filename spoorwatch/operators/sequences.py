@@ -19,20 +19,20 @@ from spoorwatch.operators.hot_keys import IS_HOT, SEGMENT, find_cuts, with_segme
 
 
 class Hop(NamedTuple):
-    """A move to a later row, tested by the boolean column `flag` (None tests nothing).
+    """A move to a later row, tested by a SQL condition.
 
-    A strict hop moves to the very next row and yields it only if it passes. A relaxed hop moves to
-    the first later row that passes.
+    A strict hop moves to the very next row and fails unless that passes. A relaxed hop moves to the
+    first later row that passes.
     """
 
-    flag: str | None
+    condition: str
     strict: bool
 
     def if_passing(self, value: str) -> str:
-        return f"if({quoted(self.flag)}, {value}, NULL)" if self.flag else value
+        return f"if({self.condition}, {value}, NULL)"
 
 
-NEXT_ROW = Hop(None, strict=True)
+NEXT_ROW = Hop("true", strict=True)
 Path = tuple[Hop, ...]
 
 
@@ -128,10 +128,9 @@ class Sequences:
     ) -> DataFrame:
         """Follow each path from every row, and add the rows it reaches under the path's name.
 
-        Each new column is an array with one struct of `fields` per hop. It has a null at the hop
-        where the path fails: where the sequence ends, or a strict hop's row does not pass. With
-        `ends_only`, which is much cheaper for long paths, the array holds only the last hop's row,
-        or a null if the path fails anywhere.
+        Each new column is an array with one struct of `fields` per hop, and with nulls from the
+        first hop that fails or finds no row. With `ends_only`, which is much cheaper for long
+        paths, it holds only the last of these.
         """
         rows = self.rows
         if self.is_split:
@@ -204,7 +203,8 @@ class Sequences:
                 ends_at[run] = f"_end{len(ends_at)}"
                 columns.append(f"{end} AS {ends_at[run]}")
             rows = rows.selectExpr("*", *columns)
-        return rows.where(f"_nth IN ({', '.join(ends_at.values())})")
+        # The first row stands for a segment that has nothing for any hop, but must still borrow.
+        return rows.where(f"_nth IN (1, {', '.join(ends_at.values())})")
 
 
 def _over(partition: Sequence[str], order: Sequence[str], until: str | None = None) -> str:
@@ -225,7 +225,7 @@ def _follow(
     Tails are solved from short to long: a hop fetches its row together with what the rest of the
     path reaches from there. Paths share their common tails, and all windows share one sort.
     """
-    row = f"struct({listed(fields)})"
+    names, row = list(map(quoted, fields)), f"struct({listed(fields)})"
     tails = list(dict.fromkeys(path[start:] for path in paths for start in range(len(path))))
     reached: dict[Path, list[str]] = {(): []}
     columns: dict[str, str] = {}
@@ -234,13 +234,12 @@ def _follow(
         return columns.setdefault(lead, f"_lead{len(columns)}")
 
     def solve_strict(tail: Path) -> list[str]:
-        hops = list(enumerate(tail, start=1))
-        if not ends_only:
-            return [column_for(f"lead({hop.if_passing(row)}, {n})") for n, hop in hops]
-        passes = [column_for(f"lead({hop.if_passing('true')}, {n})") for n, hop in hops]
-        names = map(quoted, fields)
-        last = [column_for(f"lead({name}, {len(tail)})") + f" AS {name}" for name in names]
-        return [f"if({' AND '.join(passes)}, struct({', '.join(last)}), NULL)"]
+        passes, found = [], []
+        for distance, hop in enumerate(tail, start=1):
+            passes.append(column_for(f"lead({hop.condition}, {distance})"))
+            values = [column_for(f"lead({name}, {distance})") + f" AS {name}" for name in names]
+            found.append(f"if({' AND '.join(passes)}, struct({', '.join(values)}), NULL)")
+        return found[-1:] if ends_only else found
 
     def solve(tail: Path) -> list[str]:
         if all(hop.strict for hop in tail):

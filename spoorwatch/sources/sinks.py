@@ -49,16 +49,21 @@ def read_steps(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_unseen(rows: DataFrame, path: str, identity: str) -> None:
-    """Append the rows whose `identity` the table does not hold yet."""
+    """Append, once each, the rows whose `identity` the table does not hold yet.
+
+    Rows of one identity must be copies of each other.
+    """
     spark = rows.sparkSession
+    unseen = rows.distinct()
     if Folder(spark, path).exists():
         low, high = rows.agg(F.min(identity), F.max(identity)).first()
         if low is None:
             return
         # Identities grow with time, so the range lets Parquet skip most of what is stored.
         stored = spark.read.schema(rows.schema).parquet(path)
-        rows = rows.join(stored.where(F.col(identity).between(low, high)), identity, "left_anti")
-    rows.write.parquet(path, mode="append")
+        stored = stored.where(F.col(identity).between(low, high))
+        unseen = unseen.join(stored, identity, "left_anti")
+    unseen.write.parquet(path, mode="append")
 
 
 def write_tagged_text(lines: DataFrame, path: str, step: int | None = None) -> None:

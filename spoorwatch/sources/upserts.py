@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from spoorwatch.sources.readers import empty_table
-from spoorwatch.sources.storage import ProgressRecord, cached
+from spoorwatch.sources.storage import ProgressRecord
 
 
 class UpsertTable:
@@ -44,10 +44,11 @@ class UpsertTable:
     def upsert(
         self, version: int, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Apply changes. `merge` folds the union of stored rows and changes into a row per key."""
-        if self.has(version):
-            return
-        with cached(changes):
+        """Apply changes, which are read twice and so should be cheap to read.
+
+        `merge` folds the union of stored rows and changes into one row per key.
+        """
+        if not self.has(version):
             touched = {part for (part,) in changes.select(self._partition).distinct().collect()}
             self.replace(version, merge(self.read(touched).unionByName(changes)), touched)
 

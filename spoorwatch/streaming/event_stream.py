@@ -81,6 +81,7 @@ class _Progress:
     batch_id: int = -1
     watermark: int | None = None
     latest: Sequence[int | None] = ()
+    is_finishing: bool = False
 
 
 class EventStream:
@@ -115,6 +116,8 @@ class EventStream:
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the job, with the arguments of `DataStreamWriter.trigger` if any."""
+        if self._progress().is_finishing:
+            self._settle_all()
         writer = self._events.writeStream.foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
@@ -125,15 +128,12 @@ class EventStream:
         self.start(availableNow=True).awaitTermination()
 
     def finish(self) -> None:
-        """At the end of the input, with the job stopped, settle the events still held back.
+        """At the end of the input, drain the job and settle the events still held back.
 
         The job can be resumed afterwards; events no later than those already seen are then late.
         """
-        progress = self._progress()
-        end = _greatest(progress.watermark, *progress.latest)
-        if progress.step < 0 or (self._retention and end != progress.watermark):
-            nothing = empty_table(self._events.sparkSession, self._events.schema)
-            self._run_step(nothing, progress, settle_until=end)
+        self.drain()
+        self._settle_all()
 
     def backfill(self, history: DataFrame, until: int) -> None:
         """Make the stored events before `until` the job's first step, unless it has had one."""
@@ -145,6 +145,15 @@ class EventStream:
     def _progress(self) -> _Progress:
         return _Progress(**self._record.load() or {"latest": [None] * len(self._latest_times)})
 
+    def _settle_all(self) -> None:
+        progress = self._progress()
+        end = _greatest(progress.watermark, *progress.latest)
+        if progress.step < 0 or (self._retention and end != progress.watermark):
+            # Noted first: after a crash, this step is redone before a batch can take its number.
+            self._record.save(asdict(replace(progress, is_finishing=True)))
+            nothing = empty_table(self._events.sparkSession, self._events.schema)
+            self._run_step(nothing, progress, settle_until=end)
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         progress = self._progress()
         if batch_id < progress.batch_id:

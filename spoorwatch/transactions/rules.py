@@ -20,6 +20,7 @@ from spoorwatch.plans.pattern import Pattern
 
 TRANSACTION_TIME = "system_timestamp"
 
+# The rules' default thresholds, counts and bounds.
 LARGE_AMOUNT = 10_000
 LARGE_BOUND = timedelta(minutes=5)
 QUICK_AMOUNT = 5_000

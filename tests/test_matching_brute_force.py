@@ -107,8 +107,10 @@ def test_mixed_patterns_run_together(spark, seed):
         [("a", False), ("a", True), ("a", True), ("a", True)],
         [("b", False), ("b", False), ("b", False)],
         [("a", False), ("c", False), ("a", True), ("c", False)],
+        [("a", False), ("c", False)],
+        [("a", False), ("c", False), ("b", False)],
     ],
-    ids=["strict", "relaxed", "rare_follower"],
+    ids=["strict", "relaxed", "mixed", "rare_follower", "rare_middle"],
 )
 def test_single_pattern(spark, steps, keyed):
     events = random_events(7)

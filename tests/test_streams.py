@@ -135,6 +135,26 @@ def test_a_crash_counts_no_alert_twice(spark, inbox, output, drain_and_die, job,
     assert values(table(spark, output).read(), "n_alerts") == [(2,)]
 
 
+def test_an_interrupted_finish_is_completed_before_new_input(spark, inbox, output):
+    written = []
+
+    def on_step(step):
+        written.append((step.number, values(step.new_matches(rules.failure_runs), "last_seq")))
+        if len(written) == 2:
+            raise OSError("the job dies here")
+
+    def job():
+        logins = stream_records(spark, inbox.path, LOGIN)
+        return streams.login_job(logins, on_step, [rules.failure_run_pattern()], output)
+
+    inbox.add_logins("F@1 F@2 F@3")
+    with pytest.raises(OSError):
+        job().finish()
+    inbox.add_logins("F@4 other:S@60")
+    job().drain()
+    assert written == [(0, []), (1, [(3,)]), (1, [(3,)]), (2, [(4,)])]
+
+
 def test_a_stream_that_runs_ahead_waits_for_the_other(spark, tmp_path, inbox, output):
     payments = Inbox(tmp_path / "payments")
     logins = stream_records(spark, inbox.path, LOGIN)
