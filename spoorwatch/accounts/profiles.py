@@ -85,9 +85,8 @@ def alert_profile(logins: DataFrame, transactions: DataFrame) -> DataFrame:
 
 def rule_overlap(hits: DataFrame) -> DataFrame:
     """How many accounts each combination of rules flags, to show which rules add nothing new."""
-    return _rules_by_account(hits).groupBy(F.array_join("rules", "+").alias("rule_names")).agg(
-        F.count("*").alias("n_accounts")
-    )
+    combination = F.array_join("rules", "+").alias("rule_names")
+    return _rules_by_account(hits).groupBy(combination).agg(F.count("*").alias("n_accounts"))
 
 
 def backtest(hits: DataFrame, reviews: DataFrame, rules: Sequence[str]) -> DataFrame:

@@ -85,7 +85,7 @@ def merge_alerts(logins: DataFrame, path: str, within: Duration = FAILURE_RUN_BO
 
 
 def reconcile_late_data(logins: DataFrame, delay: Duration = ALLOWED_DELAY) -> DataFrame:
-    """Judge the alerts of a live monitor, which drops late logins, against the complete history.
+    """Check the alerts of a live monitor, which drops late logins, against the complete history.
 
     An alert is 'confirmed' if both have it, 'missed' if only the history has it, and 'spurious' if
     it only exists because a login that breaks the run was dropped.

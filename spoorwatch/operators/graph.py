@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spoorwatch.operators.hot_keys import known_input_size
 from spoorwatch.operators.joins import Salted
-from spoorwatch.operators.sequences import Sequences, min_so_far
+from spoorwatch.operators.sequences import Sequences, count_in_all, min_so_far
 from spoorwatch.sources.sinks import write_table
 from spoorwatch.sources.storage import materialize, work_folder
 
@@ -47,7 +47,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     source at the fewest hops.
     """
     spark = memberships.sparkSession
-    memberships = materialize(memberships.distinct(), "memberships")
+    memberships = _of_shared_links(materialize(memberships.distinct(), "memberships"))
     by_node, by_link = Salted(memberships, ["node"]), Salted(memberships, ["link"])
     folder = work_folder(spark, "hops")
     least_source = F.min("source").alias("source")
@@ -65,6 +65,12 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     return spark.read.parquet(folder).select("node", F.col("hops").cast("int"), "source")
 
 
+def _of_shared_links(memberships: DataFrame) -> DataFrame:
+    """Leave out links with a single node. They are usually most, and every pass would read them."""
+    sized = Sequences.of(memberships, ["link"], ["node"]).running(n_nodes=count_in_all())
+    return materialize(sized.rows.where("n_nodes > 1").select("node", "link"), "memberships")
+
+
 def _with_least(rows: DataFrame) -> DataFrame:
     """Add `least`, the least neighbour of each row's centre."""
     ordered = Sequences.of(rows, ["centre"], ["neighbour"])
