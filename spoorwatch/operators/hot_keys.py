@@ -96,19 +96,22 @@ def with_segments(
     ).withColumn("_cuts", F.sort_array("_cuts"))
 
     rows = rows.join(F.broadcast(cut_table), F.expr(f"{key_hash(keys)} = _key_hash"), "left")
-    rows = rows.selectExpr("*", f"_cuts IS NOT NULL AS {IS_HOT}", f"0 AS {SEGMENT}")
+    place = f"struct({listed(order)}) AS _place"
+    rows = rows.selectExpr("*", place, f"_cuts IS NOT NULL AS {IS_HOT}", f"0 AS {SEGMENT}")
     # A binary search with one projection per halving, which keeps it in generated code.
     for bit in reversed(range(max(map(len, cuts.values())).bit_length())):
-        is_past_cut = f"get(_cuts, {SEGMENT} + {2**bit - 1}) <= struct({listed(order)})"
+        is_past_cut = f"get(_cuts, {SEGMENT} + {2**bit - 1}) <= _place"
         rows = rows.withColumn(SEGMENT, F.expr(f"{SEGMENT} + if({is_past_cut}, {2**bit}, 0)"))
-    return rows.drop("_key_hash", "_cuts")
+    return rows.drop("_key_hash", "_cuts", "_place")
 
 
 def _bounded_sample(rows: DataFrame, rate: float) -> list[Row]:
     """A uniform sample at the given rate, or at a lower one if it would be too large."""
     sample = rows.sample(rate, seed=1)
-    taken = sample.take(_MAX_SAMPLES + 1)
-    if len(taken) <= _MAX_SAMPLES:
+    # Small input is done after this one job; on large input it stops after a few partitions.
+    first_try = _MAX_SAMPLES // 10
+    taken = sample.take(first_try)
+    if len(taken) < first_try:
         return taken
     sample.persist()
     try:

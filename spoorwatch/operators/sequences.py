@@ -148,7 +148,8 @@ class Sequences:
 
     @property
     def _partition(self) -> list[str]:
-        return [*self.keys, SEGMENT] if self.is_split else list(self.keys)
+        # IS_HOT follows from the key. Naming it lets a filter on it move below the windows.
+        return [*self.keys, IS_HOT, SEGMENT] if self.is_split else list(self.keys)
 
     def _across_segments(self, aggregates: Mapping[str, Running]) -> DataFrame:
         totals, across = [], []

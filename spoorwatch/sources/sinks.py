@@ -34,7 +34,8 @@ def write_table(rows: DataFrame, path: str, separate_by: str | None = None) -> D
     else:
         value = F.col(separate_by)
         group = F.when(value.rlike(r"\A[a-z][a-z0-9_]{0,63}\z"), value).otherwise(F.sha1(value))
-        rows.withColumn("group", group).write.parquet(path, mode="overwrite", partitionBy="group")
+        writer = rows.withColumn("group", group).write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode="overwrite", partitionBy="group")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
