@@ -1,11 +1,17 @@
 import json
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from spoorwatch.sources.readers import SchemaMismatch, read_lines, read_records, stream_records
 from spoorwatch.sources.schemas import LOGIN
-from spoorwatch.sources.storage import SHARED_FOLDER_SETTING, ProgressRecord, materialize
+from spoorwatch.sources.storage import (
+    SHARED_FOLDER_SETTING,
+    ProgressRecord,
+    materialize,
+    work_folder,
+)
 from spoorwatch.sources.upserts import UpsertTable
 from tests.awkward_tables import write_parquet
 from tests.events import values
@@ -47,6 +53,14 @@ def test_work_tables_lie_in_the_shared_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        work_folder(session, "numbers")
+
+
 def test_a_torn_save_leaves_the_previous_progress(spark, tmp_path):
     record = ProgressRecord(spark, str(tmp_path))
     assert record.load() is None
