@@ -14,7 +14,7 @@ from spoorwatch.sources.readers import stream_records
 from spoorwatch.sources.schemas import LOGIN, TRANSACTION
 from spoorwatch.sources.sinks import read_monitor_output, read_steps, read_tagged_text
 from spoorwatch.sources.storage import ProgressRecord
-from spoorwatch.transactions.monitor import backfilled_alert_job, wall_clock_job
+from spoorwatch.transactions.monitor import backfilled_alert_job, monitor_job, wall_clock_job
 from tests.events import Inbox, transaction_rows, values
 
 
@@ -181,6 +181,15 @@ def test_backfill_hands_unfinished_matches_to_the_stream(spark, inbox, output):
     ]
 
 
+def test_an_ordered_stream_may_be_cut_between_equal_times(spark, inbox, output):
+    for events in ("2000@0 2000@1 2000@9", "2000@9", "2000@9 2000@1800"):
+        inbox.add_transactions(events)
+        monitor_job(spark, inbox.path, output).drain()
+    monitor_job(spark, inbox.path, output).finish()
+    alerts = read_monitor_output(spark, output).where("tag != 'TRANSACTION'")
+    assert values(alerts, "first_seq", "last_seq") == [(1, 5), (2, 6)]
+
+
 def test_the_wall_clock_monitor_ignores_record_times(spark, inbox, output):
     started = time.time()
     for events in ("20000@900000 20000@0", "20000@500000"):
