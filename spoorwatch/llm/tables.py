@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spoorwatch.functions.names import quoted
 from spoorwatch.operators.joins import Salted
@@ -16,6 +19,8 @@ ROW = "row"
 
 BROADCAST_BYTES = 16 << 20
 
+_BATCH_ROWS, _BATCH_BYTES = 1000, 4 << 20
+
 
 def packed_row(rows: DataFrame, without: Iterable[str] = ()) -> Column:
     """The columns of a table as the struct ROW."""
@@ -40,6 +45,36 @@ def with_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return Salted(rows, [key]).join(table, "left")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's setting. Named in a shuffle, it keeps Spark from merging small partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[Sequence]], schema: str
+) -> DataFrame:
+    """Stream each partition through a generator of tuples, in Arrow batches of bounded size."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for start in range(0, len(batch), _BATCH_ROWS):
+                yield from zip(*batch[start : start + _BATCH_ROWS].to_pydict().values())
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for row in function(tuples(batches)):
+            pending.append(row)
+            size += sum(len(value) if isinstance(value, (str, bytes)) else 8 for value in row)
+            if size >= _BATCH_BYTES:
+                yield pa.record_batch(list(zip(*pending)), arrow_schema)
+                pending, size = [], 0
+        if pending:
+            yield pa.record_batch(list(zip(*pending)), arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
+
+
 def _except(names: Iterable[str], unwanted: Iterable[str]) -> list[str]:
     unwanted = {name.lower() for name in unwanted}
     return [name for name in names if name.lower() not in unwanted]
