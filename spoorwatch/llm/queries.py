@@ -1,6 +1,6 @@
 """The corpus operators with their usual settings, over the tables of a data folder.
 
-Each reports digests and counts in place of whole texts, so that runs can be compared cheaply.
+Most report digests and counts in place of whole texts, so that runs can be compared cheaply.
 """
 
 from __future__ import annotations
@@ -8,10 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spoorwatch.llm import pieces, top_k_search, warc
+from spoorwatch.llm.html_extraction import extract_main_text
+from spoorwatch.llm.jaccard_join import near_copy_groups
+from spoorwatch.llm.language_id import identify_languages, learn_languages
+from spoorwatch.llm.mixing import cycled_weights, mix_plan
+from spoorwatch.llm.quality import quality_verdicts
 from spoorwatch.llm.substring_dedup import remove_repeated_words
 from spoorwatch.llm.suffix_array_dedup import remove_repeated_bytes
+from spoorwatch.llm.tables import with_lookup
 from spoorwatch.llm.words import words_of
 from spoorwatch.sources.readers import load_table
+from spoorwatch.sources.storage import materialize, work_folder
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +33,43 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken of each document for a mix of 150%, with at most two epochs of a source."""
+    docs = _documents(spark, data_dir, "source")
+    plan = mix_plan(docs, cycled_weights([3, 1, 2]), share=1.5, max_epochs=2)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pieces, the text that they decode to, and the bytes that their spans cover."""
+    return pieces.encode(_documents(spark, data_dir), round_trip=True).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(',', cast(ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "bigint(nvl(try_element_at(ends, -1) - get(starts, 0), 0)) AS spanned_bytes",
+    )
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.85 on four-word shingles."""
+    return near_copy_groups(_documents(spark, data_dir), shingle_words=4, threshold=0.85)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the third of them that is held out."""
+    held_out = F.expr("crc32(binary(string(doc_id))) % 3 <=> 1").alias("held_out")
+    docs = _documents(spark, data_dir, "lang").select("*", held_out)
+    return identify_languages(docs.drop("lang"), learn_languages(docs.where("NOT held_out")))
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches among all vectors for each whose id is divisible by 50."""
+    vectors = load_table(spark, data_dir, "embeddings")
+    index = top_k_search.build_index(vectors, scale=256)
+    return top_k_search.search(index, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word runs that earlier ones hold."""
     digest = F.sha2(F.concat_ws(" ", words_of("kept")), 256).alias("kept_sha256")
@@ -32,5 +77,43 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return edited.select("doc_id", "n_words", "n_removed", digest)
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page."""
+    return extract_main_text(load_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and its verdict against others of its language and source."""
+    return quality_verdicts(_documents(spark, data_dir, "lang", "source")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.array_join("failed_signals", ",").alias("failed_signals"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and report each one's record as found again through the index."""
+    pages, location = load_table(spark, data_dir, "pages"), work_folder(spark, "web-archive")
+    warc.write_archive(pages, location, revisit_from_bytes=0)
+    records = warc.read_records(pages, location).withColumn("n_bytes", F.length("payload"))
+    records = materialize(records.drop("url", "payload"), "records")
+    revisited = records.groupBy("payload_digest").agg(
+        F.max("n_bytes").alias("original_bytes"), F.expr("any(n_bytes IS NULL) AS is_revisited")
+    )
+    return with_lookup(records, revisited.where("is_revisited"), "payload_digest").selectExpr(
+        "page_id",
+        "bigint(coalesce(n_bytes, original_bytes)) AS payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return load_table(spark, data_dir, "documents").select("doc_id", "text", *columns)
