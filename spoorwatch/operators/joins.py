@@ -31,7 +31,12 @@ class Salted:
             return self._rows.join(other, self._keys, how)
         is_hot = F.expr(key_hash(self._keys)).isin(list(self._cuts))
         n_salts = F.when(is_hot, 1 + max(map(len, self._cuts.values()))).otherwise(1)
-        rows = self._rows.withColumn("_salt", F.pmod(F.hash(*self._rows.columns), n_salts))
+        # Maps and variants can be hashed only as text.
+        content = [
+            f"string({quoted(name)})" if "map<" in kind or "variant" in kind else quoted(name)
+            for name, kind in self._rows.dtypes
+        ]
+        rows = self._rows.withColumn("_salt", F.pmod(F.hash(*map(F.expr, content)), n_salts))
         copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return rows.join(copies, [*self._keys, "_salt"], how).drop("_salt")
 
