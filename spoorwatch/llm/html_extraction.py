@@ -23,9 +23,10 @@ _RESULTS = "text string, n_chars long, n_repeated_chars long, n_marked_chars lon
 class Boilerplate(NamedTuple):
     """What counts as repeated.
 
-    A block is boilerplate if `coverage` of its tokens lie in substrings of `min_tokens` or more
-    that occur on enough different pages of the host. Enough is two pages and `share` of them all.
-    Articles quote and copy each other, so inside one it is `sitewide_pages` and `sitewide_share`.
+    A block's *support* is the number of the host's pages that share, for `coverage` of its tokens,
+    substrings of `min_tokens` or more. It is boilerplate with a support of two pages and `share` of
+    them all. Articles quote and copy each other, so inside a marked one it takes `sitewide_pages`
+    and `sitewide_share`, and on a page that marks none, also twice the support of its own text.
     """
 
     min_tokens: int = 6
@@ -104,15 +105,8 @@ def _extract(rows: pa.Table, rules: Boilerplate) -> pa.Table:
     is_content = np.array([_is_content(b, page) for page in pages for b in page.blocks], bool)
     is_repeated = np.zeros(len(blocks), bool)
     if rows["host"][0].as_py() and blocks:
-        is_shared, is_sitewide = _covered(blocks, n_blocks, rules)
-        # Where no markup names the article, it is what the page does not share, unless that leaves
-        # next to nothing: then another page has the same article.
         is_unmarked = np.array([page.zone == UNMARKED for page in pages])
-        is_original = 4 * chars(is_content & ~is_shared) > chars(is_content & ~is_sitewide)
-        in_article = is_content & ~(is_unmarked & is_original)[page_of]
-        # Likewise, a host that repeats most of its articles' text holds copies of one article.
-        is_sitewide &= 2 * sizes[in_article & is_sitewide].sum() < sizes[in_article].sum()
-        is_repeated = np.where(in_article, is_sitewide, is_shared)
+        is_repeated = _boilerplate(blocks, n_blocks, is_content, is_unmarked[page_of], rules)
 
     is_kept, offsets = is_content & ~is_repeated, arrays.offsets_of(n_blocks)
     texts = [
@@ -130,19 +124,38 @@ def _extract(rows: pa.Table, rules: Boilerplate) -> pa.Table:
     )
 
 
-def _covered(blocks: list[Block], n_blocks: np.ndarray, rules: Boilerplate) -> list[np.ndarray]:
-    """Whether each block is repeated on some pages, and whether on nearly all."""
+def _boilerplate(
+    blocks: list[Block],
+    n_blocks: np.ndarray,
+    is_content: np.ndarray,
+    is_unmarked: np.ndarray,
+    rules: Boilerplate,
+) -> np.ndarray:
+    """Whether each block is repeated too often, given how many blocks each page has."""
     words = Words.of(Strings.of(pa.array([f"<{block.tag}> {block.text}" for block in blocks])))
     numbers, vocabulary = words.strings.distinct()
     n_pages, page_offsets = len(n_blocks), words.offsets[arrays.offsets_of(n_blocks)]
     tokens = np.insert(numbers, page_offsets[1:], len(vocabulary) + np.arange(n_pages))
-    support = page_support(tokens, arrays.owners(np.diff(page_offsets) + 1), rules.min_tokens)
-    support = np.delete(support, page_offsets[1:] + np.arange(n_pages))
-
-    some = max(2, rules.share * n_pages)
-    nearly_all = max(rules.sitewide_pages, rules.sitewide_share * n_pages)
-    needed = rules.coverage * np.diff(words.offsets)
-    return [np.add.reduceat(support >= n, words.offsets[:-1]) >= needed for n in (some, nearly_all)]
+    by_token = page_support(tokens, arrays.owners(np.diff(page_offsets) + 1), rules.min_tokens)
+    by_token = np.delete(by_token, page_offsets[1:] + np.arange(n_pages))
+    sizes, page_of = np.diff(words.offsets), arrays.owners(n_blocks)
+    support = _quantiles(by_token, sizes, 1 - rules.coverage)
+
+    is_sitewide = support >= max(rules.sitewide_pages, rules.sitewide_share * n_pages)
+    # A host that repeats most of its content everywhere holds copies of one article.
+    is_sitewide &= 3 * sizes[is_content & is_sitewide].sum() < 2 * sizes[is_content].sum()
+    own_sizes = sizes * (is_content & ~is_sitewide)
+    n_own = np.bincount(page_of, own_sizes, n_pages).astype(np.int64)
+    n_copies = _quantiles(np.repeat(support, own_sizes), n_own, 0.25)[page_of]
+    is_shared = support >= max(2, rules.share * n_pages)
+    return is_sitewide | is_shared & (~is_content | is_unmarked & (support >= 2 * n_copies))
+
+
+def _quantiles(values: np.ndarray, sizes: np.ndarray, share: float) -> np.ndarray:
+    """A quantile of each group of values laid end to end; 0 for an empty group."""
+    ordered = np.append(np.sort(arrays.owners(sizes) << 32 | values) & 0xFFFFFFFF, 0)
+    places = arrays.offsets_of(sizes)[:-1] + (share * sizes).astype(np.int64)
+    return ordered[np.where(sizes > 0, places, -1)]
 
 
 def _is_content(block: Block, page: Page) -> bool:
