@@ -11,6 +11,7 @@ from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spoorwatch.llm.capture_index import BLOCK_LINES, find_entries, write_index
 from spoorwatch.llm.files import make_folder, open_folder
@@ -142,6 +143,7 @@ def _records(captures: DataFrame, location: str) -> DataFrame:
                         yield *details, *parse_record(content[place : place + length])
 
     stretch = F.floor(F.col("offset") / _READ_BYTES)
+    captures = captures.select(StructType.fromDDL(_CAPTURE).names)
     dealt = captures.repartition(shuffle_partitions(captures), "file", stretch)
     return map_rows(dealt.sortWithinPartitions("file", "offset"), fetch, _RECORD)
 
