@@ -1,8 +1,10 @@
-"""Small corpora that are made up for the tests."""
+"""Small corpora that are made up for the tests, and the rows of the sample tables."""
 
 import random
 import re
 
+import pyarrow.parquet as pq
+
 DOCUMENT = "doc_id long, text string, lang string, source string"
 
 
@@ -41,3 +43,8 @@ def patchwork(seed, n_documents=60):
         (rows[0][0], rows[1][1] + " again"),
     ]
     return rows + odd + rows[2:4]
+
+
+def sample_rows(data_root, table, *columns, scale="sf0.001"):
+    rows = pq.read_table(data_root / scale / f"{table}.parquet", columns=list(columns))
+    return list(zip(*rows.to_pydict().values()))
