@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,12 +16,12 @@ _PRIVATE = rf"\A(?:0?10\.{_OCTET}|172\.0?(?:1[6-9]|2\d|3[01])|192\.168)\.{_OCTET
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one of the conditions is."""
-    return reduce(operator.or_, list(conditions) or [F.lit(False)])
+    return _balanced(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where all of the conditions are."""
-    return reduce(operator.and_, list(conditions) or [F.lit(True)])
+    return _balanced(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def above(amount: Column, threshold: Column | float) -> Column:
@@ -48,3 +47,11 @@ def is_private_address(ip: Column) -> Column:
 def subnet_of(ip: Column) -> Column:
     """The first three groups of a text that is four dotted groups of digits; otherwise null."""
     return F.when(ip.rlike(_DOTTED_QUAD), F.substring_index(ip, ".", 3))
+
+
+def _balanced(combine: Callable[[Column, Column], Column], terms: list[Column]) -> Column:
+    """As a chain, a thousand terms would overflow the optimizer's stack."""
+    if len(terms) == 1:
+        return terms[0]
+    middle = len(terms) // 2
+    return combine(_balanced(combine, terms[:middle]), _balanced(combine, terms[middle:]))

@@ -1,13 +1,14 @@
 """Strict reading of the top-level members of a JSON object.
 
 Spark's typed JSON reader is forgiving: it turns numbers into strings, unwraps arrays and ignores
-text after the first value. Validation needs the opposite, so members are read as variants, which
-remember their JSON type.
+text after the first value. Validation needs the opposite. So a mark is put at the start of every
+string in the text, and members are then read as text, which any JSON value can be: a string comes
+out with its mark, and anything else as JSON.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,54 +18,52 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_MARK = "s"
 
 
-def with_members(rows: DataFrame, text: str, names: Iterable[str], result: str) -> DataFrame:
+def with_members(rows: DataFrame, text: str, names: Sequence[str], result: str) -> DataFrame:
     """Add `result`, a struct of the named members; null unless the text is exactly one object.
 
-    The text is parsed as the middle item of an array, between two guards that hold its hash. Both
-    guards only come out in place if nothing but white space surrounds the object.
+    The text is parsed as the middle item of an array, between two guards that it cannot imitate,
+    since their name has no mark. Both only come out in place if white space alone surrounds it.
     """
-    guard = F.xxhash64(text)
-    guard_item = F.concat(F.lit('{"_guard":'), guard.cast("string"), F.lit("}"))
-    items = F.concat(guard_item, F.lit(","), F.col(text), F.lit(","), guard_item)
-    document = F.concat(F.lit('{"items":['), items, F.lit("]}"))
-    fields = ", ".join(f"`{name}`: variant" for name in (*names, "_guard"))
-    schema = f"items array<struct<{fields}>>, error string"
-
-    def item(index: int) -> Column:
-        return F.get("_document.items", index)
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    document = F.concat(F.lit('{"items":[{"guard":true},'), marked, F.lit(',{"guard":true}]}'))
+    fields = "".join(f", `{_MARK}{name}`: string" for name in names)
+    schema = f"items array<struct<guard: boolean{fields}>>, error string"
 
+    first, middle, last = (F.get("_document.items", index) for index in range(3))
     is_intact = (
         F.col("_document.error").isNull()
         & (F.size("_document.items") == 3)
-        & (as_integer(item(0)["_guard"]) == guard)
-        & (as_integer(item(2)["_guard"]) == guard)
+        & first["guard"]
+        & middle.isNotNull()
+        & last["guard"]
     )
+    members = F.struct(*[middle[f"{_MARK}{name}"].alias(name) for name in names])
     # Behind a generator the document is parsed once; filters would otherwise copy the parse.
     parsed_once = F.explode(F.array(F.from_json(document, schema, _STRICT)))
     parsed = rows.withColumn("_document", parsed_once)
-    return parsed.withColumn(result, F.when(is_intact, item(1))).drop("_document")
+    return parsed.withColumn(result, F.when(is_intact, members)).drop("_document")
 
 
 def as_integer(member: Column) -> Column:
     """The member's value if it is a JSON integer within 64 bits; otherwise null."""
-    is_integer = F.schema_of_variant(member) == "BIGINT"
-    return F.when(is_integer, F.try_variant_get(member, "$", "long"))
+    return F.when(member.rlike(r"\A-?\d+\z"), member.try_cast("long"))
 
 
 def as_number(member: Column) -> Column:
     """The member's value as a double if it is a JSON number; otherwise null."""
-    is_number = F.schema_of_variant(member).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, F.try_variant_get(member, "$", "double"))
+    # A number beyond the range of doubles comes out as "Infinity", in quotes.
+    return F.btrim(member, F.lit('"')).try_cast("double")
 
 
 def as_string(member: Column) -> Column:
     """The member's unescaped value if it is a JSON string; otherwise null."""
-    is_string = F.schema_of_variant(member) == "STRING"
-    return F.when(is_string, F.try_variant_get(member, "$", "string"))
+    return F.when(member.startswith(_MARK), F.substr(member, F.lit(2)))
 
 
 def is_optional_string(member: Column) -> Column:
     """Whether the member is a string, null or absent."""
-    return member.isNull() | F.schema_of_variant(member).isin("STRING", "VOID")
+    return member.isNull() | member.startswith(_MARK)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+from decimal import Decimal
 from string import Formatter
 
 from pyspark.sql import Column
@@ -26,16 +28,37 @@ def render(template: str, **values: Column) -> Column:
 
 
 def money(amount: Column) -> Column:
-    """An amount with two decimals and no grouping; halves go away from zero, so 2.675 is 2.68."""
+    """An amount's shortest decimal form with two decimals and no grouping.
+
+    Halves go away from zero, so 2.675 is 2.68.
+    """
     # Most amounts are whole cents, which print from integers several times faster.
     cents = F.rint(amount * 100)
     is_whole_cents = amount.between(0.01, 1e12) & (cents / 100 == amount)
     decimals = F.lpad((cents.cast("long") % 100).cast("string"), 2, "0")
-    return F.when(is_whole_cents, F.concat(amount.cast("long"), F.lit("."), decimals)).when(
-        amount.isNotNull(), F.format_string("%.2f", amount)
+    is_huge = F.abs(amount).between(1e16, sys.float_info.max)
+    return (
+        F.when(is_whole_cents, F.concat(amount.cast("long"), F.lit("."), decimals))
+        .when(is_huge, F.concat_ws("", F.when(amount < 0, "-"), _huge(F.abs(amount))))
+        .when(amount.isNotNull(), F.format_string("%.2f", amount))
     )
 
 
 def tagged(tag: str, line: Column) -> Column:
     """The line as `TAG> line`, which tells outputs apart when they share a console or a file."""
     return F.concat(F.lit(f"{tag}> "), line)
+
+
+def _huge(amount: Column) -> Column:
+    """The fewest digits that give the same double, filled up with zeros. Java 17 prints more."""
+    high, low = (F.floor(part).cast("decimal(19)") for part in (amount / 2.0**63, amount % 2.0**63))
+    exact = (high * F.lit(Decimal(2**63)) + low).cast("string")
+    digits = F.when(amount < 2.0**126, exact).otherwise(F.format_string("%.0f", amount))
+
+    def rounded(n_digits: int) -> Column:
+        leading = F.rpad(digits, n_digits + 1, "0").cast("long") + 5
+        zeros = F.repeat(F.lit("0"), F.length(digits) - n_digits)
+        text = F.concat(F.call_function("div", leading, F.lit(10)), zeros, F.lit(".00"))
+        return text if n_digits == 17 else F.when(text.cast("double") == amount, text)
+
+    return F.coalesce(*map(rounded, (15, 16, 17)))

@@ -19,6 +19,8 @@ LATEST = 2**63 - 1
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
+# The calendar repeats after 400 years, weekdays included.
+_CALENDAR_CYCLE_MS = 146_097 * DAY_MS
 
 
 def to_micros(duration: Duration) -> int:
@@ -48,6 +50,12 @@ def utc_date(epoch_ms: Column) -> Column:
     return F.date_from_unix_date(floor_div(epoch_ms, DAY_MS).try_cast("int"))
 
 
+def period_start(epoch_ms: Column, period: Duration) -> Column:
+    """The start of the period that holds a time, or the earliest time if it starts before that."""
+    start = F.try_subtract(epoch_ms, F.pmod(epoch_ms, F.lit(to_millis(period))))
+    return F.when(epoch_ms.isNotNull(), F.nvl(start, F.lit(EARLIEST)))
+
+
 def hour_start(epoch_ms: Column) -> Column:
     """The start of the UTC hour that holds a time, in epoch milliseconds."""
     return F.try_subtract(epoch_ms, F.pmod(epoch_ms, F.lit(HOUR_MS)))
@@ -64,8 +72,12 @@ def day_partition(epoch_ms: Column) -> Column:
 
 
 def clock_text(epoch_ms: Column, time_zone: str = "UTC") -> Column:
-    """The time of day as HH:mm:ss."""
+    """The time of day in a zone as HH:mm:ss, daylight saving included."""
     if time_zone != "UTC":
+        # A time that no timestamp can hold is moved by whole cycles, staying on its side of today.
+        nearer = epoch_ms % _CALENDAR_CYCLE_MS + F.sign(epoch_ms).cast("long") * _CALENDAR_CYCLE_MS
+        is_near = epoch_ms.between(-_CALENDAR_CYCLE_MS, _CALENDAR_CYCLE_MS)
+        epoch_ms = F.when(is_near, epoch_ms).otherwise(nearer)
         epoch_ms = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(epoch_ms), time_zone))
     parts = [
         F.floor(F.pmod(epoch_ms, F.lit(period)) / unit)

@@ -1,6 +1,7 @@
 import json
 import random
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -23,6 +24,13 @@ def test_money(spark):
     assert_maps(spark, money, "double", cases)
 
 
+def test_huge_amounts_print_their_shortest_form(spark):
+    rng = random.Random(0)
+    amounts = [1e23, 2e23, -2e23, 2.82879384806159e17, 1e16, 2.0**63, 1e100, 1.7976931348623157e308]
+    amounts += [float(f"{10 ** rng.uniform(15, 37):.{rng.randrange(18)}e}") for _ in range(3000)]
+    assert_maps(spark, money, "double", {x: f"{Decimal(repr(x)):.2f}" for x in amounts})
+
+
 def test_render_escapes_nothing_and_prints_null(spark):
     cases = {"%s'{a}": "{%s'{a}} 100%", None: "{null} 100%"}
     assert_maps(spark, lambda _: render("{{{value}}} 100%"), "string", cases)
@@ -71,6 +79,7 @@ def test_json_members_agree_with_the_standard_parser(spark):
     rng = random.Random(0)
     texts = ['{"a":1}],"items":[{"a":2}', '{"a":1},{"a":2}', '{"a":"x","a":5}', '{"a":NaN}']
     texts += ['{"a":9223372036854775807}', '{"a":9223372036854775808}', '{"a":1e2}', '{"a":1.0}']
+    texts += ['{"a":{"b":1,"b":2}}', '{"_guard":{"b":1,"b":2},"guard":7,"a":3}', '{"sa":1}', "null"]
     for _ in range(3000):
         text = rng.choice(['{"a": -120, "b": [1, {"a": "x"}]}', '{"b":null,"a":"q\\"\\u00e9"}'])
         text = rng.choice([text, '{"a": {"c": [true, "d"]}, "b": 1}'])
@@ -100,3 +109,12 @@ def test_json_members_agree_with_the_standard_parser(spark):
         json_members.as_string(member),
     )
     assert [row for row in found.collect() if row != expected(row.text)] == []
+
+
+def test_json_numbers_agree_with_the_standard_parser(spark):
+    numbers = ["-0.0", "-0", "12", "0.1", "1E-7", "2e23", "1e999", "-1e999", "9" * 60, "1e-999"]
+    others = ['"1"', '"NaN"', "true", "null", "[1]", '{"b":1,"b":2}']
+    rows = spark.createDataFrame([(f'{{"a":{text}}}',) for text in numbers + others], "text string")
+    parsed = json_members.with_members(rows, "text", ["a"], "json")
+    found = [repr(x) for (x,) in parsed.select(json_members.as_number(F.col("json.a"))).collect()]
+    assert found == [repr(float(json.loads(text))) for text in numbers] + ["None"] * len(others)
