@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 from functools import cache, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from spoorwatch.sources.sinks import append_step, write_table
 from spoorwatch.streaming.event_stream import EventStream, Step
 
 KEY_FIELDS = ("user_id", "ip")
-# Every pattern becomes part of the query plan, so a catalog beyond this is refused as a mistake.
-MAX_PATTERNS = 1000
+# Patterns that are matched in one pass. Each widens the rows that the pass shuffles and sorts.
+PATTERNS_PER_PASS = 50
 
 # Patterns by key field, and then by name.
 Catalog = dict[str, dict[str, Pattern]]
@@ -50,12 +52,9 @@ def with_verdicts(definitions: DataFrame) -> DataFrame:
 
 def load_patterns(definitions: DataFrame) -> Catalog:
     """The valid definitions as patterns. Stages with the same tests share one condition."""
-    rows = with_verdicts(definitions).where("verdict = 'ok'").take(MAX_PATTERNS + 1)
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"the catalog holds more than {MAX_PATTERNS} valid patterns")
     condition = cache(_condition)
     catalog: Catalog = {}
-    for row in rows:
+    for row in with_verdicts(definitions).where("verdict = 'ok'").collect():
         # Numbered, because analysts' names may differ only in case, which columns cannot.
         stages = tuple(
             Stage(f"stage_{index}", condition(stage.status, stage.ip_prefix), bool(stage.is_strict))
@@ -68,24 +67,21 @@ def load_patterns(definitions: DataFrame) -> Catalog:
 
 def validation_report(definitions: DataFrame, logins: DataFrame) -> DataFrame:
     """Each definition's `verdict` and, if valid, how many logins would start a candidate."""
-    counts = [
-        {
-            "pattern_name": name,
-            "n_starts": F.count_if(F.col(key).isNotNull() & pattern.stages[0].condition),
-        }
-        for key, patterns in load_patterns(definitions).items()
-        for name, pattern in patterns.items()
-    ]
+    parts = [empty_table(logins.sparkSession, "pattern_name string, n_starts bigint")]
+    for key, patterns in _passes(load_patterns(definitions)):
+        counts = [
+            {"pattern_name": name, "n_starts": F.count_if(pattern.stages[0].condition)}
+            for name, pattern in patterns.items()
+        ]
+        parts.append(summary_rows(logins.dropna(subset=key), counts))
     verdicts = with_verdicts(definitions).select("pattern_name", "verdict")
-    if not counts:
-        return verdicts.withColumn("n_starts", F.lit(None).cast("long"))
-    return verdicts.join(summary_rows(logins, counts), "pattern_name", "left")
+    return verdicts.join(reduce(DataFrame.union, parts), "pattern_name", "left")
 
 
 def catalog_matches(logins: DataFrame, catalog: Catalog) -> DataFrame:
     """The matches of all patterns. Those with the same key field are matched together."""
     parts = [empty_table(logins.sparkSession, _MATCH_SCHEMA)]
-    for key_field, patterns in catalog.items():
+    for key_field, patterns in _passes(catalog):
         key = F.col(key_field).alias("key_value")
         matches = match_all(logins, patterns, key=key, time=LOGIN_TIME, carry=["seq"])
         parts.append(spans(matches, "n_events").withColumnRenamed("pattern", "pattern_name"))
@@ -98,18 +94,21 @@ def stage_funnel(logins: DataFrame, catalog: Catalog) -> DataFrame:
     It shows an analyst at which stage a pattern that matches too little loses its candidates.
     """
     prefixes: Catalog = {}
-    counts = []
+    labels = []
     for key_field, patterns in catalog.items():
         for name, pattern in patterns.items():
             for stage_no in range(1, 1 if pattern.is_repeated else len(pattern.stages) + 1):
-                label = str(len(counts))
+                label = str(len(labels))
                 prefix = replace(pattern, stages=pattern.stages[:stage_no])
                 prefixes.setdefault(key_field, {})[label] = prefix
-                n_reached = F.count_if(F.col("pattern_name") == label)
-                counts.append({"pattern_name": name, "stage_no": stage_no, "n_reached": n_reached})
-    if not counts:
+                labels.append({"label": label, "pattern_name": name, "stage_no": stage_no})
+    if not labels:
         return empty_table(logins.sparkSession, "pattern_name string, stage_no int, n_reached long")
-    return summary_rows(catalog_matches(logins, prefixes), counts)
+    reached = catalog_matches(logins, prefixes).groupBy(F.col("pattern_name").alias("label"))
+    stages = logins.sparkSession.createDataFrame(pa.Table.from_pylist(labels))
+    return stages.join(reached.count(), "label", "left").selectExpr(
+        "pattern_name", "int(stage_no)", "nvl(count, 0) AS n_reached"
+    )
 
 
 def run_catalog(definitions: DataFrame, logins: DataFrame, output: str) -> DataFrame:
@@ -134,6 +133,14 @@ def catalog_job(
     return login_job(logins, on_step, patterns, output, delay)
 
 
+def _passes(catalog: Catalog) -> Iterator[tuple[str, dict[str, Pattern]]]:
+    """All patterns, in groups of bounded size that have one key field."""
+    for key_field, patterns in catalog.items():
+        named = list(patterns.items())
+        for start in range(0, len(named), PATTERNS_PER_PASS):
+            yield key_field, dict(named[start : start + PATTERNS_PER_PASS])
+
+
 def _condition(status: str | None, ip_prefix: str | None) -> Column:
     tests = []
     if status is not None:

@@ -18,6 +18,10 @@ from spoorwatch.plans.pattern import InvalidPattern, Pattern, Stage
 Expression = Column | str
 Expressions = Expression | Sequence[Expression]
 
+# Spark's optimizer restates a filter for every subset of the aliased terms in it. Filters that only
+# save work are therefore left out when they would have more alternatives than this.
+_MAX_ALTERNATIVES = 6
+
 
 def match(
     events: DataFrame,
@@ -61,15 +65,19 @@ def match_all(
     tiebreak: Expressions = "seq",
     carry: Sequence[str] | None = None,
     with_events: bool = False,
+    longest_per_end: bool = False,
 ) -> DataFrame:
     """Run independent patterns together, so that they share their scans, shuffles and sorts.
 
     Like `match`, but with the pattern's name in `pattern` and without stage columns. `with_events`
-    adds the stages' events as the array `events`, which is null for a repeated pattern.
+    adds the stages' events as the array `events`, which is null for a repeated pattern. With
+    `longest_per_end`, a repeated pattern reports only the longest of the matches that end in one
+    event, so the result is never longer than the input.
     """
     if not patterns:
         raise InvalidPattern("there is no pattern to match")
-    return _Search(events, patterns, key, time, tiebreak, carry).matches(with_events)
+    search = _Search(events, patterns, key, time, tiebreak, carry)
+    return search.matches(with_events, longest_per_end)
 
 
 def match_events(
@@ -87,8 +95,8 @@ def match_events(
     Returns the key, the match's `first_event` and `n_events`, and `event` with its `event_no`,
     counted from 1. `longest_only` leaves out matches that lie wholly inside another.
     """
-    if not pattern.is_repeated or pattern.varying is not None:
-        raise InvalidPattern("only plain repetition is listed event by event")
+    if not pattern.is_repeated:
+        raise InvalidPattern("only a repeated pattern is listed event by event")
     return _Search(events, {"": pattern}, key, time, tiebreak, carry).events(pattern, longest_only)
 
 
@@ -151,11 +159,11 @@ class _Search:
             self.time, _epoch_number(self.time, time_field.dataType)
         )
 
-    def matches(self, with_events: bool) -> DataFrame:
+    def matches(self, with_events: bool, longest_per_end: bool = False) -> DataFrame:
         staged = {n: p for n, p in enumerate(self.patterns) if not p.is_repeated}
         repeated = {n: p for n, p in enumerate(self.patterns) if p.is_repeated}
         parts = [self._match_staged(staged, with_events)] if staged else []
-        parts += [self._match_repeated(repeated)] if repeated else []
+        parts += [self._match_repeated(repeated, longest_per_end)] if repeated else []
         name = F.get(F.lit(self.names), "pattern")
         matches = reduce(DataFrame.union, parts).withColumn("pattern", name)
         return matches if with_events else matches.drop("events")
@@ -163,11 +171,15 @@ class _Search:
     def events(self, pattern: Pattern, longest_only: bool) -> DataFrame:
         fitting, bound = self._relevant_to([pattern]), self._bound(pattern)
         profile = stretch_profile(fitting, self.keys, self.order, bound, pattern.min_count)
+        rows, first_end = profile.rows, f"position + {pattern.min_count - 1}"
+        if pattern.varying is not None:
+            rows = _with_varied_end(profile.with_columns(_value=f"string({self.varying[pattern]})"))
+            first_end = f"greatest({first_end}, nvl(_varied_end, reach + 1))"
         if longest_only:
-            ends = "if(n_stretches > 0 AND reach > covered_to, array(reach), NULL)"
+            ends = f"if({first_end} <= reach AND reach > covered_to, array(reach), NULL)"
         else:
-            ends = "if(n_stretches > 0, sequence(reach - n_stretches + 1, reach), NULL)"
-        rows = profile.rows.where("n_stretches > 0 OR position <= covered_to")
+            ends = f"if({first_end} <= reach, sequence({first_end}, reach), NULL)"
+        rows = rows.where("n_stretches > 0 OR position <= covered_to")
         return expand_ranges(
             rows.selectExpr("*", f"explode_outer({ends}) AS _end"),
             self.keys,
@@ -214,14 +226,15 @@ class _Search:
             is_match[number] = " AND ".join(checks)
             reports[number] = self._report(number, taken[0], taken[-1], len(pattern.stages), events)
 
-        rows = rows.where(" OR ".join(is_match.values()))
+        if len(is_match) <= _MAX_ALTERNATIVES:
+            rows = rows.where(" OR ".join(is_match.values()))
         if len(reports) == 1:
             return rows.selectExpr(*self.public_keys, *reports.popitem()[1])
         found = [f"if({is_match[n]}, struct({', '.join(reports[n])}), NULL)" for n in reports]
         rows = rows.selectExpr(*self.public_keys, f"inline(array({', '.join(found)}))")
         return rows.where("pattern IS NOT NULL")
 
-    def _match_repeated(self, patterns: Mapping[int, Pattern]) -> DataFrame:
+    def _match_repeated(self, patterns: Mapping[int, Pattern], longest_per_end: bool) -> DataFrame:
         """Each event ends a match with every start that is far enough back and has not expired."""
 
         def per_pattern(setting: Callable[[Pattern], object]) -> str:
@@ -242,14 +255,23 @@ class _Search:
             varied = per_pattern(lambda p: "nvl(_varied_start, 0)" if p in self.varying else "NULL")
             latest_start = f"least({far_enough_back}, {varied})"
 
-        matches = expand_ranges(
-            entries.rows,
-            keys,
-            position=f"if(is_deadline AND expired <= {far_enough_back}, expired, NULL)",
-            member=self.own_row,
-            first="if(is_deadline, NULL, expired + 1)",
-            last=latest_start,
-        )
+        if longest_per_end:
+            # The earliest start that has not expired is the next one to expire.
+            next_deadline = {"_start": (Hop("is_deadline", strict=False),)}
+            matches = (
+                entries.look_ahead(next_deadline, [self.time, *self.fields.values()])
+                .where(f"NOT is_deadline AND expired < {latest_start}")
+                .selectExpr("*", "_start[0] AS member", "expired + 1 AS member_position")
+            )
+        else:
+            matches = expand_ranges(
+                entries.rows,
+                keys,
+                position=f"if(is_deadline AND expired <= {far_enough_back}, expired, NULL)",
+                member=self.own_row,
+                first="if(is_deadline, NULL, expired + 1)",
+                last=latest_start,
+            )
         n_events = "arrived - member_position + 1"
         no_events = f"if(false, array({self._event(self.own_row)}), NULL)"
         report = self._report("_pattern", "member", self.own_row, n_events, no_events)
@@ -257,8 +279,8 @@ class _Search:
 
     def _relevant_to(self, patterns: Collection[Pattern]) -> DataFrame:
         checks = [f"{name} IS NOT NULL" for name in (*self.keys, self.time)]
-        if not any(pattern.has_strict_step for pattern in patterns):
-            flags = dict.fromkeys(self._flag(stage) for p in patterns for stage in p.stages)
+        flags = dict.fromkeys(self._flag(stage) for p in patterns for stage in p.stages)
+        if len(flags) <= _MAX_ALTERNATIVES and not any(p.has_strict_step for p in patterns):
             checks.append(f"({' OR '.join(flags)})")
         return self.rows.where(" AND ".join(checks))
 
@@ -297,6 +319,17 @@ def _with_latest_varied_start(entries: Sequences) -> Sequences:
     ).running(_varied_start=max_so_far(f"if({has_changed}, _previous.arrived, NULL)"))
 
 
+def _with_varied_end(events: Sequences) -> DataFrame:
+    """Add `_varied_end`: the first position by which `_value` takes two values from here on."""
+    has_value, changes = Hop("_value IS NOT NULL", strict=False), Hop("_changes", strict=False)
+    marked = events.running(_previous=max_before(has_value.if_passing("struct(position, _value)")))
+    ahead = marked.with_columns(_changes="_value != _previous._value").look_ahead(
+        {"_from_own": (changes,), "_from_next": (has_value, changes)}, ["position"], ends_only=True
+    )
+    end = "if(_value IS NULL, _from_next, _from_own)[0].position AS _varied_end"
+    return ahead.selectExpr(*map(quoted, events.rows.columns), end)
+
+
 def _epoch_number(time: str, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return F.expr(f"bigint({time})")

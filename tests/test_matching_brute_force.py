@@ -130,8 +130,8 @@ def test_single_pattern(spark, steps, keyed):
     assert Counter(map(tuple, found.select(*stages).collect())) == expected
 
 
-@pytest.mark.parametrize("seed", range(2))
-def test_repeated_patterns_run_together(spark, seed):
+@pytest.mark.parametrize(("seed", "longest_per_end"), [(0, False), (1, False), (1, True)])
+def test_repeated_patterns_run_together(spark, seed, longest_per_end):
     events = random_events(seed)
     definitions = {
         "plain": ("a", 3, 10, False),
@@ -145,21 +145,27 @@ def test_repeated_patterns_run_together(spark, seed):
         )
         for name, (kind, count, bound, varied) in definitions.items()
     }
-    found = match_all(spark.createDataFrame(events, SCHEMA), patterns, key="key", time="time")
+    table = spark.createDataFrame(events, SCHEMA)
+    found = match_all(table, patterns, key="key", time="time", longest_per_end=longest_per_end)
     expected = Counter(
         (name, seqs[0], seqs[-1], len(seqs))
         for name, definition in definitions.items()
         for sequence in ordered_by_key(events)
         for seqs in stretches(sequence, *definition)
     )
+    if longest_per_end:
+        by_length = sorted(expected, key=lambda row: row[3])
+        expected = Counter({(row[0], row[2]): row for row in by_length}.values())
     found = found.select("pattern", "first_event.seq", "last_event.seq", "n_events")
     assert Counter(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.parametrize("varied", [False, True])
 @pytest.mark.parametrize("longest_only", [False, True])
-def test_events_of_a_repeated_stage(spark, longest_only):
+def test_events_of_a_repeated_stage(spark, longest_only, varied):
     events = random_events(3, count=400)
-    pattern = Pattern.begin("run", F.col("kind") == "a").times_or_more(4).within(9)
+    run = Pattern.begin("run", F.col("kind") == "a")
+    pattern = run.times_or_more(4, varying=F.col("owner") if varied else None).within(9)
     found = match_events(
         spark.createDataFrame(events, SCHEMA),
         pattern,
@@ -167,7 +173,7 @@ def test_events_of_a_repeated_stage(spark, longest_only):
         time="time",
         longest_only=longest_only,
     )
-    matches = [m for sequence in ordered_by_key(events) for m in stretches(sequence, "a", 4, 9)]
+    matches = [m for own in ordered_by_key(events) for m in stretches(own, "a", 4, 9, varied)]
     if longest_only:
         matches = [m for m in matches if not any(set(m) < set(other) for other in matches)]
     expected = Counter(
