@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from spoorwatch.functions.names import listed, quoted
-from spoorwatch.sources.storage import cached
+from spoorwatch.sources.storage import cached, materialize
 
 # Session setting: split every key with more rows than this. By default a key is split when it has
 # more than an even share of one shuffle partition, and more than MIN_HOT_KEY_ROWS.
@@ -38,7 +38,10 @@ _input_rows: ContextVar[float] = ContextVar("input_rows", default=float("inf"))
 
 @contextmanager
 def known_input_size(rows: int) -> Iterator[None]:
-    """Spare the operators called inside their sampling job if so few rows cannot hold a hot key."""
+    """Tell the operators called inside that their input is cached or stored, and how large it is.
+
+    They then store no part of it again, and skip sampling if so few rows cannot hold a hot key.
+    """
     token = _input_rows.set(rows)
     try:
         yield
@@ -87,7 +90,22 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dic
 def with_segments(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: dict[int, list[tuple]]
 ) -> DataFrame:
-    """Add IS_HOT, and SEGMENT: the number of the key's cuts at or before the row."""
+    """Add IS_HOT, and SEGMENT: the number of the key's cuts at or before the row.
+
+    Joining up segments takes further passes over the hot keys' rows. Those are stored here, so that
+    the input is scanned for them once, however many operations follow.
+    """
+    is_hot = f"{key_hash(keys)} IN ({', '.join(map(str, cuts))})"
+    hot = _segmented(rows.where(is_hot), keys, order, cuts)
+    if _input_rows.get() == float("inf"):
+        hot = materialize(hot, "hot-keys")
+    others = rows.where(f"NOT {is_hot}").selectExpr("*", f"false AS {IS_HOT}", f"0 AS {SEGMENT}")
+    return others.unionByName(hot.withColumn(IS_HOT, F.lit(True)))
+
+
+def _segmented(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: dict[int, list[tuple]]
+) -> DataFrame:
     place_type = StructType([StructField(name, rows.schema[name].dataType) for name in order])
     places = [[dict(zip(order, cut)) for cut in own] for own in cuts.values()]
     cut_table = rows.sparkSession.createDataFrame(
@@ -97,7 +115,7 @@ def with_segments(
 
     rows = rows.join(F.broadcast(cut_table), F.expr(f"{key_hash(keys)} = _key_hash"), "left")
     place = f"struct({listed(order)}) AS _place"
-    rows = rows.selectExpr("*", place, f"_cuts IS NOT NULL AS {IS_HOT}", f"0 AS {SEGMENT}")
+    rows = rows.selectExpr("*", place, f"0 AS {SEGMENT}")
     # A binary search with one projection per halving, which keeps it in generated code.
     for bit in reversed(range(max(map(len, cuts.values())).bit_length())):
         is_past_cut = f"get(_cuts, {SEGMENT} + {2**bit - 1}) <= _place"

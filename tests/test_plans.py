@@ -53,3 +53,11 @@ def test_a_single_stage_is_a_filter(spark, plan_of):
     found = match(spark.range(5), even, time="id", tiebreak="id")
     assert "Exchange" not in plan_of(found)
     assert [row.start.id for row in found.collect()] == [0, 2, 4]
+
+
+@pytest.mark.parametrize("name", ["ip_brute_force_matches", "brute_force_incidents"])
+def test_split_keys_do_not_multiply_the_scans_of_the_source(run, plan_of, split_keys_above, name):
+    split_keys_above(20)
+    plan = plan_of(run(name), "formatted")
+    # One more scan has stored the hot keys' rows.
+    assert "hot-keys-" in plan and plan.count("login_events.parquet") == 1
