@@ -44,23 +44,34 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """(`node`, `hops`, `source`) for the distinct nodes of `sources` and all that they reach.
 
     A breadth-first search from all sources at once, with one pass per hop. `source` is the least
-    source at the fewest hops.
+    source at the fewest hops. Whenever the search has used up a quarter of the memberships, the
+    visited links and nodes are removed, so all that rewriting together costs only a few passes.
     """
     spark = memberships.sparkSession
     memberships = _of_shared_links(materialize(memberships.distinct(), "memberships"))
-    by_node, by_link = Salted(memberships, ["node"]), Salted(memberships, ["link"])
     folder = work_folder(spark, "hops")
     least_source = F.min("source").alias("source")
 
-    frontier = write_table(sources.selectExpr("node", "node AS source"), f"{folder}/hops=0")
-    behind = frontier
+    frontier = sources.selectExpr("node", "node AS source", "0L AS n_used")
+    behind = frontier = write_table(frontier, f"{folder}/hops=0")
+    n_used = None
     for hops in count(1):
+        if n_used is None:
+            by_node, by_link = Salted(memberships, ["node"]), Salted(memberships, ["link"])
+            n_used, n_memberships = 0, memberships.count()
         links = by_node.join(frontier).groupBy("link").agg(least_source)
         # Links work both ways, so a neighbour that is not new is at most one hop further back.
-        neighbours = by_link.join(links).groupBy("node").agg(least_source)
-        reached = write_table(neighbours.join(behind, "node", "left_anti"), f"{folder}/hops={hops}")
-        if reached.isEmpty():
+        met = by_link.join(links).groupBy("node").agg(least_source, F.count("*").alias("n_used"))
+        reached = write_table(met.join(behind, "node", "left_anti"), f"{folder}/hops={hops}")
+        (n_newly_used,) = reached.agg(F.sum("n_used")).first()
+        if not n_newly_used:
             break
+        n_used += n_newly_used
+        if 4 * n_used >= n_memberships:
+            # A node behind the frontier has no links but visited ones, so it goes with them.
+            done = spark.read.parquet(folder).where(F.col("hops") < hops).select("node")
+            visited = by_node.join(done, "left_semi").select("link").distinct()
+            memberships, n_used = materialize(by_link.join(visited, "left_anti"), "unvisited"), None
         frontier, behind = reached, reached.unionByName(frontier)
     return spark.read.parquet(folder).select("node", F.col("hops").cast("int"), "source")
 

@@ -26,7 +26,7 @@ def frequent_subsequences(
     MLlib's PrefixSpan needs each group as one array, which an endless group rules out. Here a group
     is reduced to where each pair of items can end earliest and start latest, a summary whose size
     depends on the frequent items and not on the group's length. The group contains a, b, c, d
-    exactly if a, b can end before c, d has to start.
+    exactly if a, b can end before c, d has to start. Only frequent sequences are extended.
     """
     numbered = Sequences.of(events, [group], order).running(position=count_so_far())
     events = numbered.rows.select(group, "position", F.col(item).alias("item"))
@@ -61,9 +61,10 @@ def frequent_subsequences(
         group, "item AS step_3", "other AS step_4", "last_before_other AS start"
     ).join(twos.selectExpr("step_1 AS step_3", "step_2 AS step_4"), STEPS[2:], "left_semi")
     item_tails = pairs.where("item = other").selectExpr(group, "item AS step_3", "last AS start")
-    longer = (
-        heads.join(twos, STEPS[:2], "left_semi")
-        .join(pair_tails.unionByName(item_tails, allowMissingColumns=True), group)
-        .where("end < start")
-    )
-    return frequent(longer, STEPS).unionByName(twos, allowMissingColumns=True)
+    triples = Salted(heads.join(twos, STEPS[:2], "left_semi"), [group]).join(item_tails)
+    triples = triples.where("end < start").drop("start")
+    threes = materialize(frequent(triples, STEPS[:3]), "frequent-triples")
+    triples = materialize(triples.join(threes, STEPS[:3], "left_semi"), "item-triples")
+    longest = Salted(triples, [group, "step_3"]).join(pair_tails).where("end < start")
+    fours = frequent(longest, STEPS).unionByName(threes, allowMissingColumns=True)
+    return fours.unionByName(twos, allowMissingColumns=True)
