@@ -29,6 +29,8 @@ from spoorwatch.sources.readers import empty_table
 from spoorwatch.sources.sinks import append_unseen, run_together, write_table
 from spoorwatch.sources.storage import Folder, cached, materialize
 
+QUARANTINED = ["seq", "received_ms", "payload", "verdict"]
+
 
 def parse_logins(feed: DataFrame) -> DataFrame:
     """The feed's login messages, with a `verdict` and, if it is 'ok', their typed fields."""
@@ -63,6 +65,24 @@ def parse_transactions(feed: DataFrame) -> DataFrame:
     return _judged(_messages(feed, "transaction", *members), fields, checks)
 
 
+def parse_for_rules(feed: DataFrame, topic: str) -> DataFrame:
+    """The messages of 'login' or 'transaction' with a `verdict` on just what detection needs.
+
+    That is an account, or else 'no_user', and a login's `event_ms` or a transaction's `amount`. A
+    login's `status` is null unless it is a string.
+    """
+    messages = _messages(feed, topic, "userId", "status", "timestamp", "amount")
+    fields = {"user_id": as_string(F.col("json.userId"))}
+    if topic == "login":
+        fields["status"] = as_string(F.col("json.status"))
+        fields["event_ms"] = as_integer(F.col("json.timestamp"))
+        checks = {"bad_time": fields["event_ms"].isNotNull()}
+    else:
+        fields["amount"] = as_number(F.col("json.amount"))
+        checks = {"bad_amount": fields["amount"].isNotNull()}
+    return _judged(messages, fields, checks | {"no_user": fields["user_id"].isNotNull()})
+
+
 def store_messages(parsed: DataFrame, output: str) -> None:
     """Add good messages to the typed table `events`, and bad ones to `quarantine`.
 
@@ -81,7 +101,8 @@ def store_messages(parsed: DataFrame, output: str) -> None:
 def read_stored_messages(spark: SparkSession, output: str) -> DataFrame:
     """Everything that `store_messages` has stored, good and bad."""
     good = spark.read.parquet(f"{output}/events").withColumn("verdict", F.lit("ok"))
-    return good.unionByName(spark.read.parquet(f"{output}/quarantine"), allowMissingColumns=True)
+    bad = spark.read.parquet(f"{output}/quarantine")
+    return good.unionByName(bad, allowMissingColumns=True).drop("range")
 
 
 def start_transaction_ingest(feed: DataFrame, output: str, **trigger: Any) -> StreamingQuery:
@@ -105,15 +126,8 @@ def alerts_by_both_clocks(feed: DataFrame, output: str) -> DataFrame:
     Where the two disagree, clients' clocks or delays in transit decide about a lock. A message
     needs only an account and a time to be of use here; the others go to `quarantine`.
     """
-    fields = {
-        "user_id": as_string(F.col("json.userId")),
-        "status": as_string(F.col("json.status")),
-        "event_ms": as_integer(F.col("json.timestamp")),
-    }
-    checks = {"bad_time": fields["event_ms"].isNotNull(), "no_user": fields["user_id"].isNotNull()}
-    messages = _judged(_messages(feed, "login", "userId", "status", "timestamp"), fields, checks)
-    messages = materialize(messages.distinct(), "feed-logins")
-    write_table(messages.where("verdict != 'ok'").drop(*fields), f"{output}/quarantine")
+    messages = materialize(parse_for_rules(feed, "login").distinct(), "feed-logins")
+    write_table(messages.where("verdict != 'ok'").select(QUARANTINED), f"{output}/quarantine")
     logins = messages.where("verdict = 'ok'").selectExpr(
         "seq",
         "user_id",

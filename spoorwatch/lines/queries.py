@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spoorwatch.lines import monitor, parsing
 from spoorwatch.sources.readers import load_table
+from spoorwatch.sources.sinks import write_lines
 from spoorwatch.sources.storage import work_folder
 from spoorwatch.streaming.replay import Replay, deliver_all
 
@@ -19,7 +20,7 @@ def line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line monitor's echo and match lines, with the stored feed read as text files."""
     folder = work_folder(spark, "line-monitor")
-    _lines(spark, data_dir).select("line").write.text(f"{folder}/feed")
+    write_lines(_lines(spark, data_dir).select("line"), f"{folder}/feed")
     monitor.run_monitor(spark, f"{folder}/feed", folder)
     return monitor.read_reported_lines(spark, folder)
 

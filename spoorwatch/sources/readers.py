@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from spoorwatch.functions.conditions import any_of
+from spoorwatch.functions.names import quoted
 from spoorwatch.sources.schemas import TABLES
 
 RECORD_FORMATS = ("parquet", "json")
 
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
+# What a text column is read as from a Parquet file that lacks it. It sorts after any real text, so
+# a search for it skips every sound file on the statistics in its footer.
+_ABSENT = "\U0010ffff\U0010ffff absent column"
+
 
 class SchemaMismatch(ValueError):
     """Input whose columns or types are not the declared ones."""
@@ -35,22 +41,40 @@ def read_records(
     """Records in Parquet or JSON-lines files. Refuses files with other columns or types.
 
     Spark alone would fill a missing or renamed column with nulls, and a monitor would then fall
-    silent where it should fail.
+    silent where it should fail. Every file is therefore checked on its own, by the executors. Only
+    text columns may be null, and only those may be left out of a JSON record.
     """
-    _check_layout(spark, path, schema, file_format)
+    _check_files(spark, path, schema, file_format)
     return spark.read.load(path, file_format, schema, mode="FAILFAST")
 
 
 def stream_records(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """The records of files as they appear in a folder. Files already there are checked first."""
+    """The records of files as they appear in a folder.
+
+    Files already there are checked at once, as by `read_records`. A later file that lacks a column,
+    renames it or holds an incompatible type fails its micro-batch.
+    """
     try:
-        _check_layout(spark, path, schema, file_format)
+        _check_files(spark, path, schema, file_format)
     except AnalysisException as error:
         if error.getCondition() not in _NOTHING_TO_READ:
             raise
-    return spark.readStream.load(path, file_format, schema, mode="FAILFAST", **options)
+    faults = _faults(schema)
+    if file_format == "parquet":
+        rows = spark.readStream.load(path, file_format, _marking_absence(schema), **options)
+    else:
+        lines = stream_lines(spark, path, **options).where(F.col("line").rlike(r"\S"))
+        record = F.from_json("line", schema, {"mode": "FAILFAST"})
+        unknown = F.array_except(F.json_object_keys("line"), F.lit(list(faults))).alias("_unknown")
+        rows = lines.select(F.inline(F.array(record)), unknown, "_metadata")
+    complaints = [F.when(fault, f"{name} is missing") for name, fault in faults.items()]
+    if file_format == "json":
+        complaints.append(F.concat(F.get("_unknown", 0), F.lit(" is not expected")))
+    complaint = F.concat("_metadata.file_path", F.lit(": "), F.coalesce(*complaints))
+    is_sound = F.when(complaint.isNull(), True).otherwise(F.raise_error(complaint))
+    return rows.where(is_sound).select(*map(quoted, faults))
 
 
 def read_lines(spark: SparkSession, path: str, delimiter: str = "\n") -> DataFrame:
@@ -72,7 +96,36 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
 
 
-def _check_layout(spark: SparkSession, path: str, schema: str, file_format: str) -> None:
+def _check_files(spark: SparkSession, path: str, schema: str, file_format: str) -> None:
+    _check_merged_layout(spark, path, schema, file_format)
+    marking = _marking_absence(schema) if file_format == "parquet" else schema
+    faults = _faults(schema)
+    column = F.coalesce(*[F.when(fault, name) for name, fault in faults.items()])
+    rows = spark.read.load(path, file_format, marking, mode="FAILFAST")
+    # Sorted, so that all files are searched in one job and not in ever larger ones.
+    found = rows.where(any_of(faults.values())).select("_metadata.file_path", column).orderBy(1)
+    for file, name in found.take(1):
+        raise SchemaMismatch(f"{file}: {name} is missing")
+
+
+def _marking_absence(schema: str) -> StructType:
+    marking = StructType()
+    for field in StructType.fromDDL(schema):
+        default = {"EXISTS_DEFAULT": f"'{_ABSENT}'"} if field.dataType == StringType() else None
+        marking.add(field.name, field.dataType, metadata=default)
+    return marking
+
+
+def _faults(schema: str) -> dict[str, Column]:
+    """For each column, whether a row lacks it."""
+    faults = {}
+    for field in StructType.fromDDL(schema):
+        value = F.col(quoted(field.name))
+        faults[field.name] = value == _ABSENT if field.dataType == StringType() else value.isNull()
+    return faults
+
+
+def _check_merged_layout(spark: SparkSession, path: str, schema: str, file_format: str) -> None:
     if file_format not in RECORD_FORMATS:
         raise ValueError(f"records are read from {RECORD_FORMATS}, not {file_format!r}")
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}

@@ -9,9 +9,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spoorwatch.functions.conditions import any_of
+from spoorwatch.functions.times import floor_div
 from spoorwatch.sources.readers import empty_table, read_lines
 from spoorwatch.sources.storage import Folder
 
+# `append_unseen` keeps a folder per range of identities, and reuses the folders in turn.
+_RANGE_WIDTH, _RANGE_FOLDERS = 1 << 20, 256
+
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def run_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
     """Run independent writes side by side. Returns, or raises, only once all have ended."""
@@ -40,8 +47,26 @@ def write_table(rows: DataFrame, path: str, separate_by: str | None = None) -> D
 
 
 def append_step(rows: DataFrame, path: str, step: int) -> DataFrame:
-    """Add one step's rows to a table, replacing what an earlier try at that step left."""
-    return write_table(rows, f"{path}/step={step}")
+    """Add one step's rows to a table, replacing what an earlier try at that step left.
+
+    A step without rows adds no folder, except for the first, whose empty file holds the schema.
+    """
+    spark = rows.sparkSession
+    folder, own = Folder(spark, path), f"step={step}"
+    if step == 0 or not folder.exists():
+        return write_table(rows, f"{path}/{own}")
+    append_step_by(rows, path, step)
+    if not folder.exists(own):
+        return empty_table(spark, rows.schema)
+    return spark.read.schema(rows.schema).parquet(f"{path}/{own}")
+
+
+def append_step_by(
+    rows: DataFrame, path: str, step: int, *columns: str, file_format: str = "parquet"
+) -> None:
+    """Like `append_step`, with the steps below a folder for each value of the columns."""
+    writer = rows.withColumn("step", F.lit(step)).write.option("partitionOverwriteMode", "dynamic")
+    writer.save(path, file_format, mode="overwrite", partitionBy=[*columns, "step"])
 
 
 def read_steps(spark: SparkSession, path: str) -> DataFrame:
@@ -52,19 +77,36 @@ def read_steps(spark: SparkSession, path: str) -> DataFrame:
 def append_unseen(rows: DataFrame, path: str, identity: str) -> None:
     """Append, once each, the rows whose `identity` the table does not hold yet.
 
-    Rows of one identity must be copies of each other.
+    Rows of one identity must be copies of each other. Identities are integers that grow with time,
+    so the table is partitioned by their `range`, and only the ranges that occur are looked at.
     """
-    spark = rows.sparkSession
-    unseen = rows.distinct()
-    if Folder(spark, path).exists():
-        low, high = rows.agg(F.min(identity), F.max(identity)).first()
-        if low is None:
-            return
-        # Identities grow with time, so the range lets Parquet skip most of what is stored.
-        stored = spark.read.schema(rows.schema).parquet(path)
-        stored = stored.where(F.col(identity).between(low, high))
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
+    in_range = F.pmod(floor_div(F.col(identity), _RANGE_WIDTH), _RANGE_FOLDERS).alias("range")
+    # Not `distinct`, which would turn -0.0 into 0.0.
+    unseen = rows.dropDuplicates([identity])
+    if not folder.exists("range=0/_SUCCESS"):
+        # An empty file, from which readers learn the schema while there are no rows.
+        empty_table(spark, rows.schema).write.parquet(f"{path}/range=0", mode="append")
+    extents = rows.groupBy(in_range).agg(F.min(identity), F.max(identity)).collect()
+    if touched := [extent for extent in extents if folder.exists(f"range={extent.range}")]:
+        folders = [f"{path}/range={extent.range}" for extent in touched]
+        is_near = any_of(F.col(identity).between(low, high) for _, low, high in touched)
+        stored = spark.read.schema(rows.schema).parquet(*folders).where(is_near)
         unseen = unseen.join(stored, identity, "left_anti")
-    unseen.write.parquet(path, mode="append")
+    unseen.select(*rows.columns, in_range).write.parquet(path, mode="append", partitionBy="range")
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write the only column as text files from which `read_lines` gets every line back unchanged.
+
+    Readers drop a byte-order mark at the start of a file, so a first line that has one gets two.
+    """
+    # The low 33 bits of this number count the rows of a partition.
+    is_first = F.monotonically_increasing_id() % 2**33 == 0
+    needs_mark = F.col("is_first") & F.col("line").startswith(_BYTE_ORDER_MARK)
+    marked = F.concat_ws("", F.when(needs_mark, _BYTE_ORDER_MARK), "line")
+    lines = lines.toDF("line").withColumn("is_first", is_first).select(marked)
+    lines.write.option("maxRecordsPerFile", 0).text(path)
 
 
 def write_tagged_text(lines: DataFrame, path: str, step: int | None = None) -> None:
@@ -72,10 +114,9 @@ def write_tagged_text(lines: DataFrame, path: str, step: int | None = None) -> N
     lines = lines.select("tag", "line")
     if step is None:
         writer = lines.write.partitionBy("tag").option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").text(path)
     else:
-        writer = lines.withColumn("step", F.lit(step)).write.partitionBy("tag", "step")
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").text(path)
+        append_step_by(lines, path, step, "tag", file_format="text")
 
 
 def read_tagged_text(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from spoorwatch.sources.readers import empty_table
+from spoorwatch.sources.sinks import write_table
 from spoorwatch.sources.storage import ProgressRecord
 
 
@@ -74,3 +75,50 @@ class UpsertTable:
 
     def _current_copies(self) -> dict[int, int]:
         return dict((self._record.load() or {}).get("copies", []))
+
+
+class LoggedTable:
+    """An `UpsertTable` for frequent small changes, which would each rewrite most partitions.
+
+    Changes are stored on their own and merged in when the table is read. Every `compact_every`
+    versions they are upserted together, and their folders are used again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column,
+        merge: Callable[[DataFrame], DataFrame],
+        compact_every: int = 50,
+    ) -> None:
+        self._spark, self._path, self._schema = spark, path, schema
+        self._merge, self._compact_every = merge, compact_every
+        self._base = UpsertTable(spark, f"{path}/base", schema, partition)
+        self._record = ProgressRecord(spark, f"{path}/_progress")
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merge(self._base.read().unionByName(self._changes(self._pending())))
+
+    def upsert(self, version: int, changes: DataFrame) -> None:
+        """Apply changes, unless this version or a later one is already in the table."""
+        pending = self._pending()
+        if self._base.has(version) or (pending and version <= pending[-1]):
+            return
+        write_table(self._merge(changes), f"{self._path}/changes/{len(pending)}")
+        pending.append(version)
+        self._record.save({"versions": pending})
+        if len(pending) >= self._compact_every:
+            self._base.upsert(version, self._changes(pending), self._merge)
+
+    def _pending(self) -> list[int]:
+        versions = (self._record.load() or {}).get("versions", [])
+        return [] if versions and self._base.has(versions[-1]) else versions
+
+    def _changes(self, pending: list[int]) -> DataFrame:
+        if not pending:
+            return empty_table(self._spark, self._schema)
+        folders = [f"{self._path}/changes/{slot}" for slot in range(len(pending))]
+        return self._spark.read.schema(self._schema).parquet(*folders)

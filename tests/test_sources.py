@@ -2,19 +2,24 @@ import json
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from spoorwatch.logins.monitor import monitor_job
 from spoorwatch.sources.readers import SchemaMismatch, read_lines, read_records, stream_records
 from spoorwatch.sources.schemas import LOGIN
+from spoorwatch.sources.sinks import append_step, append_unseen, read_steps
 from spoorwatch.sources.storage import (
     SHARED_FOLDER_SETTING,
     ProgressRecord,
     materialize,
     work_folder,
 )
-from spoorwatch.sources.upserts import UpsertTable
+from spoorwatch.sources.upserts import LoggedTable, UpsertTable
 from tests.awkward_tables import write_parquet
-from tests.events import values
+from tests.events import login_rows, values
+
+JSON_LOGIN = {"seq": 1, "timestamp_ms": 5, "delivery_no": 2}
 
 
 @pytest.mark.parametrize("read", [read_records, stream_records])
@@ -33,14 +38,87 @@ def test_other_layouts_are_refused(spark, tmp_path, read, schema, complaint):
 
 
 def test_json_records_may_omit_members_but_not_mistype_them(spark, tmp_path):
-    (tmp_path / "good.json").write_text(json.dumps({"seq": 1, "delivery_no": 2}))
+    (tmp_path / "good.json").write_text(json.dumps(JSON_LOGIN))
     (tmp_path / "bad.json").write_text(json.dumps({"seq": "first"}))
     good = read_records(spark, str(tmp_path / "good.json"), LOGIN, "json")
-    assert good.collect() == [(1, None, None, None, None, 2)]
+    assert good.collect() == [(1, None, None, 5, None, 2)]
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
         read_records(spark, str(tmp_path / "bad.json"), LOGIN, "json").collect()
 
 
+@pytest.mark.parametrize("column", [1, 3])
+def test_one_good_file_does_not_hide_another_that_lacks_a_column(spark, tmp_path, column):
+    row, fields = [1, None, None, 5, None, 1], LOGIN.split(", ")
+    write_parquet(tmp_path / "good.parquet", LOGIN, [row])
+    assert read_records(spark, str(tmp_path), LOGIN).collect() == [tuple(row)]
+    del row[column]
+    name = fields.pop(column).split()[0]
+    write_parquet(tmp_path / "lacking.parquet", ", ".join(fields), [row])
+    with pytest.raises(SchemaMismatch, match=f"lacking.parquet: {name} is missing"):
+        read_records(spark, str(tmp_path), LOGIN)
+
+
+def test_json_records_need_their_numbers(spark, tmp_path):
+    (tmp_path / "bare.json").write_text(json.dumps({"seq": 1}))
+    with pytest.raises(SchemaMismatch, match="timestamp_ms is missing"):
+        read_records(spark, str(tmp_path), LOGIN, "json")
+
+
+@pytest.mark.parametrize(
+    ("file_format", "complaint"), [("parquet", "status is missing"), ("json", "state is not")]
+)
+def test_a_renamed_column_stops_a_running_monitor(spark, tmp_path, file_format, complaint):
+    def deliver(column):
+        if file_format == "json":
+            (tmp_path / "incoming").write_text(json.dumps(JSON_LOGIN | {column: "FAIL"}) + "\n\n")
+        else:
+            write_parquet(tmp_path / "incoming", LOGIN.replace("status", column), login_rows("F@1"))
+        (tmp_path / "incoming").rename(inbox / column)
+        query.processAllAvailable()
+
+    (inbox := tmp_path / "inbox").mkdir()
+    query = monitor_job(spark, str(inbox), str(tmp_path / "output"), file_format).start()
+    try:
+        deliver("status")
+        with pytest.raises(StreamingQueryException, match=f"inbox/state: {complaint}"):
+            deliver("state")
+    finally:
+        query.stop()
+
+
+def test_a_step_without_rows_adds_no_folder(spark, tmp_path):
+    for step, n_rows in enumerate([0, 0, 2, 0]):
+        assert append_step(spark.range(n_rows), f"{tmp_path}/table", step).count() == n_rows
+    assert sorted(path.name for path in tmp_path.glob("table/step=*")) == ["step=0", "step=2"]
+    assert values(read_steps(spark, f"{tmp_path}/table"), "*") == [(0,), (1,)]
+
+
+def test_an_old_redelivery_reads_only_its_own_range(spark, tmp_path):
+    def append(*seqs):
+        append_unseen(spark.createDataFrame([(n,) for n in seqs], "seq long"), str(tmp_path), "seq")
+
+    append(1, 5 << 20, 9 << 20)
+    # Damaged on purpose, so that reading it would fail.
+    (untouched,) = tmp_path.glob("range=5/*.parquet")
+    untouched.write_bytes(b"damaged")
+    append(1, 9 << 20, (9 << 20) + 1)
+    stored = spark.read.schema("seq long").parquet(str(tmp_path)).where("range != 5")
+    assert values(stored, "seq") == [(1,), (9 << 20,), ((9 << 20) + 1,)]
+
+
+def test_a_logged_table_rewrites_nothing_until_it_compacts(spark, tmp_path):
+    def merge(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    base_files = []
+    for version in (0, 1, 1, 2, 2, 3, 0):
+        table = LoggedTable(spark, str(tmp_path), "key long, n long", F.col("key") % 2, merge, 3)
+        table.upsert(version, spark.range(2).selectExpr("id AS key", "1L AS n"))
+        base_files.append(set(tmp_path.glob("base/**/*.parquet")))
+    assert values(table.read(), "*") == [(0, 4), (1, 4)]
+    assert base_files[3] and base_files == [set()] * 3 + base_files[3:4] * 4
+
+
 def test_only_the_delimiter_ends_a_line(spark, tmp_path):
     (tmp_path / "feed.txt").write_bytes(b"a,1\r\nb,2|c,3")
     assert values(read_lines(spark, str(tmp_path)), "line") == [("a,1\r",), ("b,2|c,3",)]
