@@ -12,12 +12,11 @@ from spoorwatch.functions.times import Duration, to_millis
 from spoorwatch.logins.rules import FAILURE_RUN_BOUND, LOGIN_TIME, failed, failure_runs, succeeded
 from spoorwatch.logins.streams import ALLOWED_DELAY
 from spoorwatch.operators.graph import nearest_sources
-from spoorwatch.operators.hot_keys import cached_if_sampled
 from spoorwatch.operators.joins import Salted, join_following
 from spoorwatch.operators.sequences import Sequences, count_so_far, max_so_far
 from spoorwatch.sources.sinks import append_step
 from spoorwatch.sources.storage import materialize
-from spoorwatch.streaming.event_stream import EventStream, Retention, Step
+from spoorwatch.streaming.event_stream import EventStream, Feed, Retention, Step
 from spoorwatch.transactions.rules import LARGE_AMOUNT, TRANSACTION_TIME, large_transactions
 
 PAYOUT_BOUND = timedelta(minutes=30)
@@ -99,19 +98,29 @@ def payout_job(
 ) -> EventStream:
     """Watch both streams and append `payouts_after_alerts` to the table `matches`.
 
-    A transaction is judged once both streams have passed its time, whichever runs ahead.
+    A transaction is judged once both streams have passed its time, whichever runs ahead. Logins
+    become alerts without waiting for that, so only alerts gather while payments are idle.
     """
-    events = logins.withColumns({"is_login": F.lit(True), "time": F.col(LOGIN_TIME)}).unionByName(
-        transactions.withColumns({"is_login": F.lit(False), "time": F.col(TRANSACTION_TIME)}),
+    events = logins.selectExpr(
+        "'login' AS kind", f"{LOGIN_TIME} AS time", "user_id", "seq", "status"
+    ).unionByName(
+        transactions.selectExpr(
+            "'payment' AS kind", f"{TRANSACTION_TIME} AS time", "user_id", "seq", "amount"
+        ),
         allowMissingColumns=True,
     )
-    is_login = F.col("is_login")
+    is_login, is_alert, is_payment = (F.col("kind") == k for k in ("login", "alert", "payment"))
+
+    def alerts_of(settled_logins: DataFrame) -> DataFrame:
+        runs = failure_runs(settled_logins.withColumnRenamed("time", LOGIN_TIME))
+        return runs.selectExpr("'alert' AS kind", "end_time AS time", "user_id", "last_seq AS seq")
 
     def on_step(step: Step) -> None:
-        new_transactions = step.settled.where(~is_login & step.is_new("time"))
-        with cached_if_sampled(failure_runs(step.settled.where(is_login))) as alerts:
-            payouts = payouts_after_alerts(alerts, new_transactions, threshold, within)
-            append_step(payouts, f"{output}/matches", step.number)
+        alerts = step.settled.where(is_alert).selectExpr("*", "time AS end_time", "seq AS last_seq")
+        payments = step.settled.where(is_payment & step.is_new("time"))
+        payments = payments.withColumnRenamed("time", TRANSACTION_TIME)
+        payouts = payouts_after_alerts(alerts, payments, threshold, within)
+        append_step(payouts, f"{output}/matches", step.number)
 
     return EventStream(
         events,
@@ -119,11 +128,12 @@ def payout_job(
         time="time",
         delay=delay,
         retention=[
-            Retention(is_login, to_millis(FAILURE_RUN_BOUND) + to_millis(within)),
+            Retention(is_login, FAILURE_RUN_BOUND),
+            Retention(is_alert, within),
             Retention(above(F.col("amount"), threshold), 0),
         ],
         checkpoint=f"{output}/checkpoint",
-        sources=[is_login, ~is_login],
+        feeds=[Feed(is_login, alerts_of, FAILURE_RUN_BOUND), Feed(is_payment)],
     )
 
 

@@ -13,6 +13,7 @@ hot keys are split as in batch, and any number of rules share one query.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
 from typing import Any, NamedTuple
 
@@ -24,16 +25,20 @@ from spoorwatch.functions.conditions import any_of
 from spoorwatch.functions.names import quoted
 from spoorwatch.functions.times import EARLIEST, Duration, to_millis, wall_clock_ms
 from spoorwatch.operators.hot_keys import known_input_size
+from spoorwatch.operators.sequences import Sequences, max_before
 from spoorwatch.plans.pattern import InvalidPattern, Pattern
 from spoorwatch.sources.readers import empty_table
 from spoorwatch.sources.sinks import run_together
-from spoorwatch.sources.storage import ProgressRecord
+from spoorwatch.sources.storage import ProgressRecord, cached
 
 # The delay for input that arrives in time order, where only events of equal time can still follow.
 IN_ORDER = 1
 
 ARRIVAL_TIME = "arrival_ms"
 
+# Whether an event came with this step, and whether it is timely and of use to the rules.
+_FLAGS = ("_is_arrival", "_is_known")
+
 
 class Retention(NamedTuple):
     """Events that pass `condition` are kept until they are `duration` behind the watermark."""
@@ -42,6 +47,19 @@ class Retention(NamedTuple):
     duration: Duration
 
 
+class Feed(NamedTuple):
+    """The events that pass `condition`, as one of several inputs with a watermark of its own.
+
+    Rules wait for the slowest feed. So that events do not pile up meanwhile, `digest` may turn the
+    feed's own settled events into the fewer rows that the rules need. Those have the stream's
+    columns, belong to no feed, and follow from the events less than `lookback` before their time.
+    """
+
+    condition: Column
+    digest: Callable[[DataFrame], DataFrame] | None = None
+    lookback: Duration = 0
+
+
 def retention_for(patterns: Iterable[Pattern]) -> list[Retention]:
     """What a stream must keep to find every match of the patterns."""
     retention = [Retention(pattern.relevant, pattern.bound) for pattern in patterns]
@@ -93,8 +111,7 @@ class EventStream:
             minus the delay, and an event at or before it is late.
         retention: which events the rules need, and for how long.
         checkpoint: a shared folder for this job alone.
-        sources: if `events` is a union of feeds, one condition per feed. The watermark then waits
-            for the slowest, so it does not matter which feed runs ahead.
+        feeds: the parts of `events` if it is a union. It does not matter which runs ahead.
     """
 
     def __init__(
@@ -106,18 +123,19 @@ class EventStream:
         delay: Duration,
         retention: Sequence[Retention],
         checkpoint: str,
-        sources: Sequence[Column] = (),
+        feeds: Sequence[Feed] = (),
     ) -> None:
         self._events, self._on_step, self._checkpoint = events, on_step, checkpoint
         self._time, self._delay_ms, self._retention = time, to_millis(delay), retention
         self._is_needed = any_of(condition for condition, _ in retention)
-        self._latest_times = [F.max(F.when(one, F.col(time))) for one in sources] or [F.max(time)]
+        self._feeds = feeds or [Feed(F.lit(True))]
+        self._latest_times = [F.max(F.when(feed.condition, F.col(time))) for feed in self._feeds]
         self._record = ProgressRecord(events.sparkSession, f"{checkpoint}/progress")
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the job, with the arguments of `DataStreamWriter.trigger` if any."""
         if self._progress().is_finishing:
-            self._settle_all()
+            self.settle()
         writer = self._events.writeStream.foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
@@ -128,12 +146,22 @@ class EventStream:
         self.start(availableNow=True).awaitTermination()
 
     def finish(self) -> None:
-        """At the end of the input, drain the job and settle the events still held back.
+        """At the end of the input, drain the job and `settle` it."""
+        self.drain()
+        self.settle()
+
+    def settle(self) -> None:
+        """Let a stopped job settle the events that it still holds back.
 
         The job can be resumed afterwards; events no later than those already seen are then late.
         """
-        self.drain()
-        self._settle_all()
+        progress = self._progress()
+        end = _greatest(progress.watermark, *progress.latest)
+        if progress.step < 0 or (self._retention and end != progress.watermark):
+            # Noted first: after a crash, this step is redone before a batch can take its number.
+            self._record.save(asdict(replace(progress, is_finishing=True)))
+            nothing = empty_table(self._events.sparkSession, self._events.schema)
+            self._run_step(nothing, progress, settle_until=end)
 
     def backfill(self, history: DataFrame, until: int) -> None:
         """Make the stored events before `until` the job's first step, unless it has had one."""
@@ -145,15 +173,6 @@ class EventStream:
     def _progress(self) -> _Progress:
         return _Progress(**self._record.load() or {"latest": [None] * len(self._latest_times)})
 
-    def _settle_all(self) -> None:
-        progress = self._progress()
-        end = _greatest(progress.watermark, *progress.latest)
-        if progress.step < 0 or (self._retention and end != progress.watermark):
-            # Noted first: after a crash, this step is redone before a batch can take its number.
-            self._record.save(asdict(replace(progress, is_finishing=True)))
-            nothing = empty_table(self._events.sparkSession, self._events.schema)
-            self._run_step(nothing, progress, settle_until=end)
-
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         progress = self._progress()
         if batch_id < progress.batch_id:
@@ -165,31 +184,63 @@ class EventStream:
     def _run_step(
         self, arrivals: DataFrame, previous: _Progress, settle_until: int | None = None
     ) -> None:
-        number = previous.step + 1
-        seen = arrivals
-        known = arrivals.where(self._is_needed).where(_is_after(self._time, previous.watermark))
-        if self._retention and number > 0:
-            reader = arrivals.sparkSession.read.schema(self._events.schema)
-            carried = reader.parquet(self._carried_after(previous.step))
-            seen, known = seen.union(carried), known.union(carried)
-
-        n_needed, *times = seen.agg(F.count_if(self._is_needed), *self._latest_times).collect()[0]
-        latest = list(map(_greatest, previous.latest, times))
-        slowest = None if None in latest else _minus(min(latest), self._delay_ms)
-        watermark = _greatest(previous.watermark, slowest, settle_until)
-
-        def report() -> None:
-            settled = known.where(f"NOT ({_is_after(self._time, watermark)})")
-            with known_input_size(n_needed):
-                self._on_step(Step(number, arrivals, settled, previous.watermark))
-
-        run_together(arrivals.sparkSession, report, lambda: self._carry(known, watermark, number))
-        self._record.save(asdict(_Progress(number, previous.batch_id, watermark, latest)))
+        spark, number = arrivals.sparkSession, previous.step + 1
+        with ExitStack() as caches:
+            seen = caches.enter_context(cached(self._with_carried(arrivals, previous)))
+            n_known, *times = seen.agg(F.count_if("_is_known"), *self._latest_times).collect()[0]
+            latest = list(map(_greatest, previous.latest, times))
+            slowest = None if None in latest else _minus(min(latest), self._delay_ms)
+            watermark = _greatest(previous.watermark, slowest, settle_until)
+            progress = _Progress(number, previous.batch_id, watermark, latest)
+
+            arrivals, known = (seen.where(flag).drop(*_FLAGS) for flag in _FLAGS)
+            marks = map(self._feed_watermarks, (previous, progress))
+            for feed, before, after in zip(self._feeds, *marks):
+                if feed.digest:
+                    with known_input_size(n_known):
+                        digested = self._digested(known, feed, before, after)
+                    known = caches.enter_context(cached(digested))
+
+            def report() -> None:
+                settled = known.where(~self._is_after(watermark))
+                with known_input_size(n_known):
+                    self._on_step(Step(number, arrivals, settled, previous.watermark))
+
+            run_together(spark, report, lambda: self._carry(known, watermark, number))
+        self._record.save(asdict(progress))
+
+    def _with_carried(self, arrivals: DataFrame, previous: _Progress) -> DataFrame:
+        """Everything that a step reads, with _FLAGS."""
+        marks = zip(self._feeds, self._feed_watermarks(previous))
+        is_timely = any_of(feed.condition & self._is_after(mark) for feed, mark in marks)
+        seen = arrivals.withColumns(dict(zip(_FLAGS, [F.lit(True), self._is_needed & is_timely])))
+        if not self._retention or previous.step < 0:
+            return seen
+        reader = arrivals.sparkSession.read.schema(self._events.schema)
+        carried = reader.parquet(self._carried_after(previous.step))
+        return seen.union(carried.selectExpr("*", "false", "true"))
+
+    def _feed_watermarks(self, progress: _Progress) -> list[int | None]:
+        own = [_minus(latest, self._delay_ms) for latest in progress.latest]
+        return [_greatest(progress.watermark, watermark) for watermark in own]
+
+    def _digested(
+        self, known: DataFrame, feed: Feed, before: int | None, after: int | None
+    ) -> DataFrame:
+        """Add a feed's digest between two of its watermarks, and drop the events that it used up."""
+        digest = feed.digest(known.where(feed.condition & ~self._is_after(after)))
+        is_recent = self._is_after(_minus(after, to_millis(feed.lookback)))
+        return known.where(~feed.condition | is_recent).unionByName(
+            digest.where(self._is_after(before)), allowMissingColumns=True
+        )
+
+    def _is_after(self, moment: int | None) -> Column:
+        return F.expr(_is_after(self._time, moment))
 
     def _carry(self, known: DataFrame, watermark: int | None, step: int) -> None:
         if self._retention:
             is_still_needed = any_of(
-                condition & F.expr(_is_after(self._time, _minus(watermark, to_millis(duration))))
+                condition & self._is_after(_minus(watermark, to_millis(duration)))
                 for condition, duration in self._retention
             )
             known.where(is_still_needed).write.parquet(self._carried_after(step), mode="overwrite")
@@ -227,6 +278,36 @@ class ArrivalTimeStream(EventStream):
         super()._on_batch(batch, batch_id)
 
 
+class RecordedOrderStream(EventStream):
+    """An `EventStream` whose watermark moves with every event, by the columns `arrival_order`.
+
+    Which events are late then does not depend on where micro-batches are cut. Those that are late
+    within their own batch reach `Step.arrivals` without a time.
+    """
+
+    def __init__(
+        self,
+        events: DataFrame,
+        on_step: Callable[[Step], Any],
+        *,
+        arrival_order: Sequence[str],
+        **settings: Any,
+    ) -> None:
+        super().__init__(events, on_step, **settings)
+        self._arrival_order = arrival_order
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        time = quoted(self._time)
+        with cached(batch):
+            with known_input_size(batch.count()):
+                in_order = Sequences.of(batch, [], self._arrival_order)
+            watermark = max_before(f"try_subtract({time}, {self._delay_ms})")
+            judged = in_order.running(_watermark=watermark).rows.withColumn(
+                self._time, F.expr(f"if({time} <= _watermark, NULL, {time})")
+            )
+            super()._on_batch(judged.select(*map(quoted, batch.columns)), batch_id)
+
+
 def _is_after(time: str, moment: int | None) -> str:
     """SQL for the comparison. A moment of None stands before all times."""
     return f"{quoted(time)} IS NOT NULL" if moment is None else f"{quoted(time)} > {moment}"

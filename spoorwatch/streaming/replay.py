@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spoorwatch.sources.sinks import run_together, write_lines
 from spoorwatch.sources.storage import Folder, work_folder
 from spoorwatch.streaming.event_stream import EventStream
 
@@ -15,7 +17,7 @@ from spoorwatch.streaming.event_stream import EventStream
 class Replay:
     """A table's rows, unchanged, in numbered pieces that arrive in a folder one at a time.
 
-    All pieces are written in one parallel pass, and a piece arrives by a move of its folder.
+    All pieces are written beforehand, and a piece arrives by a move of its folder.
     """
 
     def __init__(
@@ -28,7 +30,10 @@ class Replay:
         self._spark, self._format = rows.sparkSession, file_format
         root = work_folder(self._spark, "replay")
         numbered = rows.select(*columns or rows.columns, piece.alias("piece"))
-        numbered.write.save(f"{root}/waiting", file_format, partitionBy="piece")
+        if file_format == "text":
+            _write_text_pieces(numbered, f"{root}/waiting")
+        else:
+            numbered.write.save(f"{root}/waiting", file_format, partitionBy="piece")
         self._schema = numbered.drop("piece").schema
         self._folder = Folder(self._spark, root)
         names = self._folder.names("waiting/piece=*")
@@ -73,4 +78,13 @@ def deliver_all(drain: Callable[[], object], *replays: Replay) -> None:
 def replay_through(job: EventStream, *replays: Replay) -> None:
     """Run a job over all pieces of the replays, and release what is pending at the end."""
     deliver_all(job.drain, *replays)
-    job.finish()
+    job.settle()
+
+
+def _write_text_pieces(numbered: DataFrame, folder: str) -> None:
+    def write(piece: int) -> None:
+        lines = numbered.where(F.col("piece") == piece).drop("piece")
+        write_lines(lines, f"{folder}/piece={piece}")
+
+    if pieces := numbered.select("piece").distinct().collect():
+        run_together(numbered.sparkSession, *[partial(write, piece) for (piece,) in pieces])
