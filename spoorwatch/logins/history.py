@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoorwatch.functions.times import Duration, day_partition, floor_div, to_millis
+from spoorwatch.functions.times import DAY_MS, Duration, day_partition, floor_div, to_millis
 from spoorwatch.logins.rules import FAILURE_RUN_BOUND, LOGIN_TIME, failure_run_pattern, match_logins
 from spoorwatch.logins.streams import ALLOWED_DELAY
 from spoorwatch.operators.joins import Salted
 from spoorwatch.operators.sequences import Sequences, max_before
-from spoorwatch.sources.sinks import append_step
-from spoorwatch.sources.storage import cached, materialize
+from spoorwatch.sources.sinks import append_step, append_step_by
+from spoorwatch.sources.storage import Folder, cached, materialize
 from spoorwatch.sources.upserts import UpsertTable
 
 _ATTEMPT = ["user_id", "status", LOGIN_TIME, "ip"]
@@ -40,7 +40,7 @@ def merge_attempts(logins: DataFrame, path: str) -> DataFrame:
             F.max("last_delivery_no").alias("last_delivery_no"),
         )
 
-    for delivery, _ in _deliveries(logins):
+    for delivery in _deliveries(logins):
         changes = logins.where(F.col("delivery_no") == delivery).selectExpr(
             "seq AS first_seq", *_ATTEMPT, "1L AS n_copies", "delivery_no AS last_delivery_no"
         )
@@ -53,8 +53,9 @@ def merge_alerts(logins: DataFrame, path: str, within: Duration = FAILURE_RUN_BO
 
     A late failure can complete a run and any late login can break one, so each alert has the
     delivery it was `added_in` and, if it no longer stands, the one it was `withdrawn_in`. Earlier
-    logins are matched again only near the new ones of their account. Each delivery's additions and
-    withdrawals are also kept, in the table `changes`.
+    logins are kept by day in the table `logins`. A delivery reads only the days that it touches,
+    and matches them again only near its own logins. Its additions and withdrawals are also kept, in
+    the table `changes`.
     """
     table = UpsertTable(
         logins.sparkSession,
@@ -69,10 +70,11 @@ def merge_alerts(logins: DataFrame, path: str, within: Duration = FAILURE_RUN_BO
             F.min("added_in").alias("added_in"), F.min("withdrawn_in").alias("withdrawn_in")
         )
 
-    for delivery, latest_before in _deliveries(logins):
+    for delivery in _deliveries(logins):
         if table.has(delivery):
             continue
-        with cached(_delivery_in_context(logins, delivery, latest_before, within)) as nearby:
+        new = logins.where(F.col("delivery_no") == delivery).dropna(subset="user_id").drop("ip")
+        with cached(_delivery_in_context(new, delivery, f"{path}/logins", within)) as nearby:
             alerts = compare_alerts(nearby, F.col("delivery_no") < delivery, within)
             changes = alerts.where("in_all != in_subset").select(
                 *_ALERT,
@@ -80,6 +82,8 @@ def merge_alerts(logins: DataFrame, path: str, within: Duration = FAILURE_RUN_BO
                 F.when(F.col("in_subset"), delivery).alias("withdrawn_in"),
             )
             changes = append_step(changes, f"{path}/changes", delivery)
+        by_day = new.withColumn("day", day_partition(F.col(LOGIN_TIME)))
+        append_step_by(by_day, f"{path}/logins", delivery, "day")
         table.upsert(delivery, changes, merge)
     return table.read()
 
@@ -94,7 +98,7 @@ def reconcile_late_data(logins: DataFrame, delay: Duration = ALLOWED_DELAY) -> D
     watermarks = Sequences.of(materialize(deliveries, "deliveries"), [], ["delivery_no"]).running(
         watermark=max_before(f"try_subtract(latest, {to_millis(delay)})")
     )
-    judged = logins.join(watermarks.rows.select("delivery_no", "watermark"), "delivery_no")
+    judged = Salted(logins, ["delivery_no"]).join(watermarks.rows["delivery_no", "watermark"])
     is_timely = F.col("watermark").isNull() | (F.col(LOGIN_TIME) > F.col("watermark"))
     verdict = (
         F.when(~F.col("in_subset"), "missed")
@@ -122,32 +126,27 @@ def compare_alerts(
     )
 
 
-def _deliveries(logins: DataFrame) -> list[tuple[int, int | None]]:
-    """The daily deliveries in order, each with the latest event time of those before it."""
-    ends = sorted(logins.groupBy("delivery_no").agg(F.max(LOGIN_TIME)).collect())
-    return [
-        (delivery, max((latest for _, latest in ends[:index]), default=None))
-        for index, (delivery, _) in enumerate(ends)
-    ]
+def _deliveries(logins: DataFrame) -> list[int]:
+    """The daily deliveries in order."""
+    return sorted(delivery for (delivery,) in logins.select("delivery_no").distinct().collect())
 
 
-def _delivery_in_context(
-    logins: DataFrame, delivery: int, latest_before: int | None, within: Duration
-) -> DataFrame:
-    """A delivery's logins, and the earlier ones that could share a run with them.
+def _delivery_in_context(new: DataFrame, delivery: int, path: str, within: Duration) -> DataFrame:
+    """A delivery's logins, and the stored earlier ones that could share a run with them.
 
-    Earlier logins are taken in whole slots as long as the bound. Where a slot is left out, the gap
-    is therefore too long for a false run to form across it.
+    A run that the delivery adds or breaks lies within the bound of one of its logins, and there the
+    context is complete. Further out it may have gaps, but these look the same before and after.
     """
-    logins = logins.where("user_id IS NOT NULL").drop("ip")
-    new = logins.where(F.col("delivery_no") == delivery)
-    if latest_before is None:
+    spark, width = new.sparkSession, to_millis(within)
+    time, slot = F.col(LOGIN_TIME), floor_div(F.col(LOGIN_TIME), width)
+    around = [F.try_add(time, F.lit(step)) for step in (*range(-width, width, DAY_MS), width)]
+    days = new.select(F.explode(F.array(*map(day_partition, around)))).distinct().collect()
+    stored = Folder(spark, path)
+    folders = [f"{path}/day={day}" for (day,) in days if stored.exists(f"day={day}")]
+    if not folders:
         return new
-    width = to_millis(within)
-    slot = floor_div(F.col(LOGIN_TIME), width)
-    near_new = new.where(slot <= latest_before // width + 1).select(
-        "user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
-    )
-    earlier = logins.where(F.col("delivery_no") < delivery).withColumn("slot", slot)
+    earlier = spark.read.schema(new.schema).parquet(*folders, recursiveFileLookup=True)
+    earlier = earlier.where(F.col("delivery_no") < delivery).withColumn("slot", slot)
+    near_new = new.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
     context = Salted(earlier, ["user_id", "slot"]).join(near_new.distinct(), "left_semi")
     return new.unionByName(context.drop("slot"))

@@ -61,26 +61,23 @@ def evidence_records(
     logins: DataFrame,
     min_count: int = BRUTE_FORCE_FAILURES,
     within: Duration = BRUTE_FORCE_BOUND,
-    events_per_record: int = 100_000,
+    events_per_record: int | None = None,
 ) -> DataFrame:
     """A record with the ordered `events` of each brute-force match that no other one contains.
 
-    A match too long for one row goes on in further records, numbered by `part`.
+    With `events_per_record`, a longer match goes on in further records, numbered by `part`.
     """
-    listed = match_events(
-        logins,
-        brute_force_pattern(min_count, within),
-        key="user_id",
-        time=LOGIN_TIME,
-        carry=["seq", LOGIN_TIME, "ip"],
-        longest_only=True,
-    )
-    return listed.groupBy(
-        "user_id",
-        F.col("first_event.seq").alias("first_seq"),
-        "n_events",
-        F.ceil(F.col("event_no") / events_per_record).alias("part"),
-    ).agg(F.sort_array(F.collect_list(F.struct("event_no", "event.*"))).alias("events"))
+    pattern = brute_force_pattern(min_count, within)
+    return _evidence(logins, pattern, "user_id", "ip", events_per_record)
+
+
+def ip_evidence_records(
+    logins: DataFrame, min_count: int = BRUTE_FORCE_FAILURES, within: Duration = BRUTE_FORCE_BOUND
+) -> DataFrame:
+    """Like `evidence_records` for attacks from one address, with the `n_accounts` that they hit."""
+    pattern = brute_force_pattern(min_count, within, varying=F.col("user_id"))
+    n_accounts = F.size(F.array_distinct(F.array_compact("events.user_id"))).cast("long")
+    return _evidence(logins, pattern, "ip", "user_id").withColumn("n_accounts", n_accounts)
 
 
 def successful_attacks(
@@ -205,3 +202,14 @@ def accounts_per_ip(sketches: DataFrame) -> DataFrame:
         F.sum("n_failures").alias("n_failures"),
         F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias("approx_accounts"),
     )
+
+
+def _evidence(
+    logins: DataFrame, pattern: Pattern, key: str, detail: str, part_size: int | None = None
+) -> DataFrame:
+    carry = ["seq", LOGIN_TIME, detail]
+    listed = match_events(logins, pattern, key=key, time=LOGIN_TIME, carry=carry, longest_only=True)
+    part = [F.ceil(F.col("event_no") / part_size).alias("part")] if part_size else []
+    records = listed.groupBy(key, F.col("first_event.seq").alias("first_seq"), "n_events", *part)
+    events = F.sort_array(F.collect_list(F.struct("event_no", "event.*")))
+    return records.agg(events.alias("events"))

@@ -20,7 +20,7 @@ from spoorwatch.sources.readers import load_table, table_path
 from spoorwatch.sources.sinks import read_monitor_output, read_steps, write_table
 from spoorwatch.sources.storage import work_folder
 from spoorwatch.streaming.event_stream import EventStream
-from spoorwatch.streaming.replay import Replay, deliver_all, replay_through
+from spoorwatch.streaming.replay import Replay, replay_through
 
 
 def login_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,19 +167,8 @@ def login_alert_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def login_failure_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of failed logins in every five minutes that the stream has completed."""
-    # Logins are counted before the shuffle, which leaves the state a single row per open period.
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 4)
-    replay, output = _deliveries(session, data_dir), work_folder(spark, "failure-rates")
-    rates = streams.failure_rates(replay.stream())
-    writer = rates.writeStream.option("checkpointLocation", f"{output}/checkpoint")
-
-    def drain() -> None:
-        writer.trigger(availableNow=True).start(f"{output}/rates", "parquet").awaitTermination()
-
-    deliver_all(drain, replay)
-    return spark.read.schema(rates.schema).parquet(f"{output}/rates")
+    """The share of failed logins in every five minutes, kept current from the stream."""
+    return streams.failure_rates(spark, _replayed(spark, data_dir, streams.failure_rate_job))
 
 
 def login_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,6 +199,13 @@ def brute_force_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("user_id", "first_seq", "n_events", F.inline("events"))
 
 
+def ip_brute_force_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events behind each longest brute-force match by address, with the accounts they hit."""
+    records = investigation.ip_evidence_records(_logins(spark, data_dir))
+    stored = write_table(records, work_folder(spark, "evidence"))
+    return stored.select("ip", "first_seq", "n_events", "n_accounts", F.inline("events"))
+
+
 def brute_force_then_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attacks that got in: five or more failures, then a success, inside three minutes."""
     return investigation.successful_attacks(_logins(spark, data_dir))

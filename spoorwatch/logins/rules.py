@@ -86,6 +86,16 @@ def takeover_pattern(within: Duration = TAKEOVER_BOUND) -> Pattern:
     )
 
 
+def standard_patterns() -> dict[str, Pattern]:
+    """The four standard rules by name."""
+    return {
+        "failure_run": failure_run_pattern(),
+        "suspicious_activity": suspicious_activity_pattern(),
+        "brute_force": brute_force_pattern(),
+        "account_sharing": account_sharing_pattern(),
+    }
+
+
 def match_logins(
     logins: DataFrame, pattern: Pattern, key: Expressions = "user_id", carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -172,13 +182,7 @@ def takeovers(
 
 def all_rules(logins: DataFrame, key: Expressions = "user_id") -> DataFrame:
     """The matches of the four standard rules, told apart by `rule_name`."""
-    patterns = {
-        "failure_run": failure_run_pattern(),
-        "suspicious_activity": suspicious_activity_pattern(),
-        "brute_force": brute_force_pattern(),
-        "account_sharing": account_sharing_pattern(),
-    }
-    matches = match_all(logins, patterns, key=key, time=LOGIN_TIME, carry=["seq"])
+    matches = match_all(logins, standard_patterns(), key=key, time=LOGIN_TIME, carry=["seq"])
     flat = spans(matches, "n_events")
     return flat.select(F.col("pattern").alias("rule_name"), *flat.drop("pattern").columns)
 

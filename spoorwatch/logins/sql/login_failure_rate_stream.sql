@@ -1,18 +1,7 @@
--- Logins that arrive while their period is open, in the periods closed by the end.
-WITH dated AS (
-    SELECT *, timestamp_ms // 300000 * 300000 AS period_start
-    FROM login_events
-    WHERE timestamp_ms BETWEEN 0 AND 253402300799999
-),
-watermarks AS (
-    SELECT delivery_no,
-           (SELECT max(timestamp_ms)::HUGEINT - 5000
-            FROM dated e WHERE e.delivery_no < d.delivery_no) AS watermark_ms
-    FROM (SELECT DISTINCT delivery_no FROM dated) d
-)
-SELECT period_start, count(*) AS n_logins, count(*) FILTER (status = 'FAIL') AS n_failures,
+-- All logins and failures per five minutes. No period starts before the earliest 64-bit time.
+SELECT greatest(timestamp_ms::HUGEINT - (timestamp_ms % 300000 + 300000) % 300000,
+                -9223372036854775808)::BIGINT AS period_start,
+       count(*) AS n_logins, count(*) FILTER (status = 'FAIL') AS n_failures,
        n_failures / n_logins AS failure_share
-FROM dated JOIN watermarks USING (delivery_no)
-WHERE period_start + 300000 > coalesce(watermark_ms, 0)
-  AND period_start + 300000 <= (SELECT max(timestamp_ms) - 5000 FROM dated)
+FROM login_events
 GROUP BY period_start

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spoorwatch.functions.times import Duration, day_partition, hour_start, to_millis
+from spoorwatch.functions.times import Duration, day_partition, hour_start, period_start
 from spoorwatch.logins.rules import (
     LOGIN_TIME,
     failed,
@@ -25,7 +25,7 @@ from spoorwatch.operators.hot_keys import cached_if_sampled
 from spoorwatch.operators.matching import spans
 from spoorwatch.plans.pattern import Pattern
 from spoorwatch.sources.sinks import append_step
-from spoorwatch.sources.upserts import UpsertTable
+from spoorwatch.sources.upserts import LoggedTable, UpsertTable
 from spoorwatch.streaming.event_stream import EventStream, Step, retention_for
 
 ALLOWED_DELAY = timedelta(seconds=5)
@@ -98,21 +98,12 @@ def lateness_job(logins: DataFrame, output: str, delay: Duration = ALLOWED_DELAY
     return login_job(logins, on_step, [], output, delay)
 
 
-def lock_list(spark: SparkSession, output: str, buckets: int = 4) -> UpsertTable:
+def lock_list(spark: SparkSession, output: str, buckets: int = 64) -> LoggedTable:
     """The accounts recommended for locking. `buckets` must stay the same for a table's life."""
     schema = (
         "user_id string, n_alerts bigint, first_alert_time bigint, last_alert_time bigint, "
         "last_seq bigint, last_ip string"
     )
-    return UpsertTable(spark, f"{output}/locks", schema, F.pmod(F.hash("user_id"), buckets))
-
-
-def lock_list_job(
-    logins: DataFrame, output: str, delay: Duration = ALLOWED_DELAY, buckets: int = 4
-) -> EventStream:
-    """Keep `lock_list` current: a row per alerted account, with its count and latest address."""
-    table = lock_list(logins.sparkSession, output, buckets)
-    pattern = failure_run_pattern()
 
     def merge(rows: DataFrame) -> DataFrame:
         merged = rows.groupBy("user_id").agg(
@@ -122,10 +113,19 @@ def lock_list_job(
         )
         return merged.select("user_id", "n_alerts", "first_alert_time", "latest.*")
 
+    return LoggedTable(spark, f"{output}/locks", schema, F.pmod(F.hash("user_id"), buckets), merge)
+
+
+def lock_list_job(
+    logins: DataFrame, output: str, delay: Duration = ALLOWED_DELAY, buckets: int = 64
+) -> EventStream:
+    """Keep `lock_list` current: a row per alerted account, with its count and latest address."""
+    table = lock_list(logins.sparkSession, output, buckets)
+    pattern = failure_run_pattern()
+
     def on_step(step: Step) -> None:
         runs = step.new_matches(lambda settled: match_logins(settled, pattern, carry=["ip"]))
-        alerts = append_step(spans(runs, "third.ip AS last_ip"), f"{output}/alerts", step.number)
-        changes = alerts.selectExpr(
+        changes = spans(runs, "third.ip AS last_ip").selectExpr(
             "user_id",
             "1L AS n_alerts",
             "end_time AS first_alert_time",
@@ -133,7 +133,7 @@ def lock_list_job(
             "last_seq",
             "last_ip",
         )
-        table.upsert(step.number, changes, merge)
+        table.upsert(step.number, changes)
 
     return login_job(logins, on_step, [pattern], output, delay)
 
@@ -175,25 +175,39 @@ def alert_rate_job(logins: DataFrame, output: str, delay: Duration = ALLOWED_DEL
     return login_job(logins, on_step, [failure_run_pattern()], output, delay)
 
 
-def failure_rates(
-    logins: DataFrame, period: Duration = timedelta(minutes=5), delay: Duration = ALLOWED_DELAY
-) -> DataFrame:
-    """A stream of the numbers of logins and failures in each period that the watermark has closed.
+def failure_rate_job(
+    logins: DataFrame, output: str, period: Duration = timedelta(minutes=5)
+) -> EventStream:
+    """Keep `failure_rates` current, the running period included.
 
     A rising share of failures shows spraying that stays below every rule's limit. Counts need no
-    order, so this is a plain windowed aggregation, and a late login counts if its period is open.
+    order, so every login is added to its period however late it comes.
     """
-    # Up to the year 9999; other numbers are no timestamps.
-    dated = logins.where(F.col(LOGIN_TIME).between(0, 253_402_300_799_999))
-    return (
-        dated.withColumn("time", F.timestamp_millis(LOGIN_TIME))
-        .withWatermark("time", f"{to_millis(delay)} milliseconds")
-        .groupBy(F.window("time", f"{to_millis(period)} milliseconds"))
-        .agg(F.count("*").alias("n_logins"), F.count_if(failed()).alias("n_failures"))
-        .selectExpr(
-            "unix_millis(window.start) AS period_start",
-            "n_logins",
-            "n_failures",
-            "n_failures / n_logins AS failure_share",
+    table = _period_counts(logins.sparkSession, output)
+
+    def on_step(step: Step) -> None:
+        changes = step.arrivals.select(
+            period_start(F.col(LOGIN_TIME), period).alias("period_start"),
+            F.expr("1L AS n_logins"),
+            F.when(failed(), 1).otherwise(0).alias("n_failures"),
         )
+        table.upsert(step.number, changes)
+
+    return login_job(logins, on_step, [], output)
+
+
+def failure_rates(spark: SparkSession, output: str) -> DataFrame:
+    """The numbers of logins and failures in each period so far, and the `failure_share`."""
+    counts = _period_counts(spark, output).read()
+    return counts.selectExpr("*", "n_failures / n_logins AS failure_share")
+
+
+def _period_counts(spark: SparkSession, output: str) -> LoggedTable:
+    totals = [F.sum(name).alias(name) for name in ("n_logins", "n_failures")]
+    return LoggedTable(
+        spark,
+        f"{output}/periods",
+        "period_start bigint, n_logins bigint, n_failures bigint",
+        day_partition(F.col("period_start")),
+        lambda rows: rows.groupBy("period_start").agg(*totals),
     )
