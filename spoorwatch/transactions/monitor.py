@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,16 @@ LINES = {
 }
 
 
+class Style(NamedTuple):
+    """How lines are written: the zone of their clock, and templates that replace those of LINES.
+
+    Any template may name `clock`, `user_id` and `count`, the number of events that it is about.
+    """
+
+    time_zone: str = "UTC"
+    templates: Mapping[str, str] = LINES
+
+
 def monitor_patterns() -> dict[str, Pattern]:
     """The monitor's rules, by the tag of their lines."""
     return {
@@ -45,7 +56,9 @@ def monitor_patterns() -> dict[str, Pattern]:
     }
 
 
-def monitor_matches(transactions: DataFrame, time: str = TRANSACTION_TIME) -> DataFrame:
+def monitor_matches(
+    transactions: DataFrame, time: str = TRANSACTION_TIME, longest_per_end: bool = False
+) -> DataFrame:
     """The matches of all of the monitor's rules, by the clock in the column `time`."""
     return match_all(
         transactions,
@@ -54,6 +67,7 @@ def monitor_matches(transactions: DataFrame, time: str = TRANSACTION_TIME) -> Da
         time=time,
         carry=["seq", "amount"],
         with_events=True,
+        longest_per_end=longest_per_end,
     )
 
 
@@ -61,12 +75,15 @@ def monitor_lines(
     matches: DataFrame,
     transactions: DataFrame,
     time: str = TRANSACTION_TIME,
-    lines: Mapping[str, str] = LINES,
-    time_zone: str = "UTC",
+    style: Style = Style(),
 ) -> DataFrame:
     """A `tag` and a `line` for each match and each transaction, with the events they are about."""
+    if unknown := style.templates.keys() - LINES.keys():
+        raise ValueError(f"there are no lines tagged {sorted(unknown)}")
+    lines = {**LINES, **style.templates}
     values = {
-        "clock": clock_text(F.col("end_time"), time_zone),
+        "clock": clock_text(F.col("end_time"), style.time_zone),
+        "count": F.col("n_events"),
         "alert_type": F.lit(rules.ALERT_TYPE),
         "total": money(F.expr("events[0].amount + events[1].amount + events[2].amount")),
         "method": F.lit(rules.DETECTION_METHOD),
@@ -77,24 +94,30 @@ def monitor_lines(
         if tag != "TRANSACTION"
     ]
     about_match = ["user_id", "first_event.seq", "last_event.seq", "start_time", "end_time"]
-    alerts = matches.select("pattern", *about_match, F.coalesce(*by_tag))
+    alerts = matches.select("pattern", *about_match, "n_events", F.coalesce(*by_tag))
     entry = render(
         lines["TRANSACTION"],
-        clock=clock_text(F.col(time), time_zone),
+        clock=clock_text(F.col(time), style.time_zone),
+        count=F.lit(1),
         amount=money(F.col("amount")),
     )
-    about_entry = ["user_id", "seq", "seq", time, time]
+    about_entry = ["user_id", "seq", "seq", time, time, F.lit(1)]
     audit = transactions.select(F.lit("TRANSACTION"), *about_entry, tagged("TRANSACTION", entry))
-    columns = ("tag", "user_id", "first_seq", "last_seq", "start_time", "end_time", "line")
+    columns = "tag user_id first_seq last_seq start_time end_time n_events line".split()
     return alerts.toDF(*columns).union(audit.toDF(*columns))
 
 
 def run_monitor(
-    spark: SparkSession, source: str, output: str, file_format: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    file_format: str = "parquet",
+    style: Style = Style(),
 ) -> None:
     """Run the monitor over stored transactions, replacing the output of an earlier run."""
     transactions = read_records(spark, source, TRANSACTION, file_format)
-    write_monitor_output(monitor_lines(monitor_matches(transactions), transactions), output)
+    lines = monitor_lines(monitor_matches(transactions), transactions, style=style)
+    write_monitor_output(lines, output)
 
 
 def monitor_job(
@@ -103,6 +126,7 @@ def monitor_job(
     output: str,
     file_format: str = "parquet",
     delay: Duration = IN_ORDER,
+    style: Style = Style(),
 ) -> EventStream:
     """The monitor on a growing folder, by each record's `system_timestamp`.
 
@@ -111,7 +135,7 @@ def monitor_job(
     """
     return EventStream(
         stream_records(spark, source, TRANSACTION, file_format),
-        _step_writer(TRANSACTION_TIME, output),
+        _step_writer(TRANSACTION_TIME, output, style),
         time=TRANSACTION_TIME,
         delay=delay,
         retention=retention_for(monitor_patterns().values()),
@@ -120,12 +144,21 @@ def monitor_job(
 
 
 def wall_clock_job(
-    spark: SparkSession, source: str, output: str, file_format: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    file_format: str = "parquet",
+    style: Style = Style(),
+    longest_per_end: bool = True,
 ) -> EventStream:
-    """The monitor in processing time: records are ordered, bounded and stamped as they arrive."""
+    """The monitor in processing time: records are ordered, bounded and stamped as they arrive.
+
+    A backlog arrives all at once, so every stretch of an account's history would match. Of the
+    stretches that one transaction closes, only the longest therefore gets a line by default.
+    """
     return ArrivalTimeStream(
         stream_records(spark, source, TRANSACTION, file_format),
-        _step_writer(ARRIVAL_TIME, output),
+        _step_writer(ARRIVAL_TIME, output, style, longest_per_end),
         retention=retention_for(monitor_patterns().values()),
         checkpoint=f"{output}/checkpoint",
     )
@@ -161,9 +194,12 @@ def backfilled_alert_job(
     return job
 
 
-def _step_writer(time: str, output: str) -> Callable[[Step], None]:
+def _step_writer(
+    time: str, output: str, style: Style, longest_per_end: bool = False
+) -> Callable[[Step], None]:
     def on_step(step: Step) -> None:
-        matches = step.new_matches(lambda settled: monitor_matches(settled, time))
-        write_monitor_output(monitor_lines(matches, step.arrivals, time), output, step.number)
+        matches = step.new_matches(lambda settled: monitor_matches(settled, time, longest_per_end))
+        lines = monitor_lines(matches, step.arrivals, time, style)
+        write_monitor_output(lines, output, step.number)
 
     return on_step

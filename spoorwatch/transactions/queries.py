@@ -43,6 +43,19 @@ def transaction_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_monitor_output(spark, output).select("tag", "first_seq", "last_seq", "line")
 
 
+def transaction_monitor_local_clock(
+    spark: SparkSession,
+    data_dir: str,
+    time_zone: str = "America/New_York",
+    template: str = "[{clock}] {user_id} x{count}",
+) -> DataFrame:
+    """The transaction monitor's lines in an operator's own time zone and words."""
+    source, output = table_path(data_dir, "transaction_events"), work_folder(spark, "local-clock")
+    style = monitor.Style(time_zone, dict.fromkeys(monitor.LINES, template))
+    monitor.run_monitor(spark, source, output, style=style)
+    return read_monitor_output(spark, output).select("tag", "first_seq", "last_seq", "line")
+
+
 def transaction_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction monitor's lines on a stream that is replayed in time order."""
     replay = Replay.in_order_of(_transactions(spark, data_dir), TRANSACTION_TIME)
@@ -55,12 +68,15 @@ def transaction_monitor_wall_clock(spark: SparkSession, data_dir: str) -> DataFr
     """The transaction monitor's lines by the clock on arrival, with the records in `seq` order.
 
     `start_time` and `end_time` are times of arrival, so they differ from run to run. A replay is
-    far quicker than the original traffic, and raises that many more alerts.
+    far quicker than the original traffic, so one transaction may close many high-frequency matches.
+    It gets one line, about the longest of them, with their number in `n_matches`.
     """
     replay = Replay.in_order_of(_transactions(spark, data_dir), "seq")
     output = work_folder(spark, "transaction-monitor")
     replay_through(monitor.wall_clock_job(spark, replay.location, output), replay)
-    return read_monitor_output(spark, output)
+    is_run = F.col("tag") == "HIGH_FREQUENCY"
+    n_matches = F.when(is_run, F.col("n_events") - rules.FREQUENT_COUNT + 1).otherwise(1)
+    return read_monitor_output(spark, output).withColumn("n_matches", n_matches)
 
 
 def large_transaction_handover_stream(

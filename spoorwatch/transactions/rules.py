@@ -73,6 +73,15 @@ def cash_out_pattern(
     )
 
 
+def standard_patterns() -> dict[str, Pattern]:
+    """The three standard rules by name."""
+    return {
+        "large_transactions": large_transactions_pattern(),
+        "quick_pair": quick_pair_pattern(),
+        "high_frequency": high_frequency_pattern(),
+    }
+
+
 def match_transactions(
     transactions: DataFrame,
     pattern: Pattern,

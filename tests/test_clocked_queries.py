@@ -65,5 +65,9 @@ def test_the_wall_clock_monitor_is_the_stored_one_on_arrival_times(spark, data_d
         for row in pq.read_table(data_dir / "transaction_events.parquet").to_pylist()
     ]
     write_parquet(tmp_path / "restamped" / "transaction_events.parquet", TRANSACTION, restamped)
-    reported = lines.select("tag", "first_seq", "last_seq", "line")
-    assert_equals_sql(reported, equivalent_sql(transaction_monitor), tmp_path / "restamped")
+    reported = lines.select("tag", "first_seq", "last_seq", "line", "n_matches")
+    longest_per_end = f"""
+        SELECT tag, min(first_seq) AS first_seq, last_seq, arg_min(line, first_seq) AS line,
+               count(*) AS n_matches
+        FROM ({equivalent_sql(transaction_monitor)}) GROUP BY tag, last_seq"""
+    assert_equals_sql(reported, longest_per_end, tmp_path / "restamped")
