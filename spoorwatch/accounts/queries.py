@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spoorwatch.accounts import correlation, profiles, scoring
+from spoorwatch.accounts import cases, correlation, enforcement, profiles, scoring
 from spoorwatch.logins.rules import LOGIN_TIME
 from spoorwatch.sources.readers import load_table
 from spoorwatch.sources.sinks import read_steps, write_table
@@ -21,6 +21,16 @@ def account_alert_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.alert_profile(*_activity(spark, data_dir))
 
 
+def account_alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches of all seven rules, gathered into one stored case per account and episode."""
+    return write_table(cases.alert_cases(*_activity(spark, data_dir)), work_folder(spark, "cases"))
+
+
+def lock_enforcement_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logins and the money that thirty-minute locks after each alert would have stopped."""
+    return enforcement.lock_effects(*_activity(spark, data_dir), _reviews(spark, data_dir))
+
+
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of four rules against the fraud team's verdicts."""
     hits = profiles.rule_hits(*_activity(spark, data_dir), profiles.BACKTESTED_RULES)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spoorwatch.functions.names import quoted
 from spoorwatch.functions.times import Duration, to_millis
 from spoorwatch.operators.joins import Salted
 from spoorwatch.operators.stretches import stretch_profile
@@ -14,19 +15,26 @@ from spoorwatch.sources.storage import materialize
 
 
 def apply_cooldown(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], cooldown: Duration
+    events: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    cooldown: Duration,
+    end_time: str | None = None,
 ) -> DataFrame:
     """Keep each key's first event, then always the first `cooldown` or more after the last kept.
 
     `order` starts with the time in epoch milliseconds. Kept rows get `n_suppressed`, the number of
-    events dropped after them.
+    events dropped after them. For events that last a while, and end in the order in which they
+    start, the cooldown counts from the column `end_time`.
 
     Each event points at the one that would be kept after it. An event that follows a quiet period
     is kept for sure, and the others are kept if the pointers lead to them from such an event. The
     pointers double their length in every pass, so a chain of n kept events takes log n passes and
     no task walks through a whole key.
     """
-    profile = stretch_profile(events, keys, order, to_millis(cooldown), min_count=1).with_columns(
+    lasting = f"{quoted(end_time)} - {quoted(order[0])}" if end_time else "0"
+    bound = f"({lasting} + {to_millis(cooldown)})"
+    profile = stretch_profile(events, keys, order, bound, min_count=1).with_columns(
         target="reach + 1", n_suppressed="reach - position", is_kept="covered_to < position"
     )
     details = ["position", "target", "n_suppressed", "is_kept"]

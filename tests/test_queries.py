@@ -10,8 +10,8 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.compare import assert_equals_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
-# Means depend on the order of summation. All other doubles must agree to the last bit.
-DIGITS = {"tracking_visit_surprise": 9}
+# Sums and means depend on the order of summation. All other doubles must agree to the last bit.
+DIGITS = {"tracking_visit_surprise": 9, "lock_enforcement_replay": 3}
 
 
 @pytest.fixture(scope="module")
