@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from spoorwatch.feeds import monitor as feed_monitor
 from spoorwatch.lines import monitor as line_monitor
 from spoorwatch.logins import monitor as login_monitor
 from spoorwatch.queries import all_queries
@@ -37,6 +38,9 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("output", help="the job's own folder, for its output and checkpoint")
     modes = "; ".join(f"{mode}: {meaning}" for mode, meaning in _MODES.items())
     monitor.add_argument("--mode", choices=_MODES, default="batch", help=modes)
+    monitor.add_argument(
+        "--trigger-seconds", type=int, default=30, help="how often follow looks for new input"
+    )
     records = argparse.ArgumentParser(add_help=False, parents=[monitor])
     records.add_argument("--format", choices=RECORD_FORMATS, default="parquet")
     records.add_argument("--delay-ms", type=int, default=5000, help="a stream's allowed disorder")
@@ -46,8 +50,20 @@ def _parser() -> argparse.ArgumentParser:
 
     payments = commands.add_parser("transaction-monitor", parents=[records], help="watch payments")
     payments.add_argument("--wall-clock", action="store_true", help="stream by time of arrival")
+    payments.add_argument("--time-zone", default="UTC", help="the zone of the clock in each line")
+    payments.add_argument(
+        "--template",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TAG", "TEXT"),
+        help="the text of a tag's lines, which may name {clock}, {user_id} and {count}",
+    )
     payments.set_defaults(run=_run_transaction_monitor)
 
+    feed = commands.add_parser("feed-monitor", parents=[records], help="watch raw broker messages")
+    feed.set_defaults(run=_run_feed_monitor)
+
     lines = commands.add_parser("line-monitor", parents=[monitor], help="watch key,value lines")
     lines.add_argument("--strict", action="store_true", help="fail on a malformed line")
     lines.set_defaults(run=_run_line_monitor)
@@ -71,19 +87,27 @@ def _run_login_monitor(options: argparse.Namespace) -> None:
     if options.mode == "batch":
         login_monitor.run_monitor(*where)
     else:
-        _run_job(login_monitor.monitor_job(*where, options.delay_ms), options.mode)
+        _run_jobs(options, login_monitor.monitor_job(*where, options.delay_ms))
 
 
 def _run_transaction_monitor(options: argparse.Namespace) -> None:
     if options.wall_clock and options.mode == "batch":
         raise SystemExit("--wall-clock needs a streaming --mode")
     where = (_session(), options.input, options.output, options.format)
+    style = transaction_monitor.Style(options.time_zone, dict(options.template))
     if options.mode == "batch":
-        transaction_monitor.run_monitor(*where)
+        transaction_monitor.run_monitor(*where, style)
     elif options.wall_clock:
-        _run_job(transaction_monitor.wall_clock_job(*where), options.mode)
+        _run_jobs(options, transaction_monitor.wall_clock_job(*where, style))
     else:
-        _run_job(transaction_monitor.monitor_job(*where, options.delay_ms), options.mode)
+        _run_jobs(options, transaction_monitor.monitor_job(*where, options.delay_ms, style))
+
+
+def _run_feed_monitor(options: argparse.Namespace) -> None:
+    if options.mode == "batch":
+        raise SystemExit("feed-monitor needs a streaming --mode")
+    where = (_session(), options.input, options.output, options.format)
+    _run_jobs(options, *feed_monitor.monitor_jobs(*where, options.delay_ms))
 
 
 def _run_line_monitor(options: argparse.Namespace) -> None:
@@ -91,17 +115,27 @@ def _run_line_monitor(options: argparse.Namespace) -> None:
     if options.mode == "batch":
         line_monitor.run_monitor(*where)
     else:
-        trigger = {} if options.mode == "follow" else {"availableNow": True}
-        line_monitor.start_monitor(*where, **trigger).awaitTermination()
-
-
-def _run_job(job: EventStream, mode: str) -> None:
-    if mode == "follow":
-        job.start().awaitTermination()
-    elif mode == "finish":
-        job.finish()
-    else:
-        job.drain()
+        line_monitor.start_monitor(*where, **_trigger(options)).awaitTermination()
+
+
+def _run_jobs(options: argparse.Namespace, *jobs: EventStream) -> None:
+    running = [job.start(**_trigger(options)) for job in jobs]
+    try:
+        # In turn, so that a failure of any one is raised.
+        while not all([query.awaitTermination(1) for query in running]):
+            pass
+    finally:
+        for query in running:
+            query.stop()
+    if options.mode == "finish":
+        for job in jobs:
+            job.settle()
+
+
+def _trigger(options: argparse.Namespace) -> dict:
+    if options.mode == "follow":
+        return {"processingTime": f"{options.trigger_seconds} seconds"}
+    return {"availableNow": True}
 
 
 def _run_query(options: argparse.Namespace) -> None:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spoorwatch.feeds import ingest
+from spoorwatch.feeds import ingest, monitor
 from spoorwatch.sources.readers import load_table
+from spoorwatch.sources.sinks import run_together
 from spoorwatch.sources.storage import work_folder
 from spoorwatch.streaming.replay import Replay, deliver_all
 
@@ -37,5 +38,15 @@ def feed_login_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.alerts_by_both_clocks(_feed(spark, data_dir), work_folder(spark, "feed-alerts"))
 
 
+def raw_feed_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches of the login and transaction monitors, on the replayed stream of raw messages."""
+    replay = Replay.in_order_of(_feed(spark, data_dir), "received_ms")
+    output = work_folder(spark, "feed-monitor")
+    jobs = monitor.monitor_jobs(spark, replay.location, output)
+    deliver_all(lambda: run_together(spark, *[job.drain for job in jobs]), replay)
+    run_together(spark, *[job.settle for job in jobs])
+    return monitor.read_matches(spark, output)
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "raw_event_feed")

@@ -94,7 +94,7 @@ def _transactions(rng):
 
 
 def _lines(rng):
-    keys = ["a,", "a,", ",", " é🙂%d,", "x" * 3000 + ",", '"m,n",', ""]
+    keys = ["a,", "a,", ",", " é🙂%d,", "x" * 3000 + ",", '"m,n",', "", "\ufeffa,"]
     return [
         (seq, rng.randrange(60) * 10_000, rng.choice(keys) + rng.choice(VALUES))
         for seq in _seqs(rng, 300)
@@ -122,7 +122,7 @@ def _feed(rng):
             "status": rng.choice(["FAIL"] * 5 + ["SUCCESS"]),
             "timestamp": _time(rng),
             "ip": rng.choice(ADDRESSES),
-            "amount": rng.choice([12, 0.1, 1e22, -3.5]),
+            "amount": rng.choice([12, 0.1, 1e22, -3.5, 6000, 20000.5]),
             "transactionType": "PAYMENT",
             "systemTimestamp": _time(rng),
         }

@@ -59,6 +59,17 @@ def test_the_transaction_monitor_writes_a_folder_per_tag(inbox, output, mode):
     )
 
 
+@pytest.mark.parametrize("mode", ["batch", "finish"])
+def test_the_transaction_monitor_takes_a_zone_and_templates(inbox, output, mode):
+    # One second apart, on the night when New York skips an hour.
+    inbox.add_transactions("6000@1741503599 6000@1741503600")
+    style = ["--time-zone", "America/New_York", "--template", "TRANSACTION", "{clock} x{count}"]
+    main(["transaction-monitor", inbox.path, str(output), "--mode", mode, *style])
+    clocks = ["01:59:59", "03:00:00"]
+    assert text_of(output, "tag=TRANSACTION") == [f"TRANSACTION> {t} x1" for t in clocks]
+    assert f"[{clocks[1]}]" in text_of(output, "tag=QUICK_PATTERN")[0]
+
+
 @pytest.mark.parametrize("mode", ["batch", "catch-up"])
 def test_the_line_monitor_quarantines_or_fails(inbox, output, mode):
     for name, text in (("1.txt", "a,2\nbroken\n"), ("2.txt", "b,3\n")):
@@ -134,6 +145,19 @@ def test_merges_resume_and_take_no_delivery_twice(spark, output, merge, columns,
     assert values(table, *columns) == expected
 
 
+def test_a_delivery_neither_reads_nor_rewrites_days_it_does_not_touch(spark, output):
+    first = login_rows("F@1741000000 F@1741000001 F@1741000002 F@1741305598 F@1741305599")
+    merge_alerts(spark.createDataFrame(first, LOGIN), str(output))
+    # Damaged on purpose, so that reading them would fail.
+    untouched = list(output.glob("*/*=20150/*/*.parquet"))
+    for file in untouched:
+        file.write_bytes(b"damaged")
+    after_midnight = login_rows("F@1741305601", first_seq=6, delivery=2)
+    merge_alerts(spark.createDataFrame(after_midnight, LOGIN), str(output))
+    assert len(untouched) > 1 and all(file.read_bytes() == b"damaged" for file in untouched)
+    assert values(spark.read.parquet(f"{output}/changes/step=2"), "first_seq") == [(4,)]
+
+
 def test_invalid_definitions_are_reported_and_the_rest_run(spark, output):
     stages = [("miss", "FAIL", None, None, None)]
     rows = [("misses", "ip", 1, stages), ("draft", "device", 1, stages)]
@@ -148,3 +172,10 @@ def test_long_evidence_goes_on_in_further_records(spark):
     logins = spark.createDataFrame(login_rows("F@5 F@4 F@3 F@2 F@1"), LOGIN)
     records = evidence_records(logins, events_per_record=3)
     assert values(records, "part", "events.seq") == [(1, [5, 4, 3]), (2, [2, 1])]
+
+
+def test_evidence_is_one_record_per_match_at_any_length(spark):
+    logins = spark.range(100_500).selectExpr(
+        "id AS seq", "'u' AS user_id", "'FAIL' AS status", "id AS timestamp_ms", "'a' AS ip"
+    )
+    assert values(evidence_records(logins), F.size("events")) == [(100_500,)]

@@ -1,5 +1,6 @@
 """Lateness, restarts and forgetting. Each run is a new job object on the same checkpoint."""
 
+import json
 import time
 
 import pytest
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 
 from spoorwatch import ArrivalTimeStream, Pattern, match, retention_for
 from spoorwatch.accounts.correlation import payout_job
+from spoorwatch.cli import main
+from spoorwatch.feeds.monitor import read_matches
 from spoorwatch.logins import monitor as login_monitor
 from spoorwatch.logins import rules, streams
 from spoorwatch.sources.readers import stream_records
-from spoorwatch.sources.schemas import LOGIN, TRANSACTION
+from spoorwatch.sources.schemas import FEED_MESSAGE, LOGIN, TRANSACTION
 from spoorwatch.sources.sinks import read_monitor_output, read_steps, read_tagged_text
 from spoorwatch.sources.storage import ProgressRecord
 from spoorwatch.transactions.monitor import backfilled_alert_job, monitor_job, wall_clock_job
@@ -166,6 +169,40 @@ def test_a_stream_that_runs_ahead_waits_for_the_other(spark, tmp_path, inbox, ou
     assert values(read_steps(spark, f"{output}/matches"), "alert_seq", "gap_ms") == [(3, 97_000)]
 
 
+def test_only_alerts_are_carried_while_payments_are_idle(spark, tmp_path, inbox, output):
+    payments = Inbox(tmp_path / "payments")
+    feeds = stream_records(spark, inbox.path, LOGIN), stream_records(spark, payments.path, TRANSACTION)
+    inbox.add_logins("F@1 F@2 F@3")
+    n_carried = []
+    for day in range(3):
+        inbox.add_logins(" ".join(f"u{n}:S@{86_400 * day + 80 * n}" for n in range(2, 1002)))
+        payout_job(*feeds, output).drain()
+        n_carried.append(spark.read.parquet(f"{output}/checkpoint/carried-{day % 2}").count())
+    # The alert, and the four logins of the last five minutes.
+    assert n_carried == [5, 5, 5]
+    payments.add_transactions("20000@100 1@200")
+    payout_job(*feeds, output).drain()
+    assert values(read_steps(spark, f"{output}/matches"), "alert_seq", "gap_ms") == [(3, 97_000)]
+
+
+def test_the_feed_monitor_counts_a_redelivery_once_however_late(spark, inbox, output):
+    # Made-up messages; the last two are unusable on purpose.
+    def message(seq, topic, **members):
+        return seq, topic, 1000 * seq, json.dumps({"userId": "u", **members})
+
+    rows = [message(n, "login", status="FAIL", timestamp=9000 + n) for n in (1, 2, 4)]
+    rows += [message(3, "login", status="SUCCESS", timestamp=4002)]
+    rows += [message(n, "transaction", amount=6000) for n in (5, 6)]
+    rows += [message(7, "login", timestamp="soon"), message(8, "heartbeat")]
+    for delivery in (rows[:5], rows, [message(9, "login", timestamp=10**9)], rows):
+        inbox.add(FEED_MESSAGE, delivery)
+        main(["feed-monitor", inbox.path, output, "--mode", "catch-up"])
+    found = values(read_matches(spark, output), "rule_name", "first_seq", "last_seq")
+    assert found == [("failure_run", 1, 4), ("quick_pair", 5, 6)]
+    quarantined = values(spark.read.parquet(f"{output}/quarantine"), "seq", "verdict", "payload")
+    assert quarantined == [(7, "bad_time", rows[6][3]), (8, "bad_topic", rows[7][3])]
+
+
 def test_backfill_hands_unfinished_matches_to_the_stream(spark, inbox, output):
     past = transaction_rows("20000@1 20000@2 20000@3", first_seq=101)
     history = spark.createDataFrame(past, TRANSACTION)
