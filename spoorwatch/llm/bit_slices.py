@@ -33,7 +33,7 @@ class SlicedBlock(NamedTuple):
         return cls(least, np.stack([bitmaps(excess >> bit & 1 > 0) for bit in range(n_bits)]))
 
     def top(self, weights: np.ndarray, allowed: np.ndarray, k: int) -> Hits:
-        """For each query's weights, its `k` best rows in its bitmap `allowed`; ties to the first."""
+        """Each query's `k` best rows among those in its bitmap `allowed`; ties to the first."""
         sums = self._weighted_sums(weights)
         # From the most significant slice down, `sure` rows are in, and `tied` rows are still level
         # with the k-th. The tied rows that have the bit are all in, or else they alone stay tied.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spoorwatch.llm import arrays
-from spoorwatch.llm.shards import SHARD_BYTES
+from spoorwatch.llm.shards import FAN_OUT, SHARD_BYTES
 from spoorwatch.llm.shingles import shingle_sets, text_digest
 from spoorwatch.llm.tables import ROW, packed_row, unpacked, with_lookup
 from spoorwatch.operators.graph import connected_components
@@ -39,6 +39,7 @@ class JoinLayout(NamedTuple):
     shard_bytes: int = SHARD_BYTES
     short_list: int = 8
     block_shingles: int = 1 << 21
+    fan_out: int = FAN_OUT
 
 
 def near_copy_groups(
@@ -85,7 +86,8 @@ def _groups(docs: DataFrame, width: int, similarity: float, layout: JoinLayout)
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles need a word or more, and the threshold must lie in (0, 1]")
     threshold = Fraction(similarity).limit_denominator(10**6)
-    sets = materialize(shingle_sets(docs, width, threshold, layout.shard_bytes), "shingle-sets")
+    sets = shingle_sets(docs, width, threshold, layout.shard_bytes, layout.fan_out)
+    sets = materialize(sets, "shingle-sets")
     texts = sets.select("node", "digest", "doc_id", "n_copies", "size").join(
         _components(sets.where("n_posted > 0"), threshold, layout), "node", "left"
     )

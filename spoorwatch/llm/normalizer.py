@@ -68,7 +68,7 @@ class CharacterMap:
         return Aligned(replaced, np.repeat(origins, lengths), offsets[1:])
 
     def _matches(self, texts: Strings, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Walk the trie from all characters at once; give start, end and value of the rules used."""
+        """Walk the trie from all characters at once; give start, end and value of each match."""
         limits = texts.offsets[np.searchsorted(texts.offsets, starts, "right")]
         ends, values = starts.copy(), np.zeros_like(starts)
         walks, places, nodes = np.arange(len(starts)), starts, np.zeros_like(starts)

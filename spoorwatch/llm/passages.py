@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from spoorwatch.llm import arrays
 from spoorwatch.llm.arrays import Strings
 from spoorwatch.llm.shards import (
+    FAN_OUT,
     SHARD_BYTES,
     Shards,
     Tally,
@@ -40,12 +41,14 @@ from spoorwatch.llm.words import Words
 
 Ranges = tuple[np.ndarray, np.ndarray]
 
-_PIECES = "collection long, shard long, start long, length long, doc_id long, piece binary"
+# A piece without text is a range that is known to be a repeat.
+_PIECES = "home long, is_hot boolean, shard long, start long, length long, doc_id long, text binary"
 _EDITS = "n_symbols long, n_removed long, spans array<struct<start:long,end:long>>, kept binary"
 
 # Answers of the census that are not homes.
 _UNSHARED, _HOT = 0, 1
 _ANCHORS_PER_HOME = 64
+_SHARDS_PER_COLLECTION = 3
 # Windows that are hashed at once; few enough to stay in the processor's cache.
 _HASH_STEP = 1 << 15
 
@@ -77,6 +80,7 @@ class Layout(NamedTuple):
     shard_bytes: int = SHARD_BYTES
     busy_documents: int = 1 << 11
     hot_documents: int = 1 << 17
+    fan_out: int = FAN_OUT
 
 
 @dataclass(frozen=True)
@@ -107,47 +111,45 @@ class RepeatSearch:
             F.col("doc_id").cast("long"), F.col("text").cast("binary"), packed_row(docs, ["text"])
         )
         count = shard_count(docs, self.layout.shard_bytes)
-        shards = Shards.of(rows, ["doc_id", "text"], count)
-        homes = shards.census(
-            lambda rows: _Shard(rows, self).report(count),
-            {"n_documents": np.uint32, "place": np.uint16},
-            self._homes,
-        )
+        shards = Shards.of(rows, ["doc_id", "text"], count, self.layout.fan_out)
+        homes = shards.census(lambda rows: _Shard(rows, self).report(count), self._homes)
         pieces = shards.visit(
             homes, lambda rows, told: _Shard(rows, self).pieces(told, count), _PIECES
         )
-        repeats = pieces.groupBy("collection").applyInArrow(
-            lambda collection: self._repeats(collection), "shard long, start long, end long"
-        )
+        # A hot window meets its equals from ever more shards, and only the winners go on.
+        for hop in shards.hops():
+            region = F.expr(f"if(is_hot, shard DIV {hop.n_shards}, 0)")
+            collection = F.pmod(F.xxhash64("home", region), -(-count // _SHARDS_PER_COLLECTION))
+            collections = pieces.withColumn("collection", collection).groupBy("collection")
+            pieces = collections.applyInArrow(lambda own: self._searched(own), _PIECES)
+        repeats = pieces.where("text IS NULL").selectExpr("shard", "start", "start + length AS end")
         schema = StructType([rows.schema[ROW], *StructType.fromDDL(_EDITS)])
         edited = shards.visit(repeats, lambda rows, told: _Shard(rows, self).edited(told), schema)
         return unpacked(edited, *schema.names[1:])
 
-    def _homes(self, tally: Tally, starts: np.ndarray) -> np.ndarray:
-        n_documents = np.add.reduceat(tally["n_documents"], starts, dtype=np.int64)
-        first_place = np.minimum.reduceat(tally["shard"] << 16 | tally["place"], starts)
+    def _homes(self, anchors: Tally) -> np.ndarray:
+        keys, n_documents, first_places = anchors
         is_busy = n_documents > self.layout.busy_documents
-        homes = arrays.scrambled(np.where(is_busy, tally["tag"][starts], first_place)) >> 32
+        homes = arrays.scrambled(np.where(is_busy, keys, first_places)) >> 32
         homes = np.where(n_documents > self.layout.hot_documents, _HOT, np.maximum(homes, _HOT + 1))
         return np.where(n_documents > 1, homes, _UNSHARED)
 
-    def _repeats(self, collection: pa.Table) -> pa.Table:
-        """Index one collection, and address the ranges found to the shards they came from."""
-        has_text = pc.is_valid(collection["piece"])
-        pieces, copies = collection.filter(has_text), collection.filter(pc.invert(has_text))
+    def _searched(self, collection: pa.Table) -> pa.Table:
+        """Index a collection; give the repeats in it, and the hot windows that are none so far."""
+        collection = collection.drop_columns("collection")
+        has_text = pc.is_valid(collection["text"])
+        pieces, known = collection.filter(has_text), collection.filter(pc.invert(has_text))
+        if len(pieces) == 0:
+            return known
         offsets = arrays.offsets_of(pieces["length"].to_numpy())
-        found = offsets[:0], offsets[:0]
-        if len(pieces):
-            found = self.find(Strings.of(pieces["piece"]), pieces["doc_id"].to_numpy())
-        piece, starts, ends = _united_within(offsets, *found)
-        shift = pieces["start"].to_numpy()[piece] - offsets[piece]
-        return pa.table(
-            {
-                "shard": np.append(pieces["shard"].to_numpy()[piece], copies["shard"]),
-                "start": np.append(starts + shift, copies["start"]),
-                "end": np.append(ends + shift, pc.add(copies["start"], copies["length"])),
-            }
-        )
+        ranges = self.find(Strings.of(pieces["text"]), pieces["doc_id"].to_numpy())
+        piece, starts, ends = _united_within(offsets, *ranges)
+        shard = pieces["shard"].take(piece)
+        start = pieces["start"].to_numpy()[piece] + starts - offsets[piece]
+        found = pa.table({"home": shard, "shard": shard, "start": start, "length": ends - starts})
+        goes_on = np.array(pieces["is_hot"])
+        goes_on[piece] = False
+        return pa.concat_tables([known, found, pieces.filter(goes_on)], promote_options="default")
 
 
 class _Shard:
@@ -161,7 +163,7 @@ class _Shard:
         # Null ids sort last, and their documents take no part.
         self.doc_ids = self.rows["doc_id"].drop_null().to_numpy()
 
-    def report(self, n_buckets: int) -> tuple[np.ndarray, Tally]:
+    def report(self, n_buckets: int) -> Tally:
         """The anchors, in how many documents each occurs, and roughly where it does first."""
         _, _, document, anchors = self._stretches()
         keys = census_keys(anchors, n_buckets)
@@ -170,15 +172,15 @@ class _Shard:
         first, last = np.minimum.reduceat(order, starts), np.maximum.reduceat(order, starts)
         # Exact for one document, which is what matters, and otherwise an upper bound.
         n_documents = np.minimum(lengths, document[last] - document[first] + 1)
-        return keys[first], {"n_documents": n_documents, "place": first // _ANCHORS_PER_HOME}
+        return Tally(keys[first], n_documents, first // _ANCHORS_PER_HOME)
 
     def pieces(self, messages: pa.Table, count: int) -> pa.Table:
-        """The passages that may repeat, cut into pieces and assigned to collections.
+        """The passages that may repeat, cut into pieces and addressed to their homes.
 
         Of equal pieces, only those of the shard's first document carry their text. The others are
         repeats in any case, and are spread evenly, so a home gets a hot passage once per shard.
         """
-        starts, ends, homes = self._piece_ranges(census_answers(messages), count)
+        starts, ends, homes, is_hot = self._piece_ranges(census_answers(messages), count)
         doc_ids = self.doc_ids[np.searchsorted(self.symbols.offsets, starts, "right") - 1]
         numbers, contents = self.texts.cut(*self.symbols.byte_ranges(starts, ends)).distinct()
         first = np.unique(numbers, return_index=True)[1]
@@ -186,12 +188,13 @@ class _Shard:
         shard = self.rows["shard"][0].as_py()
         return pa.table(
             {
-                "collection": np.where(is_copy, shard, homes.astype(np.int64)) % -(-count // 3),
+                "home": np.where(is_copy, shard, homes.astype(np.int64)),
+                "is_hot": is_hot,
                 "shard": np.full(len(starts), shard),
                 "start": starts,
                 "length": ends - starts,
                 "doc_id": doc_ids,
-                "piece": contents.take(pa.array(numbers, mask=is_copy)),
+                "text": contents.take(pa.array(numbers, mask=is_copy)),
             }
         )
 
@@ -247,7 +250,7 @@ class _Shard:
         return starts, ends, document, anchors[stretch]
 
     def _piece_ranges(self, answers: np.ndarray, n_buckets: int) -> tuple[np.ndarray, ...]:
-        """Start, end and home of pieces that together hold each window with a shared anchor."""
+        """Start, end, home and hotness of pieces that hold each window with a shared anchor."""
         starts, ends, document, anchors = self._stretches()
         keys = census_keys(anchors, n_buckets)
         homes = answers[np.unique(keys, return_inverse=True)[1]]
@@ -268,7 +271,7 @@ class _Shard:
         if (is_hot := homes == _HOT).any():
             hashes = arrays.window_hashes(self.symbols.values(), window)[starts[is_hot]]
             homes[is_hot] = arrays.scrambled(hashes) >> 32
-        return starts, ends, homes
+        return starts, ends, homes, is_hot
 
 
 def _united_within(

@@ -171,7 +171,7 @@ def _identity() -> Column:
 
 
 def _repeated_word_count(words: Column) -> Column:
-    """Sorts the windows by hash, which is cheap, and only those with equal hashes by their words."""
+    """Sorts the windows by hash, which is cheap, and only those of equal hash by their words."""
     place_bits = 2**31 - 1
 
     def hash_and_place(word: Column, place: Column) -> Column:

@@ -41,7 +41,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's pieces, the text that they decode to, and the bytes that their spans cover."""
+    """Each document's pieces, the text that they decode to, and the bytes that they span."""
     return pieces.encode(_documents(spark, data_dir), round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",

@@ -2,7 +2,12 @@
 
 Deduplication looks at every text several times: to list its hashes, to act on what the rest of the
 corpus says about them, and to edit it. With shards the texts are shuffled once for all passes, and
-hashes travel as packed arrays, counted per shard first, at four bytes each instead of a row each.
+hashes travel as packed arrays, counted per shard first, at a few bytes each instead of a row each.
+
+If every shard wrote to every bucket of hashes, the arrays would shrink to single hashes as the
+corpus grows, and a hash that is everywhere would bring its bucket a report from every shard. So a
+sender writes to at most FAN_OUT receivers, which merge what they get and pass it on. One such hop
+serves a thousand shards, and three serve a billion.
 """
 
 from __future__ import annotations
@@ -13,15 +18,29 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spoorwatch.llm.arrays import Strings, runs, scrambled, stable_order
+from spoorwatch.llm.arrays import Strings, offsets_of, owners, runs, scrambled, stable_order
 
 SHARD_BYTES = 3 << 20
+FAN_OUT = 1024
+
+_REPORTS = "receiver long, sender long, keys binary, counts binary, places binary"
+_ANSWERS = "shard long, receiver long, answers binary"
+
+
+class Tally(NamedTuple):
+    """Ascending distinct keys, a count of each, and optionally the least place where it occurs.
 
-Tally = dict[str, np.ndarray]
+    A shard reports places of 16 bits. Merged tallies have the shard's number above those.
+    """
+
+    keys: np.ndarray
+    counts: np.ndarray
+    places: np.ndarray | None = None
 
 
 class Shards(NamedTuple):
@@ -29,59 +48,49 @@ class Shards(NamedTuple):
 
     rows: DataFrame
     count: int
+    fan_out: int
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[Column | str], count: int) -> Shards:
-        return cls(rows.withColumn("shard", F.pmod(F.xxhash64(*by), F.lit(count))), count)
+    def of(cls, rows: DataFrame, by: Sequence[str], count: int, fan_out: int = FAN_OUT) -> Shards:
+        return cls(rows.withColumn("shard", F.pmod(F.xxhash64(*by), F.lit(count))), count, fan_out)
+
+    def hops(self) -> list[Hop]:
+        """The fewest hops, of even fan-out, after which all shards have been heard."""
+        n_hops = next(n for n in range(1, 64) if self.fan_out**n >= self.count)
+        radix = next(r for r in range(1, self.fan_out + 1) if r**n_hops >= self.count)
+        return [Hop(n == 1, radix**n, radix ** (n_hops - n)) for n in range(1, n_hops + 1)]
 
     def census(
-        self,
-        report: Callable[[pa.Table], tuple[np.ndarray, Tally]],
-        fields: dict[str, type],
-        conclude: Callable[[Tally, np.ndarray], np.ndarray],
+        self, report: Callable[[pa.Table], Tally], conclude: Callable[[Tally], np.ndarray]
     ) -> DataFrame:
-        """Gather what all shards know about each key, and tell each of them the conclusion.
+        """Merge what all shards know about each key, and tell each of them the conclusion.
 
         Args:
-            report: gives a shard's distinct `census_keys` in order, and an array for each field.
-            fields: the names and NumPy types of those arrays.
-            conclude: gets the fields, `shard` and `tag` of many reports in order of key, and where
-                each key's reports begin. Gives one 32-bit number per key.
+            report: gives the tally of a shard's `census_keys`.
+            conclude: gives a 32-bit number for each key of a tally over the whole corpus.
 
         Returns:
             Messages for `visit`, from which `census_answers` reads the numbers.
         """
+        hops = self.hops()
 
         def ask(shard: tuple, rows: pa.Table) -> pa.Table:
-            keys, values = report(rows)
-            starts, _ = runs(keys >> 32)
-            offsets = np.append(starts, len(keys))
-            return pa.table(
-                {
-                    "bucket": (keys[starts] >> 32).astype(np.int64),
-                    "shard": np.full(len(starts), shard[0].as_py()),
-                    "tag": _packed(keys.astype(np.uint32), offsets),
-                    **{n: _packed(values[n].astype(kind), offsets) for n, kind in fields.items()},
-                }
-            )
-
-        def answer(asked: pa.Table) -> pa.Table:
-            tags = Strings.of(asked["tag"])
-            tally = {name: Strings.of(asked[name]).data.view(kind) for name, kind in fields.items()}
-            tally["tag"] = tags.data.view(np.uint32)
-            tally["shard"] = np.repeat(asked["shard"].to_numpy(), tags.lengths // 4)
-            order = stable_order(tally["tag"])
-            tally = {name: values[order] for name, values in tally.items()}
-            starts, lengths = runs(tally["tag"])
-            answers = np.empty(len(order), np.uint32)
-            answers[order] = np.repeat(conclude(tally, starts), lengths)
-            packed = _packed(answers, tags.offsets // 4)
-            return asked.select(["shard", "bucket"]).append_column("answers", packed)
-
-        arrays = ", ".join(f"{name} binary" for name in ["tag", *fields])
-        asked = self.rows.groupBy("shard").applyInArrow(ask, f"bucket long, shard long, {arrays}")
-        answered = "shard long, bucket long, answers binary"
-        return asked.groupBy("bucket").applyInArrow(answer, answered)
+            return hops[0].send(shard[0].as_py(), report(rows))
+
+        def answered(reports: DataFrame, hop: Hop, *further: Hop) -> DataFrame:
+            def pass_on(receiver: tuple, got: pa.Table) -> pa.Table:
+                return further[0].send(receiver[0].as_py(), hop.merge(got)[0])
+
+            def pass_back(got: pa.Table, told: pa.Table) -> pa.Table:
+                return hop.answer(got, lambda _: census_answers(told))
+
+            received = reports.groupBy("receiver")
+            if not further:
+                return received.applyInArrow(lambda got: hop.answer(got, conclude), _ANSWERS)
+            answers = answered(received.applyInArrow(pass_on, _REPORTS), *further)
+            return received.cogroup(answers.groupBy("shard")).applyInArrow(pass_back, _ANSWERS)
+
+        return answered(self.rows.groupBy("shard").applyInArrow(ask, _REPORTS), *hops)
 
     def visit(
         self,
@@ -94,6 +103,54 @@ class Shards(NamedTuple):
         return together.applyInArrow(function, schema)
 
 
+class Hop(NamedTuple):
+    """A step after which a receiver knows what `n_shards` shards say about `n_buckets` buckets."""
+
+    is_first: bool
+    n_shards: int
+    n_buckets: int
+
+    def send(self, sender: int, tally: Tally) -> pa.Table:
+        """Divide a tally among the receivers."""
+        digits = (tally.keys >> 32).astype(np.int64) // self.n_buckets
+        starts, _ = runs(digits)
+        offsets = np.append(starts, len(digits))
+        packed = {
+            name: pa.nulls(len(starts), pa.binary())
+            if values is None
+            else _packed(values.astype(kind), offsets)
+            for name, values, kind in zip(Tally._fields, tally, self._types())
+        }
+        receivers = sender // self.n_shards * self.n_shards + digits[starts]
+        return pa.table({"receiver": receivers, "sender": np.full(len(starts), sender), **packed})
+
+    def merge(self, reports: pa.Table) -> tuple[Tally, np.ndarray]:
+        """A receiver's tally, and where in it each reported key lies."""
+        parts = zip(Tally._fields, self._types())
+        keys, counts, places = (Strings.of(reports[name]).data.view(kind) for name, kind in parts)
+        order = stable_order(keys) if keys.itemsize == 4 else np.argsort(keys)
+        starts, lengths = runs(keys[order])
+        found_at = np.empty(len(keys), np.int64)
+        found_at[order] = owners(lengths)
+        totals = np.minimum(np.add.reduceat(counts[order], starts, dtype=np.int64), 2**32 - 1)
+        if len(places) and self.is_first:
+            places = np.repeat(reports["sender"].to_numpy(), _n_keys(reports)) << 16 | places
+        least = np.minimum.reduceat(places[order], starts) if len(places) else None
+        return Tally(keys[order[starts]], totals, least), found_at
+
+    def answer(self, reports: pa.Table, conclude: Callable[[Tally], np.ndarray]) -> pa.Table:
+        """Tell each sender the conclusions about its keys."""
+        tally, found_at = self.merge(reports)
+        answers = _packed(conclude(tally).astype(np.uint32)[found_at], offsets_of(_n_keys(reports)))
+        senders = reports.select(["sender", "receiver"]).rename_columns(["shard", "receiver"])
+        return senders.append_column("answers", answers)
+
+    def _types(self) -> tuple[type, type, type]:
+        # On the last hop the receiver is the bucket, which leaves only the tag of a key to send.
+        keys = np.uint32 if self.n_buckets == 1 else np.uint64
+        return keys, np.uint32, np.uint16 if self.is_first else np.int64
+
+
 def shard_count(docs: DataFrame, shard_bytes: int) -> int:
     """How many shards of about this size the texts make. Runs a job over the column `text`."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 32
@@ -113,7 +170,11 @@ def census_keys(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
 
 def census_answers(messages: pa.Table) -> np.ndarray:
     """The conclusions about a shard's keys, in the order in which it reported them."""
-    return Strings.of(messages.sort_by("bucket")["answers"]).data.view(np.uint32)
+    return Strings.of(messages.sort_by("receiver")["answers"]).data.view(np.uint32)
+
+
+def _n_keys(reports: pa.Table) -> np.ndarray:
+    return pc.binary_length(reports["counts"]).to_numpy() // 4
 
 
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -29,7 +29,9 @@ def text_digest(text: str = "text") -> Column:
     return F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16).alias("digest")
 
 
-def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, shard_bytes: int) -> DataFrame:
+def shingle_sets(
+    docs: DataFrame, width: int, threshold: Fraction, shard_bytes: int, fan_out: int
+) -> DataFrame:
     """One row per distinct text, with shingles ordered by their count over the whole corpus.
 
     Returns:
@@ -45,11 +47,9 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, shard_bytes:
         F.col("text").cast("binary"),
     )
     count = shard_count(docs, shard_bytes)
-    shards = Shards.of(texts.mapInArrow(_combine_copies, _TEXTS), ["digest"], count)
+    shards = Shards.of(texts.mapInArrow(_combine_copies, _TEXTS), ["digest"], count, fan_out)
     frequencies = shards.census(
-        lambda rows: _Shard(rows, width, count).report(),
-        {"n_texts": np.uint32},
-        lambda tally, starts: np.minimum(np.add.reduceat(tally["n_texts"], starts), 2**32 - 1),
+        lambda rows: _Shard(rows, width, count).report(), lambda shingles: shingles.counts
     )
     return shards.visit(
         frequencies, lambda rows, told: _Shard(rows, width, count).sets(told, threshold), _SETS
@@ -101,8 +101,8 @@ class _Shard:
         self.keys, key = np.unique(census_keys(self.hashes, n_buckets), return_inverse=True)
         self.key = key[self.shingle]
 
-    def report(self) -> tuple[np.ndarray, Tally]:
-        return self.keys, {"n_texts": np.bincount(self.key, minlength=len(self.keys))}
+    def report(self) -> Tally:
+        return Tally(self.keys, np.bincount(self.key, minlength=len(self.keys)))
 
     def sets(self, messages: pa.Table, threshold: Fraction) -> pa.Table:
         n_texts = len(self.texts)

@@ -19,7 +19,8 @@ def prose(rng, n_words, vocabulary=5000):
 def patchwork(seed, n_documents=60):
     """(doc_id, text) rows that share passages, with odd rows among them."""
     rng = random.Random(seed)
-    passages = [prose(rng, rng.randint(3, 120)) for _ in range(8)] + ["é日本語 😀 " * 12, "a" * 300]
+    passages = [prose(rng, rng.randint(3, 120)) for _ in range(8)]
+    passages += ["é日本語 😀 " * 12, "a" * 300]
 
     def part():
         passage = rng.choice(passages)

@@ -55,14 +55,14 @@ def families(seed):
     long_text = prose(rng, 30_000)
     texts += [None, "", " \n", " \n", "One Two", "one\ttwo", "É", "é", long_text, long_text[900:]]
     rows = list(zip(rng.sample(range(-50, 5000), len(texts)), texts))
-    return rows + rows[:3] + [(None, texts[0]), (None, "alone"), (rows[0][0], "same id, other text")]
+    return rows + rows[:3] + [(None, texts[0]), (None, "alone"), (rows[0][0], "the same id")]
 
 
 @pytest.mark.parametrize(
     "width, threshold, layout",
     [
         (4, 0.85, JoinLayout()),
-        (5, 0.8, JoinLayout(shard_bytes=50_000, short_list=1000)),
+        (5, 0.8, JoinLayout(shard_bytes=50_000, short_list=1000, fan_out=4)),
         (4, 0.85, JoinLayout(short_list=2, block_shingles=3000)),
     ],
     ids=["usual", "short_lists_only", "crowds_in_many_blocks"],

@@ -69,7 +69,8 @@ def test_spans_point_into_the_original_text(spark, model, tmp_path):
 
 def test_round_trip_with_odd_rows(spark):
     texts = [None, "", " ", "twice", "twice", "a" * 100_000, "é😀\n word" * 300_000]
-    docs = spark.createDataFrame([(text, None, 1) for text in texts], "text string, row int, ids int")
+    rows = [(text, None, 1) for text in texts]
+    docs = spark.createDataFrame(rows, "text string, row int, ids int")
     decoded = decode(encode(docs).drop("starts", "ends"))
     assert decoded.collect() == [(None, text or "") for text in texts]
     assert decode(encode(docs.limit(0))).collect() == []

@@ -18,7 +18,7 @@ from spoorwatch.llm.suffix_array_dedup import remove_repeated_bytes
 from tests.llm.corpora import patchwork, words
 
 SCHEMA = "doc_id long, text string"
-LAYOUTS = [Layout(), Layout(shard_bytes=20_000, busy_documents=3, hot_documents=8)]
+LAYOUTS = [Layout(), Layout(shard_bytes=20_000, busy_documents=3, hot_documents=8, fan_out=3)]
 OPERATORS = [remove_repeated_bytes, remove_repeated_words]
 
 
