@@ -35,9 +35,10 @@ def alert_cases(logins: DataFrame, transactions: DataFrame, gap: Duration = CASE
         .groupBy("user_id", "time", "is_login", "seq")
         .agg(F.max("end_time").alias("end_time"), F.collect_set("pattern").alias("rules"))
     )
+    events = materialize(events, "matched-events")
     goes_on = f"try_subtract(time, covered_until) < {to_millis(gap)}"
     numbered = (
-        Sequences.of(materialize(events, "matched-events"), ["user_id"], ["time", "is_login", "seq"])
+        Sequences.of(events, ["user_id"], ["time", "is_login", "seq"])
         .running(covered_until=max_before("end_time"))
         .running(case_no=count_so_far(f"({goes_on}) IS NOT TRUE"))
     )
@@ -61,7 +62,7 @@ def _matched_events(events: DataFrame, patterns: Mapping[str, Pattern], time: st
 
 
 def _shortest(pattern: Pattern) -> Pattern:
-    """A repeated pattern's shortest matches cover the same events, and are only linear in number."""
+    """A repeated pattern's shortest matches cover the same events, and are linear in number."""
     if not pattern.is_repeated:
         return pattern
     run = Pattern.run_of(pattern.min_count, pattern.stages[0].condition, strict=False)

@@ -227,7 +227,7 @@ class EventStream:
     def _digested(
         self, known: DataFrame, feed: Feed, before: int | None, after: int | None
     ) -> DataFrame:
-        """Add a feed's digest between two of its watermarks, and drop the events that it used up."""
+        """Add a feed's digest between two of its watermarks, and drop the events it used up."""
         digest = feed.digest(known.where(feed.condition & ~self._is_after(after)))
         is_recent = self._is_after(_minus(after, to_millis(feed.lookback)))
         return known.where(~feed.condition | is_recent).unionByName(

@@ -171,7 +171,8 @@ def test_a_stream_that_runs_ahead_waits_for_the_other(spark, tmp_path, inbox, ou
 
 def test_only_alerts_are_carried_while_payments_are_idle(spark, tmp_path, inbox, output):
     payments = Inbox(tmp_path / "payments")
-    feeds = stream_records(spark, inbox.path, LOGIN), stream_records(spark, payments.path, TRANSACTION)
+    logins = stream_records(spark, inbox.path, LOGIN)
+    feeds = logins, stream_records(spark, payments.path, TRANSACTION)
     inbox.add_logins("F@1 F@2 F@3")
     n_carried = []
     for day in range(3):
