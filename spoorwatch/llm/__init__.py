@@ -1,8 +1,8 @@
 """Preparing text corpora for language-model training: extract, filter, deduplicate, mix, encode."""
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import spoorwatch
+
+# Tasks carry the code they need with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(spoorwatch)

@@ -1,3 +1,8 @@
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from spoorwatch.llm import queries
@@ -9,3 +14,19 @@ from tests.compare import assert_equals_sql
 def test_query_equals_its_sql(spark, data_root, query):
     folder = data_root / "sf0.001"
     assert assert_equals_sql(query(spark, str(folder)), equivalent_sql(query), folder) > 0
+
+
+def test_executors_need_no_copy_of_the_library(data_root, tmp_path):
+    program = f"""if True:
+        import inspect, sys
+        sys.path.insert(0, {str(Path(__file__).parents[2])!r})
+        from pyspark.sql import SparkSession
+        from spoorwatch.llm import queries
+        settings = {{"spark.ui.enabled": False, "spark.sql.shuffle.partitions": 2}}
+        spark = SparkSession.builder.master("local[2]").config(map=settings).getOrCreate()
+        for name, query in inspect.getmembers(queries, inspect.isfunction):
+            if query.__module__ == queries.__name__ and not name.startswith("_"):
+                assert query(spark, {str(data_root / "sf0.001")!r}).collect()
+    """
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=environment, check=True)
