@@ -55,10 +55,12 @@ def _huge(amount: Column) -> Column:
     exact = (high * F.lit(Decimal(2**63)) + low).cast("string")
     digits = F.when(amount < 2.0**126, exact).otherwise(F.format_string("%.0f", amount))
 
-    def rounded(n_digits: int) -> Column:
-        leading = F.rpad(digits, n_digits + 1, "0").cast("long") + 5
+    def rounded(digits: Column, n_extra: Column) -> Column:
+        n_digits = 15 + n_extra
+        leading = F.rpad(digits, n_digits + 1, F.lit("0")).cast("long") + 5
         zeros = F.repeat(F.lit("0"), F.length(digits) - n_digits)
-        text = F.concat(F.call_function("div", leading, F.lit(10)), zeros, F.lit(".00"))
-        return text if n_digits == 17 else F.when(text.cast("double") == amount, text)
+        return F.concat(F.call_function("div", leading, F.lit(10)), zeros, F.lit(".00"))
 
-    return F.coalesce(*map(rounded, (15, 16, 17)))
+    # With 15, 16 and 17 digits; the last always gives the same double.
+    forms = F.transform(F.array_repeat(digits, 3), rounded)
+    return F.filter(forms, lambda form, n: (form.cast("double") == amount) | (n == 2))[0]

@@ -310,7 +310,10 @@ class RecordedOrderStream(EventStream):
 
 def _is_after(time: str, moment: int | None) -> str:
     """SQL for the comparison. A moment of None stands before all times."""
-    return f"{quoted(time)} IS NOT NULL" if moment is None else f"{quoted(time)} > {moment}"
+    if moment is None:
+        return f"{quoted(time)} IS NOT NULL"
+    # Spark writes a plain number into its generated code, which every step would then compile anew.
+    return f"array(bigint({quoted(time)})) > array({moment}L)"
 
 
 def _minus(moment: int | None, millis: int) -> int | None:

@@ -71,13 +71,13 @@ def monitor_matches(
     )
 
 
-def monitor_lines(
-    matches: DataFrame,
-    transactions: DataFrame,
-    time: str = TRANSACTION_TIME,
-    style: Style = Style(),
-) -> DataFrame:
-    """A `tag` and a `line` for each match and each transaction, with the events they are about."""
+def line_formatter(
+    time: str = TRANSACTION_TIME, style: Style = Style()
+) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A function that gives a `tag` and a `line` for each match and each transaction.
+
+    Its rows also name the events that they are about. A stream builds it once for all its steps.
+    """
     if unknown := style.templates.keys() - LINES.keys():
         raise ValueError(f"there are no lines tagged {sorted(unknown)}")
     lines = {**LINES, **style.templates}
@@ -94,7 +94,7 @@ def monitor_lines(
         if tag != "TRANSACTION"
     ]
     about_match = ["user_id", "first_event.seq", "last_event.seq", "start_time", "end_time"]
-    alerts = matches.select("pattern", *about_match, "n_events", F.coalesce(*by_tag))
+    alert = ["pattern", *about_match, "n_events", F.coalesce(*by_tag).alias("line")]
     entry = render(
         lines["TRANSACTION"],
         clock=clock_text(F.col(time), style.time_zone),
@@ -102,9 +102,13 @@ def monitor_lines(
         amount=money(F.col("amount")),
     )
     about_entry = ["user_id", "seq", "seq", time, time, F.lit(1)]
-    audit = transactions.select(F.lit("TRANSACTION"), *about_entry, tagged("TRANSACTION", entry))
+    audit = [F.lit("TRANSACTION"), *about_entry, tagged("TRANSACTION", entry).alias("line")]
     columns = "tag user_id first_seq last_seq start_time end_time n_events line".split()
-    return alerts.toDF(*columns).union(audit.toDF(*columns))
+
+    def monitor_lines(matches: DataFrame, transactions: DataFrame) -> DataFrame:
+        return matches.select(alert).union(transactions.select(audit)).toDF(*columns)
+
+    return monitor_lines
 
 
 def run_monitor(
@@ -116,7 +120,7 @@ def run_monitor(
 ) -> None:
     """Run the monitor over stored transactions, replacing the output of an earlier run."""
     transactions = read_records(spark, source, TRANSACTION, file_format)
-    lines = monitor_lines(monitor_matches(transactions), transactions, style=style)
+    lines = line_formatter(style=style)(monitor_matches(transactions), transactions)
     write_monitor_output(lines, output)
 
 
@@ -197,9 +201,10 @@ def backfilled_alert_job(
 def _step_writer(
     time: str, output: str, style: Style, longest_per_end: bool = False
 ) -> Callable[[Step], None]:
+    monitor_lines = line_formatter(time, style)
+
     def on_step(step: Step) -> None:
         matches = step.new_matches(lambda settled: monitor_matches(settled, time, longest_per_end))
-        lines = monitor_lines(matches, step.arrivals, time, style)
-        write_monitor_output(lines, output, step.number)
+        write_monitor_output(monitor_lines(matches, step.arrivals), output, step.number)
 
     return on_step
