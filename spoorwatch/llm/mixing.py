@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spoorwatch.llm.tables import ROW, packed_row, unpacked, with_lookup
-from spoorwatch.llm.words import word_count
+from spoorwatch.llm.words import WORD, word_count
 from spoorwatch.operators.sequences import Sequences, count_so_far
 from spoorwatch.sources.storage import materialize
 
@@ -17,6 +17,8 @@ Weights = Callable[[DataFrame], DataFrame]
 
 # How many documents after the last one that fits are tried for the gap it leaves.
 _TOP_UP_CANDIDATES = 64
+# Tickets are first summed up in buckets by this many leading bits.
+_BUCKET_BITS = 8
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
@@ -104,10 +106,10 @@ def _planned(
         # Inside a struct, the null source joins like any other.
         F.struct("source").alias("key"),
         word_count("text").alias("size"),
+        F.col("text").rlike(WORD).alias("has_words"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket"),
     )
-    tickets = rows.groupBy("key", "ticket").agg(F.sum("size").alias("size"))
-    tickets = materialize(tickets, "tickets")
+    tickets = materialize(rows.select("key", "ticket", "size"), "tickets")
     sources = weights(tickets.groupBy("key.source").agg(F.sum("size").alias("source_size")))
     sources = (
         water_fill(materialize(sources, "sources"), share, max_epochs)
@@ -115,19 +117,48 @@ def _planned(
         .withColumn("epochs", F.expr("floor(target / greatest(source_size, 1))"))
     )
     quotas = sources.selectExpr("key", "target - epochs * source_size AS quota")
-    plans = sources.join(_draw(with_lookup(tickets, quotas, "key")), "key", "left")
+    plans = sources.join(_draw(_near_cutoff(tickets, quotas)), "key", "left")
     is_drawn = "ticket < cutoff OR array_contains(top_up, ticket)"
-    copies = F.expr(f"if(size = 0, 0, epochs + if({is_drawn}, 1, 0))")
+    copies = F.expr(f"if(has_words, epochs + if({is_drawn}, 1, 0), 0)")
     return with_lookup(rows, plans, "key").withColumn("copies", copies)
 
 
+def _near_cutoff(tickets: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The tickets of the few buckets in which a source's quota runs out, and the `quota` left.
+
+    Only these have to be sorted.
+    """
+    tickets = tickets.where("size > 0")
+    tickets = tickets.withColumn("bucket", F.shiftright("ticket", 64 - _BUCKET_BITS))
+    in_order = Window.partitionBy("key").orderBy("bucket")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    margins = (
+        tickets.groupBy("key", "bucket")
+        .agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
+        .withColumn("filled", F.sum("size").over(in_order))
+        .join(quotas, "key")
+        .where("filled > quota AND quota > 0")
+        .withColumn("n_candidates", F.sum("n_rows").over(earlier) - F.first("n_rows").over(earlier))
+        .where(f"nvl(n_candidates, 0) < {_TOP_UP_CANDIDATES}")
+        .groupBy("key")
+        .agg(
+            F.min("bucket").alias("first"),
+            F.max("bucket").alias("last"),
+            F.expr("max(quota - filled + size) AS quota"),
+        )
+    )
+    near = with_lookup(tickets, margins, "key").where("bucket BETWEEN first AND last")
+    near = near.groupBy("key", "quota", "ticket").agg(F.sum("size").alias("size"))
+    return materialize(near, "tickets")
+
+
 def _draw(tickets: DataFrame) -> DataFrame:
     """Per source, the tickets that fill its `quota`: all below `cutoff`, and those in `top_up`.
 
     Tossing a coin for each document would miss the quota by the size of a few long documents.
     """
     size_so_far = count_so_far()._replace(value="size")
-    in_order = Sequences.of(tickets.where("quota > 0 AND size > 0"), ["key"], ["ticket"])
+    in_order = Sequences.of(tickets, ["key"], ["ticket"])
     beyond = in_order.running(filled=size_so_far).rows.where("filled > quota")
     place = F.row_number().over(Window.partitionBy("key").orderBy("ticket"))
     nearest = beyond.withColumn("place", place).where(F.col("place") <= _TOP_UP_CANDIDATES)
