@@ -43,7 +43,7 @@ Ranges = tuple[np.ndarray, np.ndarray]
 
 # A piece without text is a range that is known to be a repeat.
 _PIECES = "home long, is_hot boolean, shard long, start long, length long, doc_id long, text binary"
-_EDITS = "n_symbols long, n_removed long, spans array<struct<start:long,end:long>>, kept binary"
+_EDITS = "n_removed long, spans array<struct<start:long,end:long>>, kept binary"
 
 # Answers of the census that are not homes.
 _UNSHARED, _HOT = 0, 1
@@ -103,8 +103,8 @@ class RepeatSearch:
     layout: Layout
     whole_characters: bool = False
 
-    def apply(self, docs: DataFrame) -> DataFrame:
-        """The columns other than `text`, then `n_symbols`, `n_removed`, `spans` and `kept`."""
+    def apply(self, docs: DataFrame, length_column: str) -> DataFrame:
+        """The columns other than `text`, then its length, `n_removed`, `spans` and `kept`."""
         if self.window < 1:
             raise ValueError(f"a window holds at least one symbol, not {self.window}")
         rows = docs.select(
@@ -123,9 +123,13 @@ class RepeatSearch:
             collections = pieces.withColumn("collection", collection).groupBy("collection")
             pieces = collections.applyInArrow(lambda own: self._searched(own), _PIECES)
         repeats = pieces.where("text IS NULL").selectExpr("shard", "start", "start + length AS end")
-        schema = StructType([rows.schema[ROW], *StructType.fromDDL(_EDITS)])
-        edited = shards.visit(repeats, lambda rows, told: _Shard(rows, self).edited(told), schema)
-        return unpacked(edited, *schema.names[1:])
+        results = StructType.fromDDL(f"{length_column} long, {_EDITS}")
+        edited = shards.visit(
+            repeats,
+            lambda rows, told: _Shard(rows, self).edited(told, length_column),
+            StructType([rows.schema[ROW], *results]),
+        )
+        return unpacked(edited, *results.names)
 
     def _homes(self, anchors: Tally) -> np.ndarray:
         keys, n_documents, first_places = anchors
@@ -198,7 +202,7 @@ class _Shard:
             }
         )
 
-    def edited(self, repeats: pa.Table) -> pa.Table:
+    def edited(self, repeats: pa.Table, length_column: str) -> pa.Table:
         """Each document without the given ranges of symbols."""
         offsets, (data, bounds) = self.symbols.offsets, self.texts
         told = repeats["start"].to_numpy(), repeats["end"].to_numpy()
@@ -219,7 +223,7 @@ class _Shard:
         return pa.table(
             {
                 ROW: self.rows[ROW],
-                "n_symbols": np.diff(offsets),
+                length_column: np.diff(offsets),
                 "n_removed": n_removed,
                 "spans": arrays.lists(first_span, spans),
                 "kept": Strings(kept, kept_bounds).to_arrow(),

@@ -61,8 +61,7 @@ def remove_repeated_words(
     """
     find = partial(_repeated_runs, min_words=min_words, subtree_leaves=subtree_leaves)
     search = RepeatSearch(Words, min_words, find, _ANCHORS_PER_PIECE, layout)
-    edited = search.apply(docs.drop("n_words")).withColumnRenamed("n_symbols", "n_words")
-    return edited.withColumn("kept", F.col("kept").cast("string"))
+    return search.apply(docs, "n_words").withColumn("kept", F.col("kept").cast("string"))
 
 
 def prefix_groups(

@@ -45,7 +45,7 @@ def remove_repeated_bytes(
     scratch = work_folder(docs.sparkSession, "transforms")
     find = partial(_repeated_windows, min_bytes=min_bytes, scratch=scratch)
     search = RepeatSearch(Bytes, min_bytes, find, _ANCHORS_PER_PIECE, layout, whole_characters)
-    return search.apply(docs.drop("n_bytes")).withColumnRenamed("n_symbols", "n_bytes")
+    return search.apply(docs, "n_bytes")
 
 
 def _repeated_windows(pieces: Strings, doc_ids: np.ndarray, min_bytes: int, scratch: str) -> Ranges:

@@ -105,10 +105,10 @@ def test_tables_without_rows_or_text(spark, operator):
 
 @pytest.mark.parametrize("operator", OPERATORS)
 def test_other_columns_pass_through_unless_named_like_a_result(spark, operator):
-    schema = f"{SCHEMA}, shard string, row int, `a.b` int, KEPT int"
-    result = operator(spark.createDataFrame([(1, "one", "s", 2, None, 4)], schema)).first()
-    assert result[:4] == (1, "s", 2, None)
-    assert len(result) == 8 and len(result.kept) == 3
+    schema = f"{SCHEMA}, shard string, row int, `a.b` int, KEPT int, n_symbols int"
+    result = operator(spark.createDataFrame([(1, "one", "s", 2, None, 4, 5)], schema)).first()
+    assert result[:5] == (1, "s", 2, None, 5)
+    assert len(result) == 9 and len(result.kept) == 3
 
 
 @pytest.mark.parametrize("operator", OPERATORS)
