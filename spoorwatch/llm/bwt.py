@@ -17,7 +17,9 @@ from pyarrow import fs
 
 from spoorwatch.llm.arrays import Strings, offsets_of
 
+# Rows that are in memory at once. A row's number in its chunk must fit in _ROW_BITS.
 CHUNK_ROWS = 1 << 17
+_ROW_BITS = 23
 
 
 class SuffixArray(NamedTuple):
@@ -115,7 +117,7 @@ class _Files:
                 # In the last round the suffixes are the whole strings, and nothing precedes them.
                 if scan:
                     symbols[added.rows] = data[added.values - 1]
-                    scan.read(symbols, lcp, ~is_old, added)
+                    scan.read(symbols, lcp, added)
                 new_symbols.write(symbols)
                 new_lcp.write(lcp)
         for name in old:
@@ -146,19 +148,25 @@ class _Scan:
         self.suffixes: list[tuple] = []
         self.prefixes: list[tuple] = []
 
-    def read(
-        self, symbols: np.ndarray, lcp: np.ndarray, is_new: np.ndarray, added: _Entries
-    ) -> None:
-        rows = np.argsort(symbols, kind="stable")
-        firsts = np.searchsorted(symbols, np.arange(256, dtype=np.uint8), sorter=rows)
-        counts = np.diff(firsts, append=len(rows))
+    def read(self, symbols: np.ndarray, lcp: np.ndarray, added: _Entries) -> None:
+        # Symbol, row and whether the row is new, in one number, so that a plain sort orders them.
+        keys = symbols.astype(np.uint32) << _ROW_BITS + 1
+        keys |= np.arange(0, 2 * len(keys), 2, dtype=np.uint32)
+        keys[added.rows] |= 1
+        keys.sort()
+
+        def rows(slots: np.ndarray) -> np.ndarray:
+            return (keys[slots] >> 1 & 2**_ROW_BITS - 1).astype(np.int64)
+
+        firsts = np.searchsorted(keys, np.arange(256, dtype=np.uint32) << _ROW_BITS + 1)
+        counts = np.diff(firsts, append=len(keys))
         present = np.flatnonzero(counts)
         rank_shift = self.seen - firsts
 
-        affected = is_new[rows]
+        affected = (keys.astype(np.uint8) & 1).view(bool)
         new_symbols = symbols[added.rows]
         order = np.argsort(new_symbols, kind="stable")
-        ranks = np.flatnonzero(affected) + rank_shift[new_symbols[order]]
+        ranks = np.flatnonzero(affected) + rank_shift.take(new_symbols[order])
         self.suffixes.append((new_symbols[order], ranks, added.values[order] - 1))
 
         # A new suffix also changes its successor's entry, which may lead a later chunk.
@@ -166,16 +174,17 @@ class _Scan:
         affected[firsts[present]] = True
         slots = np.flatnonzero(affected)
         leading = np.searchsorted(slots, firsts[present])
-        own, after_previous = rows[slots], rows[slots - 1] + 1
+        own, after_previous = rows(slots), rows(slots - 1) + 1
         after_previous[leading] = 0
         lcp = np.append(lcp, lcp.dtype.type([self.unbounded] * 2))
         least = _range_minima(lcp, after_previous, own + 1).astype(np.int32)
         least[leading] = np.minimum(least[leading], self.least_since[present])
-        self.prefixes.append((symbols[own], slots + rank_shift[symbols[own]], least + 1))
+        own_symbols = symbols[own]
+        self.prefixes.append((own_symbols, slots + rank_shift.take(own_symbols), least + 1))
 
-        after_last = rows[firsts[present] + counts[present] - 1] + 1
+        after_last = rows(firsts[present] + counts[present] - 1) + 1
         self.least_since = np.minimum(self.least_since, lcp.min())
-        self.least_since[present] = _range_minima(lcp, after_last, len(rows) + 1)
+        self.least_since[present] = _range_minima(lcp, after_last, len(keys) + 1)
         self.seen += counts
 
     def next_round(self) -> list[_Entries]:
@@ -184,7 +193,7 @@ class _Scan:
         for found in (self.suffixes, self.prefixes):
             symbols, ranks, values = map(np.concatenate, zip(*found))
             order = np.argsort(symbols, kind="stable")
-            entries.append(_Entries((n_smaller[symbols] + ranks)[order], values[order]))
+            entries.append(_Entries((n_smaller.take(symbols) + ranks)[order], values[order]))
         return entries
 
 

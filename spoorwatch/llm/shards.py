@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from spoorwatch.llm.arrays import Strings, offsets_of, owners, runs, scrambled, stable_order
 
-SHARD_BYTES = 3 << 20
+SHARD_BYTES = 2 << 20
 FAN_OUT = 1024
 
 _REPORTS = "receiver long, sender long, keys binary, counts binary, places binary"
