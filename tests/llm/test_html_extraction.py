@@ -38,7 +38,7 @@ def test_support_equals_counting_substrings(length):
 def test_repeats_reveal_boilerplate_that_no_markup_names(spark, wrapper, part_bytes):
     rng = random.Random(0)
     adverts = [prose(rng, 12) for _ in range(2)]
-    articles = [[prose(rng, 5), prose(rng, 60), prose(rng, 1)] for _ in range(150)]
+    articles = [[prose(rng, 5), prose(rng, 60), f"end{n}"] for n in range(150)]
     articles.append(articles[0])
     pages = [
         (
