@@ -35,7 +35,9 @@ def all_queries() -> dict[str, Query]:
 
 
 def equivalent_sql(query: Query) -> str | None:
-    """The same result stated in DuckDB SQL; None for estimates and for results of the clock."""
+    """The same result stated in DuckDB SQL; None where the query's package has none."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
