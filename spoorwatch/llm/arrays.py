@@ -158,3 +158,5 @@ def small_batches(
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy() + row_bytes
         for rows in slices_within(sizes, max_bytes):
             yield batch[rows]
+        # Workers outlive their tasks, and would each keep their most memory ever.
+        pa.default_memory_pool().release_unused()

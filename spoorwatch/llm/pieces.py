@@ -22,7 +22,7 @@ from spoorwatch.llm.tables import ROW, packed_row, unpacked
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 19
 
 # Field numbers in a model file, in its trainer settings and in its normaliser settings.
 _TRAINER, _NORMALIZER, _DENORMALIZER = 2, 3, 5
