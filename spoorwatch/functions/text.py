@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import sys
-from decimal import Decimal
 from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Part of every Spark installation. It prints a double's fewest digits, where Java 17 prints more.
+_DOUBLE_PRINTER = "com.fasterxml.jackson.core.io.schubfach.DoubleToDecimal"
+
 
 def render(template: str, **values: Column) -> Column:
     """Fill each `{name}` of the template with the given value, or else the column of that name.
@@ -39,7 +41,7 @@ def money(amount: Column) -> Column:
     is_huge = F.abs(amount).between(1e16, sys.float_info.max)
     return (
         F.when(is_whole_cents, F.concat(amount.cast("long"), F.lit("."), decimals))
-        .when(is_huge, F.concat_ws("", F.when(amount < 0, "-"), _huge(F.abs(amount))))
+        .when(is_huge, F.concat(_without_exponent(amount), F.lit(".00")))
         .when(amount.isNotNull(), F.format_string("%.2f", amount))
     )
 
@@ -49,18 +51,9 @@ def tagged(tag: str, line: Column) -> Column:
     return F.concat(F.lit(f"{tag}> "), line)
 
 
-def _huge(amount: Column) -> Column:
-    """The fewest digits that give the same double, filled up with zeros. Java 17 prints more."""
-    high, low = (F.floor(part).cast("decimal(19)") for part in (amount / 2.0**63, amount % 2.0**63))
-    exact = (high * F.lit(Decimal(2**63)) + low).cast("string")
-    digits = F.when(amount < 2.0**126, exact).otherwise(F.format_string("%.0f", amount))
-
-    def rounded(digits: Column, n_extra: Column) -> Column:
-        n_digits = 15 + n_extra
-        leading = F.rpad(digits, n_digits + 1, F.lit("0")).cast("long") + 5
-        zeros = F.repeat(F.lit("0"), F.length(digits) - n_digits)
-        return F.concat(F.call_function("div", leading, F.lit(10)), zeros, F.lit(".00"))
-
-    # With 15, 16 and 17 digits; the last always gives the same double.
-    forms = F.transform(F.array_repeat(digits, 3), rounded)
-    return F.filter(forms, lambda form, n: (form.cast("double") == amount) | (n == 2))[0]
+def _without_exponent(amount: Column) -> Column:
+    """The fewest digits that give the same huge double, filled up with zeros."""
+    shortest = F.java_method(F.lit(_DOUBLE_PRINTER), F.lit("toString"), amount)
+    exponent = F.substring_index(shortest, "E", -1).cast("int")
+    width = exponent + F.when(amount < 0, 2).otherwise(1)
+    return F.rpad(F.regexp_replace(shortest, r"\.|E.*", ""), width, F.lit("0"))

@@ -28,6 +28,7 @@ def test_huge_amounts_print_their_shortest_form(spark):
     rng = random.Random(0)
     amounts = [1e23, 2e23, -2e23, 2.82879384806159e17, 1e16, 2.0**63, 1e100, 1.7976931348623157e308]
     amounts += [float(f"{10 ** rng.uniform(15, 37):.{rng.randrange(18)}e}") for _ in range(3000)]
+    amounts += [rng.choice([-1, 1]) * 10 ** rng.uniform(37, 308) for _ in range(3000)]
     assert_maps(spark, money, "double", {x: f"{Decimal(repr(x)):.2f}" for x in amounts})
 
 
