@@ -18,17 +18,18 @@ from spoorwatch.streaming.event_stream import EventStream, Step
 ALERT_LINE = "🚨 安全告警: 用户[{user_id}] {message}，时间范围：{start_time} - {end_time}，建议：{suggestion}"
 SUCCESS_LINE = "✅ 正常登录: 用户[{user_id}] 在 {timestamp_ms} 成功登录"
 
+_COLUMNS = ("tag", "seq", "line")
 
-def monitor_lines(
-    alerts: DataFrame,
-    logins: DataFrame,
-    alert_line: str = ALERT_LINE,
-    success_line: str = SUCCESS_LINE,
-) -> DataFrame:
-    """`tag`, `seq` and `line` for each alert record and each successful login."""
-    alert_lines = alerts.select(F.lit("ALERT"), "last_seq", render(alert_line))
-    success_lines = logins.where(succeeded()).select(F.lit("SUCCESS"), "seq", render(success_line))
-    return alert_lines.union(success_lines).toDF("tag", "seq", "line")
+
+def alert_lines(alerts: DataFrame, template: str = ALERT_LINE) -> DataFrame:
+    """`tag`, `seq` and `line` for each alert record."""
+    return alerts.select(F.lit("ALERT"), "last_seq", render(template)).toDF(*_COLUMNS)
+
+
+def success_lines(logins: DataFrame, template: str = SUCCESS_LINE) -> DataFrame:
+    """`tag`, `seq` and `line` for each successful login."""
+    successes = logins.where(succeeded())
+    return successes.select(F.lit("SUCCESS"), "seq", render(template)).toDF(*_COLUMNS)
 
 
 def run_monitor(
@@ -36,7 +37,7 @@ def run_monitor(
 ) -> None:
     """Run the monitor over stored logins, replacing the output of an earlier run."""
     logins = read_records(spark, source, LOGIN, file_format)
-    write_monitor_output(monitor_lines(failure_alerts(logins), logins), output)
+    write_monitor_output(lambda: alert_lines(failure_alerts(logins)), success_lines(logins), output)
 
 
 def monitor_job(
@@ -49,8 +50,12 @@ def monitor_job(
     """The monitor on a growing folder. Late logins raise no alerts; late successes are logged."""
 
     def on_step(step: Step) -> None:
-        lines = monitor_lines(step.new_matches(failure_alerts), step.arrivals)
-        write_monitor_output(lines, output, step.number)
+        write_monitor_output(
+            lambda: alert_lines(step.new_matches(failure_alerts)),
+            success_lines(step.arrivals),
+            output,
+            step.number,
+        )
 
     logins = stream_records(spark, source, LOGIN, file_format)
     return login_job(logins, on_step, [failure_run_pattern()], output, delay)

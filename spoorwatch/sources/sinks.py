@@ -127,17 +127,31 @@ def read_tagged_text(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("tag", "line")
 
 
-def write_monitor_output(lines: DataFrame, output: str, step: int | None = None) -> None:
+def write_monitor_output(
+    find_alerts: Callable[[], DataFrame], audit: DataFrame, output: str, step: int | None = None
+) -> None:
     """Write a monitor's lines as text under `text`, and as a table under `records`.
 
     The text is for people and log shippers. The table keeps the other columns, which tell what
-    events each line is about.
+    events each line is about. Alert and audit lines have the same columns and different tags.
+
+    The two are written side by side: the audit log is under way while the rules are still being
+    planned, and a stream's alerts do not wait for the far larger log.
     """
-    records = f"{output}/records"
-    stored = write_table(lines, records) if step is None else append_step(lines, records, step)
-    write_tagged_text(stored, f"{output}/text", step)
+
+    def write(kind: str, lines: DataFrame) -> None:
+        records = f"{output}/records/kind={kind}"
+        if step is None:
+            write_table(lines, records)
+        else:
+            write_tagged_text(append_step(lines, records, step), f"{output}/text", step)
+
+    spark = audit.sparkSession
+    run_together(spark, lambda: write("alert", find_alerts()), lambda: write("audit", audit))
+    if step is None:
+        write_tagged_text(read_monitor_output(spark, output), f"{output}/text")
 
 
 def read_monitor_output(spark: SparkSession, output: str) -> DataFrame:
     """The table that `write_monitor_output` has written."""
-    return read_steps(spark, f"{output}/records")
+    return read_steps(spark, f"{output}/records").drop("kind")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,44 +72,47 @@ def monitor_matches(
     )
 
 
-def line_formatter(
-    time: str = TRANSACTION_TIME, style: Style = Style()
-) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A function that gives a `tag` and a `line` for each match and each transaction.
+class LineFormatter:
+    """Gives a `tag` and a `line` for matches and transactions, with the events that they are about.
 
-    Its rows also name the events that they are about. A stream builds it once for all its steps.
+    A stream builds it once for all its steps.
     """
-    if unknown := style.templates.keys() - LINES.keys():
-        raise ValueError(f"there are no lines tagged {sorted(unknown)}")
-    lines = {**LINES, **style.templates}
-    values = {
-        "clock": clock_text(F.col("end_time"), style.time_zone),
-        "count": F.col("n_events"),
-        "alert_type": F.lit(rules.ALERT_TYPE),
-        "total": money(F.expr("events[0].amount + events[1].amount + events[2].amount")),
-        "method": F.lit(rules.DETECTION_METHOD),
-    }
-    by_tag = [
-        F.when(F.col("pattern") == tag, tagged(tag, render(template, **values)))
-        for tag, template in lines.items()
-        if tag != "TRANSACTION"
-    ]
-    about_match = ["user_id", "first_event.seq", "last_event.seq", "start_time", "end_time"]
-    alert = ["pattern", *about_match, "n_events", F.coalesce(*by_tag).alias("line")]
-    entry = render(
-        lines["TRANSACTION"],
-        clock=clock_text(F.col(time), style.time_zone),
-        count=F.lit(1),
-        amount=money(F.col("amount")),
-    )
-    about_entry = ["user_id", "seq", "seq", time, time, F.lit(1)]
-    audit = [F.lit("TRANSACTION"), *about_entry, tagged("TRANSACTION", entry).alias("line")]
-    columns = "tag user_id first_seq last_seq start_time end_time n_events line".split()
 
-    def monitor_lines(matches: DataFrame, transactions: DataFrame) -> DataFrame:
-        return matches.select(alert).union(transactions.select(audit)).toDF(*columns)
-
-    return monitor_lines
+    _COLUMNS = "tag user_id first_seq last_seq start_time end_time n_events line".split()
+
+    def __init__(self, time: str = TRANSACTION_TIME, style: Style = Style()) -> None:
+        if unknown := style.templates.keys() - LINES.keys():
+            raise ValueError(f"there are no lines tagged {sorted(unknown)}")
+        lines = {**LINES, **style.templates}
+        values = {
+            "clock": clock_text(F.col("end_time"), style.time_zone),
+            "count": F.col("n_events"),
+            "alert_type": F.lit(rules.ALERT_TYPE),
+            "total": money(F.expr("events[0].amount + events[1].amount + events[2].amount")),
+            "method": F.lit(rules.DETECTION_METHOD),
+        }
+        by_tag = [
+            F.when(F.col("pattern") == tag, tagged(tag, render(template, **values)))
+            for tag, template in lines.items()
+            if tag != "TRANSACTION"
+        ]
+        about_match = ["user_id", "first_event.seq", "last_event.seq", "start_time", "end_time"]
+        self._alert = ["pattern", *about_match, "n_events", F.coalesce(*by_tag).alias("line")]
+        entry = render(
+            lines["TRANSACTION"],
+            clock=clock_text(F.col(time), style.time_zone),
+            count=F.lit(1),
+            amount=money(F.col("amount")),
+        )
+        about_entry = ["user_id", "seq", "seq", time, time, F.lit(1).cast("long")]
+        line = tagged("TRANSACTION", entry).alias("line")
+        self._audit = [F.lit("TRANSACTION"), *about_entry, line]
+
+    def alert_lines(self, matches: DataFrame) -> DataFrame:
+        return matches.select(self._alert).toDF(*self._COLUMNS)
+
+    def audit_lines(self, transactions: DataFrame) -> DataFrame:
+        return transactions.select(self._audit).toDF(*self._COLUMNS)
 
 
 def run_monitor(
@@ -120,8 +124,12 @@ def run_monitor(
 ) -> None:
     """Run the monitor over stored transactions, replacing the output of an earlier run."""
     transactions = read_records(spark, source, TRANSACTION, file_format)
-    lines = line_formatter(style=style)(monitor_matches(transactions), transactions)
-    write_monitor_output(lines, output)
+    formatter = LineFormatter(style=style)
+    write_monitor_output(
+        lambda: formatter.alert_lines(monitor_matches(transactions)),
+        formatter.audit_lines(transactions),
+        output,
+    )
 
 
 def monitor_job(
@@ -201,10 +209,15 @@ def backfilled_alert_job(
 def _step_writer(
     time: str, output: str, style: Style, longest_per_end: bool = False
 ) -> Callable[[Step], None]:
-    monitor_lines = line_formatter(time, style)
+    formatter = LineFormatter(time, style)
+    rule = partial(monitor_matches, time=time, longest_per_end=longest_per_end)
 
     def on_step(step: Step) -> None:
-        matches = step.new_matches(lambda settled: monitor_matches(settled, time, longest_per_end))
-        write_monitor_output(monitor_lines(matches, step.arrivals), output, step.number)
+        write_monitor_output(
+            lambda: formatter.alert_lines(step.new_matches(rule)),
+            formatter.audit_lines(step.arrivals),
+            output,
+            step.number,
+        )
 
     return on_step
