@@ -10,12 +10,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spoorwatch.llm.bit_slices import SlicedBlock, bitmaps
+from spoorwatch.llm.tables import shuffle_partitions
 from spoorwatch.sources.storage import materialize
 
 _BLOCKS = "vec_ids array<long>, least array<long>, n_bits long, slices binary"
-_HITS = "query_id long, variant long, vec_id long, score long"
+_HITS = pa.schema([(name, pa.int64()) for name in ("query_id", "variant", "vec_id", "score")])
+# A tile is where a lane of the index meets a group of queries.
+_TILE = ("lane", "group")
 
 # Pairs of query and row that are scored at once; few enough to stay in the processor's cache.
 _PAIRS_AT_ONCE = 1 << 15
@@ -50,7 +54,7 @@ def build_index(vectors: DataFrame, scale: float = 256, block_rows: int = 10_000
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, k: int = 5, block_queries: int = 4096
+    index: VectorIndex, queries: DataFrame, k: int = 5, block_queries: int = 4096, fan_out: int = 64
 ) -> DataFrame:
     """Each query's `k` highest scores: `query_id`, `rank` from 1, `vec_id` and `score`.
 
@@ -58,28 +62,33 @@ def search(
     best rows per query. Ties go to the smaller `vec_id`, and rows with the query's own id are never
     hits. Queries are rows as for `build_index`; equal ones are asked once, and different vectors
     under one id are ranked apart. Without queries or rows, the result is empty.
+
+    Neither side is broadcast. Blocks reach their tasks through shuffles, each of which copies a
+    block at most `fan_out` times, so a few queries do not leave one task to feed a large index.
     """
+    if fan_out < 2:
+        raise ValueError(f"fan_out must be at least 2, not {fan_out}")
     asked = materialize(_quantised(queries, index.scale).distinct(), "queries")
     n_groups = max(1, math.ceil(asked.count() / block_queries))
     n_lanes = max(1, index.blocks.count())
     query = F.struct("vec_id", F.xxhash64("vector").alias("variant"), "vector")
-    groups = (
-        asked.groupBy(F.expr(f"pmod(xxhash64(vec_id, vector), {n_groups}) AS group"))
-        .agg(F.collect_list(query).alias("queries"))
-        .selectExpr("*", f"explode(sequence(0L, {n_lanes - 1})) AS lane")
-    )
-    blocks = index.blocks.selectExpr(
-        "*",
-        f"pmod(xxhash64(vec_ids, slices), {n_lanes}) AS lane",
-        f"explode(sequence(0L, {n_groups - 1})) AS group",
+    group = F.expr(f"pmod(xxhash64(vec_id, vector), {n_groups}) AS group")
+    groups = asked.groupBy(group).agg(F.collect_list(query).alias("queries"))
+    blocks = index.blocks.selectExpr("*", f"pmod(xxhash64(vec_ids, slices), {n_lanes}) AS lane")
+
+    def best_of_tile(blocks: pa.Table, groups: pa.Table) -> pa.Table:
+        if len(blocks) == 0 or len(groups) == 0:
+            return _HITS.empty_table()
+        own_queries = groups["queries"][0].values
+        found = [_best_of_block(block, own_queries, k) for block in blocks.to_struct_array()]
+        return pa.Table.from_batches(found)
+
+    hits = (
+        _copied(blocks, "group", n_groups, fan_out)
+        .groupBy(*_TILE)
+        .cogroup(_copied(groups, "lane", n_lanes, fan_out).groupBy(*_TILE))
+        .applyInArrow(best_of_tile, from_arrow_schema(_HITS))
     )
-
-    def best_of_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile in batch.to_struct_array():
-                yield _best_of_tile(tile, k)
-
-    hits = blocks.join(groups, ["lane", "group"]).mapInArrow(best_of_tiles, _HITS)
     order = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
@@ -94,11 +103,20 @@ def _quantised(vectors: DataFrame, scale: float) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), vector)
 
 
-def _best_of_tile(tile: pa.StructScalar, k: int) -> pa.RecordBatch:
-    vec_ids, least = tile["vec_ids"].values.to_numpy(), tile["least"].values.to_numpy()
-    slices = np.frombuffer(tile["slices"].as_py(), "<u8")
-    block = SlicedBlock(least, slices.reshape(tile["n_bits"].as_py(), len(least), -1))
-    query_ids, variants, vectors = tile["queries"].values.flatten()
+def _copied(rows: DataFrame, column: str, count: int, fan_out: int) -> DataFrame:
+    """Each row with every number below `count` in a new column, partitioned by tile."""
+    if count > fan_out:
+        rows = _copied(rows, column, math.ceil(count / fan_out), fan_out)
+    first = f"{column} * {fan_out}" if count > fan_out else "0L"
+    numbers = F.expr(f"explode(sequence({first}, least({first} + {fan_out}, {count}) - 1))")
+    return rows.withColumn(column, numbers).repartition(shuffle_partitions(rows), *_TILE)
+
+
+def _best_of_block(stored: pa.StructScalar, asked: pa.StructArray, k: int) -> pa.RecordBatch:
+    vec_ids, least = stored["vec_ids"].values.to_numpy(), stored["least"].values.to_numpy()
+    slices = np.frombuffer(stored["slices"].as_py(), "<u8")
+    block = SlicedBlock(least, slices.reshape(stored["n_bits"].as_py(), len(least), -1))
+    query_ids, variants, vectors = asked.flatten()
     weights, own_ids = _matrix(vectors, len(least))[:, : len(least)], query_ids.to_numpy()
 
     found, step = [], max(1, _PAIRS_AT_ONCE // max(len(vec_ids), 64))
@@ -108,7 +126,7 @@ def _best_of_tile(tile: pa.StructScalar, k: int) -> pa.RecordBatch:
         found.append(hits._replace(queries=hits.queries + first))
     queries, rows, scores = map(np.concatenate, zip(*found))
     columns = [query_ids.take(queries), variants.take(queries), vec_ids[rows], scores]
-    return pa.record_batch(columns, ["query_id", "variant", "vec_id", "score"])
+    return pa.record_batch(columns, _HITS)
 
 
 def _matrix(vectors: pa.Array, least_width: int = 1) -> np.ndarray:

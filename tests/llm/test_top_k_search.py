@@ -43,6 +43,17 @@ def test_search_equals_brute_force(spark, component, k):
     assert Counter(map(tuple, found.collect())) == Counter(brute_force(rows, k))
 
 
+def test_blocks_reach_their_tiles_in_several_shuffles_and_no_broadcast(spark, capsys):
+    rng = random.Random(0)
+    rows = [(n, [rng.gauss(0, 0.2) for _ in range(4)]) for n in range(200)]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    index = build_index(vectors, block_rows=15)
+    found = search(index, vectors.where("vec_id % 5 = 0"), 5, block_queries=4, fan_out=3)
+    assert Counter(map(tuple, found.collect())) == Counter(brute_force(rows, 5))
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["empty", "only_the_query"])
 def test_nothing_to_find(spark, rows):
     vectors = spark.createDataFrame(rows, SCHEMA)
