@@ -179,6 +179,8 @@ class EventStream:
             raise RuntimeError(f"{self._checkpoint} has lost part of its content")
         # Spark offers a batch again if the job died between saving the step and committing it.
         if batch_id > progress.batch_id:
+            # The session is the stream's own copy, whose caches are too brief to be worth packing.
+            batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
             self._run_step(batch, replace(progress, batch_id=batch_id))
 
     def _run_step(

@@ -138,6 +138,14 @@ def test_a_crash_counts_no_alert_twice(spark, inbox, output, drain_and_die, job,
     assert values(table(spark, output).read(), "n_alerts") == [(2,)]
 
 
+def test_a_monitor_leaves_the_settings_of_its_session_alone(spark, inbox, output):
+    before = spark.conf.getAll
+    inbox.add_logins("F@1 F@2 F@3 S@4")
+    login_monitor.monitor_job(spark, inbox.path, output).finish()
+    assert values(read_monitor_output(spark, output), "tag") == [("ALERT",), ("SUCCESS",)]
+    assert spark.conf.getAll == before
+
+
 def test_an_interrupted_finish_is_completed_before_new_input(spark, inbox, output):
     written = []
 
