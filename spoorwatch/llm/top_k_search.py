@@ -20,6 +20,8 @@ _BLOCKS = "vec_ids array<long>, least array<long>, n_bits long, slices binary"
 _HITS = pa.schema([(name, pa.int64()) for name in ("query_id", "variant", "vec_id", "score")])
 # A tile is where a lane of the index meets a group of queries.
 _TILE = ("lane", "group")
+# Tiles are dealt by hash, which is even only if there are several to a task.
+_TILES_PER_TASK = 4
 
 # Pairs of query and row that are scored at once; few enough to stay in the processor's cache.
 _PAIRS_AT_ONCE = 1 << 15
@@ -69,8 +71,9 @@ def search(
     if fan_out < 2:
         raise ValueError(f"fan_out must be at least 2, not {fan_out}")
     asked = materialize(_quantised(queries, index.scale).distinct(), "queries")
-    n_groups = max(1, math.ceil(asked.count() / block_queries))
-    n_lanes = max(1, index.blocks.count())
+    n_queries, n_lanes = asked.count(), max(1, index.blocks.count())
+    groups_for_balance = math.ceil(_TILES_PER_TASK * shuffle_partitions(asked) / n_lanes)
+    n_groups = max(1, math.ceil(n_queries / block_queries), min(n_queries, groups_for_balance))
     query = F.struct("vec_id", F.xxhash64("vector").alias("variant"), "vector")
     group = F.expr(f"pmod(xxhash64(vec_id, vector), {n_groups}) AS group")
     groups = asked.groupBy(group).agg(F.collect_list(query).alias("queries"))
