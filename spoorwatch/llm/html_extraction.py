@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spoorwatch.llm import arrays
 from spoorwatch.llm.arrays import Strings
 from spoorwatch.llm.html_blocks import IN_ARTICLE, UNMARKED, Block, Page, parse_page
+from spoorwatch.llm.shards import FAN_OUT, Shards, Tally, census_answers
+from spoorwatch.llm.shingles import text_digest
 from spoorwatch.llm.tables import ROW, packed_row, unpacked, with_lookup
 from spoorwatch.llm.urls import host_of
 from spoorwatch.llm.words import Words
+from spoorwatch.operators.sequences import Sequences, count_so_far
+from spoorwatch.sources.storage import materialize
 
+_BATCH_BYTES = 2 << 20
+_PARSED = "blocks string, is_content binary, zone byte"
 _RESULTS = "text string, n_chars long, n_repeated_chars long, n_marked_chars long"
 
 
@@ -47,7 +57,8 @@ def extract_main_text(
     too: reader comments, rotating adverts and a host's only page repeat nothing.
 
     A host with more than `part_bytes` of pages is dealt at random into parts with a suffix array
-    each. The limits are shares of the pages, so every part sees the same boilerplate.
+    each. Their page counts of all substrings are summed by 64-bit hashes, and blocks are judged
+    against the whole host, so `part_bytes` changes no result.
 
     Pages are read whole at any length, and null or empty `html` gives an empty text. Character
     references are decoded, white space becomes single spaces, and blocks are joined by one. Equal
@@ -58,23 +69,41 @@ def extract_main_text(
         `n_chars`; and `n_repeated_chars` and `n_marked_chars`, removed by the two steps.
     """
     rows = pages.select(
-        packed_row(pages, ["html"]), host_of("url").alias("host"), F.col("html").cast("binary")
+        packed_row(pages, ["html"]),
+        host_of("url").alias("host"),
+        text_digest("html"),
+        F.col("html").cast("binary"),
     )
-    size = F.sum(F.coalesce(F.length("html"), F.lit(0)) + 256)
-    parts = rows.groupBy("host").agg(F.ceil(size / part_bytes).alias("n_parts"))
-    part = F.pmod(F.xxhash64(F.to_json(ROW), "html"), "n_parts").alias("part")
-    rows = with_lookup(rows, parts.where("n_parts > 1"), "host").select(ROW, "host", "html", part)
-
+    rows = rows.withColumn("ticket", F.xxhash64(F.to_json(ROW), "digest"))
+    rows = rows.withColumn("page", F.struct("host", "digest"))
     schema = StructType([rows.schema[ROW], *StructType.fromDDL(_RESULTS)])
-    texts = rows.groupBy("host", "part").applyInArrow(lambda own: _extract(own, rules), schema)
+
+    hosts, copied = _large_hosts(rows, part_bytes)
+    rows = with_lookup(rows, hosts, "host")
+    # Pages without a host are not compared, so any groups will do for them.
+    whole = _parsed(rows.where("n_parts IS NULL OR nvl(host, '') = ''"), _shard())
+    texts = whole.groupBy("host", "shard").applyInArrow(lambda own: _extract(own, rules), schema)
+    if n_shards := hosts.where("host != ''").agg(F.max("end_shard")).first()[0]:
+        dealt = with_lookup(rows.where("n_parts > 1 AND host != ''"), copied, "page")
+        texts = texts.union(_extract_in_parts(dealt, n_shards, rules, schema))
     return unpacked(texts, *schema.names[1:])
 
 
 def page_support(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
     """For each token, the most pages that share a substring of `length` tokens which covers it.
 
-    `pages` has each token's page, ascending, and each page ends in a token of its own. Suffixes are
-    sorted by prefix doubling as deep as `length`; those that tie are a substring's occurrences.
+    `pages` has each token's page, ascending, and each page ends in a token of its own.
+    """
+    return _covering(_page_counts(tokens, pages, length, np.ones(len(tokens), bool)), length)
+
+
+def _page_counts(
+    tokens: np.ndarray, pages: np.ndarray, length: int, is_counted: np.ndarray
+) -> np.ndarray:
+    """For each token, how many counted pages hold the `length` tokens that begin with it.
+
+    Suffixes are sorted by prefix doubling as deep as `length`; those that tie are a substring's
+    occurrences.
     """
     ranks, depth = tokens.astype(np.int64), 1
     while depth < length:
@@ -87,68 +116,213 @@ def page_support(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarr
     starts, sizes = arrays.runs(ranks[suffixes])
     is_new_page = arrays.changes(pages[suffixes])
     is_new_page[starts] = True
-    support = np.zeros(len(tokens) + length - 1, np.int32)
-    support[suffixes + length - 1] = np.repeat(np.add.reduceat(is_new_page, starts), sizes)
-    return arrays.sliding(np.maximum, support, length)
+    counts = np.zeros(len(tokens), np.int64)
+    counts[suffixes] = np.repeat(np.add.reduceat(is_new_page & is_counted[suffixes], starts), sizes)
+    return counts
 
 
-def _extract(rows: pa.Table, rules: Boilerplate) -> pa.Table:
-    numbers, sources = Strings.of(rows["html"]).distinct()
-    pages = [parse_page(source.decode(errors="replace")) for source in sources.to_pylist()]
-    blocks = [block for page in pages for block in page.blocks]
-    n_blocks = np.array([len(page.blocks) for page in pages])
-    page_of, sizes = arrays.owners(n_blocks), np.array([len(block.text) for block in blocks], int)
-
-    def chars(chosen: np.ndarray) -> np.ndarray:
-        return np.bincount(page_of, sizes * chosen, len(pages)).astype(np.int64)
-
-    is_content = np.array([_is_content(b, page) for page in pages for b in page.blocks], bool)
-    is_repeated = np.zeros(len(blocks), bool)
-    if rows["host"][0].as_py() and blocks:
-        is_unmarked = np.array([page.zone == UNMARKED for page in pages])
-        is_repeated = _boilerplate(blocks, n_blocks, is_content, is_unmarked[page_of], rules)
-
-    is_kept, offsets = is_content & ~is_repeated, arrays.offsets_of(n_blocks)
-    texts = [
-        " ".join(block.text for block, kept in zip(page.blocks, is_kept[first:]) if kept)
-        for page, first in zip(pages, offsets)
-    ]
-    return pa.table(
-        {
-            ROW: rows[ROW],
-            "text": pa.array(texts, pa.string()).take(numbers),
-            "n_chars": np.array([len(text) for text in texts])[numbers],
-            "n_repeated_chars": chars(is_repeated)[numbers],
-            "n_marked_chars": chars(~is_repeated & ~is_content)[numbers],
-        }
+def _covering(counts: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the greatest count among the substrings that cover it."""
+    return arrays.sliding(np.maximum, np.pad(counts, (length - 1, 0)), length)
+
+
+def _large_hosts(rows: DataFrame, part_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The hosts that need several parts, and those of their pages that may lie in more than one.
+
+    Such a host has `n_pages` different pages, and the `n_parts` shards below `end_shard`. Such a
+    page is counted where the row with its `first_ticket` is.
+    """
+    size = F.sum(F.coalesce(F.length("html"), F.lit(0)) + 256).alias("size")
+    tickets = F.min("ticket").alias("first_ticket"), F.max("ticket").alias("last_ticket")
+    pages = materialize(rows.groupBy("host", "digest").agg(size, *tickets), "pages")
+    n_parts = F.ceil(F.sum("size") / part_bytes).alias("n_parts")
+    hosts = pages.groupBy("host").agg(n_parts, F.count("*").alias("n_pages")).where("n_parts > 1")
+    hosts = materialize(hosts, "hosts")
+    copied = pages.where("first_ticket < last_ticket").join(hosts, "host", "semi")
+
+    named = hosts.selectExpr("*", "host IS NULL AS is_last", "nvl(host, '') AS name")
+    parts_so_far = count_so_far()._replace(value="n_parts")
+    numbered = Sequences.of(named, [], ["is_last", "name"]).running(end_shard=parts_so_far).rows
+    return (
+        numbered.select(*hosts.columns, "end_shard"),
+        copied.select(F.struct("host", "digest").alias("page"), "first_ticket"),
     )
 
 
-def _boilerplate(
-    blocks: list[Block],
-    n_blocks: np.ndarray,
-    is_content: np.ndarray,
-    is_unmarked: np.ndarray,
-    rules: Boilerplate,
-) -> np.ndarray:
-    """Whether each block is repeated too often, given how many blocks each page has."""
-    words = Words.of(Strings.of(pa.array([f"<{block.tag}> {block.text}" for block in blocks])))
-    numbers, vocabulary = words.strings.distinct()
-    n_pages, page_offsets = len(n_blocks), words.offsets[arrays.offsets_of(n_blocks)]
-    tokens = np.insert(numbers, page_offsets[1:], len(vocabulary) + np.arange(n_pages))
-    by_token = page_support(tokens, arrays.owners(np.diff(page_offsets) + 1), rules.min_tokens)
-    by_token = np.delete(by_token, page_offsets[1:] + np.arange(n_pages))
-    sizes, page_of = np.diff(words.offsets), arrays.owners(n_blocks)
-    support = _quantiles(by_token, sizes, 1 - rules.coverage)
-
-    is_sitewide = support >= max(rules.sitewide_pages, rules.sitewide_share * n_pages)
-    # A host that repeats most of its content everywhere holds copies of one article.
-    is_sitewide &= 3 * sizes[is_content & is_sitewide].sum() < 2 * sizes[is_content].sum()
-    own_sizes = sizes * (is_content & ~is_sitewide)
-    n_own = np.bincount(page_of, own_sizes, n_pages).astype(np.int64)
-    n_copies = _quantiles(np.repeat(support, own_sizes), n_own, 0.25)[page_of]
-    is_shared = support >= max(2, rules.share * n_pages)
-    return is_sitewide | is_shared & (~is_content | is_unmarked & (support >= 2 * n_copies))
+def _shard() -> Column:
+    return F.expr("end_shard - 1 - pmod(ticket, n_parts)").alias("shard")
+
+
+def _parsed(rows: DataFrame, *carried: Column | str) -> DataFrame:
+    """Replace `html` by its `blocks`, a line each, a byte `is_content` for each, and its `zone`."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.small_batches(batches, "html", _BATCH_BYTES):
+            numbers, sources = Strings.of(batch["html"]).distinct()
+            pages = [parse_page(source.decode(errors="replace")) for source in sources.to_pylist()]
+            blocks = ["".join(f"<{b.tag}> {b.text}\n" for b in page.blocks) for page in pages]
+            is_content = [bytes(_is_content(b, page) for b in page.blocks) for page in pages]
+            yield (
+                batch.drop_columns("html")
+                .append_column("blocks", pa.array(blocks, pa.string()).take(numbers))
+                .append_column("is_content", pa.array(is_content, pa.binary()).take(numbers))
+                .append_column("zone", pa.array([p.zone for p in pages], pa.int8()).take(numbers))
+            )
+
+    rows = rows.select(ROW, "host", "digest", "html", *carried)
+    schema = StructType([*rows.drop("html").schema, *StructType.fromDDL(_PARSED)])
+    return rows.mapInArrow(parse, schema)
+
+
+def _extract(rows: pa.Table, rules: Boilerplate) -> pa.Table:
+    part = _Part(rows, rules)
+    if not part.host or not part.blocks:
+        return part.texts(np.zeros(len(part.blocks), bool))
+    support, n_pages = part.own_support(), len(part.n_blocks)
+    holds_copies = part.sitewide_excess(support, n_pages) >= 0
+    return part.texts(part.boilerplate(support, n_pages, holds_copies))
+
+
+def _extract_in_parts(
+    rows: DataFrame, n_shards: int, rules: Boilerplate, schema: StructType
+) -> DataFrame:
+    """`_extract` for hosts in several shards, each of its counts summed over the whole host."""
+    is_counted = F.expr("nvl(ticket = first_ticket, true)").alias("is_counted")
+    tag_bits = 64 - n_shards.bit_length()
+    shards = Shards(_parsed(rows, _shard(), "n_pages", is_counted), n_shards, FAN_OUT, tag_bits)
+
+    def keys(part: _Part) -> np.ndarray:
+        # Nothing compares the text again, so a key keeps all the bits that its bucket leaves.
+        hashes = part.window_hashes()
+        return (arrays.scrambled(hashes) % n_shards) << tag_bits | hashes >> (64 - tag_bits)
+
+    def report(own: pa.Table) -> Tally:
+        part = _Part(own, rules)
+        distinct, first = np.unique(keys(part), return_index=True)
+        return Tally(distinct, part.window_counts()[first])
+
+    def informed(own: pa.Table, told: pa.Table) -> tuple[_Part, np.ndarray, int]:
+        part = _Part(own, rules)
+        counts = census_answers(told)[np.unique(keys(part), return_inverse=True)[1]]
+        return part, part.support(counts), own["n_pages"][0].as_py()
+
+    def weigh(own: pa.Table, told: pa.Table) -> pa.Table:
+        excess = [_Part.sitewide_excess(*informed(own, told))] if len(own) else []
+        place = own.select(["host", "shard"])[:1]
+        return place.append_column("excess", pa.array(excess, pa.int64()))
+
+    def judge(own: pa.Table, told: pa.Table) -> pa.Table:
+        if not len(own):
+            return to_arrow_schema(schema).empty_table()
+        part, support, n_pages = informed(own, told)
+        holds_copies = told["holds_copies"].drop_null()[0].as_py()
+        return part.texts(part.boilerplate(support, n_pages, holds_copies))
+
+    counts = shards.census(report, lambda windows: windows.counts)
+    verdicts = shards.visit(counts, weigh, "host string, shard long, excess long").selectExpr(
+        "shard", "sum(excess) OVER (PARTITION BY host) >= 0 AS holds_copies"
+    )
+    return shards.visit(counts.unionByName(verdicts, allowMissingColumns=True), judge, schema)
+
+
+class _Part:
+    """The blocks and tokens of the different pages among some rows of one host."""
+
+    def __init__(self, rows: pa.Table, rules: Boilerplate) -> None:
+        self.rows, self.rules, self.host = rows, rules, rows["host"][0].as_py()
+        self.numbers, _ = Strings.of(rows["digest"]).distinct()
+        first_rows = np.unique(self.numbers, return_index=True)[1]
+        pages = rows.select(["blocks", "is_content", "zone"]).take(first_rows)
+        self.blocks = "".join(pages["blocks"].to_pylist()).split("\n")[:-1]
+        flags = Strings.of(pages["is_content"])
+        self.is_content, self.n_blocks = flags.data.astype(bool), flags.lengths
+        self.page_of = arrays.owners(self.n_blocks)
+        self.is_unmarked = (pages["zone"].to_numpy() == UNMARKED)[self.page_of]
+
+        self.words = Words.of(Strings.of(pa.array(self.blocks, pa.string())))
+        self.sizes = np.diff(self.words.offsets)
+        self.page_offsets = self.words.offsets[flags.offsets]
+        # Where the substrings of `min_tokens` begin that lie within one page.
+        n_windows = np.maximum(np.diff(self.page_offsets) - rules.min_tokens + 1, 0)
+        self.windows = arrays.ranges(self.page_offsets[:-1], n_windows)
+
+    def own_support(self) -> np.ndarray:
+        """Each block's support among these pages."""
+        tokens, pages, ends = self._stream()
+        return self._by_block(np.delete(page_support(tokens, pages, self.rules.min_tokens), ends))
+
+    def window_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each window and the host."""
+        values = np.pad(self.words.values(), (0, self.rules.min_tokens))
+        hashes = arrays.window_hashes(values, self.rules.min_tokens)[self.windows]
+        return arrays.scrambled(hashes ^ xxhash.xxh3_64_intdigest(self.host.encode()))
+
+    def window_counts(self) -> np.ndarray:
+        """For each window, how many of the pages that are counted in this part hold it."""
+        tokens, pages, ends = self._stream()
+        is_counted = np.bincount(self.numbers, self.rows["is_counted"].to_numpy()) > 0
+        counts = _page_counts(tokens, pages, self.rules.min_tokens, is_counted[pages])
+        return np.delete(counts, ends)[self.windows]
+
+    def support(self, window_counts: np.ndarray) -> np.ndarray:
+        """Each block's support, given how many pages of the host hold each window."""
+        counts = np.ones(self.page_offsets[-1], np.int64)
+        counts[self.windows] = window_counts
+        return self._by_block(_covering(counts, self.rules.min_tokens))
+
+    def sitewide_excess(self, support: np.ndarray, n_pages: int) -> int:
+        """By how many thirds of a token the site-wide content exceeds two thirds of all content.
+
+        A host that repeats that much of its content everywhere holds copies of one article.
+        """
+        sizes = self.sizes * self.is_content
+        return int(3 * sizes[self._is_sitewide(support, n_pages)].sum() - 2 * sizes.sum())
+
+    def boilerplate(self, support: np.ndarray, n_pages: int, holds_copies: bool) -> np.ndarray:
+        """Whether each block is repeated too often for a host of `n_pages` different pages."""
+        is_sitewide = self._is_sitewide(support, n_pages) & (not holds_copies)
+        own_sizes = self.sizes * (self.is_content & ~is_sitewide)
+        n_own = np.bincount(self.page_of, own_sizes, len(self.n_blocks)).astype(np.int64)
+        n_copies = _quantiles(np.repeat(support, own_sizes), n_own, 0.25)[self.page_of]
+        is_shared = support >= max(2, self.rules.share * n_pages)
+        is_foreign = ~self.is_content | self.is_unmarked & (support >= 2 * n_copies)
+        return is_sitewide | is_shared & is_foreign
+
+    def texts(self, is_repeated: np.ndarray) -> pa.Table:
+        """The result for each row."""
+        blocks = [block.partition(" ")[2] for block in self.blocks]
+        sizes = np.array([len(block) for block in blocks], int)
+
+        def chars(chosen: np.ndarray) -> np.ndarray:
+            return np.bincount(self.page_of, sizes * chosen, len(self.n_blocks)).astype(np.int64)
+
+        is_kept = self.is_content & ~is_repeated
+        texts = [
+            " ".join(compress(blocks[first:end], is_kept[first:end]))
+            for first, end in pairwise(arrays.offsets_of(self.n_blocks))
+        ]
+        return pa.table(
+            {
+                ROW: self.rows[ROW],
+                "text": pa.array(texts, pa.string()).take(self.numbers),
+                "n_chars": np.array([len(text) for text in texts])[self.numbers],
+                "n_repeated_chars": chars(is_repeated)[self.numbers],
+                "n_marked_chars": chars(~is_repeated & ~self.is_content)[self.numbers],
+            }
+        )
+
+    def _stream(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens with one of its own after each page, their pages, and where the pages end."""
+        numbers, vocabulary = self.words.strings.distinct()
+        pages, ends = np.arange(len(self.n_blocks)), self.page_offsets[1:]
+        tokens = np.insert(numbers, ends, len(vocabulary) + pages)
+        return tokens, arrays.owners(np.diff(self.page_offsets) + 1), ends + pages
+
+    def _by_block(self, by_token: np.ndarray) -> np.ndarray:
+        return _quantiles(by_token, self.sizes, 1 - self.rules.coverage)
+
+    def _is_sitewide(self, support: np.ndarray, n_pages: int) -> np.ndarray:
+        return support >= max(self.rules.sitewide_pages, self.rules.sitewide_share * n_pages)
 
 
 def _quantiles(values: np.ndarray, sizes: np.ndarray, share: float) -> np.ndarray:

@@ -44,11 +44,15 @@ class Tally(NamedTuple):
 
 
 class Shards(NamedTuple):
-    """Rows with a `shard` number below `count`, which depends on the row's content alone."""
+    """Rows with a `shard` number below `count`, which depends on the row's content alone.
+
+    The keys of their census have a bucket number below `count`, followed by `tag_bits` bits.
+    """
 
     rows: DataFrame
     count: int
     fan_out: int
+    tag_bits: int = 32
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], count: int, fan_out: int = FAN_OUT) -> Shards:
@@ -58,7 +62,10 @@ class Shards(NamedTuple):
         """The fewest hops, of even fan-out, after which all shards have been heard."""
         n_hops = next(n for n in range(1, 64) if self.fan_out**n >= self.count)
         radix = next(r for r in range(1, self.fan_out + 1) if r**n_hops >= self.count)
-        return [Hop(n == 1, radix**n, radix ** (n_hops - n)) for n in range(1, n_hops + 1)]
+        return [
+            Hop(n == 1, radix**n, radix ** (n_hops - n), self.tag_bits)
+            for n in range(1, n_hops + 1)
+        ]
 
     def census(
         self, report: Callable[[pa.Table], Tally], conclude: Callable[[Tally], np.ndarray]
@@ -109,10 +116,11 @@ class Hop(NamedTuple):
     is_first: bool
     n_shards: int
     n_buckets: int
+    tag_bits: int = 32
 
     def send(self, sender: int, tally: Tally) -> pa.Table:
         """Divide a tally among the receivers."""
-        digits = (tally.keys >> 32).astype(np.int64) // self.n_buckets
+        digits = (tally.keys >> self.tag_bits).astype(np.int64) // self.n_buckets
         starts, _ = runs(digits)
         offsets = np.append(starts, len(digits))
         packed = {
@@ -147,7 +155,7 @@ class Hop(NamedTuple):
 
     def _types(self) -> tuple[type, type, type]:
         # On the last hop the receiver is the bucket, which leaves only the tag of a key to send.
-        keys = np.uint32 if self.n_buckets == 1 else np.uint64
+        keys = np.uint32 if self.n_buckets == 1 and self.tag_bits <= 32 else np.uint64
         return keys, np.uint32, np.uint16 if self.is_first else np.int64
 
 

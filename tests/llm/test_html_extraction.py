@@ -54,6 +54,26 @@ def test_repeats_reveal_boilerplate_that_no_markup_names(spark, wrapper, part_by
     assert texts_of(spark, pages, part_bytes=part_bytes) == expected
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 20, 6000, 700])
+def test_pages_are_judged_against_their_whole_host_at_any_part_size(spark, part_bytes):
+    rng = random.Random(2)
+    advert, copied, notice = prose(rng, 12), prose(rng, 50), prose(rng, 30)
+    cases = []
+    for n in range(40):
+        body, story = prose(rng, 60), prose(rng, 600 if n < 3 else 8)
+        cases.append(("rare", f"<div>{advert}</div>" * (n < 3) + f"<p>{body}", body))
+        # Only the three long stories show that this host is more than copies of its notice.
+        cases.append(("uneven", f"<article><p>{notice}<h2>{story}", story))
+    cases += [("editions", f"<article><p>{copied}<p>no {n}", f"{copied} no {n}") for n in range(20)]
+    # Equal pages count once wherever they lie, and other hosts do not count at all.
+    cases += [("rare", f"<p>{copied}<div>{NOTICE}", f"{copied} {NOTICE}")] * 20
+    cases += [("rare", f"<div>{advert}</div><p>{notice}", notice)] * 20
+    cases += [("editions", f"<div>{advert}</div><p>{notice}", f"{advert} {notice}")]
+    cases += [("blank", None, ""), ("blank", "", ""), ("blank", "hi", "hi")] * 4
+    pages = [(f"http://{host}/", page) for host, page, _ in cases]
+    assert texts_of(spark, pages, part_bytes=part_bytes) == [text for *_, text in cases]
+
+
 def test_articles_keep_what_they_share_with_a_few_others_or_as_copies(spark):
     rng = random.Random(1)
     quote, copied = prose(rng, 20), prose(rng, 50)
