@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from spoorwatch.llm import arrays
 from spoorwatch.llm.arrays import Strings
-from spoorwatch.llm.html_blocks import IN_ARTICLE, UNMARKED, Block, Page, parse_page
+from spoorwatch.llm.html_blocks import IN_ARTICLE, Block, Page, parse_page
 from spoorwatch.llm.shards import FAN_OUT, Shards, Tally, census_answers
 from spoorwatch.llm.shingles import text_digest
 from spoorwatch.llm.tables import ROW, packed_row, unpacked, with_lookup
@@ -35,8 +35,8 @@ class Boilerplate(NamedTuple):
 
     A block's *support* is the number of the host's pages that share, for `coverage` of its tokens,
     substrings of `min_tokens` or more. It is boilerplate with a support of two pages and `share` of
-    them all. Articles quote and copy each other, so inside a marked one it takes `sitewide_pages`
-    and `sitewide_share`, and on a page that marks none, also twice the support of its own text.
+    them all. Articles quote and copy each other, so inside <article> it takes `sitewide_pages`
+    and `sitewide_share`, and on a page without one, also twice the support of its own text.
     """
 
     min_tokens: int = 6
@@ -237,7 +237,8 @@ class _Part:
         flags = Strings.of(pages["is_content"])
         self.is_content, self.n_blocks = flags.data.astype(bool), flags.lengths
         self.page_of = arrays.owners(self.n_blocks)
-        self.is_unmarked = (pages["zone"].to_numpy() == UNMARKED)[self.page_of]
+        # <main> often wraps more than the article, so it vouches for none of its blocks.
+        self.is_unmarked = (pages["zone"].to_numpy() != IN_ARTICLE)[self.page_of]
 
         self.words = Words.of(Strings.of(pa.array(self.blocks, pa.string())))
         self.sizes = np.diff(self.words.offsets)

@@ -83,6 +83,19 @@ def test_articles_keep_what_they_share_with_a_few_others_or_as_copies(spark):
     assert texts_of(spark, pages) == [" ".join(body) for _, body in bodies]
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 20, 4000], ids=["whole_host", "host_in_parts"])
+def test_main_does_not_shelter_repeats_but_copied_stories_stay(spark, part_bytes):
+    rng = random.Random(3)
+    adverts = [prose(rng, 12) for _ in range(2)]
+    stories = [prose(rng, 60) for _ in range(20)]
+    stories += stories[:1] * 2
+    pages = [
+        ("http://a/", f"<main><div>{adverts[n % 2]}</div><p>{story}</main><!-- {n} -->")
+        for n, story in enumerate(stories)
+    ]
+    assert texts_of(spark, pages, part_bytes=part_bytes) == stories
+
+
 def test_markup(spark):
     cases = {
         None: "",
