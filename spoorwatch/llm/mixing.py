@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spoorwatch.llm.tables import ROW, packed_row, unpacked, with_lookup
+from spoorwatch.llm.tables import ROW, map_rows, packed_row, unpacked, with_lookup
 from spoorwatch.llm.words import WORD, word_count
 from spoorwatch.operators.sequences import Sequences, count_so_far
 from spoorwatch.sources.storage import materialize
@@ -15,8 +16,6 @@ from spoorwatch.sources.storage import materialize
 # Adds a column `weight` to a table of `source` and `source_size`.
 Weights = Callable[[DataFrame], DataFrame]
 
-# How many documents after the last one that fits are tried for the gap it leaves.
-_TOP_UP_CANDIDATES = 64
 # Tickets are first summed up in buckets by this many leading bits.
 _BUCKET_BITS = 8
 
@@ -46,7 +45,8 @@ def mix_plan(
 
     The sources divide `share` times all words among them by `water_fill`. Each document is taken
     for the whole epochs of its source, and a seeded random choice of them once more, up to the
-    source's target. The choice depends on the rows alone, not on their order or partitions.
+    source's target. Documents too long for what is left of it are passed over, until it is met or
+    none fits. The choice depends on the rows alone, not on their order or partitions.
 
     Size is the number of words of the whole text. A document of size 0, such as a null text, is not
     taken. The null source is a source like any other. Repeated rows each count, and rows equal in
@@ -117,67 +117,67 @@ def _planned(
         .withColumn("epochs", F.expr("floor(target / greatest(source_size, 1))"))
     )
     quotas = sources.selectExpr("key", "target - epochs * source_size AS quota")
-    plans = sources.join(_draw(_near_cutoff(tickets, quotas)), "key", "left")
-    is_drawn = "ticket < cutoff OR array_contains(top_up, ticket)"
+    tickets = tickets.where("size > 0")
+    cutoffs = materialize(_cutoffs(tickets, quotas), "cutoffs")
+    rows = with_lookup(rows, sources.join(cutoffs, "key", "left"), "key")
+    rows = rows.withColumn("draw", F.struct(F.xxhash64("key").alias("key_hash"), "ticket"))
+    is_drawn = "ticket < cutoff OR tops_up"
     copies = F.expr(f"if(has_words, epochs + if({is_drawn}, 1, 0), 0)")
-    return with_lookup(rows, plans, "key").withColumn("copies", copies)
+    return with_lookup(rows, _top_ups(tickets, cutoffs), "draw").withColumn("copies", copies)
 
 
-def _near_cutoff(tickets: DataFrame, quotas: DataFrame) -> DataFrame:
-    """The tickets of the few buckets in which a source's quota runs out, and the `quota` left.
+def _cutoffs(tickets: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Per source, the first ticket that exceeds its `quota` as `cutoff`, and the `gap` before it.
 
-    Only these have to be sorted.
+    Tossing a coin for each document would miss the quota by the size of a few long documents. Only
+    the bucket in which the quota runs out has to be sorted.
     """
-    tickets = tickets.where("size > 0")
     tickets = tickets.withColumn("bucket", F.shiftright("ticket", 64 - _BUCKET_BITS))
-    in_order = Window.partitionBy("key").orderBy("bucket")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     margins = (
         tickets.groupBy("key", "bucket")
-        .agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
-        .withColumn("filled", F.sum("size").over(in_order))
+        .agg(F.sum("size").alias("size"))
+        .withColumn("filled", F.sum("size").over(Window.partitionBy("key").orderBy("bucket")))
         .join(quotas, "key")
-        .where("filled > quota AND quota > 0")
-        .withColumn("n_candidates", F.sum("n_rows").over(earlier) - F.first("n_rows").over(earlier))
-        .where(f"nvl(n_candidates, 0) < {_TOP_UP_CANDIDATES}")
-        .groupBy("key")
-        .agg(
-            F.min("bucket").alias("first"),
-            F.max("bucket").alias("last"),
-            F.expr("max(quota - filled + size) AS quota"),
-        )
+        .where("filled > quota AND filled - size <= quota AND quota > 0")
+        .selectExpr("key", "bucket AS last", "quota - filled + size AS quota")
     )
-    near = with_lookup(tickets, margins, "key").where("bucket BETWEEN first AND last")
+    near = with_lookup(tickets, margins, "key").where("bucket = last")
     near = near.groupBy("key", "quota", "ticket").agg(F.sum("size").alias("size"))
-    return materialize(near, "tickets")
-
-
-def _draw(tickets: DataFrame) -> DataFrame:
-    """Per source, the tickets that fill its `quota`: all below `cutoff`, and those in `top_up`.
-
-    Tossing a coin for each document would miss the quota by the size of a few long documents.
-    """
+    in_order = Sequences.of(materialize(near, "tickets"), ["key"], ["ticket"])
     size_so_far = count_so_far()._replace(value="size")
-    in_order = Sequences.of(tickets, ["key"], ["ticket"])
     beyond = in_order.running(filled=size_so_far).rows.where("filled > quota")
-    place = F.row_number().over(Window.partitionBy("key").orderBy("ticket"))
-    nearest = beyond.withColumn("place", place).where(F.col("place") <= _TOP_UP_CANDIDATES)
-    draws = nearest.groupBy("key").agg(
-        F.min("ticket").alias("cutoff"),
-        F.expr("max(quota - filled + size) AS gap"),
-        F.expr("sort_array(collect_list(struct(ticket, size))) AS candidates"),
+    return beyond.groupBy("key").agg(
+        F.min("ticket").alias("cutoff"), F.expr("max(quota - filled + size) AS gap")
     )
-    state = F.expr("struct(gap, cast(array() AS array<bigint>) AS taken)")
-    # First whatever still fits, then a document that overshoots by less than the gap left.
-    return draws.select("key", "cutoff", _fill(_fill(state, 1), 2)["taken"].alias("top_up"))
 
 
-def _fill(start: Column, gaps_allowed: int) -> Column:
-    def consider(state: Column, candidate: Column) -> Column:
-        gap, taken, size = state["gap"], state["taken"], candidate["size"]
-        fits = (size <= gaps_allowed * gap) & ~F.array_contains(taken, candidate["ticket"])
-        taken = F.array_append(taken, candidate["ticket"])
-        after = F.struct((gap - size).alias("gap"), taken.alias("taken"))
-        return F.when(fits, after).otherwise(state)
-
-    return F.aggregate("candidates", start, consider)
+def _top_ups(tickets: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Each `draw`, a source's hash and a ticket from its cutoff on, that `tops_up` the source."""
+    later = with_lookup(tickets, cutoffs, "key").where("ticket >= cutoff AND size <= 2 * gap")
+    later = later.groupBy("key", "gap", "ticket").agg(F.sum("size").alias("size"))
+    by_size = Sequences.of(materialize(later, "tickets"), ["key", "size"], ["ticket"])
+    # Of one size, only the first gap / size can fit and the next can overshoot. What a task reads
+    # thus depends on the gap, however large the source is.
+    candidates = (
+        by_size.running(place=count_so_far())
+        .rows.where("(place - 1) * size <= gap")
+        .selectExpr("xxhash64(key) AS key_hash", "gap", "ticket", "size")
+        .repartition("key_hash")
+        .sortWithinPartitions("key_hash", "ticket")
+    )
+    taken = map_rows(candidates, _fill, "key_hash long, ticket long")
+    return taken.selectExpr("struct(key_hash, ticket) AS draw", "true AS tops_up")
+
+
+def _fill(candidates: Iterator[tuple]) -> Iterator[tuple]:
+    """First whatever still fits, then a document that overshoots by no more than the gap left."""
+    for (key_hash, gap), own in groupby(candidates, lambda row: row[:2]):
+        first_passed = {}
+        for *_, ticket, size in own:
+            if size <= gap:
+                gap -= size
+                yield key_hash, ticket
+            else:
+                first_passed.setdefault(size, ticket)
+        if close := [ticket for size, ticket in first_passed.items() if size <= 2 * gap]:
+            yield key_hash, min(close)

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from spoorwatch.llm.mixing import cycled_weights, mix, mix_plan, named_weights, water_fill
 from spoorwatch.llm.queries import source_mix
@@ -53,6 +54,16 @@ def test_sources_reach_their_targets_however_rows_are_laid_out(docs, split_keys_
     assert Counter(again) == Counter(plan)
 
 
+def test_short_documents_fill_the_gap_before_a_very_long_one(spark):
+    # The long document gets an id that puts it 60% of the way along the draw.
+    ticket = F.xxhash64(F.lit(0), "id", F.repeat(F.lit("long "), 100_000))
+    long_id = spark.range(1000, 1200).orderBy(F.abs(ticket / 2.0**64 - 0.1)).first().id
+    rows = [(doc_id, "word " * 100, None, "a") for doc_id in range(1000)]
+    docs = spark.createDataFrame([*rows, (long_id, "long " * 100_000, None, "a")], DOCUMENT)
+    plan = mix_plan(docs, cycled_weights([1]), share=1.5).collect()
+    assert sum(row.taken for row in plan) == plan[0].target == 300_000
+
+
 def test_the_seed_chooses_the_fraction(docs):
     first, second = (
         {row.doc_id for row in mix(docs, named_weights({"a": 1}), 0.03, seed=seed).collect()}
