@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spoorwatch.llm import quantile_sketch
@@ -22,19 +22,21 @@ from spoorwatch.sources.storage import materialize
 class Signal(NamedTuple):
     """A ratio, in SQL over the counts of `text_counts`, that can be too low, too high or both.
 
-    `least_spread` stands in for the interquartile range where the peers are nearly all alike, as
-    when most have no symbol at all, so that a small difference does not count as an outlier.
+    Junk can fill a group's tail, and must not widen its own fence. So tails are measured within a
+    first, wide fence, whose spread is at least `junk_spread`. No tail moves a threshold beyond it.
+    `least_spread` is the spread of peers that are all alike; the default suits a share.
     """
 
     name: str
     ratio: str
-    least_spread: float
+    junk_spread: float
     rejects_low: bool = False
     rejects_high: bool = True
+    least_spread: float = 0.01
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars / n_words", 0.6, rejects_low=True),
+    Signal("word_length", "word_chars / n_words", 0.6, rejects_low=True, least_spread=0.6),
     Signal("symbols", "n_symbols / n_words", 0.05),
     Signal("letters", "n_letters / word_chars", 0.09, rejects_low=True, rejects_high=False),
     Signal("capitals", "n_capitals / word_chars", 0.1),
@@ -48,9 +50,12 @@ class Rules(NamedTuple):
 
     Attributes:
         min_words, max_repeat_percent: the base rules. What fails them does not shape a threshold.
-        fence: how many interquartile ranges beyond its peers' quartile a signal may lie.
+        fence: how many spreads beyond its peers' quartile a signal may lie. The spread is the reach
+            of their tail on that side, or their interquartile range if that is more.
         min_peers: a source with fewer documents in a language is held against the whole language,
             and a language with fewer against the whole corpus. Below that, only base rules apply.
+        tail: a tail reaches from the quartile to where this share of the peers, and at least one,
+            is left. It is the language's or corpus's where there are fewer than `min_tail_peers`.
     """
 
     min_words: int = 50
@@ -58,6 +63,8 @@ class Rules(NamedTuple):
     fence: float = 3.0
     min_peers: int = 30
     signals: Sequence[Signal] = SIGNALS
+    tail: float = 0.01
+    min_tail_peers: int = 300
 
 
 def quality_verdicts(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -117,25 +124,49 @@ def thresholds(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     groups, choices = sketches.select(own).distinct(), []
     for keys in (own, ["lang", "signal"], ["signal"]):
-        merged = quantile_sketch.merge(sketches, keys)
-        quartiles = quantile_sketch.quantiles(merged, keys, first=0.25, third=0.75)
-        choices.append(f"by_{len(keys)}_keys")
-        enough = quartiles.where(F.col("n_values") >= rules.min_peers).select(
-            F.struct(keys).alias("key"), F.struct("first", "third").alias(choices[-1])
-        )
-        groups = groups.withColumn("key", F.struct(keys)).join(enough, "key", "left")
-
-    def setting(field: str) -> Column:
-        cases = [F.when(F.col("signal") == s.name, getattr(s, field)) for s in rules.signals]
-        return F.coalesce(*cases)
+        shapes = _shapes(quantile_sketch.merge(sketches, keys), keys, rules)
+        choices.append(F.col(name := f"by_{len(keys)}_keys"))
+        shapes = shapes.withColumnRenamed("shape", name)
+        groups = groups.withColumn("key", F.struct(keys)).join(shapes, "key", "left")
 
     peers = F.coalesce(*choices)
-    margin = rules.fence * F.greatest(peers["third"] - peers["first"], setting("least_spread"))
+    large = [F.when(choice["n_peers"] >= rules.min_tail_peers, choice) for choice in choices]
+    tails = F.coalesce(*large, choices[-1])
+    resolution = 2 * quantile_sketch.RELATIVE_ERROR * peers["third"]
+    least = F.greatest(peers["third"] - peers["first"], resolution, _setting(rules, "least_spread"))
+    below, above = (
+        rules.fence * F.greatest(F.least(tails[side], _setting(rules, "junk_spread")), least)
+        for side in ("below", "above")
+    )
     return groups.select(
         *own,
-        F.when(setting("rejects_low"), peers["first"] - margin).alias("low"),
-        F.when(setting("rejects_high"), peers["third"] + margin).alias("high"),
+        F.when(_setting(rules, "rejects_low"), peers["first"] - below).alias("low"),
+        F.when(_setting(rules, "rejects_high"), peers["third"] + above).alias("high"),
+    )
+
+
+def _shapes(sketches: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
+    """The `shape` of each `key` with enough peers: its quartiles, and how far its tails reach."""
+    sketches = sketches.select(F.struct(keys).alias("key"), "signal", "bucket", "count")
+    quartiles = quantile_sketch.quantiles(sketches, ["key"], first=0.25, third=0.75)
+    quartiles = quartiles.withColumnRenamed("n_values", "n_peers")
+    first, third = F.col("first"), F.col("third")
+    margin = rules.fence * F.greatest(third - first, _setting(rules, "junk_spread"))
+    plausible = (
+        sketches.join(quartiles.where(F.col("n_peers") >= rules.min_peers), "key")
+        .where(quantile_sketch.bucket_value().between(first - margin, third + margin))
+        .withColumn("n_plausible", F.sum("count").over(Window.partitionBy("key")))
     )
+    tail = F.greatest(F.lit(rules.tail), 1.5 / F.col("n_plausible"))
+    ends = quantile_sketch.quantiles(plausible, quartiles.columns, bottom=tail, top=1 - tail)
+    return ends.selectExpr(
+        "key", "struct(n_peers, first, third, first - bottom AS below, top - third AS above) shape"
+    )
+
+
+def _setting(rules: Rules, field: str) -> Column:
+    cases = [F.when(F.col("signal") == s.name, getattr(s, field)) for s in rules.signals]
+    return F.coalesce(*cases)
 
 
 def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:

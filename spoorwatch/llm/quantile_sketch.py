@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -32,11 +32,16 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
-def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
+def bucket_value() -> Column:
+    """The value that stands for all in a `bucket`."""
+    return F.pow(F.lit(_GROWTH), "bucket") * 2 / (1 + _GROWTH)
+
+
+def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float | Column) -> DataFrame:
     """Per key, `n_values` and a column for each quantile, within RELATIVE_ERROR of the true one."""
     whole = Window.partitionBy(*keys)
     share_so_far = F.sum("count").over(whole.orderBy("bucket")) / F.sum("count").over(whole)
-    middle = F.pow(F.lit(_GROWTH), "bucket") * 2 / (1 + _GROWTH)
+    middle = bucket_value()
     wanted = [F.min(F.when(F.col("share") >= q, middle)).alias(name) for name, q in shares.items()]
     by_key = sketches.withColumn("share", share_so_far).groupBy(*keys)
     return by_key.agg(F.sum("count").alias("n_values"), *wanted)

@@ -73,6 +73,29 @@ def test_thresholds_follow_language_and_source(spark):
     assert found == {n: probe[4] for n, probe in enumerate(probes, 1)}
 
 
+def test_fences_are_as_wide_as_the_tails_of_the_peers(spark):
+    rng = random.Random(1)
+
+    def flawed(signal, n):
+        """A made-up text of sixty words, with `n` flaws of one kind."""
+        own = letters(rng, 8).split()
+        if signal == "symbols":
+            return " ".join(["#" * (k < n) + word for k, word in enumerate(own)])
+        if signal == "repeated_lines":
+            return "\n".join(own[: 60 - n] + own[:n][::-1])
+        return " ".join(own[: 60 - n // 2] + own[: n // 2])
+
+    usual = {"symbols": 1, "repeated_lines": 12, "repeated_words": 12}
+    probes = {"symbols": 2, "repeated_lines": 29, "repeated_words": 26}
+    rows = [(0, letters(rng, 8), "en", source) for source in ("tidy", "loose") for _ in range(300)]
+    rows += [(0, flawed(*flaw), "en", "loose") for flaw in usual.items() for _ in range(20)]
+    for doc_id, source in enumerate(("tidy", "loose"), 1):
+        rows += [(doc_id, flawed(*flaw), "en", source) for flaw in probes.items()]
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    rejected = quality_verdicts(docs).where("NOT kept").select("doc_id", "failed_signals")
+    assert sorted(rejected.collect()) == [(1, [signal]) for signal in sorted(probes)]
+
+
 def test_verdicts_agree_with_the_sample_labels(spark, data_root):
     report = quality_report(spark, str(data_root / "sf0.01")).where("NOT base_failed").collect()
     labels = dict(sample_rows(data_root, "labels", "doc_id", "quality", scale="sf0.01"))
