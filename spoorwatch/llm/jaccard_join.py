@@ -9,7 +9,8 @@ shingles as the less lengthened of the two asks for. How they meet depends on th
   blocks, in memory, where texts already connected are not compared and no pairs are written.
 
 A pair that shares a long list is settled in that crowd, and any other has all its matches counted
-in short lists, so no link is lost.
+in short lists, so no link is lost. To count links, a crowd's blocks all meet in tiles, which sum
+them per text; a pair counts in the first crowd that it shares, or else in its short lists.
 """
 
 from __future__ import annotations
@@ -48,7 +49,10 @@ def near_copy_groups(
     threshold: float = 0.8,
     layout: JoinLayout = JoinLayout(),
 ) -> DataFrame:
-    """Each row's `doc_id`, `n_shingles` and `component_id`, the least id that links reach from it.
+    """Each row's `doc_id`, `n_shingles`, `component_id` and `n_links`.
+
+    `component_id` is the least id that links reach from the row, and `n_links` the number of other
+    rows that it is linked with directly, exact copies included.
 
     Two documents are linked if their sets have a Jaccard similarity of at least `threshold`, taken
     as the exact decimal fraction. A set holds the distinct shingles of the whole text with A-Z in
@@ -56,9 +60,10 @@ def near_copy_groups(
     wordless text is linked with nothing. Rows count on their own whatever their ids, and a null id
     names a group only if it has no other. Columns besides `doc_id` and `text` are ignored.
     """
-    groups = _groups(docs, shingle_words, threshold, layout).select("digest", "size", "least_id")
+    groups = _groups(docs, shingle_words, threshold, layout, count_links=True)
+    groups = groups.select("digest", "size", "least_id", "n_links")
     return with_lookup(docs.select("doc_id", text_digest()), groups, "digest").selectExpr(
-        "doc_id", "size AS n_shingles", "if(size = 0, doc_id, least_id) AS component_id"
+        "doc_id", "size AS n_shingles", "if(size = 0, doc_id, least_id) AS component_id", "n_links"
     )
 
 
@@ -81,16 +86,24 @@ def drop_near_copies(
     return unpacked(rows.where("leads IS NULL")).union(unpacked(first_copies))
 
 
-def _groups(docs: DataFrame, width: int, similarity: float, layout: JoinLayout) -> DataFrame:
-    """Each distinct text with its group's `least_id`, and whether it `leads` the group."""
+def _groups(
+    docs: DataFrame, width: int, similarity: float, layout: JoinLayout, count_links: bool = False
+) -> DataFrame:
+    """Each distinct text with its group's `least_id`, whether it `leads`, and maybe `n_links`."""
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles need a word or more, and the threshold must lie in (0, 1]")
     threshold = Fraction(similarity).limit_denominator(10**6)
     sets = shingle_sets(docs, width, threshold, layout.shard_bytes, layout.fan_out)
     sets = materialize(sets, "shingle-sets")
-    texts = sets.select("node", "digest", "doc_id", "n_copies", "size").join(
-        _components(sets.where("n_posted > 0"), threshold, layout), "node", "left"
-    )
+    texts = sets.select("node", "digest", "doc_id", "n_copies", "size")
+    sets = sets.where("n_posted > 0").drop("digest", "doc_id")
+    pairs, members = _meetings(sets, threshold, layout)
+    texts = texts.join(_components(pairs, members, sets, threshold, layout), "node", "left")
+    counts = []
+    if count_links:
+        linked = materialize(_link_counts(pairs, members, sets, threshold), "link-counts")
+        texts = texts.join(linked, "node", "left")
+        counts = ["if(size = 0, 0, n_copies - 1 + nvl(n_links, 0)) AS n_links"]
     texts = texts.withColumn("component", F.coalesce("component", "node"))
     first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "digest"))
     leaders = texts.groupBy("component").agg(first.alias("leader"), F.count("*").alias("n_texts"))
@@ -100,11 +113,14 @@ def _groups(docs: DataFrame, width: int, similarity: float, layout: JoinLayout)
         "size",
         "coalesce(leader.doc_id, doc_id) AS least_id",
         "coalesce(leader.digest = digest, true) AS leads",
+        *counts,
     )
 
 
-def _components(sets: DataFrame, threshold: Fraction, layout: JoinLayout) -> DataFrame:
-    sets = sets.select("node", "size", "matches", "n_posted", "shared")
+def _meetings(
+    sets: DataFrame, threshold: Fraction, layout: JoinLayout
+) -> tuple[DataFrame, DataFrame]:
+    """The similar pairs that short lists reveal, and the members of each crowd."""
     postings = sets.selectExpr(
         "node", "size", "matches", "explode(slice(shared, 1, n_posted)) AS shingle"
     )
@@ -115,7 +131,7 @@ def _components(sets: DataFrame, threshold: Fraction, layout: JoinLayout) -> Dat
     entries = F.sort_array(F.collect_list(F.struct("node", "size", "matches"))).alias("entries")
     lists = materialize(heads.groupBy("shingle").agg(entries).where("size(entries) > 1"), "lists")
     is_short = F.size("entries") <= layout.short_list
-    links = _short_list_links(lists.where(is_short), sets, threshold)
+    pairs = materialize(_short_list_pairs(lists.where(is_short), sets, threshold), "pairs")
 
     # Long lists that begin with the same text hold much the same others, and make one crowd.
     long_lists = lists.where(~is_short).selectExpr("shingle", "entries[0].node AS crowd")
@@ -124,8 +140,13 @@ def _components(sets: DataFrame, threshold: Fraction, layout: JoinLayout) -> Dat
     members = materialize(members, "crowds")
     n_blocks = F.ceil(F.sum("weight") / layout.block_shingles).alias("n_blocks")
     large = members.groupBy("crowd").agg(n_blocks).where("n_blocks > 1")
-    members = with_lookup(members, large, "crowd")
+    return pairs, with_lookup(members, large, "crowd")
 
+
+def _components(
+    pairs: DataFrame, members: DataFrame, sets: DataFrame, threshold: Fraction, layout: JoinLayout
+) -> DataFrame:
+    links = pairs.selectExpr("explode(array(node_a, node_b)) AS node", "node_a AS link")
     # A large crowd is dealt into blocks twice, so that its families connect across the blocks.
     dealt = members.withColumn("deal", F.expr("explode(sequence(1, if(n_blocks > 1, 2, 1)))"))
     block = "xxhash64(crowd, deal, pmod(xxhash64(node, deal), n_blocks)) AS block"
@@ -133,7 +154,7 @@ def _components(sets: DataFrame, threshold: Fraction, layout: JoinLayout) -> Dat
     components = connected_components(
         materialize(links.union(_block_links(dealt, sets, threshold)), "links")
     )
-    if large.isEmpty():
+    if members.where("n_blocks > 1").isEmpty():
         return components
     tiles = _unsettled_tiles(members.where("n_blocks > 1"), components, layout.block_shingles)
     known = components.selectExpr("explode(array(node, component)) AS node", "component AS link")
@@ -142,8 +163,80 @@ def _components(sets: DataFrame, threshold: Fraction, layout: JoinLayout) -> Dat
     )
 
 
-def _short_list_links(lists: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """(`node`, `link`) for the similar pairs that have enough matches in short lists."""
+def _link_counts(
+    pairs: DataFrame, members: DataFrame, sets: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """For each `node` that has any, `n_links`: the rows of the other texts that are similar."""
+    crowds = members.groupBy("node").agg(F.collect_list("crowd").alias("crowds"))
+    for side in "ab":
+        pairs = pairs.join(crowds.toDF(f"node_{side}", f"crowds_{side}"), f"node_{side}", "left")
+    apart = pairs.where("NOT nvl(arrays_overlap(crowds_a, crowds_b), false)")
+    listed = apart.selectExpr("stack(2, node_a, copies_b, node_b, copies_a) AS (node, n_links)")
+
+    tiles = members.join(crowds, "node").join(sets, "node")
+    tiles = tiles.selectExpr(
+        *("crowd", "node", "n_copies", "size", "shared"),
+        "filter(crowds, c -> c < crowd) AS earlier_crowds",
+        "pmod(xxhash64(node), nvl(n_blocks, 1)) AS own",
+        "explode(sequence(0, nvl(n_blocks, 1) - 1)) AS other",
+    ).selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high")
+    crowded = tiles.groupBy("crowd", "low", "high").applyInArrow(
+        lambda rows: _tile_counts(rows, threshold), "node long, n_links long"
+    )
+    return listed.union(crowded).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
+def _tile_counts(rows: pa.Table, threshold: Fraction) -> pa.Table:
+    """The links between two blocks of a crowd, or within one, that no earlier crowd counts."""
+    rows = rows.sort_by("own")
+    own, other, sizes, n_copies = (rows[n].to_numpy() for n in ("own", "other", "size", "n_copies"))
+    shingles, crowds = _Overlaps(rows["shared"]), _Overlaps(rows["earlier_crowds"])
+    # A text meets those of the other block that come before it.
+    n_met = np.minimum(np.searchsorted(own, other, "right"), np.arange(len(rows))) * (other <= own)
+    n_links = np.zeros(len(rows), np.int64)
+    for text in np.flatnonzero(n_met):
+        met = slice(n_met[text])
+        is_linked = _is_similar(shingles.of(text)[met], sizes[met] + sizes[text], threshold)
+        is_linked &= crowds.of(text)[met] == 0
+        n_links[met] += is_linked * n_copies[text]
+        n_links[text] += n_copies[met] @ is_linked
+    return pa.table({"node": rows["node"], "n_links": n_links}).filter(n_links > 0)
+
+
+class _Overlaps:
+    """How many items each of some sets shares with every other.
+
+    A set is indexed by where it differs from the core, the items that most sets hold. Near copies
+    differ from it in little, however large they are.
+    """
+
+    def __init__(self, sets: pa.ChunkedArray) -> None:
+        sets = sets.combine_chunks()
+        items, _ = arrays.numbered(sets.flatten())
+        holders = arrays.owners(sets.value_lengths().to_numpy())
+        is_core = 2 * np.bincount(items) > len(sets)
+        core, in_core = np.flatnonzero(is_core), is_core[items]
+        lacks = np.ones((len(sets), len(core)), bool)
+        lacks[holders[in_core], np.searchsorted(core, items[in_core])] = False
+        self.n_core, self.n_lacking = len(core), lacks.sum(axis=1)
+
+        lacking, lacked = np.nonzero(lacks)
+        holders = np.append(holders[~in_core], lacking)
+        items = np.append(items[~in_core], core[lacked])
+        self.differences = items[arrays.stable_order(holders)]
+        self.starts = arrays.offsets_of(np.bincount(holders, minlength=len(sets)))
+        self.entries, self.list_sizes = holders[arrays.stable_order(items)], np.bincount(items)
+        self.list_starts = arrays.offsets_of(self.list_sizes)
+
+    def of(self, own: int) -> np.ndarray:
+        items = self.differences[self.starts[own] : self.starts[own + 1]]
+        met = self.entries[arrays.ranges(self.list_starts[items], self.list_sizes[items])]
+        n_alike = np.bincount(met, minlength=len(self.n_lacking))
+        return self.n_core - self.n_lacking[own] - self.n_lacking + n_alike
+
+
+def _short_list_pairs(lists: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The nodes and copies of the similar pairs that have enough matches in short lists."""
     pairs = (
         lists.selectExpr("entries", "posexplode(entries) AS (place, a)")
         .selectExpr("a", "explode(slice(entries, place + 2, size(entries))) AS b")
@@ -151,11 +244,13 @@ def _short_list_links(lists: DataFrame, sets: DataFrame, threshold: Fraction) ->
     )
     candidates = pairs.groupBy("a", "b").count().where("count >= least(a.matches, b.matches)")
     for side in "ab":
-        own = sets.selectExpr(f"node AS node_{side}", f"shared AS shared_{side}")
+        own = sets.selectExpr(
+            f"node AS node_{side}", f"shared AS shared_{side}", f"n_copies AS copies_{side}"
+        )
         candidates = candidates.join(own, F.expr(f"{side}.node = node_{side}"))
     overlap = F.size(F.array_intersect("shared_a", "shared_b")).cast("long")
     similar = candidates.where(_is_similar(overlap, F.expr("a.size + b.size"), threshold))
-    return similar.selectExpr("explode(array(node_a, node_b)) AS node", "node_a AS link")
+    return similar.select("node_a", "node_b", "copies_a", "copies_b")
 
 
 def _unsettled_tiles(members: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:

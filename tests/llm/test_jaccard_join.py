@@ -24,14 +24,18 @@ def brute_force(rows, width, threshold):
         starts = range(max(len(own) - width + 1, bool(own)))
         sets.append({" ".join(own[start : start + width]) for start in starts})
     labels, least = list(range(len(rows))), Fraction(str(threshold))
+    n_links = Counter()
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])
         if common and common >= least * (len(sets[a]) + len(sets[b]) - common):
             labels = [labels[a] if label == labels[b] else label for label in labels]
+            n_links.update((a, b))
     first = {}
     for doc_id, label in sorted((r[0], n) for r, n in zip(rows, labels) if r[0] is not None):
         first.setdefault(label, doc_id)
-    return Counter((row[0], len(own), first.get(n)) for row, own, n in zip(rows, sets, labels))
+    return Counter(
+        (row[0], len(sets[n]), first.get(labels[n]), n_links[n]) for n, row in enumerate(rows)
+    )
 
 
 def families(seed):
@@ -73,6 +77,15 @@ def test_groups_equal_brute_force(spark, width, threshold, layout):
     assert Counter(map(tuple, found.collect())) == brute_force(rows, width, threshold)
 
 
+@pytest.mark.parametrize("short_list", [8, 1], ids=["short_lists", "crowds"])
+def test_only_direct_links_count(spark, short_list):
+    texts = ["a b c d", "a b c d e", "a b c d e", "a b c d e f", "x y", None, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    found = sorted(near_copy_groups(docs, 1, 0.8, JoinLayout(short_list=short_list)).collect())
+    assert [row.component_id for row in found] == [0, 0, 0, 0, 4, 5, 6]
+    assert [row.n_links for row in found] == [2, 3, 3, 2, 0, 0, 0]
+
+
 def test_the_sample_documents(spark, data_root):
     found = jaccard_components(spark, str(data_root / "sf0.001"))
     rows = sample_rows(data_root, "documents", "doc_id", "text")
