@@ -1,4 +1,4 @@
-"""From raw documents to token ids: filter, deduplicate twice, mix and encode.
+"""From raw documents to token ids: filter, deduplicate twice, mix, encode and decode again.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 
@@ -60,8 +60,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `ids`, their byte spans and `n_tokens`; null has no tokens."""
-    return pieces.encode(docs).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Replace each text by its `ids`, their byte spans and `n_tokens`; null has no tokens.
+
+    The ids are decoded again, and `decoded_sha256` is the digest of the text that they give.
+    """
+    results = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return pieces.encode(docs, round_trip=True).withColumns(results).drop("decoded")
 
 
 STAGES = [

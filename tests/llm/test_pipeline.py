@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 from string import ascii_lowercase
 
 import pytest
@@ -36,6 +37,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     result = decode(corpus_pipeline.run(spark, str(tmp_path))).collect()
     assert {row.doc_id: row.text for row in result} == texts | {44: own}
     assert all(row.n_chars == len(row.text) == row.ends[-1] for row in result)
+    assert all(row.decoded_sha256 == sha256(row.text.encode()).hexdigest() for row in result)
     assert set(Counter(row.doc_id for row in result).values()) == {1, 2}
     assert len(result) in (61, 62)
 
