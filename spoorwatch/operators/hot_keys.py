@@ -7,10 +7,12 @@ the sample only decides how evenly the work is spread.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from contextvars import ContextVar
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -24,6 +26,9 @@ from spoorwatch.sources.storage import cached, materialize
 # more than an even share of one shuffle partition, and more than MIN_HOT_KEY_ROWS.
 HOT_KEY_ROWS_SETTING = "spoorwatch.hotKeyRows"
 MIN_HOT_KEY_ROWS = 65_536
+# Session setting: about how many rows one task sorts. Larger input gets more tasks.
+TASK_ROWS_SETTING = "spoorwatch.taskRows"
+TASK_ROWS = 500_000
 
 SEGMENT = "_segment"
 IS_HOT = "_is_hot"
@@ -36,6 +41,13 @@ _MAX_SAMPLES = 400_000
 _input_rows: ContextVar[float] = ContextVar("input_rows", default=float("inf"))
 
 
+class Division(NamedTuple):
+    """The cuts of `find_cuts`, and the tasks that the rows need, or None where Spark's will do."""
+
+    cuts: dict[int, list[tuple]]
+    n_tasks: int | None
+
+
 @contextmanager
 def known_input_size(rows: int) -> Iterator[None]:
     """Tell the operators called inside that their input is cached or stored, and how large it is.
@@ -61,18 +73,28 @@ def key_hash(keys: Sequence[str]) -> str:
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, list[tuple]]:
     """For the hash of each hot key, the values of `order` at which a new segment begins."""
+    return divide(rows, keys, order).cuts
+
+
+def divide(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Division:
+    """Decide from a sample how to spread the rows, so that no task's share grows with them."""
     settings = rows.sparkSession.conf
     fixed_limit = settings.get(HOT_KEY_ROWS_SETTING, None)
     hot_rows = int(fixed_limit or MIN_HOT_KEY_ROWS)
     if _input_rows.get() <= hot_rows:
-        return {}
+        return Division({}, None)
     places = rows.selectExpr(key_hash(keys), *map(quoted, order))
-    sample = _bounded_sample(places, min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows))
+    sample, n_rows = _bounded_sample(places, min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows))
+
+    # Spark adds no partitions to a shuffle, and merges them by their compressed size.
+    needed = math.ceil(n_rows / int(settings.get(TASK_ROWS_SETTING, None) or TASK_ROWS))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    is_large = needed > min(partitions, rows.sparkSession.sparkContext.defaultParallelism)
+    partitions = max(partitions, needed)
 
     # Without keys the only group is the whole table, which is split at any size.
     hot_samples = min(hot_rows, _SAMPLES_PER_HOT_KEY) if keys else 1
     if not fixed_limit:
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
         hot_samples = max(hot_samples, len(sample) / partitions)
     stride = max(1, int(hot_samples / _SEGMENTS_PER_HOT_KEY))
 
@@ -80,11 +102,19 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dic
     for hashed, *place in sample:
         if None not in place:
             by_key[hashed].append(tuple(place))
-    return {
+    cuts = {
         hashed: sorted(sampled)[stride::stride]
         for hashed, sampled in by_key.items()
         if len(sampled) > hot_samples
     }
+    return Division(cuts, partitions if is_large else None)
+
+
+def dealt_by(rows: DataFrame, columns: Sequence[str], n_tasks: int | None) -> DataFrame:
+    """Bring equal values of the columns together, in `n_tasks` tasks or as many as Spark likes."""
+    if not columns:
+        return rows.repartition(1)
+    return rows.repartition(n_tasks, *columns) if n_tasks else rows.repartition(*columns)
 
 
 def with_segments(
@@ -123,16 +153,20 @@ def _segmented(
     return rows.drop("_key_hash", "_cuts", "_place")
 
 
-def _bounded_sample(rows: DataFrame, rate: float) -> list[Row]:
-    """A uniform sample at the given rate, or at a lower one if it would be too large."""
+def _bounded_sample(rows: DataFrame, rate: float) -> tuple[list[Row], float]:
+    """A uniform sample, and an estimate of the number of all rows.
+
+    The sample is taken at the given rate, or at a lower one if it would be too large.
+    """
     sample = rows.sample(rate, seed=1)
     # Small input is done after this one job; on large input it stops after a few partitions.
     first_try = _MAX_SAMPLES // 10
     taken = sample.take(first_try)
     if len(taken) < first_try:
-        return taken
+        return taken, len(taken) / rate
     sample.persist()
     try:
-        return sample.sample(min(_MAX_SAMPLES / sample.count(), 1.0), seed=2).collect()
+        size = sample.count()
+        return sample.sample(min(_MAX_SAMPLES / size, 1.0), seed=2).collect(), size / rate
     finally:
         sample.unpersist()

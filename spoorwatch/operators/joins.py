@@ -81,5 +81,6 @@ def join_following(
         member="cause",
         first=f"if(_kind = {effect}, _closed + 1, NULL)",
         last="_opened",
+        n_tasks=counted.n_tasks,
     )
     return pairs.selectExpr(*map(quoted, keys), "member AS cause", "effect")

@@ -187,6 +187,7 @@ class _Search:
             member=self._event(self.own_row),
             first="position",
             last="_end",
+            n_tasks=profile.n_tasks,
         ).selectExpr(
             *self.public_keys,
             f"{self._event(self.own_row)} AS first_event",
@@ -271,6 +272,7 @@ class _Search:
                 member=self.own_row,
                 first="if(is_deadline, NULL, expired + 1)",
                 last=latest_start,
+                n_tasks=entries.n_tasks,
             )
         n_events = "arrived - member_position + 1"
         no_events = f"if(false, array({self._event(self.own_row)}), NULL)"

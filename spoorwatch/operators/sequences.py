@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spoorwatch.functions.names import listed, quoted
-from spoorwatch.operators.hot_keys import IS_HOT, SEGMENT, find_cuts, with_segments
+from spoorwatch.operators.hot_keys import IS_HOT, SEGMENT, dealt_by, divide, with_segments
 
 
 class Hop(NamedTuple):
@@ -81,21 +81,22 @@ class Sequences:
     """Rows that form one ordered sequence per key.
 
     The rows must be the same each time they are read. Rows of one key that tie in `order` must be
-    interchangeable.
+    interchangeable. Large input is sorted in `n_tasks` tasks, a number that grows with it.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_split: bool
+    n_tasks: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
         """Sample the rows for hot keys, which runs a Spark job. No keys make a single sequence."""
-        cuts = find_cuts(rows, keys, order)
+        cuts, n_tasks = divide(rows, keys, order)
         if cuts:
             rows = with_segments(rows, keys, order, cuts)
-        return cls(rows, tuple(keys), tuple(order), is_split=bool(cuts))
+        return cls(rows, tuple(keys), tuple(order), is_split=bool(cuts), n_tasks=n_tasks)
 
     def where(self, condition: str) -> Sequences:
         """Keep the rows that pass a SQL condition, in their segments."""
@@ -112,9 +113,10 @@ class Sequences:
             name: f"{spec.function}({spec.value}) {_over(self._partition, self.order, spec.until)}"
             for name, spec in aggregates.items()
         }
+        rows = self._dealt(self.rows) if self.n_tasks else self.rows
         if not self.is_split:
-            return self.with_columns(**own)
-        rows = self.rows.selectExpr("*", *[f"{own[name]} AS _own_{name}" for name in own])
+            return replace(self, rows=rows).with_columns(**own)
+        rows = rows.selectExpr("*", *[f"{own[name]} AS _own_{name}" for name in own])
         # One row per segment, and find_cuts bounds the number of segments.
         rows = rows.join(F.broadcast(self._across_segments(aggregates)), self._partition, "left")
         combined = [
@@ -137,8 +139,7 @@ class Sequences:
             borrowed = self._borrowed_rows(paths.values()).selectExpr("*", "false AS _is_own")
             rows = rows.selectExpr("*", "true AS _is_own").unionByName(borrowed)
         # Sorted up front, so that structs are built after the shuffle and not sent through it.
-        rows = rows.repartition(*self._partition or [1])
-        rows = rows.sortWithinPartitions(*self._partition, *self.order)
+        rows = self._dealt(rows).sortWithinPartitions(*self._partition, *self.order)
         window = _over(self._partition, self.order)
         rows, reached = _follow(rows, window, paths.values(), fields, ends_only)
         if self.is_split:
@@ -151,6 +152,9 @@ class Sequences:
         # IS_HOT follows from the key. Naming it lets a filter on it move below the windows.
         return [*self.keys, IS_HOT, SEGMENT] if self.is_split else list(self.keys)
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return dealt_by(rows, list(map(quoted, self._partition)), self.n_tasks)
+
     def _across_segments(self, aggregates: Mapping[str, Running]) -> DataFrame:
         totals, across = [], []
         for name, spec in aggregates.items():

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from spoorwatch.functions.names import listed, quoted
 from spoorwatch.functions.times import LATEST
+from spoorwatch.operators.hot_keys import dealt_by
 from spoorwatch.operators.sequences import Sequences, count_so_far, max_before
 
 _BLOCK = 64
@@ -64,7 +65,14 @@ def stretch_profile(
 
 
 def expand_ranges(
-    rows: DataFrame, keys: Sequence[str], *, position: str, member: str, first: str, last: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    position: str,
+    member: str,
+    first: str,
+    last: str,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Repeat each row once for every row of its key whose `position` is from `first` to `last`.
 
@@ -77,11 +85,13 @@ def expand_ranges(
     stay_at_home = "if(_position IS NULL, array(), array(NULL))"
     entry = f"if(_visit IS NULL, struct(_position AS member_position, {member} AS member), NULL)"
     in_block = f"OVER (PARTITION BY {listed([*keys, '_block'])})"
-    return (
+    visitors = (
         rows.selectExpr("*", f"{position} AS _position", f"{first} AS _first", f"{last} AS _last")
         .selectExpr("*", f"explode(concat({visits}, {stay_at_home})) AS _visit")
         .selectExpr("*", f"coalesce(_visit, _position DIV {_BLOCK}) AS _block")
-        .repartition(*keys, "_block")
+    )
+    return (
+        dealt_by(visitors, [*keys, "_block"], n_tasks)
         .selectExpr("*", f"collect_list({entry}) {in_block} AS _members")
         .where("_visit IS NOT NULL")
         .selectExpr(*map(quoted, rows.columns), "_first", "_last", "inline(_members)")

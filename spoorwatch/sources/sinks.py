@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from spoorwatch.functions.conditions import any_of
@@ -17,6 +18,10 @@ from spoorwatch.sources.storage import Folder
 # `append_unseen` keeps a folder per range of identities, and reuses the folders in turn.
 _RANGE_WIDTH, _RANGE_FOLDERS = 1 << 20, 256
 
+# A task that writes to several folders buffers one Parquet row group for each open file.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES, _ROW_GROUP_BYTES = 64, 8 << 20
+
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -30,6 +35,24 @@ def run_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
         write.result()
 
 
+@contextmanager
+def unsorted_writer(rows: DataFrame) -> Iterator[DataFrameWriter]:
+    """A writer whose tasks pass each row straight on to the open file of its folder.
+
+    By default a task sorts all its output by folder first, and so holds it all at once. Here it
+    sorts only what is left when it runs out of files. A limit that the session has set is kept.
+    """
+    settings = rows.sparkSession.conf
+    is_unset = settings.get(_OPEN_FILES_SETTING, None) is None
+    if is_unset:
+        settings.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    finally:
+        if is_unset:
+            settings.unset(_OPEN_FILES_SETTING)
+
+
 def write_table(rows: DataFrame, path: str, separate_by: str | None = None) -> DataFrame:
     """Replace a Parquet table and return its stored rows.
 
@@ -41,8 +64,9 @@ def write_table(rows: DataFrame, path: str, separate_by: str | None = None) -> D
     else:
         value = F.col(separate_by)
         group = F.when(value.rlike(r"\A[a-z][a-z0-9_]{0,63}\z"), value).otherwise(F.sha1(value))
-        writer = rows.withColumn("group", group).write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy="group")
+        with unsorted_writer(rows.withColumn("group", group)) as writer:
+            writer = writer.option("partitionOverwriteMode", "static")
+            writer.parquet(path, mode="overwrite", partitionBy="group")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from spoorwatch.logins.rules import account_sharing, brute_force
 from spoorwatch.operators import hot_keys
 from spoorwatch.operators.hot_keys import SEGMENT, find_cuts, known_input_size
 from spoorwatch.operators.joins import Salted
@@ -36,6 +37,31 @@ def test_no_group_is_left_with_a_large_share(spark, keys, time):
     assert largest < N_ROWS / 16
 
 
+# A success is sorted once, and a failure twice: when it arrives and when it expires.
+@pytest.mark.parametrize("rule, n_sorted", [(account_sharing, 10_000), (brute_force, 20_000)])
+def test_tasks_grow_in_number_with_the_rows(spark, split_keys_above, rule, n_sorted):
+    split_keys_above(640)
+    logins = spark.range(20_000).selectExpr(
+        "id AS seq",
+        "string(if(id % 3 = 0, -1, id DIV 100)) AS user_id",
+        "if(id % 2 = 0, 'FAIL', 'SUCCESS') AS status",
+        "id * 4000 AS timestamp_ms",
+        "'a' AS ip",
+    )
+    digest = F.count("*"), F.sum(F.hash("first_seq", "last_seq"))
+    expected = rule(logins).agg(*digest).first()
+    spark.conf.set("spoorwatch.taskRows", 500)
+    try:
+        matches = rule(logins)
+    finally:
+        spark.conf.unset("spoorwatch.taskRows")
+    *found, n_tasks = (
+        matches.withColumn("task", F.spark_partition_id()).agg(*digest, F.max("task") + 1).first()
+    )
+    assert tuple(found) == expected
+    assert n_tasks == pytest.approx(n_sorted / 500, rel=0.15)
+
+
 def test_ordinary_keys_are_left_whole(spark):
     assert not Sequences.of(skewed(spark).where("key >= 0"), ["key"], ["seq"]).is_split
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spoorwatch.logins.monitor import monitor_job
 from spoorwatch.sources.readers import SchemaMismatch, read_lines, read_records, stream_records
 from spoorwatch.sources.schemas import LOGIN
-from spoorwatch.sources.sinks import append_step, append_unseen, read_steps
+from spoorwatch.sources.sinks import append_step, append_unseen, read_steps, write_table
 from spoorwatch.sources.storage import (
     SHARED_FOLDER_SETTING,
     ProgressRecord,
@@ -179,3 +179,16 @@ class TestUpsertTable:
         assert values(open_table().read(), "*") == [(2, 1)]
         self.add(spark, open_table(), 2, 2)
         assert values(open_table().read(), "*") == [(2, 2)]
+
+
+def test_a_table_is_separated_without_sorting_it(spark, tmp_path):
+    rows = spark.range(6).selectExpr("id", "if(id % 2 = 0, 'even', 'odd') AS kind")
+    settings = spark.conf.getAll
+    table = write_table(rows, str(tmp_path / "table"), separate_by="kind")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert values(table, "id", "kind") == values(rows, "id", "kind")
+    assert values(spark.read.parquet(f"{tmp_path}/table/group=odd"), "id") == [(1,), (3,), (5,)]
+    assert spark.conf.getAll == settings
