@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoorwatch.functions.times import DAY_MS, Duration, day_partition, floor_div, to_millis
 from spoorwatch.logins.rules import FAILURE_RUN_BOUND, LOGIN_TIME, failure_run_pattern, match_logins
 from spoorwatch.logins.streams import ALLOWED_DELAY
+from spoorwatch.operators.hot_keys import known_input_size
 from spoorwatch.operators.joins import Salted
 from spoorwatch.operators.sequences import Sequences, max_before
 from spoorwatch.sources.sinks import append_step, append_step_by
-from spoorwatch.sources.storage import Folder, cached, materialize
+from spoorwatch.sources.storage import Folder, materialize
 from spoorwatch.sources.upserts import UpsertTable
 
 _ATTEMPT = ["user_id", "status", LOGIN_TIME, "ip"]
 _ALERT = ["user_id", "first_seq", "second_seq", "third_seq", "start_time"]
+# The most new logins whose slots are broadcast. Days that more of them touch are shuffled.
+_BROADCAST_LOGINS = 500_000
 
 
 def merge_attempts(logins: DataFrame, path: str) -> DataFrame:
@@ -74,7 +80,8 @@ def merge_alerts(logins: DataFrame, path: str, within: Duration = FAILURE_RUN_BO
         if table.has(delivery):
             continue
         new = logins.where(F.col("delivery_no") == delivery).dropna(subset="user_id").drop("ip")
-        with cached(_delivery_in_context(new, delivery, f"{path}/logins", within)) as nearby:
+        nearby = _delivery_in_context(new, delivery, f"{path}/logins", within)
+        with known_input_size(nearby.count()):
             alerts = compare_alerts(nearby, F.col("delivery_no") < delivery, within)
             changes = alerts.where("in_all != in_subset").select(
                 *_ALERT,
@@ -82,8 +89,6 @@ def merge_alerts(logins: DataFrame, path: str, within: Duration = FAILURE_RUN_BO
                 F.when(F.col("in_subset"), delivery).alias("withdrawn_in"),
             )
             changes = append_step(changes, f"{path}/changes", delivery)
-        by_day = new.withColumn("day", day_partition(F.col(LOGIN_TIME)))
-        append_step_by(by_day, f"{path}/logins", delivery, "day")
         table.upsert(delivery, changes, merge)
     return table.read()
 
@@ -132,21 +137,45 @@ def _deliveries(logins: DataFrame) -> list[int]:
 
 
 def _delivery_in_context(new: DataFrame, delivery: int, path: str, within: Duration) -> DataFrame:
-    """A delivery's logins, and the stored earlier ones that could share a run with them.
+    """Store a delivery's logins; give them and the earlier ones that could share a run with them.
 
     A run that the delivery adds or breaks lies within the bound of one of its logins, and there the
     context is complete. Further out it may have gaps, but these look the same before and after.
+
+    Most earlier days are touched by a few late logins only. Their slots are broadcast, so that the
+    history is filtered as it is read, and not shuffled again with every delivery.
     """
-    spark, width = new.sparkSession, to_millis(within)
+    spark, schema, width = new.sparkSession, new.schema, to_millis(within)
     time, slot = F.col(LOGIN_TIME), floor_div(F.col(LOGIN_TIME), width)
-    around = [F.try_add(time, F.lit(step)) for step in (*range(-width, width, DAY_MS), width)]
-    days = new.select(F.explode(F.array(*map(day_partition, around)))).distinct().collect()
     stored = Folder(spark, path)
-    folders = [f"{path}/day={day}" for (day,) in days if stored.exists(f"day={day}")]
-    if not folders:
+    earlier_days = set(stored.names("day=*"))
+    append_step_by(new.withColumn("day", day_partition(time)), path, delivery, "day")
+    if not stored.names(f"day=*/step={delivery}"):
+        return new
+    new = spark.read.schema(schema).parquet(f"{path}/day=*/step={delivery}")
+    around = [F.try_add(time, F.lit(step)) for step in (*range(-width, width, DAY_MS), width)]
+    days_around = F.array_distinct(F.array(*map(day_partition, around)))
+    by_day = new.withColumn("day", F.explode(days_around))
+
+    def context(days: list[int], is_few: bool) -> DataFrame:
+        folders = [f"{path}/day={day}" for day in days]
+        earlier = spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        earlier = earlier.where(F.col("delivery_no") < delivery)
+        # Two slots with one hash only widen the context.
+        earlier = earlier.withColumn("place", F.xxhash64("user_id", slot))
+        slots = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
+        near_new = by_day.where(F.col("day").isin(days)).select("user_id", slots)
+        places = near_new.select(F.xxhash64("user_id", "slot").alias("place")).distinct()
+        if is_few:
+            return earlier.join(F.broadcast(places), "place", "left_semi").drop("place")
+        return Salted(earlier, ["place"]).join(places, "left_semi").drop("place")
+
+    touched, n_near = defaultdict(list), 0
+    for count, day in sorted(by_day.groupBy("day").count().select("count", "day").collect()):
+        if f"day={day}" in earlier_days:
+            n_near += count
+            touched[n_near <= _BROADCAST_LOGINS].append(day)
+    if not touched:
         return new
-    earlier = spark.read.schema(new.schema).parquet(*folders, recursiveFileLookup=True)
-    earlier = earlier.where(F.col("delivery_no") < delivery).withColumn("slot", slot)
-    near_new = new.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-    context = Salted(earlier, ["user_id", "slot"]).join(near_new.distinct(), "left_semi")
-    return new.unionByName(context.drop("slot"))
+    parts = [context(days, is_few) for is_few, days in touched.items()]
+    return new.unionByName(materialize(reduce(DataFrame.union, parts), "earlier-logins"))

@@ -10,11 +10,13 @@ from spoorwatch.archive.records import export_tracking_log
 from spoorwatch.catalog.definitions import run_catalog
 from spoorwatch.cli import main
 from spoorwatch.feeds import ingest
+from spoorwatch.logins import history
 from spoorwatch.logins.history import merge_alerts, merge_attempts
 from spoorwatch.logins.investigation import evidence_records
 from spoorwatch.queries import all_queries
 from spoorwatch.sources.readers import stream_records
 from spoorwatch.sources.schemas import FEED_MESSAGE, LOGIN, PATTERN_DEFINITION
+from tests.costs import shuffled
 from tests.events import Inbox, login_rows, values
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -158,6 +160,25 @@ def test_a_delivery_neither_reads_nor_rewrites_days_it_does_not_touch(spark, out
     assert values(spark.read.parquet(f"{output}/changes/step=2"), "first_seq") == [(4,)]
 
 
+@pytest.mark.parametrize("is_few", [True, False], ids=["few_late_logins", "many_late_logins"])
+def test_only_many_late_logins_make_the_history_travel(spark, output, monkeypatch, is_few):
+    if not is_few:
+        monkeypatch.setattr(history, "_BROADCAST_LOGINS", 1)
+    others = spark.range(100, 20_100).selectExpr("id", "string(id)", "'SUCCESS'", "id", "'a'", "1")
+    rows = login_rows("F@1 F@2 F@4 u2:F@299 u2:F@302")
+    rows += login_rows("S@3 u2:F@301", first_seq=6, delivery=2)
+    logins = spark.createDataFrame(rows, LOGIN).union(others)
+    merge_alerts(logins.where("delivery_no = 1"), str(output))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with shuffled(spark) as cost:
+            table = merge_alerts(logins, str(output))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert values(table, "second_seq", "added_in", "withdrawn_in") == [(2, 1, 2), (7, 2, None)]
+    assert (cost["rows"] < 1000) == is_few
+
+
 def test_invalid_definitions_are_reported_and_the_rest_run(spark, output):
     stages = [("miss", "FAIL", None, None, None)]
     rows = [("misses", "ip", 1, stages), ("draft", "device", 1, stages)]
