@@ -61,6 +61,25 @@ def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def compressed(values: np.ndarray) -> bytes:
+    """Integers in as few bytes as Zstandard needs for them."""
+    # All first bytes, then all second ones and so on, which turns small numbers into runs of zeros.
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(values).to_bytes(4) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def decompressed(packed: bytes, kind: type) -> np.ndarray:
+    """The integers of this type that were `compressed`."""
+    shape = np.dtype(kind).itemsize, n_values(packed)
+    planes = pa.decompress(packed[4:], shape[0] * shape[1], "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(shape).T.ravel().view(kind)
+
+
+def n_values(packed: bytes) -> int:
+    """How many integers were `compressed`."""
+    return int.from_bytes(packed[:4])
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths begin when laid end to end, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spoorwatch.llm.arrays import Strings, offsets_of, owners, runs, scrambled, stable_order
+from spoorwatch.llm.arrays import (
+    Strings,
+    compressed,
+    decompressed,
+    n_values,
+    offsets_of,
+    owners,
+    runs,
+    scrambled,
+    stable_order,
+)
 
 SHARD_BYTES = 2 << 20
 FAN_OUT = 1024
@@ -46,13 +57,15 @@ class Tally(NamedTuple):
 class Shards(NamedTuple):
     """Rows with a `shard` number below `count`, which depends on the row's content alone.
 
-    The keys of their census have a bucket number below `count`, followed by `tag_bits` bits.
+    The keys of their census have a bucket number below `count`, followed by `tag_bits` bits. A
+    `compact` census compresses its messages, which pays where a shard's keys lie close together.
     """
 
     rows: DataFrame
     count: int
     fan_out: int
     tag_bits: int = 32
+    compact: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], count: int, fan_out: int = FAN_OUT) -> Shards:
@@ -63,18 +76,22 @@ class Shards(NamedTuple):
         n_hops = next(n for n in range(1, 64) if self.fan_out**n >= self.count)
         radix = next(r for r in range(1, self.fan_out + 1) if r**n_hops >= self.count)
         return [
-            Hop(n == 1, radix**n, radix ** (n_hops - n), self.tag_bits)
+            Hop(n == 1, radix**n, radix ** (n_hops - n), self.tag_bits, self.compact)
             for n in range(1, n_hops + 1)
         ]
 
     def census(
-        self, report: Callable[[pa.Table], Tally], conclude: Callable[[Tally], np.ndarray]
+        self,
+        report: Callable[..., Tally],
+        conclude: Callable[[Tally], np.ndarray],
+        messages: DataFrame | None = None,
     ) -> DataFrame:
         """Merge what all shards know about each key, and tell each of them the conclusion.
 
         Args:
             report: gives the tally of a shard's `census_keys`.
             conclude: gives a 32-bit number for each key of a tally over the whole corpus.
+            messages: if given, `report` gets those to its shard after the rows, as in `visit`.
 
         Returns:
             Messages for `visit`, from which `census_answers` reads the numbers.
@@ -84,12 +101,17 @@ class Shards(NamedTuple):
         def ask(shard: tuple, rows: pa.Table) -> pa.Table:
             return hops[0].send(shard[0].as_py(), report(rows))
 
+        def ask_informed(rows: pa.Table, told: pa.Table) -> pa.Table:
+            if not len(rows):
+                return hops[0].send(0, Tally(np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+            return hops[0].send(rows["shard"][0].as_py(), report(rows, told))
+
         def answered(reports: DataFrame, hop: Hop, *further: Hop) -> DataFrame:
             def pass_on(receiver: tuple, got: pa.Table) -> pa.Table:
                 return further[0].send(receiver[0].as_py(), hop.merge(got)[0])
 
             def pass_back(got: pa.Table, told: pa.Table) -> pa.Table:
-                return hop.answer(got, lambda _: census_answers(told))
+                return hop.answer(got, lambda _: census_answers(told, hop.compact))
 
             received = reports.groupBy("receiver")
             if not further:
@@ -97,6 +119,8 @@ class Shards(NamedTuple):
             answers = answered(received.applyInArrow(pass_on, _REPORTS), *further)
             return received.cogroup(answers.groupBy("shard")).applyInArrow(pass_back, _ANSWERS)
 
+        if messages is not None:
+            return answered(self.visit(messages, ask_informed, _REPORTS), *hops)
         return answered(self.rows.groupBy("shard").applyInArrow(ask, _REPORTS), *hops)
 
     def visit(
@@ -117,16 +141,21 @@ class Hop(NamedTuple):
     n_shards: int
     n_buckets: int
     tag_bits: int = 32
+    compact: bool = False
 
     def send(self, sender: int, tally: Tally) -> pa.Table:
         """Divide a tally among the receivers."""
         digits = (tally.keys >> self.tag_bits).astype(np.int64) // self.n_buckets
         starts, _ = runs(digits)
         offsets = np.append(starts, len(digits))
+        if self.compact:
+            gaps = np.diff(tally.keys, prepend=tally.keys[:1])
+            gaps[starts] = tally.keys[starts]
+            tally = tally._replace(keys=gaps)
         packed = {
             name: pa.nulls(len(starts), pa.binary())
             if values is None
-            else _packed(values.astype(kind), offsets)
+            else _packed(values.astype(kind), offsets, self.compact)
             for name, values, kind in zip(Tally._fields, tally, self._types())
         }
         receivers = sender // self.n_shards * self.n_shards + digits[starts]
@@ -135,24 +164,33 @@ class Hop(NamedTuple):
     def merge(self, reports: pa.Table) -> tuple[Tally, np.ndarray]:
         """A receiver's tally, and where in it each reported key lies."""
         parts = zip(Tally._fields, self._types())
-        keys, counts, places = (Strings.of(reports[name]).data.view(kind) for name, kind in parts)
+        keys, counts, places = (_values(reports[name], kind, self.compact) for name, kind in parts)
+        if self.compact:
+            for gaps in np.split(keys, np.cumsum(self._n_keys(reports))):
+                np.cumsum(gaps, out=gaps)
         order = stable_order(keys) if keys.itemsize == 4 else np.argsort(keys)
         starts, lengths = runs(keys[order])
         found_at = np.empty(len(keys), np.int64)
         found_at[order] = owners(lengths)
         totals = np.minimum(np.add.reduceat(counts[order], starts, dtype=np.int64), 2**32 - 1)
         if len(places) and self.is_first:
-            places = np.repeat(reports["sender"].to_numpy(), _n_keys(reports)) << 16 | places
+            places = np.repeat(reports["sender"].to_numpy(), self._n_keys(reports)) << 16 | places
         least = np.minimum.reduceat(places[order], starts) if len(places) else None
         return Tally(keys[order[starts]], totals, least), found_at
 
     def answer(self, reports: pa.Table, conclude: Callable[[Tally], np.ndarray]) -> pa.Table:
         """Tell each sender the conclusions about its keys."""
         tally, found_at = self.merge(reports)
-        answers = _packed(conclude(tally).astype(np.uint32)[found_at], offsets_of(_n_keys(reports)))
+        offsets = offsets_of(self._n_keys(reports))
+        answers = _packed(conclude(tally).astype(np.uint32)[found_at], offsets, self.compact)
         senders = reports.select(["sender", "receiver"]).rename_columns(["shard", "receiver"])
         return senders.append_column("answers", answers)
 
+    def _n_keys(self, reports: pa.Table) -> np.ndarray:
+        if self.compact:
+            return np.array([n_values(message) for message in reports["counts"].to_pylist()], int)
+        return pc.binary_length(reports["counts"]).to_numpy() // 4
+
     def _types(self) -> tuple[type, type, type]:
         # On the last hop the receiver is the bucket, which leaves only the tag of a key to send.
         keys = np.uint32 if self.n_buckets == 1 and self.tag_bits <= 32 else np.uint64
@@ -176,14 +214,19 @@ def census_keys(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return ((hashes >> 32) * n_buckets >> 32 << 32) | (hashes & 0xFFFFFFFF)
 
 
-def census_answers(messages: pa.Table) -> np.ndarray:
+def census_answers(messages: pa.Table, compact: bool = False) -> np.ndarray:
     """The conclusions about a shard's keys, in the order in which it reported them."""
-    return Strings.of(messages.sort_by("receiver")["answers"]).data.view(np.uint32)
+    return _values(messages.sort_by("receiver")["answers"], np.uint32, compact)
 
 
-def _n_keys(reports: pa.Table) -> np.ndarray:
-    return pc.binary_length(reports["counts"]).to_numpy() // 4
+def _packed(values: np.ndarray, offsets: np.ndarray, compact: bool) -> pa.Array:
+    if compact:
+        return pa.array([compressed(values[a:b]) for a, b in pairwise(offsets)], pa.binary())
+    return Strings(values.view(np.uint8), offsets * values.itemsize).to_arrow()
 
 
-def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return Strings(values.view(np.uint8), offsets * values.itemsize).to_arrow()
+def _values(messages: pa.ChunkedArray, kind: type, compact: bool) -> np.ndarray:
+    if compact:
+        parts = [decompressed(message, kind) for message in messages.drop_null().to_pylist()]
+        return np.concatenate([np.zeros(0, kind), *parts])
+    return Strings.of(messages).data.view(kind)

@@ -7,8 +7,10 @@ import re
 import numpy as np
 import pytest
 
+from spoorwatch.llm import html_extraction
 from spoorwatch.llm.html_extraction import extract_main_text, page_support
 from spoorwatch.llm.queries import main_texts
+from tests.costs import shuffled
 from tests.llm.corpora import prose, sample_rows
 
 SCHEMA = "page_id long, url string, html string"
@@ -96,6 +98,26 @@ def test_main_does_not_shelter_repeats_but_copied_stories_stay(spark, part_bytes
     assert texts_of(spark, pages, part_bytes=part_bytes) == stories
 
 
+@pytest.mark.parametrize("fan_out", [1024, 2], ids=["one_hop", "two_hops"])
+def test_a_host_in_parts_shuffles_less_than_its_pages(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(html_extraction, "FAN_OUT", fan_out)
+    rng = random.Random(4)
+    advert, quote = prose(rng, 12), prose(rng, 12)
+    stories = [prose(rng, 300) for _ in range(2000)]
+    # Ten of these pages make a repeat, unless more than half as many hold the page's own story.
+    stories[:5], stories[20:26] = stories[:1] * 5, stories[20:21] * 6
+    extras = [advert] * 10 + [quote] * 9 + [""] + [NOTICE] * 10 + [""] * 1970
+    pages = [
+        ("http://a/", f"<div>{extra}</div><p>{story}<!-- {n} -->")
+        for n, (extra, story) in enumerate(zip(extras, stories))
+    ]
+    for n in (*range(10, 19), *range(20, 26)):
+        stories[n] = f"{extras[n]} {stories[n]}"
+    with shuffled(spark) as cost:
+        assert texts_of(spark, pages, part_bytes=1 << 20) == stories
+    assert cost["bytes"] < sum(len(page) for _, page in pages)
+
+
 def test_markup(spark):
     cases = {
         None: "",
