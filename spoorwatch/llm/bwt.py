@@ -2,7 +2,7 @@
 
 Follows Bauer, Cox, Rosone and Sciortino, "Lightweight LCP Construction for Next-Generation
 Sequencing Datasets" (2012). Each round inserts one symbol of every string, from the last column to
-the first. The partial transform and its common-prefix lengths live in two files, which a round
+the first. The partial transform and its common-prefix lengths live in one file, which a round
 reads and rewrites strictly in sequence; it keeps only a few numbers per string in memory.
 
 Strings are aligned at their starts, so a short one joins late and all end in the same round.
@@ -15,11 +15,10 @@ from typing import NamedTuple
 import numpy as np
 from pyarrow import fs
 
-from spoorwatch.llm.arrays import Strings, offsets_of
+from spoorwatch.llm.arrays import Strings, changes, offsets_of
 
-# Rows that are in memory at once. A row's number in its chunk must fit in _ROW_BITS.
+# Rows that are in memory at once.
 CHUNK_ROWS = 1 << 17
-_ROW_BITS = 23
 
 
 class SuffixArray(NamedTuple):
@@ -76,13 +75,13 @@ def suffix_array(
 
 
 class _Files:
-    """The partial transform and its common prefixes, one pair of files per round."""
+    """The partial transform, one file per round. A row has its common prefix above its symbol."""
 
     def __init__(self, folder: fs.FileSystem, lcp_type: np.dtype) -> None:
         self.folder, self.lcp_type = folder, lcp_type
+        self.row_type = np.dtype(f"u{2 * lcp_type.itemsize}")
         self.round = self.n_rows = 0
-        for name in self._names():
-            folder.open_output_stream(name).close()
+        folder.open_output_stream(self._name()).close()
 
     def insert(
         self,
@@ -92,16 +91,13 @@ class _Files:
         scan: _Scan | None,
         chunk_rows: int,
     ) -> None:
-        """Copy both files, with a new row for each suffix that holds the symbol before it."""
-        old = self._names()
+        """Copy the file, with a new row for each suffix that holds the symbol before it."""
+        old_name = self._name()
         self.round += 1
         self.n_rows += len(suffixes.rows)
-        new = self._names()
         with (
-            self.folder.open_input_stream(old[0]) as old_symbols,
-            self.folder.open_input_stream(old[1]) as old_lcp,
-            self.folder.open_output_stream(new[0]) as new_symbols,
-            self.folder.open_output_stream(new[1]) as new_lcp,
+            self.folder.open_input_stream(old_name) as old,
+            self.folder.open_output_stream(self._name()) as new,
         ):
             for start in range(0, self.n_rows, chunk_rows):
                 end = min(start + chunk_rows, self.n_rows)
@@ -110,28 +106,26 @@ class _Files:
                 is_old[added.rows] = False
                 n_old = end - start - len(added.rows)
 
-                symbols, lcp = np.zeros(end - start, np.uint8), np.zeros(end - start, self.lcp_type)
-                symbols[is_old] = np.frombuffer(old_symbols.read(n_old), np.uint8)
-                lcp[is_old] = np.frombuffer(old_lcp.read(n_old * lcp.itemsize), lcp.dtype)
-                lcp[changed.rows] = changed.values
+                rows = np.zeros(end - start, self.row_type)
+                rows[is_old] = np.frombuffer(old.read(n_old * rows.itemsize), rows.dtype)
+                new_lcp = changed.values.astype(rows.dtype)
+                rows[changed.rows] = new_lcp << 8 | rows.take(changed.rows) & 0xFF
                 # In the last round the suffixes are the whole strings, and nothing precedes them.
                 if scan:
-                    symbols[added.rows] = data[added.values - 1]
-                    scan.read(symbols, lcp, added)
-                new_symbols.write(symbols)
-                new_lcp.write(lcp)
-        for name in old:
-            self.folder.delete_file(name)
+                    rows[added.rows] = rows.take(added.rows) | data.take(added.values - 1)
+                    scan.read(*self._split(rows), is_old, added)
+                new.write(rows)
+        self.folder.delete_file(old_name)
 
-    def read(self) -> list[np.ndarray]:
-        contents = []
-        for name, kind in zip(self._names(), (np.uint8, self.lcp_type)):
-            with self.folder.open_input_stream(name) as file:
-                contents.append(np.frombuffer(file.read(), kind))
-        return contents
+    def read(self) -> tuple[np.ndarray, np.ndarray]:
+        with self.folder.open_input_stream(self._name()) as file:
+            return self._split(np.frombuffer(file.read(), self.row_type))
 
-    def _names(self) -> tuple[str, str]:
-        return f"{self.round}.bwt", f"{self.round}.lcp"
+    def _split(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return rows.astype(np.uint8), (rows >> 8).astype(self.lcp_type)
+
+    def _name(self) -> str:
+        return f"{self.round}.bwt"
 
 
 class _Scan:
@@ -148,43 +142,38 @@ class _Scan:
         self.suffixes: list[tuple] = []
         self.prefixes: list[tuple] = []
 
-    def read(self, symbols: np.ndarray, lcp: np.ndarray, added: _Entries) -> None:
-        # Symbol, row and whether the row is new, in one number, so that a plain sort orders them.
-        keys = symbols.astype(np.uint32) << _ROW_BITS + 1
-        keys |= np.arange(0, 2 * len(keys), 2, dtype=np.uint32)
-        keys[added.rows] |= 1
-        keys.sort()
-
-        def rows(slots: np.ndarray) -> np.ndarray:
-            return (keys[slots] >> 1 & 2**_ROW_BITS - 1).astype(np.int64)
-
-        firsts = np.searchsorted(keys, np.arange(256, dtype=np.uint32) << _ROW_BITS + 1)
-        counts = np.diff(firsts, append=len(keys))
+    def read(
+        self, symbols: np.ndarray, lcp: np.ndarray, is_old: np.ndarray, added: _Entries
+    ) -> None:
+        # A stable sort of bytes is one counting pass, and as fast without vector instructions.
+        rows = np.argsort(symbols, kind="stable")
+        firsts = np.searchsorted(symbols, np.arange(256, dtype=np.uint8), sorter=rows)
+        counts = np.diff(firsts, append=len(rows))
         present = np.flatnonzero(counts)
         rank_shift = self.seen - firsts
 
-        affected = (keys.astype(np.uint8) & 1).view(bool)
-        new_symbols = symbols[added.rows]
+        new_slots = np.flatnonzero(~is_old.take(rows, mode="wrap"))
+        new_symbols = symbols.take(added.rows)
         order = np.argsort(new_symbols, kind="stable")
-        ranks = np.flatnonzero(affected) + rank_shift.take(new_symbols[order])
-        self.suffixes.append((new_symbols[order], ranks, added.values[order] - 1))
+        new_symbols = new_symbols.take(order)
+        ranks = new_slots + rank_shift.take(new_symbols)
+        self.suffixes.append((new_symbols, ranks, added.values.take(order) - 1))
 
         # A new suffix also changes its successor's entry, which may lead a later chunk.
-        affected[1:] |= affected[:-1]
-        affected[firsts[present]] = True
-        slots = np.flatnonzero(affected)
+        slots = np.sort(np.concatenate([new_slots, new_slots + 1, firsts[present]]), kind="stable")
+        slots = slots[changes(slots) & (slots < len(rows))]
         leading = np.searchsorted(slots, firsts[present])
-        own, after_previous = rows(slots), rows(slots - 1) + 1
+        own, after_previous = rows.take(slots), rows.take(slots - 1) + 1
         after_previous[leading] = 0
         lcp = np.append(lcp, lcp.dtype.type([self.unbounded] * 2))
         least = _range_minima(lcp, after_previous, own + 1).astype(np.int32)
         least[leading] = np.minimum(least[leading], self.least_since[present])
-        own_symbols = symbols[own]
+        own_symbols = symbols.take(own)
         self.prefixes.append((own_symbols, slots + rank_shift.take(own_symbols), least + 1))
 
-        after_last = rows(firsts[present] + counts[present] - 1) + 1
+        after_last = rows[firsts[present] + counts[present] - 1] + 1
         self.least_since = np.minimum(self.least_since, lcp.min())
-        self.least_since[present] = _range_minima(lcp, after_last, len(keys) + 1)
+        self.least_since[present] = _range_minima(lcp, after_last, len(rows) + 1)
         self.seen += counts
 
     def next_round(self) -> list[_Entries]:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import groupby
 from os.path import commonprefix
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,16 @@ def test_column_wise_construction_sorts_all_suffixes(tmp_path, seed, chunk_rows,
     assert not list(tmp_path.iterdir())
 
 
+def test_a_round_of_the_construction_copies_one_file(tmp_path):
+    with scratch_folder(str(tmp_path)) as folder:
+        watched = Mock(wraps=folder)
+        index = suffix_array(Strings.of(pa.array([b"banana"])), watched)
+    assert list(index.positions) == [5, 3, 1, 0, 4, 2]
+    assert list(index.lcp) == [0, 1, 3, 0, 0, 2]
+    # An empty file to start from, and a round for each suffix, the empty one included.
+    assert watched.open_output_stream.call_count == 1 + 7
+
+
 def test_frequent_prefixes_are_lengthened_until_their_groups_fit():
     text = np.random.default_rng(1).choice(4, 3000, p=[0.7, 0.1, 0.1, 0.1])
     groups = list(prefix_groups(text, np.arange(2900), max_leaves=100, max_depth=50))
